@@ -1,0 +1,15 @@
+"""Most jobs have a ``.sql`` file of their name beside them, which states their result in DuckDB's
+dialect over the source tables. It documents the job, and tests hold the job to it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+from importlib import resources
+
+
+def plain_sql(job: Callable) -> str | None:
+    """The SQL that states the result of ``job``, if SQL can."""
+    file = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
