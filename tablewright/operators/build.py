@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from tablewright.columns import quoted
 from tablewright.errors import ConfigError
 from tablewright.quality.contracts import Contract
-from tablewright.quality.keys import require_unique
 from tablewright.warehouse import Database, Layout, Relation, Writer
 from tablewright.warehouse.writer import Notes
 
@@ -34,16 +33,10 @@ def build_with(
     notes: Notes | None = None,
 ) -> None:
     """``build_table`` for a job that has opened the relation already."""
-    layout = layout or Layout()
-
-    def check(written: DataFrame) -> None:
-        if contract:
-            contract.require_filled(written)
-        for index in layout.indexes:
-            if index.unique:
-                require_unique(written, index.columns, allow_nulls=True)
-
-    writer.replace(contract.conform(rows) if contract else rows, layout, notes, check)
+    if contract:
+        writer.replace(contract.conform(rows), layout, notes, check=contract.require_filled)
+    else:
+        writer.replace(rows, layout, notes)
 
 
 def build_temporary_table(name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:

@@ -41,6 +41,7 @@ def date_spine(
     no rows.
     """
     start, end = time_literal(start), time_literal(end)
-    numbers = expand_series(spark.range(1), date_diff(unit, start, end) + 1, "period_no")
+    # One more than the whole units counts the start, and another a step onto a short month's end.
+    numbers = expand_series(spark.range(1), date_diff(unit, start, end) + 2, "period_no")
     moment = date_add(unit, F.col("period_no") - 1, start).alias("period_start")
     return numbers.select("period_no", moment).where(F.col("period_start") < end)

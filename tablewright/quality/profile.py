@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.columns import quoted, sql_string
+from tablewright.errors import ConfigError
 from tablewright.warehouse import Relation
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
 
 
-def profile_catalog(relations: Iterable[Relation]) -> DataFrame:
+def profile_catalog(relations: Sequence[Relation]) -> DataFrame:
     """One row per column of each relation.
 
     Gives ``relation_name``, ``kind``, ``column_name``, ``column_index`` (from 1), ``column_type``,
     ``column_comment``, ``row_count`` and ``null_count``. Names are in lower case.
     """
+    if not relations:
+        raise ConfigError("there are no relations to describe")
     return reduce(DataFrame.union, map(_profile, relations))
 
 

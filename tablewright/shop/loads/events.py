@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import date_add
 from tablewright.operators.incremental import load_batch, run_incremental
 from tablewright.operators.microbatch import (
     SlicedModel,
@@ -123,9 +122,9 @@ def late_event_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs a table whose days were last loaded at 06:00 the next morning, and reports by day."""
     events = read_source(spark, data_dir, "shop_events")
     events = events.where(TimeRange(start=FIRST_DAY).contains("event_time"))
-    next_morning = date_add("hour", 30, F.col("event_time").cast("date"))
+    on_time = events.where("loaded_at <= CAST(event_time AS DATE)::TIMESTAMP_NTZ + INTERVAL 30 HOUR")
     table = Database.scratch(spark, "loads")["events"]
-    load_batch(table, events.where(F.col("loaded_at") <= next_morning), BY_DAY)
+    load_batch(table, on_time, BY_DAY)
 
     cents = F.zeroifnull(F.sum(F.col("amount").cast("decimal(20,0)")))
     comparison = reconcile(table, events, "event_time", totals={"cents": cents})

@@ -38,7 +38,7 @@ def build_shop(
     ``catalog``. Failing tests stop nothing, and a build that was stopped is simply run again.
     """
     main = Database.open(spark, name, f"{location}/{name}")
-    finance = Database.open(spark, f"{name}_finance", f"{location}/{name}_finance")
+    finance = open_finance(spark, location, name)
 
     loads = [partial(_load_and_stage, main, csv_folder, view) for view in STAGING_MODELS]
     customers, orders, payments = views = run_together(spark, loads)
@@ -63,6 +63,11 @@ def build_shop(
     return reduce(DataFrame.union, map(_size, models))
 
 
+def open_finance(spark: SparkSession, location: str, name: str) -> Database:
+    """The database of the order mart, kept apart so that it can have readers of its own."""
+    return Database.open(spark, f"{name}_finance", f"{location}/{name}_finance")
+
+
 def _load_and_stage(database: Database, csv_folder: str, view: str) -> Relation:
     raw_table = STAGING_MODELS[view].raw_table
     types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[raw_table])}

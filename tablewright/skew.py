@@ -18,21 +18,20 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def splittable_key(name: str) -> Column:
-    """A grouping column, made fit to be joined with a side that has hot keys.
+    """A key column behind an expression of the same value, which hides how it is distributed.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join key doesn't: it is already distributed, and so a hot key of the other
-    side would stay in one task. Hiding the key behind an expression with the same value makes
-    Spark shuffle the aggregate's output, at which point it also learns whether that is small
-    enough to broadcast.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and if
+    the next step doesn't count on the join's distribution. Next to an aggregate on the join key,
+    neither holds, and a hot key stays in one task. With the key hidden, the aggregate's small
+    result is shuffled once more, and Spark also learns in time whether it can be broadcast.
     """
-    return F.expr(f"CASE WHEN {quoted(name)} IS NOT NULL THEN {quoted(name)} END")
+    return F.expr(f"greatest({quoted(name)}, {quoted(name)})")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """Joins ``rows`` to an aggregate with one row per key, spreading their hot keys over tasks."""
-    on = list(as_tuple(on))
-    return rows.join(summary.withColumns({name: splittable_key(name) for name in on}), on, how)
+    hidden = {name: splittable_key(name) for name in as_tuple(on)}
+    return rows.join(summary.withColumns(hidden), list(hidden), how).withColumns(hidden)
 
 
 def with_match(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:

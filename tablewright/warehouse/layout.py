@@ -77,7 +77,7 @@ class Index:
     Parquet has no index structures, so the table is clustered instead. An ``ordered`` index
     sorts it, for range lookups. A ``hash`` index stripes it by the columns' hash and adds Bloom
     filters, for equality lookups. Only the first index of each kind leads the clustering.
-    A build that repeats a key of a ``unique`` index is refused.
+    A change that repeats a key of a ``unique`` index is refused.
     """
 
     columns: Names
@@ -143,6 +143,10 @@ class Layout:
         options["indexes"] = [Index(**index) for index in options.get("indexes", ())]
         return cls(**options)
 
+    def unique_indexes(self) -> list[Names]:
+        """The columns of each index whose keys must not repeat."""
+        return [index.columns for index in self.indexes if index.unique]
+
     def definition(self, rows: DataFrame) -> str:
         """The part of ``CREATE TABLE`` that follows the name, for a table of these rows."""
         require_columns(rows.columns, self.unique_key, "the unique key")
@@ -151,8 +155,9 @@ class Layout:
         require_columns(rows.columns, self._indexed("ordered") + self._indexed("hash"), "an index")
         clauses = [f"({self._collated(rows.schema).toNullable().toDDL()}) USING parquet"]
         if hashed := self._indexed("hash"):
-            options = [sql_string(f"parquet.bloom.filter.enabled#{name}") for name in hashed]
-            clauses.append("OPTIONS (" + ", ".join(f"{key} = true" for key in options) + ")")
+            switches = ["adaptive.enabled", *(f"enabled#{name}" for name in hashed)]
+            options = [f"{sql_string(f'parquet.bloom.filter.{each}')} = true" for each in switches]
+            clauses.append(f"OPTIONS ({', '.join(options)})")
         if self.partitioning:
             clauses.append(f"PARTITIONED BY ({PARTITION_COLUMN} BIGINT)")
         if self.shard_key:

@@ -15,10 +15,12 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.columns import quoted, sql_string
 from tablewright.errors import InvalidTarget
+from tablewright.quality.keys import require_unique
 from tablewright.schemas import compare_schemas
 from tablewright.session import unique_name
 from tablewright.warehouse.files import Files
@@ -67,7 +69,10 @@ class Writer:
 
         ``rows`` may read the old table. ``check`` sees the written rows and refuses by raising.
         """
-        staged = self._stage(rows, layout or Layout(), notes or {})
+        layout = layout or Layout()
+        staged = self._stage(rows, layout, notes or {})
+        for columns in layout.unique_indexes():
+            require_unique(staged.read(), columns, allow_nulls=True)
         if check:
             check(staged.read())
         self._take_over_name(lambda: staged.rename(self.relation))
@@ -113,6 +118,8 @@ class Writer:
         if compare_schemas(schema, rows.schema).retyped:
             return False
         staged = self._stage(rows, self.stored.layout, {})
+        for columns in self.stored.layout.unique_indexes():
+            require_unique(self._rows_after(staged, replaced), columns, allow_nulls=True)
         folder = staged.describe().location
         plan = {"replaced": list(replaced), "added": added.jsonValue(), "notes": dict(notes or {})}
         Files(self._spark, folder).write_text(f"{folder}/{_ACCEPTED}", json.dumps(plan))
@@ -134,6 +141,12 @@ class Writer:
         layout.arrange(rows).write.insertInto(str(staged))
         return staged
 
+    def _rows_after(self, staged: Relation, replaced: Sequence[int]) -> DataFrame:
+        kept = self.relation.read_numbered()
+        if replaced:
+            kept = kept.where(~F.col(PARTITION_COLUMN).isin(*replaced))
+        return kept.unionByName(staged.read(), allowMissingColumns=True)
+
     def _take_over_name(self, publish: Callable[[], object]) -> None:
         retired = self.relation.companion("retired")
         if self.stored:
