@@ -49,7 +49,8 @@ def _seed(database: Database, options: Namespace) -> None:
 def _table(database: Database, options: Namespace) -> None:
     """Store the result of a SQL query as a table."""
     layout = Layout(shard_key=options.shard_key, sort_key=options.sort_key)
-    build_table(database[options.table], database.spark.sql(options.query), layout, options.contract)
+    rows = database.spark.sql(options.query)
+    build_table(database[options.table], rows, layout, options.contract)
 
 
 def _load(database: Database, options: Namespace) -> None:
@@ -68,7 +69,8 @@ def _backfill(database: Database, options: Namespace) -> None:
 def _load_recent(database: Database, options: Namespace) -> None:
     """Copy the current slice, and the latest ones again for their late rows."""
     model, inputs = _sliced(database, options)
-    load_recent(database[options.table], model, inputs, options.begin, options.now, options.lookback)
+    table = database[options.table]
+    load_recent(table, model, inputs, options.begin, options.now, options.lookback)
 
 
 def _snapshot(database: Database, options: Namespace) -> None:

@@ -95,7 +95,8 @@ def _claimed_cells() -> Column:
     """The cells of a scale that a version fills, without those in a coarser cell that it fills."""
 
     def filled(scale: str) -> tuple[Column, Column]:
-        return F.expr(f"((_version._start - 1) >> {scale}) + 1"), F.expr(f"_version._end >> {scale}")
+        first = F.expr(f"((_version._start - 1) >> {scale}) + 1")
+        return first, F.expr(f"_version._end >> {scale}")
 
     def cells(first: Column, stop: Column) -> Column:
         return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())

@@ -72,7 +72,8 @@ def count_transitions(history: DataFrame, spec: Snapshot, column: str) -> DataFr
     value), ``transition_count`` and ``mean_days``.
     """
     closed, successor = F.col("closed"), F.col("successor")
-    lasted = date_diff("microsecond", closed[spec.columns.valid_from], closed[spec.columns.valid_to])
+    start, end = closed[spec.columns.valid_from], closed[spec.columns.valid_to]
+    lasted = date_diff("microsecond", start, end)
     return (
         successions(history, spec)
         .where(closed.isNotNull())
@@ -143,7 +144,7 @@ def _join_stretches(stretches: DataFrame, group: list[str]) -> DataFrame:
             F.sum("version_count").alias("version_count"),
             F.sum("open_count").alias("open_count"),
             F.sum("reversed_count").alias("reversed_count"),
-            F.expr("zeroifnull(sum(overlap_count)) + count_if(_end > _next)").alias("overlap_count"),
-            F.expr("zeroifnull(sum(gap_count)) + count_if(_end < _next)").alias("gap_count"),
+            F.expr("sum(overlap_count) + count_if(_end > _next)").alias("overlap_count"),
+            F.expr("sum(gap_count) + count_if(_end < _next)").alias("gap_count"),
         )
     )

@@ -6,14 +6,17 @@ only adds files to the closed ones, so it costs the same however long the histor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tablewright.columns import quoted
 from tablewright.errors import InvalidTarget
 from tablewright.history.spec import Snapshot
-from tablewright.history.versions import advance, first_versions, next_history
+from tablewright.history.versions import advance, first_versions, next_history, replay_extracts
 from tablewright.periods import Moment, as_utc, utc_now
 from tablewright.quality.keys import require_unique
-from tablewright.sources.deliveries import deliveries
+from tablewright.sources.deliveries import deliveries, last_delivery
 from tablewright.warehouse import Layout, Partitioning, Relation, Writer
 from tablewright.warehouse.writer import Transform
 
@@ -41,13 +44,14 @@ def run_snapshot(
     if (last_run := writer.note(_LAST_RUN)) and now < as_utc(last_run):
         raise InvalidTarget(f"{history} has had a run at {last_run}, which is after {now}")
     if spec.check_key:
-        require_unique(source.select(spec.key_parts()).toDF(*spec.key), spec.key)
+        _require_key(source, spec.key)
     if writer.stored is None:
-        writer.replace(first_versions(source, spec, now), layout, notes | {_ONE_OPEN: "yes"})
+        _begin(writer, first_versions(source, spec, now), spec, now)
         return history
     one_open = bool(writer.note(_ONE_OPEN))
     if writer.stored.layout.partitioning == layout.partitioning:
-        if writer.patch(advance(history.read([_OPEN]), source, spec, now, one_open), [_OPEN], notes):
+        advanced = advance(history.read([_OPEN]), source, spec, now, one_open)
+        if writer.patch(advanced, [_OPEN], notes):
             return history
     rewritten = next_history(history.read(), source, spec, now, one_open)
     writer.replace(rewritten, layout, writer.stored.notes | notes)
@@ -67,10 +71,36 @@ def snapshot_extracts(
         if last_run is None or as_utc(now) > as_utc(last_run):
             run_snapshot(history, source(rows), spec, now)
     if not history.exists():
-        writer.replace(first_versions(source(extracts), spec, None), _layout(spec), {_ONE_OPEN: "yes"})
+        _begin(writer, first_versions(source(extracts), spec, None), spec, last_run=None)
+    return history
+
+
+def backfill_history(
+    history: Relation, extracts: DataFrame, extracted_at: str, spec: Snapshot
+) -> Relation:
+    """Begins a history from an archive of extracts, with one job however many there are.
+
+    Later runs continue it as if each extract had had a run of its own. See ``replay_extracts``.
+    """
+    writer = Writer(history)
+    if writer.stored:
+        raise InvalidTarget(f"{history} exists already")
+    if spec.check_key:
+        _require_key(extracts, [*spec.key, quoted(extracted_at)])
+    versions = replay_extracts(extracts, spec, extracted_at)
+    _begin(writer, versions, spec, last_delivery(extracts, extracted_at).label)
     return history
 
 
+def _begin(writer: Writer, versions: DataFrame, spec: Snapshot, last_run: Moment | None) -> None:
+    notes = {_ONE_OPEN: "yes"} | ({_LAST_RUN: str(last_run)} if last_run else {})
+    writer.replace(versions, _layout(spec), notes)
+
+
+def _require_key(source: DataFrame, key: Sequence[str]) -> None:
+    require_unique(source.selectExpr(*key).toDF(*key), key)
+
+
 def _layout(spec: Snapshot) -> Layout:
     by_state = Partitioning(f"IF({spec.columns.is_open}, {_OPEN}, {_CLOSED})", gather=False)
     return Layout(by_state, indexes=spec.indexes)

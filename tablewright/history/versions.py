@@ -105,10 +105,10 @@ def replay_extracts(extracts: DataFrame, spec: Snapshot, extracted_at: str) -> D
     # A key has at most one row in each extract, which bounds these windows.
     in_order = Window.partitionBy(spec.key_parts()).orderBy(run)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_before = F.lag(run).over(in_order)
+    seen_before, seen_last = F.lag(run).over(in_order), F.max(run).over(whole_key)
     continues = next_run[seen_before].eqNullSafe(run) & (F.lag(values).over(in_order) == values)
     openings = extracts.withColumns(
-        {"_opens": ~continues, "_seen_before": seen_before, "_seen_last": F.max(run).over(whole_key)}
+        {"_opens": ~continues, "_seen_before": seen_before, "_seen_last": seen_last}
     ).where("_opens")
     last_sighting = F.coalesce(F.lead("_seen_before").over(in_order), "_seen_last")
     end = F.coalesce(next_run[last_sighting], time_literal(spec.columns.open_end))

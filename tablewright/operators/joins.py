@@ -5,13 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.columns import Names, as_tuple
+from tablewright.columns import Names, all_of, as_tuple, quoted
+from tablewright.errors import ConfigError
+from tablewright.skew import hot_key_hashes, splittable_key
 from tablewright.warehouse import Relation
 
 # Bytes alone don't bound the memory that a broadcast takes, as Parquet may compress rows a lot.
 MAX_REPLICATED_BYTES = 32 * 1024 * 1024
 MAX_REPLICATED_ROWS = 2_000_000
 
+# A key is too much for the task of its shard if it has more rows than this and than a mean shard.
+MIN_HOT_KEY_ROWS = 500_000
+
+
+def join_sharded(left: Relation, right: Relation) -> DataFrame:
+    """The inner join of two tables on their shard keys; qualify columns by the tables' names.
+
+    Each task joins one shard of both, so neither table is shuffled. The exception is a key that
+    would keep its task running long after the others: its rows alone are spread and joined apart.
+    """
+    layouts = {table: table.describe().layout for table in (left, right)}
+    left_key, right_key = layouts[left].shard_key, layouts[right].shard_key
+    shards = layouts[left].shards
+    key_types = [
+        [data_type for _, data_type in table.read().select(*map(quoted, key)).dtypes]
+        for table, key in [(left, left_key), (right, right_key)]
+    ]
+    if not shards or shards != layouts[right].shards or key_types[0] != key_types[1]:
+        raise ConfigError(f"{left} and {right} are not sharded alike")
+    hot = set()
+    for table, layout in layouts.items():
+        hot |= hot_key_hashes(table.read(), layout.shard_key, 1 / shards, MIN_HOT_KEY_ROWS)
+
+    def part(table: Relation, is_hot: bool) -> DataFrame:
+        key = layouts[table].shard_key
+        rows = table.read().where(F.xxhash64(*map(quoted, key)).isin(sorted(hot)) == is_hot)
+        if is_hot:
+            rows = rows.withColumns({name: splittable_key(name) for name in key})
+        return rows.alias(table.name)
+
+    same_key = all_of(
+        f"{quoted(left.name)}.{quoted(left_name)} = {quoted(right.name)}.{quoted(right_name)}"
+        for left_name, right_name in zip(left_key, right_key, strict=True)
+    )
+    joined = part(left, is_hot=False).join(part(right, is_hot=False), same_key)
+    return joined.union(part(left, is_hot=True).join(part(right, is_hot=True), same_key))
+
 
 def join_replicated(rows: DataFrame, lookup: Relation, on: Names, how: str = "left") -> DataFrame:
     """Joins ``rows`` to a lookup table where they lie, by sending it to every executor.

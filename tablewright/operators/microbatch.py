@@ -24,7 +24,7 @@ from tablewright.session import materialize
 from tablewright.warehouse import Layout, Partitioning, Relation, Writer
 
 # Notes on the table: the latest backfill, how far it came, and the furthest that any one came.
-_BACKFILL_RANGE, _BACKFILL_REACHED, _LOADED_UNTIL = "backfill", "backfill_reached", "loaded_until"
+_BACKFILL, _BACKFILL_REACHED, _LOADED_UNTIL = "backfill", "backfill_reached", "loaded_until"
 
 
 def slice_load(
@@ -83,12 +83,12 @@ def backfill(
     whole = TimeRange(begin, end)
     name, writer = f"{whole.start} to {whole.end}", Writer(table)
     start = whole.start
-    if writer.note(_BACKFILL_RANGE) == name and as_utc(writer.note(_BACKFILL_REACHED)) < whole.end:
+    if writer.note(_BACKFILL) == name and as_utc(writer.note(_BACKFILL_REACHED)) < whole.end:
         start = writer.note(_BACKFILL_REACHED)
     jobs = TimeRange(start, end).split(model.period, model.slices_per_job)
     for times in jobs[:max_jobs]:
         furthest = max(str(times.end), writer.note(_LOADED_UNTIL) or "")
-        progress = {_BACKFILL_RANGE: name, _BACKFILL_REACHED: str(times.end), _LOADED_UNTIL: furthest}
+        progress = {_BACKFILL: name, _BACKFILL_REACHED: str(times.end), _LOADED_UNTIL: furthest}
         load_with(Writer(table), model.build(inputs.within(times)), model.load(times), progress)
     return max_jobs is None or len(jobs) <= max_jobs
 
@@ -145,9 +145,11 @@ def reconcile(
     stored = table.read()
     values = [as_column(name) for name in stored.columns]
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    # Repeated rows cancel out of an exclusive or, so the top bits are also summed.
+    checksum = F.array(F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
     figures = F.struct(
         F.count("*").alias("row_count"),
-        F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"),
+        checksum.alias("checksum"),
         *(total.alias(name) for name, total in (totals or {}).items()),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -70,28 +70,25 @@ def load_good_records(
         quarantine: Receives the other lines as ``file_name``, ``line_no``, ``line``, ``problem``.
         null_bad_values: Keep a line in which a value doesn't fit its declared type, with null.
     """
-    lines = files.lines(table.spark)
-    names = _header_names(lines, columns) if isinstance(columns, int) else list(columns)
-    texts = {name: F.get("fields", position) for position, name in enumerate(names)}
-    records, is_complete = lines.where(_IS_RECORD), F.size("fields") == len(names)
-
-    declared = _declared_types(names, column_types)
-    undeclared = [text.alias(name) for name, text in texts.items() if name not in declared]
-    inferred = infer_types(records.where(is_complete).select(undeclared))
-    values = {column.name: texts[column.name].cast(column.data_type) for column in inferred}
-    values |= {name: parse_field(texts[name], data_type) for name, data_type in declared.items()}
-
-    problem = F.when(~is_complete, f"does not have {len(names)} fields")
-    for name in [] if null_bad_values else declared:
-        is_bad = texts[name].isNotNull() & values[name].isNull()
-        problem = problem.when(is_bad, f"{name} is no {declared[name].simpleString()}")
-
-    good = records.where(problem.isNull()).select([values[name].alias(name) for name in names])
-    bad = records.select("file_name", "line_no", "line", problem.alias("problem"))
-    outputs = [partial(build_table, table, good)]
-    if quarantine:
-        outputs.append(partial(build_table, quarantine, bad.where("problem IS NOT NULL")))
-    run_together(table.spark, outputs)
+    with files.lines(table.spark) as lines:
+        names = _header_names(lines, columns) if isinstance(columns, int) else list(columns)
+        texts, declared = _field_texts(names), _declared_types(names, column_types)
+        records, is_complete = lines.where(_IS_RECORD), F.size("fields") == len(names)
+
+        undeclared = [text.alias(name) for name, text in texts.items() if name not in declared]
+        inferred = infer_types(records.where(is_complete).select(undeclared))
+        values = {column.name: texts[column.name].cast(column.data_type) for column in inferred}
+        values |= {name: parse_field(texts[name], declared[name]) for name in declared}
+
+        problem = F.when(~is_complete, f"does not have {len(names)} fields")
+        for name in [] if null_bad_values else declared:
+            is_bad = texts[name].isNotNull() & values[name].isNull()
+            problem = problem.when(is_bad, f"{name} is no {declared[name].simpleString()}")
+
+        good = records.where(problem.isNull()).select([values[name].alias(name) for name in names])
+        bad = records.withColumn("problem", problem).where("problem IS NOT NULL").drop("fields")
+        outputs = {table: good, quarantine: bad} if quarantine else {table: good}
+        run_together(table.spark, [partial(build_table, *output) for output in outputs.items()])
     return inferred
 
 
@@ -101,30 +98,30 @@ def load_good_files(table: Relation, files: CsvFiles, columns: Sequence[str]) ->
     Returns one row per file: ``file_name``, ``status`` (``loaded``, ``bad_header`` or
     ``bad_record``), ``rows_loaded`` and ``first_bad_line``.
     """
-    lines, is_record = files.lines(table.spark), F.expr(_IS_RECORD)
-    bad_header = (F.col("line_no") == 1) & (F.col("line") != files.delimiter.join(columns))
+    with files.lines(table.spark) as lines:
+        verdicts = materialize(_judge_files(lines, columns, files.delimiter), "csv_verdicts")
+        refused = verdicts.where("status != 'loaded'")
+        accepted = lines.where(_IS_RECORD).join(refused, "file_name", "left_anti")
+        texts = [text.alias(name) for name, text in _field_texts(columns).items()]
+        build_table(table, accepted.select(texts))
+    return verdicts
+
+
+def _judge_files(lines: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:
+    line_no, is_record = F.col("line_no"), F.expr(_IS_RECORD)
+    bad_header = (line_no == 1) & (F.col("line") != delimiter.join(columns))
     bad_record = is_record & (F.size("fields") != len(columns))
-    verdicts = materialize(
-        lines.groupBy("file_name")
-        .agg(
-            F.count_if(is_record).alias("records"),
-            F.min(F.when(bad_header | bad_record, F.col("line_no"))).alias("first_bad_line"),
-        )
-        .selectExpr(
-            "file_name",
-            """CASE WHEN first_bad_line = 1 THEN 'bad_header'
-                    WHEN first_bad_line > 1 THEN 'bad_record'
-                    ELSE 'loaded' END AS status""",
-            "IF(first_bad_line IS NULL, records, 0) AS rows_loaded",
-            "first_bad_line",
-        ),
-        "csv_verdicts",
+    first_bad = F.min(F.when(bad_header | bad_record, line_no))
+    status = F.when(first_bad == 1, "bad_header").when(first_bad > 1, "bad_record")
+    return lines.groupBy("file_name").agg(
+        status.otherwise("loaded").alias("status"),
+        F.when(first_bad.isNull(), F.count_if(is_record)).otherwise(0).alias("rows_loaded"),
+        first_bad.alias("first_bad_line"),
     )
-    refused = verdicts.where("status != 'loaded'")
-    accepted = lines.where(is_record).join(refused, "file_name", "left_anti")
-    texts = [F.get("fields", position).alias(name) for position, name in enumerate(columns)]
-    build_table(table, accepted.select(texts))
-    return verdicts
+
+
+def _field_texts(names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.get("fields", position) for position, name in enumerate(names)}
 
 
 def _declared_types(names: Sequence[str], column_types: ColumnTypes | None) -> dict[str, DataType]:
@@ -138,7 +135,8 @@ def _header_names(lines: DataFrame, width: int) -> list[str]:
     """The most common usable header of that width, or else numbered names."""
     distinct_names = F.size(F.array_compact(F.array_distinct(F.transform("fields", F.lower))))
     most_common = (
-        lines.where((F.col("line_no") == 1) & (F.size("fields") == width) & (distinct_names == width))
+        lines.where("line_no = 1")
+        .where((F.size("fields") == width) & (distinct_names == width))
         .groupBy("fields")
         .count()
         .orderBy(F.desc("count"), "fields")

@@ -21,8 +21,8 @@ def expand_series(rows: DataFrame, count: ColumnOrName, name: str) -> DataFrame:
     """
     count = as_column(count).cast("bigint")
     heads = rows.where(count >= 1).withColumn("_first", F.lit(1).cast("bigint"))
-    second_start = F.lit(NUMBERS_PER_PIECE + 1)
-    later_starts = F.sequence(second_start, F.greatest(count, second_start), F.lit(NUMBERS_PER_PIECE))
+    piece_size, second_start = F.lit(NUMBERS_PER_PIECE), F.lit(NUMBERS_PER_PIECE + 1)
+    later_starts = F.sequence(second_start, F.greatest(count, second_start), piece_size)
     tails = (
         rows.where(count > NUMBERS_PER_PIECE)
         .withColumn("_first", F.explode(later_starts))

@@ -54,5 +54,7 @@ def store_converted(
     outcomes = list(zip(conversions, counts, strict=True))
     accepted = [each.converted() for each, (_, bad) in outcomes if not bad]
     Writer(table).replace(rows.select(*map(quoted, as_tuple(keep)), *accepted))
-    lines = [(each.column, each.target_type, total, bad, not bad) for each, (total, bad) in outcomes]
+    lines = [
+        (each.column, each.target_type, total, bad, not bad) for each, (total, bad) in outcomes
+    ]
     return report_rows(table.spark, lines, _REPORT)

@@ -9,7 +9,7 @@ WITH checked (column_name, target_type, value_count, bad_count) AS (
            )
     FROM shop_events
     UNION ALL
-    SELECT 'amount', 'smallint', count(amount), count(*) FILTER (amount NOT BETWEEN -32768 AND 32767)
+    SELECT 'amount', 'smallint', count(amount), count(*) FILTER (amount < -32768 OR amount > 32767)
     FROM shop_events
     UNION ALL
     SELECT 'amount', 'decimal(18,4)', count(amount), count(*) FILTER (abs(amount::HUGEINT) >= 1e14)

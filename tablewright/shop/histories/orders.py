@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.history import (
+    ALL_COLUMNS,
     OnDelete,
     Snapshot,
     apply_changes,
+    backfill_history,
     count_transitions,
     find_changes,
     first_versions,
     recorded_changes,
     replay_extracts,
+    run_snapshot,
     snapshot_extracts,
 )
 from tablewright.operators.build import build_table
+from tablewright.periods import TimeRange
 from tablewright.shop.sources import read_source
-from tablewright.sources.deliveries import deliveries
+from tablewright.sources.deliveries import deliveries, last_delivery
 from tablewright.warehouse import Database
 
 ORDER_STATUS = Snapshot(key="order_id", track="status", on_delete=OnDelete.CLOSE)
@@ -78,6 +82,21 @@ def order_history_from_change_sets(spark: SparkSession, data_dir: str) -> DataFr
     return history.read()
 
 
+def backfilled_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Begins a history of all order columns from the archived extracts, and adds the latest one.
+
+    A corrected buyer or date makes a new version here, as a new status does.
+    """
+    extracts = read_source(spark, data_dir, "order_extracts")
+    now, latest = last_delivery(extracts, "extracted_at")
+    archive = extracts.where(TimeRange(end=now).contains("extracted_at"))
+    spec = Snapshot(key="id", track=ALL_COLUMNS, on_delete=OnDelete.CLOSE)
+    history = Database.scratch(spark, "histories")["order_history"]
+    backfill_history(history, archive, "extracted_at", spec)
+    run_snapshot(history, latest.drop("extracted_at"), spec, now)
+    return history.read().drop("scd_id", "scd_updated_at")
+
+
 def _status_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "order_extracts").drop("order_date")
 

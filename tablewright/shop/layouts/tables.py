@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.build import build_table
-from tablewright.operators.joins import join_replicated
+from tablewright.operators.joins import join_replicated, join_sharded
 from tablewright.session import run_together
 from tablewright.shop.sources import read_source, source_path
-from tablewright.warehouse import Database, Index, Layout
+from tablewright.warehouse import Database, Index, Layout, Relation
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import shard_count
 
@@ -27,20 +27,20 @@ def order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             partial(_stored, spark, data_dir, "raw_payments", sharded_by(shard_key="order_id")),
         ],
     )
-    return orders.selectExpr("id AS order_id", "user_id", "status").join(
-        payments.selectExpr("order_id", "id AS payment_id", "amount AS amount_cents"), "order_id"
+    return join_sharded(orders, payments).selectExpr(
+        "order_id", "user_id", "status", "raw_payments.id AS payment_id", "amount AS amount_cents"
     )
 
 
 def orders_sorted_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the orders by status, so that a read of one status skips the files of the others."""
-    return _stored(spark, data_dir, "raw_orders", Layout(sort_key="status"))
+    return _stored(spark, data_dir, "raw_orders", Layout(sort_key="status")).read()
 
 
 def indexed_order_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexes the orders by date and by status, and serves one lookup of each kind."""
     indexes = [Index(["order_date", "id"]), Index("status", kind="hash")]
-    orders = _stored(spark, data_dir, "raw_orders", Layout(indexes=indexes))
+    orders = _stored(spark, data_dir, "raw_orders", Layout(indexes=indexes)).read()
     sale_week = orders.where("order_date BETWEEN DATE '2019-11-25' AND DATE '2019-12-02'")
     pending = orders.where("status = 'return_pending'")
     return sale_week.selectExpr("'date_range' AS lookup", "*").union(
@@ -51,7 +51,7 @@ def indexed_order_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_by_caseless_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts orders by status in a table whose text ignores case, and each status's spellings."""
     orders = _stored(spark, data_dir, "raw_orders", Layout(collation="UTF8_LCASE"))
-    return _spellings(orders, "status").select(
+    return _spellings(orders.read(), "status").select(
         F.lower("spelling").alias("status_key"), F.col("rows").alias("order_count"), "spellings"
     )
 
@@ -62,18 +62,14 @@ def customers_by_similar_name(spark: SparkSession, data_dir: str) -> DataFrame:
     Each group goes by the spelling that comes first in code point order.
     """
     customers = _stored(spark, data_dir, "raw_customers", Layout(collation="UNICODE_CI_AI"))
-    return _spellings(customers, "first_name").selectExpr(
+    return _spellings(customers.read(), "first_name").selectExpr(
         "spelling AS first_name", "rows AS customer_count", "spellings"
     )
 
 
 def payments_with_method_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds each method's group and fee to the payments, from a replicated lookup table."""
-    methods = build_table(
-        Database.scratch(spark, "layouts")["payment_methods"],
-        read_source(spark, data_dir, "payment_methods"),
-        Layout(replicated=True),
-    )
+    methods = _stored(spark, data_dir, "payment_methods", Layout(replicated=True))
     payments = read_source(spark, data_dir, "raw_payments")
     return join_replicated(payments, methods, "payment_method").selectExpr(
         "id AS payment_id",
@@ -85,9 +81,9 @@ def payments_with_method_details(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _stored(spark: SparkSession, data_dir: str, source: str, layout: Layout) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, source: str, layout: Layout) -> Relation:
     table = Database.scratch(spark, "layouts")[source]
-    return build_table(table, read_source(spark, data_dir, source), layout).read()
+    return build_table(table, read_source(spark, data_dir, source), layout)
 
 
 def _spellings(rows: DataFrame, column: str) -> DataFrame:

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.incremental import load_batch, run_incremental
+from tablewright.operators.deletions import ByKey
+from tablewright.operators.incremental import Load, load_batch, run_incremental
 from tablewright.operators.microbatch import (
     SlicedModel,
     backfill,
@@ -50,6 +52,22 @@ def events_above_high_water(
     return table.read()
 
 
+def events_as_last_delivered(
+    spark: SparkSession, data_dir: str, runs: Sequence[Moment | None] = WEEKLY_RUNS
+) -> DataFrame:
+    """Loads what has arrived since the previous run, so that a redelivery replaces its event.
+
+    Unlike a high-water mark this misses no late row, and only days that lose a row are rewritten.
+    """
+    events = read_source(spark, data_dir, "shop_events")
+    events = events.select("id", "user_id", "kind", "event_time", "loaded_at")
+    table = Database.scratch(spark, "loads")["events"]
+    for previous_run, run_at in pairwise([None, *runs]):
+        arrived = events.where(TimeRange(previous_run, run_at).contains("loaded_at"))
+        load_batch(table, arrived, Load(ByKey("id"), layout=BY_DAY.layout))
+    return table.read()
+
+
 def dated_events(inputs: Inputs) -> DataFrame:
     """The events with the day on which they happened."""
     return inputs["shop_events"].selectExpr(
@@ -58,7 +76,7 @@ def dated_events(inputs: Inputs) -> DataFrame:
 
 
 def backfilled_events(spark: SparkSession, data_dir: str, end: Moment = "2020-01-30") -> DataFrame:
-    """Backfills ``dated_events`` by day in two sittings; the second resumes where the first ends."""
+    """Backfills ``dated_events`` by day in two sittings, of which the second resumes the first."""
     model = SlicedModel(dated_events, "event_time", period="day", slices_per_job=15)
     table, inputs = Database.scratch(spark, "loads")["events"], source_inputs(spark, data_dir)
     if not backfill(table, model, inputs, FIRST_DAY, end, max_jobs=1):
@@ -122,7 +140,7 @@ def late_event_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs a table whose days were last loaded at 06:00 the next morning, and reports by day."""
     events = read_source(spark, data_dir, "shop_events")
     events = events.where(TimeRange(start=FIRST_DAY).contains("event_time"))
-    on_time = events.where("loaded_at <= CAST(event_time AS DATE)::TIMESTAMP_NTZ + INTERVAL 30 HOUR")
+    on_time = events.where("loaded_at <= event_time::DATE::TIMESTAMP_NTZ + INTERVAL 30 HOURS")
     table = Database.scratch(spark, "loads")["events"]
     load_batch(table, on_time, BY_DAY)
 

@@ -23,11 +23,12 @@ from tablewright.quality.contracts import Contract
 from tablewright.shop.sources import read_source
 from tablewright.skew import without_match
 from tablewright.sources.deliveries import deliveries, first_delivery
-from tablewright.warehouse import Database
+from tablewright.warehouse import Database, Layout, Partitioning
 
 logger = logging.getLogger(__name__)
 
 BY_ID = Load(ByKey("id"))
+BY_MONTH = Layout(Partitioning.by_time("order_date", "month"))
 ORDER_CONTRACT = Contract(
     "id BIGINT NOT NULL, user_id BIGINT, order_date DATE, status STRING, batch_no INT"
 )
@@ -40,16 +41,22 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keeps the orders current: each delivery replaces the stored rows of the ids that it holds."""
-    table = Database.scratch(spark, "loads")["orders"]
-    return load_deliveries(table, delivered_orders(spark, data_dir), "batch_no", BY_ID).read()
+    """Keeps the orders current: each delivery replaces the stored rows of the ids that it holds.
+
+    Months in which no stored order is replaced are not rewritten.
+    """
+    table, orders = Database.scratch(spark, "loads")["orders"], delivered_orders(spark, data_dir)
+    return load_deliveries(table, orders, "batch_no", Load(ByKey("id"), layout=BY_MONTH)).read()
 
 
 def orders_with_settled_rows_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``current_orders``, but a returned or old order's row stays beside its replacement."""
+    """Like ``current_orders``, but a returned or old order's row stays beside its replacement.
+
+    The date also spares the earlier months from being searched or rewritten.
+    """
     unsettled = ByKey("id", predicates=["order_date >= DATE '2019-10-01'", "status != 'returned'"])
     table, orders = Database.scratch(spark, "loads")["orders"], delivered_orders(spark, data_dir)
-    return load_deliveries(table, orders, "batch_no", Load(unsettled)).read()
+    return load_deliveries(table, orders, "batch_no", Load(unsettled, layout=BY_MONTH)).read()
 
 
 def orders_with_required_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +113,7 @@ def summarize_by_customer(orders: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keeps a summary in step with the orders, recomputing only the customers a delivery affects."""
+    """Keeps a summary in step with the orders, recomputing only a delivery's customers."""
     database = Database.scratch(spark, "loads")
     orders, summary = database["orders"], database["customer_summary"]
     batches = read_source(spark, data_dir, "order_batches")

@@ -28,7 +28,11 @@ _MONEY_COLUMNS = ("amount", "customer_lifetime_value")
 
 
 def build_shop(
-    spark: SparkSession, csv_folder: str, location: str, name: str = "shop", now: Moment | None = None
+    spark: SparkSession,
+    csv_folder: str,
+    location: str,
+    name: str = "shop",
+    now: Moment | None = None,
 ) -> DataFrame:
     """Builds the warehouse, and returns the size of each of its eight models.
 

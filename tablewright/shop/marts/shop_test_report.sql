@@ -17,10 +17,11 @@ results (model_name, column_name, test_name, failures) AS (
     )
     FROM own_ids m
     UNION ALL
-    SELECT m.*, 'not_null', (SELECT count(*) FROM ids WHERE model_name = m.model_name AND id IS NULL)
+    SELECT m.*, 'not_null', (SELECT count(*) - count(id) FROM ids WHERE model_name = m.model_name)
     FROM own_ids m
     UNION ALL
-    SELECT unnest(['stg_orders', 'mart_orders']), 'status', 'accepted_values', count(DISTINCT status)
+    SELECT unnest(['stg_orders', 'mart_orders']), 'status', 'accepted_values',
+           count(DISTINCT status)
     FROM raw_orders
     WHERE status NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')
     UNION ALL

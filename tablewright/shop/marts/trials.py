@@ -62,7 +62,8 @@ def payment_details_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds ``payment_details`` without reading a row, and lists the empty table's columns."""
     no_rows = payment_details(source_inputs(spark, data_dir).emptied())
     table = build_table(Database.scratch(spark, "dry_run")["payment_details"], no_rows)
-    return profile_catalog([table]).select("column_name", "column_index", "column_type", "row_count")
+    columns = profile_catalog([table])
+    return columns.select("column_name", "column_index", "column_type", "row_count")
 
 
 def best_paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

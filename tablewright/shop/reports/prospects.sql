@@ -5,5 +5,5 @@ WHERE NOT EXISTS (FROM raw_orders WHERE user_id = c.id)
       FROM shop_events
       WHERE user_id = c.id
         AND event_time BETWEEN '2020-01-10' AND '2020-01-20'
-        AND (kind IN ('cart', 'purchase') AND amount IS NOT NULL OR starts_with(url_path, '/search'))
+        AND (kind IN ('cart', 'purchase') AND amount IS NOT NULL OR url_path LIKE '/search%')
   )

@@ -4,7 +4,8 @@ WITH spans AS (
     FROM subscriptions
 )
 SELECT id, micros // 1000000 AS diff_seconds, diff_seconds // 60 AS diff_minutes,
-       diff_minutes // 60 AS diff_hours, diff_hours // 24 AS diff_days, diff_days // 7 AS diff_weeks,
+       diff_minutes // 60 AS diff_hours, diff_hours // 24 AS diff_days,
+       diff_days // 7 AS diff_weeks,
        sign(micros) * (
            date_diff('month', early, late)
            - (strftime(late, '%d %H:%M:%S.%f') < strftime(early, '%d %H:%M:%S.%f'))::INT

@@ -34,7 +34,7 @@ def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form's seats, price, trial flag and date in their types; null where they make no sense."""
+    """The form's seats, price, trial flag and date in their types; null where they don't fit."""
     return read_source(spark, data_dir, "subscriptions").select(
         "id",
         safe_cast("seats_text", "int").alias("seats"),

@@ -1,4 +1,4 @@
-"""The shop's source tables: ``NAME.parquet`` in one folder. Money is in cents, and times are UTC."""
+"""The shop's source tables: ``NAME.parquet`` in one folder. Money is in cents; times are UTC."""
 
 from __future__ import annotations
 

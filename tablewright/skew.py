@@ -11,6 +11,23 @@ from pyspark.sql import functions as F
 
 from tablewright.columns import Names, as_column, as_tuple, quoted
 
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+
+
+def hot_key_hashes(rows: DataFrame, key: Names, share: float, min_rows: int) -> set[int]:
+    """The ``xxhash64`` of the keys that hold over ``share`` of the rows, and over ``min_rows``.
+
+    They are estimated from a sample, and there are at most ``1 / share`` of them.
+    """
+    total = rows.count()
+    threshold = max(total * share, min_rows)
+    if total <= threshold:
+        return set()
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    sample = rows.select(F.xxhash64(*map(quoted, as_tuple(key))).alias("hash")).sample(fraction, 0)
+    hot = sample.groupBy("hash").count().where(F.col("count") > threshold * fraction)
+    return {row.hash for row in hot.collect()}
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""

@@ -7,13 +7,15 @@ quotes doubled. Nothing is trimmed, and a backslash is an ordinary character.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
-from tablewright.session import materialize
+from tablewright.warehouse import Database
 
 _USUAL_DELIMITERS = ",;|\t"
 
@@ -54,35 +56,38 @@ class CsvFiles:
             raise ConfigError(f"{self.delimiter!r} doesn't split the header {records.columns[0]}")
         return records
 
-    def lines(self, spark: SparkSession) -> DataFrame:
+    @contextmanager
+    def lines(self, spark: SparkSession) -> Iterator[DataFrame]:
         """Every line, however malformed: ``file_name``, ``line_no``, ``line`` and ``fields``.
 
-        ``fields`` is an array in which an empty field is null. Files are parsed once, in blocks
-        that are spread over all tasks. Lines are then numbered from the sizes of their file's
-        blocks, so no file is ever brought together.
+        ``fields`` is an array in which an empty field is null. The files are parsed once, in blocks
+        spread over all tasks, into a table that lasts for the ``with`` block. Lines are numbered
+        from the sizes of their file's blocks, so no file is ever brought together.
         """
-        line = F.expr("IF(endswith(value, '\\r'), left(value, length(value) - 1), value)")
-        parsed = materialize(
-            self._text(spark)
-            .select(
-                "file_name",
-                F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("place"),
-                line.alias("line"),
+        with Database.temporary(spark, "csv") as scratch:
+            self._parsed(spark).write.saveAsTable(str(scratch["lines"]))
+            lines = scratch["lines"].read()
+            in_file = Window.partitionBy("file_name").orderBy("block")
+            lines_before = F.sum("size").over(in_file) - F.col("size")
+            (
+                lines.groupBy("file_name", "block")
+                .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+                .select("block", (lines_before + 1 - F.col("first_place")).alias("shift"))
+                .write.saveAsTable(str(scratch["blocks"]))
             )
-            .withColumn("fields", self._split(F.col("line"))),
-            "csv_lines",
-        )
-        in_file = Window.partitionBy("file_name").orderBy("block")
-        lines_before = F.sum("size").over(in_file) - F.col("size")
-        blocks = materialize(
-            parsed.groupBy("file_name", "block")
-            .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-            .select("block", (lines_before + 1 - F.col("first_place")).alias("shift")),
-            "csv_blocks",
+            yield lines.join(scratch["blocks"].read(), "block").selectExpr(
+                "file_name", "place + shift AS line_no", "line", "fields"
+            )
+
+    def _parsed(self, spark: SparkSession) -> DataFrame:
+        """The lines with their ``block``, in which ``place`` counts up by one from line to line."""
+        lines = self._text(spark).selectExpr(
+            "file_name",
+            "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+            "monotonically_increasing_id() AS place",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
-        line_no = (F.col("place") + F.col("shift")).alias("line_no")
-        return parsed.join(blocks, "block").select("file_name", line_no, "line", "fields")
+        return lines.withColumn("fields", self._split(F.col("line")))
 
     def _text(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.option("lineSep", "\n")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tablewright.columns import as_column
 from tablewright.errors import ConfigError
 from tablewright.periods import time_literal
+from tablewright.schemas import fields_by_name
 
 # Each delivery is at least one Spark job, so a column with more values than this is a mistake.
 MAX_DELIVERIES = 100_000
@@ -55,5 +56,6 @@ def last_delivery(rows: DataFrame, column: str) -> Delivery:
 
 
 def _delivery(rows: DataFrame, column: str, label: Any) -> Delivery:
-    constant = time_literal(label) if isinstance(label, datetime) else F.lit(label)
+    zone_free = fields_by_name(rows.schema)[column.lower()].dataType == TimestampNTZType()
+    constant = time_literal(label) if zone_free else F.lit(label)
     return Delivery(label, rows.where(as_column(column) == constant))

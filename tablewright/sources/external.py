@@ -23,5 +23,6 @@ def register_source(source: Relation, path: str, schema: str | None = None) -> R
         source.spark.catalog.refreshTable(str(source))
         return source
     columns = f"({StructType.fromDDL(schema).toDDL()})" if schema else ""
-    source.spark.sql(f"CREATE TABLE {source} {columns} USING parquet LOCATION {sql_string(location)}")
+    storage = f"USING parquet LOCATION {sql_string(location)}"
+    source.spark.sql(f"CREATE TABLE {source} {columns} {storage}")
     return source

@@ -60,7 +60,12 @@ def append_to(
 
 
 def upsert_to(
-    stream: DataFrame, table: Relation, key: Names, batch: str, quarantine: Relation
+    stream: DataFrame,
+    table: Relation,
+    key: Names,
+    batch: str,
+    quarantine: Relation,
+    layout: Layout | None = None,
 ) -> DataStreamWriter:
     """Loads batches on ``key``. They arrive whole and in ascending order of column ``batch``.
 
@@ -77,7 +82,7 @@ def upsert_to(
         run_together(
             table.spark,
             [
-                lambda: arrival.load_once(table, latest, Load(ByKey(key))),
+                lambda: arrival.load_once(table, latest, Load(ByKey(key), layout=layout)),
                 lambda: arrival.load_once(quarantine, rows.where(~has_key)),
             ],
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -51,6 +53,16 @@ class Database:
         database._create(location)
         return database
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator[Database]:
+        """A scratch database that is dropped, with its tables, when the ``with`` block ends."""
+        database = cls.scratch(spark, label)
+        try:
+            yield database
+        finally:
+            spark.sql(f"DROP DATABASE {quoted(database.name)} CASCADE")
+
     def __getitem__(self, name: str) -> Relation:
         return Relation(self.spark, self.name, name.lower(), self.saves_definitions)
 

@@ -34,6 +34,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
+    def merge(self, source: str, destination: str) -> None:
+        """Moves a file or folder, or what is left of it, joining a folder that is there already."""
+        if not self.exists(destination):
+            self.move(source, destination)
+        else:
+            for name in self.names(source):
+                self.move(f"{source}/{name}", f"{destination}/{name}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

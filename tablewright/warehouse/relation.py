@@ -24,13 +24,14 @@ class Description:
     """What the catalog knows about a relation.
 
     ``notes`` are short texts that jobs publish together with their rows, such as how far a
-    backfill has come.
+    backfill has come. A foreign table was made by other means, in a format of its own.
     """
 
     kind: str
     location: str | None
     layout: Layout
     notes: dict[str, str]
+    is_foreign: bool
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,7 @@ class Relation:
                 for name, value in properties.items()
                 if name.startswith(NOTE_PREFIX)
             },
+            is_foreign=LAYOUT_PROPERTY not in properties,
         )
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:

@@ -108,21 +108,28 @@ class Writer:
     def patch(self, rows: DataFrame, replaced: Sequence[int], notes: Notes | None = None) -> bool:
         """Drops the ``replaced`` partitions and adds ``rows``, leaving all other files alone.
 
-        That needs rows with the table's columns and types, and perhaps new columns after them.
-        For any others, nothing is done and the result is false.
+        That needs a table that this library laid out, and rows with its columns and types, perhaps
+        followed by new columns. Otherwise nothing is done, and the result is false.
         """
         schema = self.relation.read().schema
-        added = StructType(rows.schema.fields[len(schema) :]).toNullable()
-        if rows.columns[: len(schema)] != schema.names:
-            return False
-        if compare_schemas(schema, rows.schema).retyped:
+        extends_schema = (
+            rows.columns[: len(schema)] == schema.names
+            and not compare_schemas(schema, rows.schema).retyped
+        )
+        if self.stored.is_foreign or not extends_schema:
             return False
         staged = self._stage(rows, self.stored.layout, {})
         for columns in self.stored.layout.unique_indexes():
             require_unique(self._rows_after(staged, replaced), columns, allow_nulls=True)
         folder = staged.describe().location
-        plan = {"replaced": list(replaced), "added": added.jsonValue(), "notes": dict(notes or {})}
-        Files(self._spark, folder).write_text(f"{folder}/{_ACCEPTED}", json.dumps(plan))
+        files = Files(self._spark, folder)
+        patch = {
+            "replaced": list(replaced),
+            "entries": [name for name in files.names(folder) if not name.startswith(("_", "."))],
+            "columns": StructType(rows.schema.fields[len(schema) :]).toNullable().jsonValue(),
+            "notes": dict(notes or {}),
+        }
+        files.write_text(f"{folder}/{_ACCEPTED}", json.dumps(patch))
         self._settle_staged(staged, folder, self.stored.location)
         return True
 
@@ -173,9 +180,11 @@ class Writer:
                 self._alter(f"DROP IF EXISTS {', '.join(clauses)}")
             files.move(accepted, moving)
         if table_folder and files.exists(moving):
-            plan = json.loads(files.read_text(moving))
-            self._extend_definition(StructType.fromJson(plan["added"]), plan["notes"])
-            self._move_in(files, folder, table_folder)
+            patch = json.loads(files.read_text(moving))
+            self._extend_definition(StructType.fromJson(patch["columns"]), patch["notes"])
+            for name in patch["entries"]:
+                files.merge(f"{folder}/{name}", f"{table_folder}/{name}")
+            self._announce(patch["entries"])
         staged.drop()
 
     def _extend_definition(self, columns: StructType, notes: Notes) -> None:
@@ -186,14 +195,10 @@ class Writer:
         if len(columns) or notes:
             self.relation.save_definition()
 
-    def _move_in(self, files: Files, folder: str, table_folder: str) -> None:
-        names = [name for name in files.names(folder) if not name.startswith(("_", "."))]
-        partitions = [name for name in names if name.startswith(f"{PARTITION_COLUMN}=")]
-        if partitions:
+    def _announce(self, entries: Sequence[str]) -> None:
+        """Tells the catalog about new partition folders and files."""
+        if partitions := [name for name in entries if name.startswith(f"{PARTITION_COLUMN}=")]:
             self._alter("ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in partitions))
-            names = [f"{p}/{name}" for p in partitions for name in files.names(f"{folder}/{p}")]
-        for name in names:
-            files.move(f"{folder}/{name}", f"{table_folder}/{name}")
         self._spark.catalog.refreshTable(str(self.relation))
 
     def _recover(self) -> None:

@@ -28,7 +28,8 @@ INSERT INTO raw_payments VALUES
     (NULL, -1, 'coupon', NULL), (NULL, -2, '', 9000000000000000001), (NULL, -2, '', -1),
     (-5, -2, 'a,b', 0), (-6, -4, NULL, 1), (-7, -5, '', 1);
 INSERT INTO order_batches VALUES
-    (-1, -1, NULL, NULL, NULL, NULL, 1, '2019-12-04'), (-1, NULL, NULL, NULL, NULL, 1, 9, '2020-01-29'),
+    (-1, -1, NULL, NULL, NULL, NULL, 1, '2019-12-04'),
+    (-1, NULL, NULL, NULL, NULL, 1, 9, '2020-01-29'),
     (-2, -2, '2020-01-01', 'placed', 'web', 2147483647, 9, '2020-01-29'),
     (-2, -2, '2020-01-01', 'placed', 'web', 2147483647, 9, '2020-01-29');
 INSERT INTO order_extracts VALUES
@@ -41,7 +42,8 @@ INSERT INTO profile_extracts (id, first_name, email, tier, updated_at, extracted
     (-2, '', '', NULL, '2019-01-01', '2020-01-15 02:00'),
     (-2, '', '', NULL, '2019-06-01', '2020-01-29 02:00');
 INSERT INTO profile_history VALUES
-    (-2, NULL, NULL, 'x', NULL, '2019-01-01', NULL), (-2, NULL, 'basic', 'x', NULL, '2019-01-01', NULL),
+    (-2, NULL, NULL, 'x', NULL, '2019-01-01', NULL),
+    (-2, NULL, 'basic', 'x', NULL, '2019-01-01', NULL),
     (-2, NULL, 'staff', 'x', NULL, '2019-07-01', '2099-12-31'),
     (-2, NULL, 'staff', 'y', NULL, '2019-08-01', '2019-08-01'),
     (7, NULL, 'staff', 'z', NULL, '2020-01-10', '2020-01-12 06:00:00.000001');

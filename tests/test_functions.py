@@ -39,7 +39,8 @@ def added(unit, amount, moment):
         if unit in SPANS:
             return moment + amount * SPANS[unit]
         year, month = divmod(moment.year * 12 + moment.month - 1 + amount * MONTHS[unit], 12)
-        return moment.replace(year, month + 1, min(moment.day, calendar.monthrange(year, month + 1)[1]))
+        last_day = calendar.monthrange(year, month + 1)[1]
+        return moment.replace(year, month + 1, min(moment.day, last_day))
     except (OverflowError, ValueError, KeyError):
         return None
 
@@ -88,7 +89,8 @@ def test_period_bounds(frame):
 
 
 def test_current_time_is_utc(spark):
-    assert abs(spark.range(1).select(functions.current_utc()).first()[0] - utc_now()) < SPANS["hour"]
+    stamp = spark.range(1).select(functions.current_utc()).first()[0]
+    assert abs(stamp - utc_now()) < SPANS["hour"]
 
 
 def test_split_part(frame):
@@ -110,12 +112,13 @@ def test_split_part(frame):
 @pytest.mark.parametrize(
     ("data_type", "accepted", "refused"),
     [
-        ("int", {" +007 ": 7, "-2147483648": -(2**31)}, ["1.5", "2147483648", "３", "\t1", "1\n", ""]),
+        ("int", {" +007 ": 7}, ["1.5", "３", "\t1", "1\n", ""]),
+        ("int", {"-2147483648": -(2**31)}, ["2147483648"]),
         ("decimal(4,2)", {"-0.005": Decimal("-0.01"), "7": Decimal(7)}, ["99.995", ".5", "1e1"]),
         ("double", {"1.5e3": 1500.0}, ["NaN", "1d"]),
         ("boolean", {"TRUE": True, "0": False}, ["yes", "t", "2"]),
         ("date", {"2020-02-29": date(2020, 2, 29)}, ["2019-02-29", "2020", "0000-01-01", "today"]),
-        ("timestamp_ntz", {"2020-03-08T02:30:00": datetime(2020, 3, 8, 2, 30)}, ["2020-03-08 25:00:00"]),
+        ("timestamp_ntz", {"2020-03-08T02:30:00": MOMENTS[5]}, ["2020-03-08 25:00:00"]),
         ("varchar(1)", {" long ": " long "}, []),
     ],
 )
@@ -128,7 +131,8 @@ def test_safe_cast(frame, data_type, accepted, refused):
 def test_is_json(frame):
     # The broken documents are made up for the test.
     valid = ['{"a": [1, null]}', " null\n", "-0", "1e999", '"x"', "[]"]
-    invalid = ["", " ", "{'a': 1}", "[1,]", '{"a":', "{} x", "1 2", "1, 2", "1] [", "01", "NaN", '"\t"']
+    invalid = ["", " ", "{'a': 1}", "[1,]", '{"a":', "01", "NaN", '"\t"']
+    invalid += ["{} x", "1 2", "1, 2", "1] ["]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False) | {None: None}
     rows = frame("text STRING", *((text,) for text in expected))
     assert_rows(rows.select("text", functions.is_json("text")), expected.items())

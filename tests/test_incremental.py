@@ -37,7 +37,8 @@ def test_predicates_shield_stored_rows_but_hold_back_no_incoming_one(frame):
     "sees", [{"incoming_columns": "value"}, {"incoming_summary": {"value": "max(value)"}}]
 )
 def test_predicates_may_compare_with_incoming_rows(frame, sees):
-    stored, incoming = frame(ROW, (1, 5), (2, 5), (3, 5)), frame(ROW, (1, 4), (1, 5), (2, 4), (3, None))
+    stored = frame(ROW, (1, 5), (2, 5), (3, 5))
+    incoming = frame(ROW, (1, 4), (1, 5), (2, 4), (3, None))
     kept = ByKey("id", "incoming.value >= value", **sees).kept(stored, incoming)
     assert_rows(kept, [(2, 5), (3, 5)])
 
@@ -49,6 +50,11 @@ def test_an_append_only_adds_files(table, frame):
     assert_rows(table, [(1, 1), (1, 2)])
 
 
+def test_a_table_in_a_foreign_format_is_taken_over_whole(table, frame):
+    frame(ROW, (1, 1)).write.format("orc").partitionBy("value").saveAsTable(str(table))
+    assert_rows(load_batch(table, frame(ROW, (2, 2))), [(1, 1), (2, 2)])
+
+
 def test_a_keyed_load_rewrites_only_the_partitions_that_lose_rows(table, frame):
     load = Load(ByKey("id"), layout=Layout(Partitioning("value")))
     load_batch(table, frame(ROW, (1, 1), (2, 2), (3, 2), (4, 3), (5, None)), load)

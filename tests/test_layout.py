@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError, ConstraintViolation
 from tablewright.operators import joins
@@ -27,9 +28,22 @@ def test_sharded_tables_join_without_a_shuffle_even_after_loads(spark, database,
     right = build_table(database["right"], spark.range(40), Layout(unique_key="id", shards=3))
     load_batch(right, spark.range(40, 45))
     load_batch(left, spark.range(5), Load(ByKey("id")))
-    joined = left.read().join(right.read(), "id")
+    joined = joins.join_sharded(left, right)
     assert "Exchange" not in final_plan(joined)
-    assert joined.count() == 45
+    assert_rows(joined, [(number, number) for number in range(45)])
+
+
+def test_only_a_hot_key_leaves_its_shard(spark, database, settings, monkeypatch):
+    settings(NO_BROADCAST)
+    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 10)
+    facts = spark.range(900).selectExpr("IF(id % 3 = 0, 1, nullif(id, 2)) AS ref")
+    left = build_table(database["facts"], facts, Layout(shard_key="ref", shards=8))
+    right = build_table(database["keys"], spark.range(20), Layout(shard_key="id", shards=8))
+    joined = joins.join_sharded(left, right)
+    assert final_plan(joined).count("Exchange") == 2
+    assert_rows(joined, facts.join(spark.range(20), F.expr("ref = id")))
+    with pytest.raises(ConfigError):
+        joins.join_sharded(left, build_table(right, spark.range(20)))
 
 
 def test_files_are_sorted_and_a_dominant_value_is_spread(spark, table, settings):

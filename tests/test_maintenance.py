@@ -11,7 +11,8 @@ ROWS = [(1, 1, "7"), (1, None, "x"), (2, 5, None)]
 
 @pytest.fixture
 def stored(table, frame):
-    return build_table(table, frame("grp INT, n INT, text STRING", *ROWS), Layout(Partitioning("grp")))
+    rows = frame("grp INT, n INT, text STRING", *ROWS)
+    return build_table(table, rows, Layout(Partitioning("grp")))
 
 
 def test_a_delete_keeps_rows_whose_predicate_is_null_and_spares_other_partitions(stored):

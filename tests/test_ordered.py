@@ -48,7 +48,8 @@ def test_values_are_listed_in_order(frame, data_type, positions):
 def test_a_cut_list_counts_delimiters_and_drops_later_values_before_the_shuffle(frame):
     values = {1: ["a", None, "b", "c", "d"], 2: ["a,b,c"], 3: ["", ""], 4: [None]}
     rows = [(key, at, value) for key, each in values.items() for at, value in enumerate(each)]
-    listed = list_first_values(frame("key INT, at INT, value STRING", *rows), "key", "value", "at", 2)
+    table = frame("key INT, at INT, value STRING", *rows)
+    listed = list_first_values(table, "key", "value", "at", limit=2)
     assert_rows(listed, [(1, "a,b"), (2, "a,b"), (3, ","), (4, None)])
     assert "row_number(), 3, Partial" in final_plan(listed)
 

@@ -75,7 +75,10 @@ def test_a_contract_orders_columns_stores_comments_and_guards_the_table(database
 def test_nulls_violate_no_constraint(frame):
     rows = frame(ROW, (1, "a"), (1, "b"), (-1, None), (None, None))
     parents = Inputs.of({"known": frame("n INT, s STRING", (1, "a"), (1, "a"), (None, "b"))})
-    constraints = [Check("positive", "id > 0"), ForeignKey("known", ["id", "kind"], "known", ["n", "s"])]
+    constraints = [
+        Check("positive", "id > 0"),
+        ForeignKey("known", ["id", "kind"], parent="known", parent_columns=["n", "s"]),
+    ]
     assert_rows(count_violations(rows, constraints, parents), [("positive", 4, 1), ("known", 4, 1)])
 
 
@@ -92,7 +95,8 @@ def test_a_diff_counts_copies_and_matches_columns_by_name(frame):
 
 def test_freshness_compares_the_unrounded_age(table, frame):
     tick = timedelta(microseconds=1)
-    newest = {"edge": jan(2, 2), "over": jan(2, 2) - tick, "old": jan(1), "ahead": jan(3), "no": None}
+    edge = jan(2, 2)
+    newest = {"edge": edge, "over": edge - tick, "old": jan(1), "ahead": jan(3), "no": None}
     inputs = Inputs.of({name: frame("at TIMESTAMP_NTZ", (at,)) for name, at in newest.items()})
     limits = timedelta(hours=10), timedelta(days=1)
     report = check_freshness(inputs, [FreshnessRule(n, "at", *limits) for n in newest], jan(2, 12))
@@ -113,7 +117,11 @@ def test_freshness_compares_the_unrounded_age(table, frame):
 
 def test_only_columns_that_wholly_convert_are_stored(table, frame):
     rows = frame("id INT, n BIGINT, doc STRING", (1, 32_768, "{}"), (2, None, None))
-    conversions = [Conversion("n", "smallint"), Conversion("n", "int", "m"), Conversion("doc", "json")]
+    conversions = [
+        Conversion("n", "smallint"),
+        Conversion("n", "int", stored_as="m"),
+        Conversion("doc", "json"),
+    ]
     assert_rows(
         store_converted(table, rows, conversions, keep="id"),
         [("n", "smallint", 1, 1, False), ("n", "int", 1, 0, True), ("doc", "json", 1, 0, True)],
@@ -122,7 +130,7 @@ def test_only_columns_that_wholly_convert_are_stored(table, frame):
 
 
 def test_distinct_estimates_hold_for_many_values_and_for_none(spark):
-    rows = spark.range(300_000).selectExpr("id", "id % 2 = 0 AS flag", "CAST(NULL AS INT) AS nothing")
+    rows = spark.range(300_000).selectExpr("id", "id % 2 = 0 AS flag", "NULL::INT AS nothing")
     many, flag, nothing = estimate_distinct(rows).collect()
     assert many.distinct_estimate == pytest.approx(300_000, rel=0.03)
     assert (flag.distinct_estimate, nothing.distinct_estimate, nothing.value_count) == (2, 0, 0)

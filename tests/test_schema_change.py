@@ -18,7 +18,11 @@ OLD, NEW = "id INT, gone STRING, size INT", "added STRING, size BIGINT, id INT"
             "struct<id:int,gone:string,size:bigint,added:string>",
             [(1, "g", 1, None), (2, None, 2**40, "a")],
         ),
-        ("sync_all_columns", "struct<id:int,size:bigint,added:string>", [(1, 1, None), (2, 2**40, "a")]),
+        (
+            "sync_all_columns",
+            "struct<id:int,size:bigint,added:string>",
+            [(1, 1, None), (2, 2**40, "a")],
+        ),
     ],
 )
 def test_the_stored_schema_evolves(table, frame, policy, schema, rows):

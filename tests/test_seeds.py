@@ -1,7 +1,6 @@
 """Loading CSV files. Their contents, the deliberately broken lines included, are made up."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 
@@ -99,13 +98,16 @@ def test_lines_are_numbered_across_blocks_and_pieces(spark, tmp_path, settings):
         for piece in range(len(cuts) - 1):
             text = "".join(f"{number}\n" for number in range(cuts[piece], cuts[piece + 1]))
             (tmp_path / f"file_name={name}" / f"piece-{piece}").write_text(text)
-    lines = CsvFiles(str(tmp_path)).lines(spark).select("file_name", "line_no", "line")
     sizes = {"a.csv": 600, "b.csv": 401}
-    assert_rows(lines, [(f, n, str(n)) for f, size in sizes.items() for n in range(1, size + 1)])
+    expected = [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
+    with CsvFiles(str(tmp_path)).lines(spark) as lines:
+        assert_rows(lines.drop("fields"), expected)
+    assert not spark.catalog.listDatabases("csv_*")
 
 
 def test_bad_lines_go_to_the_quarantine(database, table, deliver):
-    lines = ["\ufeffid,name,at", '1,"Lim, ""Jo""",2020-01-01 00:00:00.5', "", ',"",', "x,a,", "2,b", " "]
+    good = ['1,"Lim, ""Jo""",2020-01-01 00:00:00.5', "", ',"",']
+    lines = ["\ufeffid,name,at", *good, "x,a,", "2,b", " "]
     files, quarantine = deliver(a="\r\n".join(lines)), database["quarantine"]
     load_good_records(table, files, 3, {"id": "int", "at": "timestamp_ntz"}, quarantine)
     assert table.read().columns == ["id", "name", "at"]

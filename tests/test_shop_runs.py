@@ -84,7 +84,8 @@ def test_a_refresh_is_logged_once_however_often_it_runs(database, frame, monkeyp
 
 def test_declared_voucher_types_keep_what_inference_would_lose(database, tmp_path):
     (tmp_path / "vouchers.csv").write_text(
-        ",".join(files.VOUCHER_TYPES) + "\n1,007,true,TRUE,2020-01-01 00:00:00,2020-01-02,today,Sat,5\n"
+        f"{','.join(files.VOUCHER_TYPES)}\n"
+        "1,007,true,TRUE,2020-01-01 00:00:00,2020-01-02,today,Sat,5\n"
     )
     assert_rows(
         files.load_vouchers(database, str(tmp_path)),

@@ -76,7 +76,8 @@ def history_by_hand(extracts, spec):
             elif spec.keeps_tombstones and not current[key]["deleted"]:
                 begin(current[key]["row"], now, current[key]["id"], deleted=True)
     width = 4 + len(spec.bookkeeping_names)
-    return [(*v["row"], v["id"], v["from"], v["from"], v["to"], v["deleted"])[:width] for v in versions]
+    rows = [(*v["row"], v["id"], v["from"], v["from"], v["to"], v["deleted"]) for v in versions]
+    return [row[:width] for row in rows]
 
 
 @pytest.mark.parametrize("on_delete", OnDelete)
@@ -132,7 +133,8 @@ def test_runs_leave_closed_versions_alone_and_can_be_repeated(table, frame):
 def test_a_history_gains_columns_and_wider_types(table, frame):
     spec = Snapshot("id", track=ALL_COLUMNS, check_key=False)
     run_snapshot(table, frame("id INT, n INT", (1, 1), (2, 1)), spec, jan(1))
-    run_snapshot(table, frame("id INT, n INT, tier STRING", (1, 1, None), (2, 1, "x")), spec, jan(2))
+    with_tier = frame("id INT, n INT, tier STRING", (1, 1, None), (2, 1, "x"))
+    run_snapshot(table, with_tier, spec, jan(2))
     run_snapshot(table, frame("id INT, n BIGINT", (1, 2**40), (2, 1)), spec, jan(3))
     assert_rows(
         table.read().select("id", "n", "tier", "valid_to"),
@@ -144,7 +146,7 @@ def test_an_inherited_history_may_have_several_open_versions(table, frame):
     never = datetime(2099, 12, 31)
     names = HistoryColumns("h_id", "h_edit", "h_from", "h_to", open_end=never)
     schema = "id INT, h_id STRING, h_edit TIMESTAMP_NTZ, h_from TIMESTAMP_NTZ, h_to TIMESTAMP_NTZ"
-    old = [(1, "x", None, jan(1), None), (1, "x", None, jan(2), never), (1, "x", None, jan(9), None)]
+    old = [(1, "x", None, jan(day), end) for day, end in [(1, None), (2, never), (9, None)]]
     build_table(table, frame(schema, *old))
     source = frame("id INT, edited TIMESTAMP_NTZ", (1, jan(5)))
     run_snapshot(table, source, Snapshot("id", updated_at="edited", columns=names), jan(10))
@@ -170,7 +172,8 @@ def test_unfit_targets_and_options_are_refused(table, frame):
     with pytest.raises(InvalidTarget, match="is_deleted"):
         run_snapshot(table, source, Snapshot("id", "status", on_delete=OnDelete.TOMBSTONE))
     with pytest.raises(InvalidTarget, match="since"):
-        run_snapshot(table, source, Snapshot("id", "status", columns=HistoryColumns(valid_from="since")))
+        renamed = HistoryColumns(valid_from="since")
+        run_snapshot(table, source, Snapshot("id", "status", columns=renamed))
     with pytest.raises(ConfigError, match="valid_to"):
         first_versions(source.withColumnRenamed("status", "valid_to"), Snapshot("id", "id"), jan(1))
     with pytest.raises(ConfigError):

@@ -25,7 +25,8 @@ def feed(spark, frame, tmp_path, monkeypatch):
 
     def land_and_run(sink, schema, *rows, stop=False):
         def run():
-            catch_up(sink(read_arrivals(spark, str(arrivals), schema)), str(tmp_path / "checkpoint"))
+            stream = read_arrivals(spark, str(arrivals), schema)
+            catch_up(sink(stream), str(tmp_path / "checkpoint"))
 
         frame(schema, *rows).write.parquet(str(arrivals / str(len(list(arrivals.glob("*"))))))
         if stop:

@@ -64,7 +64,7 @@ def test_a_failed_rebuild_keeps_the_old_rows_and_the_next_tidies_up(database, ta
     assert names_in(database) == ["target"]
 
 
-def test_a_stop_while_replacing_leaves_the_old_or_the_new_table(spark, database, table, monkeypatch):
+def test_a_stop_while_replacing_leaves_the_old_or_new_table(spark, database, table, monkeypatch):
     build_table(table, spark.sql("SELECT -1 AS version"))
     for step in itertools.count():
         before, rows = bag(table), spark.sql(f"SELECT {step} AS version")
