@@ -39,8 +39,10 @@ def delete_where(table: Relation, predicates: Condition | Sequence[Condition]) -
 
 
 def truncate(table: Relation) -> Relation:
-    """Removes all rows, and keeps the schema and the layout."""
-    Writer(table).rewrite(lambda rows: rows.limit(0))
+    """Removes all rows, and any progress that jobs have noted. The schema and layout stay."""
+    writer = Writer(table)
+    writer.require_table()
+    writer.replace(table.read().limit(0), writer.stored.layout)
     return table
 
 

@@ -74,18 +74,18 @@ def backfill(
     end: Moment,
     max_jobs: int | None = None,
 ) -> bool:
-    """Loads every slice from ``begin`` up to ``end``, and tells whether it got there.
+    """Loads every whole slice that ``begin`` up to ``end`` touches; tells whether it got there.
 
     How far it has come is published together with each job's rows. Called again for the same
     range, after a failure or after ``max_jobs`` jobs, it goes on from there. Once the range is
     complete, another call loads it afresh.
     """
-    whole = TimeRange(begin, end)
+    whole = TimeRange(begin, end).in_whole(model.period)
     name, writer = f"{whole.start} to {whole.end}", Writer(table)
     start = whole.start
     if writer.note(_BACKFILL) == name and as_utc(writer.note(_BACKFILL_REACHED)) < whole.end:
         start = writer.note(_BACKFILL_REACHED)
-    jobs = TimeRange(start, end).split(model.period, model.slices_per_job)
+    jobs = TimeRange(start, whole.end).split(model.period, model.slices_per_job)
     for times in jobs[:max_jobs]:
         furthest = max(str(times.end), writer.note(_LOADED_UNTIL) or "")
         progress = {_BACKFILL: name, _BACKFILL_REACHED: str(times.end), _LOADED_UNTIL: furthest}

@@ -19,6 +19,8 @@ Moment = datetime | date | str
 
 PERIODS = ("hour", "day", "month", "year")
 
+_TICK = timedelta(microseconds=1)
+
 
 def as_utc(moment: Moment) -> datetime:
     """A time, a date or ISO 8601 text as a zone-free UTC time; an offset is converted."""
@@ -94,11 +96,17 @@ class TimeRange:
 
     def overlapping(self, numbers: Iterable[int], period: str) -> list[int]:
         """Those of the numbered periods that share a moment with this range."""
-        tick = timedelta(microseconds=1)
         first = period_number(self.start, period) if self.start else float("-inf")
-        last = period_number(self.end - tick, period) if self.end else float("inf")
+        last = period_number(self.end - _TICK, period) if self.end else float("inf")
         return [number for number in numbers if first <= number <= last]
 
+    def in_whole(self, period: str) -> TimeRange:
+        """This range, widened at both ends to whole periods."""
+        return TimeRange(
+            self.start and floor_to_period(self.start, period),
+            self.end and floor_to_period(self.end - _TICK, period, shift=1),
+        )
+
     def split(self, period: str, periods_each: int | None = 1) -> list[TimeRange]:
         """Consecutive ranges, cut at period boundaries; ``None`` periods each means no cut."""
         if self.start is None or self.end is None:

@@ -23,7 +23,10 @@ _REPORT = "model_name STRING, column_name STRING, test_name STRING, failures BIG
 
 @dataclass(frozen=True)
 class DataTest:
-    """One test. Any query can be one; the functions below make the common ones.
+    """One test. Any query can be one.
+
+    The functions below make the common ones. They test the rows that meet the SQL condition
+    ``where``, and pass their other options on to this class.
 
     Attributes:
         name: What the test checks.
@@ -32,7 +35,7 @@ class DataTest:
         column: The column under test, if there is one.
         failures: The SQL aggregate that counts the failures among the offending rows.
         store_as: Keep the offending rows as a ``table``, or as a ``view`` that stays current.
-        warn_only: Report failures with status ``warn`` instead of ``fail``.
+        tolerated: Up to this many failures give status ``warn`` instead of ``fail``.
     """
 
     name: str
@@ -41,7 +44,7 @@ class DataTest:
     column: str | None = None
     failures: str = "count(*)"
     store_as: str | None = None
-    warn_only: bool = False
+    tolerated: float = 0
 
     def __post_init__(self) -> None:
         if self.store_as is not None:
@@ -59,36 +62,41 @@ class DataTest:
         return self.model.spark.sql(self.query) if isinstance(self.query, str) else self.query
 
 
-def not_null(model: Relation, column: str, **options) -> DataTest:
+def not_null(model: Relation, column: str, where: str = "true", **options) -> DataTest:
     """Fails once for each row in which ``column`` is null, and gives those rows."""
-    query = f"SELECT * FROM {model} WHERE {quoted(column)} IS NULL"
+    query = f"SELECT * FROM {model} WHERE {quoted(column)} IS NULL AND ({where})"
     return DataTest("not_null", model, query, column, **options)
 
 
-def unique(model: Relation, column: str, **options) -> DataTest:
+def unique(model: Relation, column: str, where: str = "true", **options) -> DataTest:
     """Fails once for each non-null value that repeats; gives ``value`` and ``row_count``."""
-    query = f"{_value_counts(model, column)} HAVING count(*) > 1"
+    query = f"SELECT * FROM ({_value_counts(model, column, where)}) WHERE row_count > 1"
     return DataTest("unique", model, query, column, **options)
 
 
 def accepted_values(
-    model: Relation, column: str, values: Iterable[str | int | bool], **options
+    model: Relation, column: str, values: Iterable[str | int], where: str = "true", **options
 ) -> DataTest:
     """Fails once for each non-null value outside the list; gives ``value`` and ``row_count``."""
     listed = ", ".join(sql_string(v) if isinstance(v, str) else str(v) for v in values)
-    query = f"SELECT * FROM ({_value_counts(model, column)}) WHERE value NOT IN ({listed})"
+    query = f"SELECT * FROM ({_value_counts(model, column, where)}) WHERE value NOT IN ({listed})"
     return DataTest("accepted_values", model, query, column, **options)
 
 
 def relationships(
-    model: Relation, column: str, parent: Relation, parent_column: str, **options
+    model: Relation,
+    column: str,
+    parent: Relation,
+    parent_column: str,
+    where: str = "true",
+    **options,
 ) -> DataTest:
     """Fails once for each row whose value the parent lacks; gives ``value`` and ``row_count``.
 
     Null passes. Both sides are reduced to distinct values before they are joined.
     """
     query = (
-        f"SELECT * FROM ({_value_counts(model, column)}) "
+        f"SELECT * FROM ({_value_counts(model, column, where)}) "
         f"ANTI JOIN (SELECT DISTINCT {quoted(parent_column)} AS value FROM {parent}) USING (value)"
     )
     return DataTest("relationships", model, query, column, "sum(row_count)", **options)
@@ -126,7 +134,7 @@ def _run(test: DataTest, database: Database | None) -> tuple[int | None, str]:
         return None, "error"
     if not failures:
         return 0, "pass"
-    return failures, "warn" if test.warn_only else "fail"
+    return failures, "warn" if failures <= test.tolerated else "fail"
 
 
 def _store(test: DataTest, relation: Relation) -> DataFrame:
@@ -137,9 +145,9 @@ def _store(test: DataTest, relation: Relation) -> DataFrame:
     return relation.read()
 
 
-def _value_counts(model: Relation, column: str) -> str:
+def _value_counts(model: Relation, column: str, where: str) -> str:
     value = quoted(column)
     return (
         f"SELECT {value} AS value, count(*) AS row_count FROM {model} "
-        f"WHERE {value} IS NOT NULL GROUP BY {value}"
+        f"WHERE {value} IS NOT NULL AND ({where}) GROUP BY {value}"
     )

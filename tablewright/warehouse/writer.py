@@ -155,7 +155,7 @@ class Writer:
         return kept.unionByName(staged.read(), allowMissingColumns=True)
 
     def _take_over_name(self, publish: Callable[[], object]) -> None:
-        retired = self.relation.companion("retired")
+        retired = self.relation.companion(unique_name("retired"))
         if self.stored:
             self.relation.rename(retired)
         try:
@@ -206,7 +206,7 @@ class Writer:
         listed = self._spark.sql(f"SHOW TABLES IN {database} LIKE {sql_string(prefix + '*')}")
         for role in sorted(row.tableName.removeprefix(prefix) for row in listed.collect()):
             leftover = self.relation.companion(role)
-            if role == "retired":
+            if role.startswith("retired_"):
                 self._settle_retired(leftover)
             elif role.startswith("staged_"):
                 folder, table = leftover.describe().location, self.relation.describe()

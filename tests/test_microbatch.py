@@ -34,6 +34,8 @@ def test_times_are_converted_to_utc_and_ranges_cut_at_period_boundaries():
     ]
     assert len(TimeRange(jan(1), jan(2)).split("hour", 5)) == 5
     assert TimeRange(jan(1), jan(1)).split("year") == []
+    assert TimeRange(jan(1, 6), jan(3)).in_whole("day") == TimeRange(jan(1), jan(3))
+    assert TimeRange(end=jan(3, 1)).in_whole("day") == TimeRange(end=jan(4))
     with pytest.raises(ConfigError):
         TimeRange(jan(2), jan(1))
 

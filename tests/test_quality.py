@@ -24,7 +24,8 @@ def test_tests_report_and_store_their_failures(database, table, frame):
     parent = build_table(database["parent"], frame("id INT", (1,), (1,), (None,)))
     tests = [
         data_tests.unique(table, "id", store_as="table"),
-        data_tests.not_null(table, "id", store_as="view", warn_only=True),
+        data_tests.not_null(table, "id", store_as="view", tolerated=1),
+        data_tests.unique(table, "kind", where="id = 1 OR id IS NULL"),
         data_tests.accepted_values(table, "kind", ["it's", "b", "${x}"]),
         data_tests.relationships(table, "id", parent, "id"),
         data_tests.not_null(table, "nothing"),
@@ -35,6 +36,7 @@ def test_tests_report_and_store_their_failures(database, table, frame):
         [
             ("id", "unique", 2, "fail"),
             ("id", "not_null", 1, "warn"),
+            ("kind", "unique", 0, "pass"),
             ("kind", "accepted_values", 1, "fail"),
             ("id", "relationships", 2, "fail"),
             ("nothing", "not_null", None, "error"),
