@@ -11,7 +11,7 @@ from tablewright.errors import Refusal
 from tablewright.history import OnDelete, Snapshot, run_snapshot
 from tablewright.operators.build import build_table
 from tablewright.operators.deletions import ByKey
-from tablewright.operators.incremental import Load, run_incremental
+from tablewright.operators.incremental import Load, load_batch, run_incremental
 from tablewright.operators.microbatch import SlicedModel, backfill, load_recent
 from tablewright.operators.schema_change import OnSchemaChange
 from tablewright.operators.seeds import load_seed
@@ -23,7 +23,7 @@ from tablewright.session import build_session
 from tablewright.shop.marts.build import build_shop, open_finance
 from tablewright.shop.marts.refresh import refresh_shop
 from tablewright.sources.csv_files import CsvFiles
-from tablewright.warehouse import Database, Layout
+from tablewright.warehouse import Database, Layout, Partitioning
 
 Command = Callable[[Database, Namespace], None]
 
@@ -48,17 +48,19 @@ def _seed(database: Database, options: Namespace) -> None:
 
 def _table(database: Database, options: Namespace) -> None:
     """Store the result of a SQL query as a table."""
-    layout = Layout(shard_key=options.shard_key, sort_key=options.sort_key)
     rows = database.spark.sql(options.query)
-    build_table(database[options.table], rows, layout, options.contract)
+    build_table(database[options.table], rows, _layout(options), options.contract)
 
 
 def _load(database: Database, options: Namespace) -> None:
     """Load one batch: on a key if one is given, else appended."""
     replacing = ByKey(options.key, options.predicate) if options.key else None
-    load = Load(replacing, options.on_schema_change, options.contract)
-    batch = database.spark.read.parquet(options.path)
-    run_incremental(database[options.table], lambda stored: batch, load, options.full_refresh)
+    load = Load(replacing, options.on_schema_change, options.contract, _layout(options))
+    table, batch = database[options.table], database.spark.read.parquet(options.path)
+    if options.full_refresh:
+        run_incremental(table, lambda stored: batch, load, full_refresh=True)
+    else:
+        load_batch(table, batch, load, options.batch_id)
 
 
 def _backfill(database: Database, options: Namespace) -> None:
@@ -103,6 +105,11 @@ def _refresh_shop(database: Database, options: Namespace) -> None:
     refresh_shop(database, database.spark.read.parquet(options.path), options.now, order_mart)
 
 
+def _layout(options: Namespace) -> Layout:
+    partitioning = Partitioning.by_time(*options.partition_by) if options.partition_by else None
+    return Layout(partitioning, shard_key=options.shard_key, sort_key=options.sort_key)
+
+
 def _sliced(database: Database, options: Namespace) -> tuple[SlicedModel, Inputs]:
     source = database.spark.read.parquet(options.path)
     model = SlicedModel(
@@ -118,7 +125,6 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     columns = {"nargs": "+", "default": (), "metavar": "COLUMN"}
     now = {"type": as_utc, "default": utc_now(), "help": "the time of the run; by default now"}
-    contract = {"type": Contract, "help": "the columns, as in CREATE TABLE"}
 
     def command(name: str, run: Command, *positional: str) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -127,6 +133,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser.add_argument
 
+    def shaping(option: Callable) -> Callable:
+        option("--contract", type=Contract, help="the columns, as in CREATE TABLE")
+        option("--partition-by", nargs=2, metavar=("COLUMN", "PERIOD"))
+        option("--shard-key", **columns)
+        option("--sort-key", **columns)
+        return option
+
     def slicing(option: Callable) -> Callable:
         option("--event-time", required=True, metavar="COLUMN")
         option("--begin", required=True, type=as_utc)
@@ -140,16 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--line-breaks", action="store_true", help="allow line breaks inside quotes")
     option("--full-refresh", action="store_true", help="replace the schema too")
 
-    option = command("table", _table, "table", "query")
-    option("--shard-key", **columns)
-    option("--sort-key", **columns)
-    option("--contract", **contract)
+    shaping(command("table", _table, "table", "query"))
 
-    option = command("load", _load, "table", "path")
+    option = shaping(command("load", _load, "table", "path"))
     option("--key", **columns)
     option("--predicate", action="append", default=[], help="SQL that a replaced row must meet")
     option("--on-schema-change", choices=list(map(str, OnSchemaChange)), default="ignore")
-    option("--contract", **contract)
+    option("--batch-id", help="do nothing if this is the batch that the table took last")
     option("--full-refresh", action="store_true", help="replace the table by this batch")
 
     option = slicing(command("backfill", _backfill, "table", "path"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.columns import Names, as_column, as_tuple, quoted
 from tablewright.functions import date_diff
 from tablewright.history.spec import HistoryColumns
+from tablewright.operators.ordered import number_rows
 from tablewright.periods import time_literal
 from tablewright.skew import join_summary, with_match, without_match
 
@@ -55,40 +56,61 @@ def join_as_of(
         )
         .toDF(*on, "_version")
     )
-    timed = rows.withColumn("_at", _ticks(as_column(at)))
-    crowded = versions.groupBy(names).agg(F.count("*").alias("_n"))
-    crowded = crowded.where(F.col("_n") > MAX_LISTED_VERSIONS)
-    valid = F.expr("array_max(filter(_listed, each -> each._start <= _at AND _at < each._end))")
-    if not crowded.isEmpty():
-        moments = with_match(timed.select(*names, "_at"), crowded, on).distinct()
-        best = _best_at_moments(moments, with_match(versions, crowded, on), on)
-        timed, valid = join_summary(timed, best, [*on, "_at"]), F.coalesce(valid, "_version")
-        versions = without_match(versions, crowded, on)
-    listed = versions.groupBy(names).agg(F.collect_list("_version").alias("_listed"))
-    return (
-        join_summary(timed, listed, on)
-        .withColumn("_valid", valid)
-        .select(*map(quoted, rows.columns), *(f"_valid.{quoted(name)}" for name in take))
+    last_change = F.expr(f"max(IF(_version._end < {_END_OF_TIME}, _version._end, _version._start))")
+    crowded = (
+        versions.groupBy(names)
+        .agg(F.count("*").alias("_size"), last_change.alias("_last_change"))
+        .where(F.col("_size") > MAX_LISTED_VERSIONS)
+        .drop("_size")
     )
+    timed = rows.withColumn("_at", _ticks(as_column(at)))
+    if crowded.isEmpty():
+        joined = join_summary(timed, _listed(versions, on), on).withColumn("_valid", _best_listed())
+    else:
+        joined = _join_with_crowded_keys(timed, versions, crowded, on)
+    return joined.select(*map(quoted, rows.columns), *(f"_valid.{quoted(name)}" for name in take))
+
+
+def _listed(versions: DataFrame, on: list[str]) -> DataFrame:
+    return versions.groupBy(*map(quoted, on)).agg(F.collect_list("_version").alias("_listed"))
+
+
+def _best_listed() -> Column:
+    return F.expr("array_max(filter(_listed, each -> each._start <= _at AND _at < each._end))")
+
+
+def _join_with_crowded_keys(
+    rows: DataFrame, versions: DataFrame, crowded: DataFrame, on: list[str]
+) -> DataFrame:
+    # All times after a key's last change have the same answer, so they share one search.
+    moment = F.expr("IF(_at > _last_change, _last_change, _at)")
+    asked = join_summary(rows, crowded, on, "inner").withColumn("_moment", moment)
+    moments = asked.select(*map(quoted, on), "_moment").distinct()
+    answers = _best_at_moments(moments, with_match(versions, crowded, on), on)
+    listed = _listed(without_match(versions, crowded, on), on)
+    rows = join_summary(rows, listed.unionByName(crowded, allowMissingColumns=True), on)
+    rows = join_summary(rows.withColumn("_moment", moment), answers, [*on, "_moment"])
+    return rows.withColumn("_valid", F.coalesce(_best_listed(), "_version"))
 
 
 def _best_at_moments(moments: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
-    """The winning ``_version`` for every key and moment ``_at`` that has one."""
-    names = [quoted(name) for name in on]
-    scales = F.explode(F.expr(_SCALES))
+    """The winning ``_version`` for every key and ``_moment`` that has one."""
+    names, scales = [quoted(name) for name in on], F.explode(F.expr(_SCALES))
+    ranked = number_rows(versions.distinct(), [F.col("_version")], "_rank")
     claims = (
-        versions.withColumn("_scale", scales)
+        ranked.withColumn("_scale", scales)
         .withColumn("_cell", F.explode(_claimed_cells()))
         .groupBy(*names, "_scale", "_cell")
-        .agg(F.max("_version").alias("_version"))
+        .agg(F.max("_rank").alias("_rank"))
     )
-    visits = moments.withColumn("_scale", scales).withColumn("_cell", F.expr("_at >> _scale"))
+    visits = moments.withColumn("_scale", scales).withColumn("_cell", F.expr("_moment >> _scale"))
     # Spark underestimates exploded rows; the hint keeps it from broadcasting the claims.
-    return (
+    winners = (
         join_summary(visits, claims.hint("merge"), [*on, "_scale", "_cell"], "inner")
-        .groupBy(*names, "_at")
-        .agg(F.max("_version").alias("_version"))
+        .groupBy(*names, "_moment")
+        .agg(F.max("_rank").alias("_rank"))
     )
+    return winners.join(ranked.select("_rank", "_version"), "_rank")
 
 
 def _claimed_cells() -> Column:

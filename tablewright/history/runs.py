@@ -17,8 +17,7 @@ from tablewright.history.versions import advance, first_versions, next_history,
 from tablewright.periods import Moment, as_utc, utc_now
 from tablewright.quality.keys import require_unique
 from tablewright.sources.deliveries import deliveries, last_delivery
-from tablewright.warehouse import Layout, Partitioning, Relation, Writer
-from tablewright.warehouse.writer import Transform
+from tablewright.warehouse import Layout, Partitioning, Relation, Transform, Writer
 
 _OPEN, _CLOSED = 1, 2
 

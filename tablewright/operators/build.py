@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from tablewright.columns import quoted
 from tablewright.errors import ConfigError
 from tablewright.quality.contracts import Contract
-from tablewright.warehouse import Database, Layout, Relation, Writer
-from tablewright.warehouse.writer import Notes
+from tablewright.warehouse import Database, Layout, Notes, Relation, Writer
 
 
 def build_table(

@@ -20,11 +20,12 @@ from tablewright.quality.contracts import Contract
 from tablewright.schemas import project
 from tablewright.skew import with_match
 from tablewright.sources.deliveries import deliveries
-from tablewright.warehouse import Layout, Relation, Writer
-from tablewright.warehouse.writer import Notes, Transform
+from tablewright.warehouse import Layout, Notes, Relation, Transform, Writer
 
 IncrementalModel = Callable[[DataFrame | None], DataFrame]
 
+_LAST_BATCH = "last_batch"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -55,13 +56,22 @@ class Load:
 APPEND = Load()
 
 
-def load_batch(table: Relation, incoming: DataFrame, load: Load = APPEND) -> Relation:
+def load_batch(
+    table: Relation, incoming: DataFrame, load: Load = APPEND, batch_id: str | None = None
+) -> Relation:
     """Loads one batch, creating the table if need be. A load that fails changes nothing.
 
+    If ``batch_id`` names the batch that the table took last, nothing happens. That makes it safe
+    to repeat a load, even an append, of which it is unknown whether it got through.
+
     A keyed or checked load reads ``incoming`` more than once. If it is costly to compute or not
     repeatable, ``materialize`` it first.
     """
-    load_with(Writer(table), incoming, load)
+    writer = Writer(table)
+    if batch_id is None:
+        load_with(writer, incoming, load)
+    elif batch_id != writer.note(_LAST_BATCH):
+        load_with(writer, incoming, load, {_LAST_BATCH: batch_id})
     return table
 
 
@@ -83,9 +93,16 @@ def load_with(writer: Writer, incoming: DataFrame, load: Load, notes: Notes | No
 
 
 def load_deliveries(table: Relation, rows: DataFrame, delivery: str, load: Load) -> Relation:
-    """Loads ``rows`` as one batch for each value of column ``delivery``, in ascending order."""
-    for _, batch in deliveries(rows, delivery, at_least_one=True):
-        load_batch(table, batch, load)
+    """Loads ``rows`` as one batch for each value of column ``delivery``, in ascending order.
+
+    If the batch that the table took last is among them, it goes on after that one.
+    """
+    batches = {str(label): batch for label, batch in deliveries(rows, delivery, at_least_one=True)}
+    waiting, last_loaded = list(batches), Writer(table).note(_LAST_BATCH)
+    if last_loaded in batches:
+        waiting = waiting[waiting.index(last_loaded) + 1 :]
+    for batch_id in waiting:
+        load_batch(table, batches[batch_id], load, batch_id)
     return table
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ logger = logging.getLogger(__name__)
 _REPORT = "model_name STRING, column_name STRING, test_name STRING, failures BIGINT, status STRING"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class DataTest:
     """One test. Any query can be one.
 
@@ -35,6 +36,8 @@ class DataTest:
         column: The column under test, if there is one.
         failures: The SQL aggregate that counts the failures among the offending rows.
         store_as: Keep the offending rows as a ``table``, or as a ``view`` that stays current.
+        row_condition: For a test that judges each row alone, SQL that is true of an offending
+            one. All such tests of a model are counted in a single scan.
         tolerated: Up to this many failures give status ``warn`` instead of ``fail``.
     """
 
@@ -44,6 +47,7 @@ class DataTest:
     column: str | None = None
     failures: str = "count(*)"
     store_as: str | None = None
+    row_condition: str | None = None
     tolerated: float = 0
 
     def __post_init__(self) -> None:
@@ -61,11 +65,25 @@ class DataTest:
     def offending_rows(self) -> DataFrame:
         return self.model.spark.sql(self.query) if isinstance(self.query, str) else self.query
 
+    def status(self, failures: int | None) -> str:
+        """The verdict for that many failures; ``None`` means that the test could not run."""
+        if failures is None:
+            return "error"
+        if failures == 0:
+            return "pass"
+        return "warn" if failures <= self.tolerated else "fail"
+
+
+def no_row(model: Relation, name: str, condition: str, where: str = "true", **options) -> DataTest:
+    """Fails once for each row of which the SQL ``condition`` is true, and gives those rows."""
+    condition = f"({condition}) AND ({where})"
+    query = f"SELECT * FROM {model} WHERE {condition}"
+    return DataTest(name, model, query, row_condition=condition, **options)
+
 
 def not_null(model: Relation, column: str, where: str = "true", **options) -> DataTest:
     """Fails once for each row in which ``column`` is null, and gives those rows."""
-    query = f"SELECT * FROM {model} WHERE {quoted(column)} IS NULL AND ({where})"
-    return DataTest("not_null", model, query, column, **options)
+    return no_row(model, "not_null", f"{quoted(column)} IS NULL", where, column=column, **options)
 
 
 def unique(model: Relation, column: str, where: str = "true", **options) -> DataTest:
@@ -116,25 +134,35 @@ def run_tests(tests: Sequence[DataTest], failures: Database | None = None) -> Da
         raise ConfigError("storing failures needs a database")
     if len(set(stored_names)) < len(stored_names):
         raise ConfigError("two tests would store their failures under one name")
+    scans = defaultdict(list)
+    for test in tests:
+        scans[test.model if test.row_condition and not test.store_as else test].append(test)
     spark = tests[0].model.spark
-    outcomes = run_together(spark, [partial(_run, test, failures) for test in tests])
+    counts = ChainMap(*run_together(spark, [partial(_run, s, failures) for s in scans.values()]))
     lines = [
-        (test.model.name, test.column, test.name, *outcome)
-        for test, outcome in zip(tests, outcomes, strict=True)
+        (test.model.name, test.column, test.name, counts[test], test.status(counts[test]))
+        for test in tests
     ]
     return report_rows(spark, lines, _REPORT)
 
 
-def _run(test: DataTest, database: Database | None) -> tuple[int | None, str]:
+def _run(tests: Sequence[DataTest], database: Database | None) -> dict[DataTest, int | None]:
+    """The failures of one test, or of row tests that share a scan; ``None`` if it cannot run."""
     try:
-        rows = _store(test, database[test.full_name]) if test.store_as else test.offending_rows()
-        failures = rows.selectExpr(f"CAST({test.failures} AS BIGINT)").first()[0] or 0
+        return dict(zip(tests, _count_failures(tests, database).first(), strict=True))
     except (PySparkException, Py4JJavaError):
-        logger.exception("test %s could not run", test.full_name)
-        return None, "error"
-    if not failures:
-        return 0, "pass"
-    return failures, "warn" if failures <= test.tolerated else "fail"
+        if len(tests) > 1:
+            return {test: _run([test], database)[test] for test in tests}
+        logger.exception("test %s could not run", tests[0].full_name)
+        return {tests[0]: None}
+
+
+def _count_failures(tests: Sequence[DataTest], database: Database | None) -> DataFrame:
+    if len(tests) > 1:
+        return tests[0].model.read().selectExpr([f"count_if({t.row_condition})" for t in tests])
+    [test] = tests
+    rows = _store(test, database[test.full_name]) if test.store_as else test.offending_rows()
+    return rows.selectExpr(f"zeroifnull(CAST({test.failures} AS BIGINT))")
 
 
 def _store(test: DataTest, relation: Relation) -> DataFrame:

@@ -19,8 +19,7 @@ from tablewright.quality.keys import key_summary
 from tablewright.session import run_together
 from tablewright.shop.sources import read_source
 from tablewright.sources.deliveries import first_delivery, last_delivery
-from tablewright.warehouse import Database
-from tablewright.warehouse.writer import Transform
+from tablewright.warehouse import Database, Transform
 
 logger = logging.getLogger(__name__)
 

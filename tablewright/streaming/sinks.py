@@ -24,8 +24,7 @@ from tablewright.plans import Inputs
 from tablewright.quality.contracts import Contract
 from tablewright.session import run_together
 from tablewright.skew import join_summary
-from tablewright.warehouse import Layout, Partitioning, Relation, Writer
-from tablewright.warehouse.writer import Transform
+from tablewright.warehouse import Layout, Partitioning, Relation, Transform, Writer
 
 
 @dataclass(frozen=True)

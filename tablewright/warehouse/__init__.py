@@ -2,7 +2,16 @@
 
 from tablewright.warehouse.database import Database
 from tablewright.warehouse.layout import Index, Layout, Partitioning
-from tablewright.warehouse.relation import Relation
-from tablewright.warehouse.writer import Writer
+from tablewright.warehouse.relation import Notes, Relation
+from tablewright.warehouse.writer import Transform, Writer
 
-__all__ = ["Database", "Index", "Layout", "Partitioning", "Relation", "Writer"]
+__all__ = [
+    "Database",
+    "Index",
+    "Layout",
+    "Notes",
+    "Partitioning",
+    "Relation",
+    "Transform",
+    "Writer",
+]

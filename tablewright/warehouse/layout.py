@@ -126,18 +126,12 @@ class Layout:
         if self.shards is not None and (self.shards < 1 or not self.shard_key):
             raise ConfigError("the number of shards must be positive and needs a shard key")
 
-    def to_property(self) -> str:
-        """The layout as a table property.
-
-        It is JSON in hex, because Spark blanks out a property that contains a word such as
-        ``url`` or ``token``, and column names often do.
-        """
-        return json.dumps(asdict(self)).encode().hex()
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
 
     @classmethod
-    def from_property(cls, text: str | None) -> Layout:
-        """The stored layout; the default one for a table that has none."""
-        options = json.loads(bytes.fromhex(text)) if text else {}
+    def from_json(cls, text: str) -> Layout:
+        options = json.loads(text)
         if options.get("partitioning"):
             options["partitioning"] = Partitioning(**options["partitioning"])
         options["indexes"] = [Index(**index) for index in options.get("indexes", ())]

@@ -4,20 +4,36 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.columns import quoted
+from tablewright.columns import quoted, sql_string
 from tablewright.periods import Times
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import NULL_PARTITION, PARTITION_COLUMN, Layout
 
-LAYOUT_PROPERTY = "tablewright.layout"
-NOTE_PREFIX = "tablewright.note."
+Notes = Mapping[str, str]
+
+LAYOUT_NOTE = "layout"
 DEFINITION_PREFIX = "_definition-"
 
+_NOTE_PREFIX = "tablewright."
+
+
+def notes_clause(notes: Notes) -> str:
+    """The ``TBLPROPERTIES`` clause that stores notes with a table.
+
+    Values are written in hex, because Spark blanks out a property that contains a word such as
+    ``url`` or ``token``, as column names often do.
+    """
+    pairs = [
+        f"{sql_string(_NOTE_PREFIX + name)} = {sql_string(text.encode().hex())}"
+        for name, text in notes.items()
+    ]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
 
 @dataclass(frozen=True)
 class Description:
@@ -66,17 +82,18 @@ class Relation:
         if not self.exists():
             return None
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0])
-        properties = entry.get("table_properties", {})
+        notes = {
+            name.removeprefix(_NOTE_PREFIX): bytes.fromhex(value).decode()
+            for name, value in entry.get("table_properties", {}).items()
+            if name.startswith(_NOTE_PREFIX)
+        }
+        layout = notes.pop(LAYOUT_NOTE, None)
         return Description(
             kind="view" if entry["type"] == "VIEW" else "table",
             location=entry.get("location"),
-            layout=Layout.from_property(properties.get(LAYOUT_PROPERTY)),
-            notes={
-                name.removeprefix(NOTE_PREFIX): value
-                for name, value in properties.items()
-                if name.startswith(NOTE_PREFIX)
-            },
-            is_foreign=LAYOUT_PROPERTY not in properties,
+            layout=Layout.from_json(layout) if layout else Layout(),
+            notes=notes,
+            is_foreign=layout is None,
         )
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:

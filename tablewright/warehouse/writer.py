@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ from tablewright.schemas import compare_schemas
 from tablewright.session import unique_name
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import PARTITION_COLUMN, Layout, shard_count
-from tablewright.warehouse.relation import LAYOUT_PROPERTY, NOTE_PREFIX, Relation
+from tablewright.warehouse.relation import LAYOUT_NOTE, Notes, Relation, notes_clause
+
+logger = logging.getLogger(__name__)
 
-Notes = Mapping[str, str]
 Transform = Callable[[DataFrame], DataFrame]
 
 # A staged patch counts once this file lies in its folder. The file takes the second name when
@@ -131,6 +133,7 @@ class Writer:
         }
         files.write_text(f"{folder}/{_ACCEPTED}", json.dumps(patch))
         self._settle_staged(staged, folder, self.stored.location)
+        logger.info("patched %s, replacing %d partitions", self.relation, len(replaced))
         return True
 
     def partitions_with(self, select: Transform, among: Sequence[int] | None = None) -> list[int]:
@@ -142,7 +145,7 @@ class Writer:
         if layout.shard_key and not layout.shards:
             layout = dataclasses.replace(layout, shards=shard_count(self._spark))
         staged = self.relation.companion(unique_name("staged"))
-        properties = _properties(notes, {LAYOUT_PROPERTY: layout.to_property()})
+        properties = notes_clause({**notes, LAYOUT_NOTE: layout.to_json()})
         self._spark.sql(f"CREATE TABLE {staged} {layout.definition(rows)} {properties}")
         staged.save_definition()
         layout.arrange(rows).write.insertInto(str(staged))
@@ -163,6 +166,7 @@ class Writer:
         finally:
             if self.stored:
                 self._settle_retired(retired)
+        logger.info("published %s", self.relation)
 
     def _settle_retired(self, retired: Relation) -> None:
         if self.relation.exists():
@@ -191,7 +195,7 @@ class Writer:
         if len(columns) and columns.names[0] not in self.relation.read().columns:
             self._alter(f"ADD COLUMNS ({columns.toDDL()})")
         if notes:
-            self._alter(f"SET {_properties(notes)}")
+            self._alter(f"SET {notes_clause(notes)}")
         if len(columns) or notes:
             self.relation.save_definition()
 
@@ -207,16 +211,12 @@ class Writer:
         for role in sorted(row.tableName.removeprefix(prefix) for row in listed.collect()):
             leftover = self.relation.companion(role)
             if role.startswith("retired_"):
+                logger.warning("settling an interrupted replacement of %s", self.relation)
                 self._settle_retired(leftover)
             elif role.startswith("staged_"):
+                logger.warning("settling an unfinished change to %s", self.relation)
                 folder, table = leftover.describe().location, self.relation.describe()
                 self._settle_staged(leftover, folder, table.location if table else None)
 
     def _alter(self, clause: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.relation} {clause}")
-
-
-def _properties(notes: Notes, others: Mapping[str, str] | None = None) -> str:
-    properties = {NOTE_PREFIX + name: value for name, value in notes.items()} | dict(others or {})
-    pairs = [f"{sql_string(name)} = {sql_string(value)}" for name, value in properties.items()]
-    return f"TBLPROPERTIES ({', '.join(pairs)})"

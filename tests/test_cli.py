@@ -23,7 +23,8 @@ def test_seed_load_and_snapshot(run, database, frame, tmp_path, capsys):
     frame("id BIGINT, code STRING", (2, "new"), (3, "new")).write.parquet(str(batch))
 
     assert run("seed", "codes", seed, "--delimiter", ";", "--type", "code", "string") == 0
-    assert run("load", "codes", batch, "--key", "id") == 0
+    assert run("load", "codes", batch, "--key", "id", "--batch-id", "url 1") == 0
+    assert run("load", "codes", batch, "--batch-id", "url 1") == 0
     assert run("load", "codes", batch, "--key", "nothing") == 1
     assert "nothing" in capsys.readouterr().err
     assert run("table", "copy", f"SELECT * FROM {database['codes']}", "--sort-key", "id") == 0

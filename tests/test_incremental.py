@@ -4,7 +4,13 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConfigError, ConstraintViolation, SchemaMismatch
 from tablewright.operators.audit import AuditTrail
 from tablewright.operators.deletions import ByKey
-from tablewright.operators.incremental import Load, load_batch, load_with_summary, run_incremental
+from tablewright.operators.incremental import (
+    Load,
+    load_batch,
+    load_deliveries,
+    load_with_summary,
+    run_incremental,
+)
 from tablewright.quality.contracts import Contract
 from tablewright.sources.deliveries import deliveries
 from tablewright.warehouse import Layout, Partitioning
@@ -50,6 +56,12 @@ def test_an_append_only_adds_files(table, frame):
     assert_rows(table, [(1, 1), (1, 2)])
 
 
+def test_deliveries_are_resumed_after_the_last_one_loaded(table, frame):
+    rows = frame(ROW, (None, 9), (None, 10), (None, 11))
+    load_deliveries(table, rows.where("value < 11"), "value", BY_ID)
+    assert_rows(load_deliveries(table, rows, "value", BY_ID), rows)
+
+
 def test_a_table_in_a_foreign_format_is_taken_over_whole(table, frame):
     frame(ROW, (1, 1)).write.format("orc").partitionBy("value").saveAsTable(str(table))
     assert_rows(load_batch(table, frame(ROW, (2, 2))), [(1, 1), (2, 2)])

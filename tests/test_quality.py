@@ -29,6 +29,7 @@ def test_tests_report_and_store_their_failures(database, table, frame):
         data_tests.accepted_values(table, "kind", ["it's", "b", "${x}"]),
         data_tests.relationships(table, "id", parent, "id"),
         data_tests.not_null(table, "nothing"),
+        data_tests.no_row(table, "small_ids", "id > 2"),
         DataTest("no_negatives", table, f"SELECT * FROM {table} WHERE id < 0", store_as="table"),
     ]
     assert_rows(
@@ -40,6 +41,7 @@ def test_tests_report_and_store_their_failures(database, table, frame):
             ("kind", "accepted_values", 1, "fail"),
             ("id", "relationships", 2, "fail"),
             ("nothing", "not_null", None, "error"),
+            (None, "small_ids", 2, "fail"),
             (None, "no_negatives", 0, "pass"),
         ],
     )
