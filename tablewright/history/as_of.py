@@ -5,9 +5,9 @@ even if one key holds much of both tables and its versions overlap:
 
 * A key with few versions, the usual case, has them in one short array. Rows are joined to that by
   key alone and pick from it.
-* For a key with many, time is divided into cells at a fixed number of scales, as in a segment
-  tree. Each version claims the few cells that make up its validity, and only the best claim on a
-  cell is kept. A moment then looks at its one cell of each scale.
+* A crowded key has its timeline divided into cells at several scales, as in a segment tree. Each
+  version claims the cells that make up its validity, and only the best claim on a cell is kept. A
+  position in time then looks at its one cell of each scale.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.columns import Names, as_column, as_tuple, quoted
+from tablewright.columns import Names, as_column, as_tuple, is_not_true, quoted
 from tablewright.functions import date_diff
+from tablewright.functions.dates import MICROSECONDS_PER_UNIT
 from tablewright.history.spec import HistoryColumns
 from tablewright.operators.ordered import number_rows
 from tablewright.periods import time_literal
-from tablewright.skew import join_summary, with_match, without_match
+from tablewright.session import materialize
+from tablewright.skew import join_summary, without_match
 
 MAX_LISTED_VERSIONS = 64
 
-# Times are microseconds since the year 1. Every cell consists of 16 cells of the next finer scale.
-_END_OF_TIME = 2**59
-_CELL_BITS = 4
-_SCALES = f"sequence(0, {_END_OF_TIME.bit_length() - 1}, {_CELL_BITS})"
+_BEST_LISTED = """
+    array_max(filter(_listed, each -> each._start <= _at AND (_at >= each._end) IS NOT TRUE))
+"""
 
 
 def join_as_of(
@@ -46,28 +47,16 @@ def join_as_of(
     ``at``. Of several, the latest to start wins, and then the greatest in ``take``.
     """
     on, take = list(as_tuple(on)), as_tuple(take)
-    names = [quoted(name) for name in on]
-    start, end = _ticks(columns.start()), F.coalesce(_ticks(columns.end()), F.lit(_END_OF_TIME))
-    versions = (
-        history.where(start < end)
-        .select(
-            *map(quoted, as_tuple(key)),
-            F.struct(start.alias("_start"), *map(quoted, take), end.alias("_end")),
-        )
-        .toDF(*on, "_version")
-    )
-    last_change = F.expr(f"max(IF(_version._end < {_END_OF_TIME}, _version._end, _version._start))")
-    crowded = (
-        versions.groupBy(names)
-        .agg(F.count("*").alias("_size"), last_change.alias("_last_change"))
-        .where(F.col("_size") > MAX_LISTED_VERSIONS)
-        .drop("_size")
-    )
-    timed = rows.withColumn("_at", _ticks(as_column(at)))
-    if crowded.isEmpty():
-        joined = join_summary(timed, _listed(versions, on), on).withColumn("_valid", _best_listed())
+    start, end = _microseconds(columns.start()), _microseconds(columns.end())
+    version = F.struct(start.alias("_start"), *map(quoted, take), end.alias("_end"))
+    ever_valid = history.where(start.isNotNull() & is_not_true(end <= start))
+    versions = ever_valid.select(*map(quoted, as_tuple(key)), version).toDF(*on, "_version")
+    timed, timelines = rows.withColumn("_at", _microseconds(as_column(at))), _crowded(versions, on)
+    if timelines.isEmpty():
+        joined = join_summary(timed, _listed(versions, on), on)
+        joined = joined.withColumn("_valid", F.expr(_BEST_LISTED))
     else:
-        joined = _join_with_crowded_keys(timed, versions, crowded, on)
+        joined = _join_with_crowded_keys(timed, versions, materialize(timelines, "timelines"), on)
     return joined.select(*map(quoted, rows.columns), *(f"_valid.{quoted(name)}" for name in take))
 
 
@@ -75,61 +64,81 @@ def _listed(versions: DataFrame, on: list[str]) -> DataFrame:
     return versions.groupBy(*map(quoted, on)).agg(F.collect_list("_version").alias("_listed"))
 
 
-def _best_listed() -> Column:
-    return F.expr("array_max(filter(_listed, each -> each._start <= _at AND _at < each._end))")
+def _crowded(versions: DataFrame, on: list[str]) -> DataFrame:
+    """The timeline of each key that has too many versions to list.
 
-
-def _join_with_crowded_keys(
-    rows: DataFrame, versions: DataFrame, crowded: DataFrame, on: list[str]
-) -> DataFrame:
-    # All times after a key's last change have the same answer, so they share one search.
-    moment = F.expr("IF(_at > _last_change, _last_change, _at)")
-    asked = join_summary(rows, crowded, on, "inner").withColumn("_moment", moment)
-    moments = asked.select(*map(quoted, on), "_moment").distinct()
-    answers = _best_at_moments(moments, with_match(versions, crowded, on), on)
-    listed = _listed(without_match(versions, crowded, on), on)
-    rows = join_summary(rows, listed.unionByName(crowded, allowMissingColumns=True), on)
-    rows = join_summary(rows.withColumn("_moment", moment), answers, [*on, "_moment"])
-    return rows.withColumn("_valid", F.coalesce(_best_listed(), "_version"))
-
-
-def _best_at_moments(moments: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
-    """The winning ``_version`` for every key and ``_moment`` that has one."""
-    names, scales = [quoted(name) for name in on], F.explode(F.expr(_SCALES))
-    ranked = number_rows(versions.distinct(), [F.col("_version")], "_rank")
-    claims = (
-        ranked.withColumn("_scale", scales)
-        .withColumn("_cell", F.explode(_claimed_cells()))
-        .groupBy(*names, "_scale", "_cell")
-        .agg(F.max("_rank").alias("_rank"))
+    It runs from the ``_first`` change to the ``_last``, in steps of the coarsest ``_unit`` on
+    which all changes fall. Nothing happens between steps, so rows there share one search.
+    """
+    units = " ".join(
+        f"WHEN _version._start % {size} = 0 AND zeroifnull(_version._end) % {size} = 0 THEN {size}"
+        for size in sorted(MICROSECONDS_PER_UNIT.values(), reverse=True)
     )
-    visits = moments.withColumn("_scale", scales).withColumn("_cell", F.expr("_moment >> _scale"))
-    # Spark underestimates exploded rows; the hint keeps it from broadcasting the claims.
-    winners = (
-        join_summary(visits, claims.hint("merge"), [*on, "_scale", "_cell"], "inner")
-        .groupBy(*names, "_moment")
-        .agg(F.max("_rank").alias("_rank"))
+    return (
+        versions.groupBy(*map(quoted, on))
+        .agg(
+            F.count("*").alias("_size"),
+            F.min("_version._start").alias("_first"),
+            F.max(F.greatest("_version._start", "_version._end")).alias("_last"),
+            F.min(F.expr(f"CASE {units} END")).alias("_unit"),
+        )
+        .where(F.col("_size") > MAX_LISTED_VERSIONS)
+        .drop("_size")
     )
-    return winners.join(ranked.select("_rank", "_version"), "_rank")
 
 
-def _claimed_cells() -> Column:
-    """The cells of a scale that a version fills, without those in a coarser cell that it fills."""
+def _position(time: str) -> Column:
+    """The step of the timeline that holds a time, from 0; null before the first change."""
+    return F.expr(f"IF({time} >= _first, (least({time}, _last) - _first) DIV _unit, NULL)")
 
-    def filled(scale: str) -> tuple[Column, Column]:
-        first = F.expr(f"((_version._start - 1) >> {scale}) + 1")
-        return first, F.expr(f"_version._end >> {scale}")
 
-    def cells(first: Column, stop: Column) -> Column:
-        return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
+def _join_with_crowded_keys(
+    rows: DataFrame, versions: DataFrame, timelines: DataFrame, on: list[str]
+) -> DataFrame:
+    asked = join_summary(rows, timelines, on, "inner").withColumn("_position", _position("_at"))
+    asked = asked.select(*map(quoted, timelines.columns), "_position").distinct()
+    answers = _search_timelines(asked, join_summary(versions, timelines, on, "inner"), on)
+    listed = _listed(without_match(versions, timelines, on), on)
+    rows = join_summary(rows, listed.unionByName(timelines, allowMissingColumns=True), on)
+    rows = join_summary(rows.withColumn("_position", _position("_at")), answers, [*on, "_position"])
+    return rows.withColumn("_valid", F.coalesce(F.expr(_BEST_LISTED), "_version"))
+
 
-    first, stop = filled("_scale")
-    coarse_first, coarse_stop = filled(f"(_scale + {_CELL_BITS})")
-    return F.concat(
-        cells(first, F.least(F.shiftleft(coarse_first, _CELL_BITS), stop)),
-        cells(F.greatest(F.shiftleft(coarse_stop, _CELL_BITS), first), stop),
+def _search_timelines(asked: DataFrame, versions: DataFrame, on: list[str]) -> DataFrame:
+    """The winning ``_version`` for every key and ``_position`` that has one.
+
+    There is a scale for each hexadecimal digit of a position. The cell of a position is its digits
+    down to that one, and the 16 cells that differ only in it share a row, the node. A version needs
+    only the nodes at its two ends: those between are whole cells of the next scale.
+    """
+    names, length = [quoted(name) for name in on], _position("_last") + 1
+    scales = F.explode(F.sequence(F.lit(0), (F.length(F.hex(length)) - 1) * 4, F.lit(4)))
+    ranked = number_rows(versions, [F.col("_version")], "_rank")
+    best_claims = [
+        F.expr(f"max(_rank) FILTER (WHERE _node * 16 + {digit} BETWEEN _low AND _high)")
+        for digit in range(16)
+    ]
+    nodes = (
+        ranked.withColumn("_from", _position("_version._start"))
+        .withColumn("_to", F.coalesce(_position("_version._end"), length))
+        .withColumn("_scale", scales)
+        .withColumn("_low", F.expr("((_from - 1) >> _scale) + 1"))
+        .withColumn("_high", F.expr("(_to >> _scale) - 1"))
+        .where("_low <= _high")
+        .withColumn("_node", F.explode(F.array(F.shiftright("_low", 4), F.shiftright("_high", 4))))
+        .groupBy(*names, "_scale", "_node")
+        .agg(F.array(best_claims).alias("_claims"))
     )
+    visits = asked.withColumn("_scale", scales)
+    visits = visits.withColumn("_node", F.expr("_position >> (_scale + 4)"))
+    # Spark underestimates exploded rows; the hint keeps it from broadcasting the nodes.
+    winners = (
+        join_summary(visits, nodes.hint("merge"), [*on, "_scale", "_node"], "inner")
+        .groupBy(*names, "_position")
+        .agg(F.expr("max(_claims[int((_position >> _scale) % 16)])").alias("_rank"))
+    )
+    return winners.join(ranked.select("_rank", "_version"), "_rank")
 
 
-def _ticks(time: Column) -> Column:
-    return date_diff("microsecond", time_literal("0001-01-01"), time)
+def _microseconds(time: Column) -> Column:
+    return date_diff("microsecond", time_literal("1970-01-01"), time)

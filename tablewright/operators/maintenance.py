@@ -22,7 +22,7 @@ from tablewright.columns import (
 )
 from tablewright.errors import ConfigError
 from tablewright.functions.casts import as_type, strict_cast
-from tablewright.schemas import fields_by_name, project
+from tablewright.schemas import fields_by_name, merge_schemas, project
 from tablewright.warehouse import Relation, Writer
 
 
@@ -53,8 +53,8 @@ def update_where(
 ) -> Relation:
     """Sets columns to expressions in the rows for which every predicate is true.
 
-    All expressions see the old values, and existing columns keep their types. A name that the
-    table lacks becomes a new column, null in the other rows.
+    All expressions see the old values, and existing columns keep their types and comments. A name
+    that the table lacks becomes a new column, null in the other rows.
     """
     chosen, writer = all_of(as_tuple(predicates)), Writer(table)
 
@@ -66,7 +66,8 @@ def update_where(
                 columns[field.name] = F.when(chosen, new_value).otherwise(as_column(field.name))
             else:
                 columns[name] = F.when(chosen, as_expression(value))
-        return rows.withColumns(columns)
+        changed = rows.withColumns(columns)
+        return project(changed, merge_schemas(rows.schema, changed.schema))
 
     writer.rewrite(updated, lambda: writer.partitions_with(lambda rows: rows.where(chosen)))
     return table

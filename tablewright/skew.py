@@ -39,8 +39,8 @@ def splittable_key(name: str) -> Column:
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and if
     the next step doesn't count on the join's distribution. Next to an aggregate on the join key,
-    neither holds, and a hot key stays in one task. With the key hidden, the aggregate's small
-    result is shuffled once more, and Spark also learns in time whether it can be broadcast.
+    neither holds, and a hot key stays in one task. Hiding the key restores both, at the price of
+    shuffling the aggregate's result once more if it is too large to broadcast.
     """
     return F.expr(f"greatest({quoted(name)}, {quoted(name)})")
 
@@ -87,7 +87,7 @@ def with_range_number(rows: DataFrame, position: Column, name: str) -> DataFrame
         outputCol=name,
         handleInvalid="keep",
     )
-    return numbering.transform(rows).drop("_position")
+    return numbering.transform(rows).withColumn(name, as_column(name).cast("int")).drop("_position")
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, on: Names, how: str) -> DataFrame:

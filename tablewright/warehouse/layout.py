@@ -147,7 +147,7 @@ class Layout:
         require_columns(rows.columns, self.shard_key, "the shard key")
         require_columns(rows.columns, self.sort_key, "the sort key")
         require_columns(rows.columns, self._indexed("ordered") + self._indexed("hash"), "an index")
-        clauses = [f"({self._collated(rows.schema).toNullable().toDDL()}) USING parquet"]
+        clauses = [f"({self.collated(rows.schema).toNullable().toDDL()}) USING parquet"]
         if hashed := self._indexed("hash"):
             switches = ["adaptive.enabled", *(f"enabled#{name}" for name in hashed)]
             options = [f"{sql_string(f'parquet.bloom.filter.{each}')} = true" for each in switches]
@@ -167,7 +167,7 @@ class Layout:
         A partition, shard or sort value that holds much of the table is written by many tasks.
         """
         if self.collation:
-            rows = rows.to(self._collated(rows.schema))
+            rows = rows.to(self.collated(rows.schema))
         groups = []
         if self.partitioning:
             rows = rows.withColumn(PARTITION_COLUMN, self.partitioning.number())
@@ -182,17 +182,8 @@ class Layout:
             return rows.hint("rebalance", *groups)
         return rows
 
-    def _cluster_order(self) -> list[Column]:
-        order = [as_column(name) for name in self.sort_key]
-        if hashed := [index.columns for index in self.indexes if index.kind == "hash"]:
-            order.append(F.pmod(F.hash(*map(quoted, hashed[0])), HASH_STRIPES))
-        return order + [as_column(name) for name in self._indexed("ordered")]
-
-    def _indexed(self, kind: str) -> list[str]:
-        indexes = [index for index in self.indexes if index.kind == kind]
-        return list(dict.fromkeys(name for index in indexes for name in index.columns))
-
-    def _collated(self, schema: StructType) -> StructType:
+    def collated(self, schema: StructType) -> StructType:
+        """``schema`` with the table's collation on its text columns."""
         if not self.collation:
             return schema
         text = StringType(self.collation)
@@ -205,6 +196,16 @@ class Layout:
             ]
         )
 
+    def _cluster_order(self) -> list[Column]:
+        order = [as_column(name) for name in self.sort_key]
+        if hashed := [index.columns for index in self.indexes if index.kind == "hash"]:
+            order.append(F.pmod(F.hash(*map(quoted, hashed[0])), HASH_STRIPES))
+        return order + [as_column(name) for name in self._indexed("ordered")]
+
+    def _indexed(self, kind: str) -> list[str]:
+        indexes = [index for index in self.indexes if index.kind == kind]
+        return list(dict.fromkeys(name for index in indexes for name in index.columns))
+
 
 def shard_count(spark: SparkSession, table_bytes: int = 0) -> int:
     """Enough shards to keep every core busy and every shard to a size that one task handles."""

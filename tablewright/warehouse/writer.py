@@ -125,10 +125,11 @@ class Writer:
             require_unique(self._rows_after(staged, replaced), columns, allow_nulls=True)
         folder = staged.describe().location
         files = Files(self._spark, folder)
+        new_columns = self.stored.layout.collated(StructType(rows.schema.fields[len(schema) :]))
         patch = {
             "replaced": list(replaced),
             "entries": [name for name in files.names(folder) if not name.startswith(("_", "."))],
-            "columns": StructType(rows.schema.fields[len(schema) :]).toNullable().jsonValue(),
+            "columns": new_columns.toNullable().jsonValue(),
             "notes": dict(notes or {}),
         }
         files.write_text(f"{folder}/{_ACCEPTED}", json.dumps(patch))

@@ -18,7 +18,7 @@ TICK = timedelta(microseconds=1)
 
 @pytest.fixture(scope="module")
 def versions():
-    """Key 0 holds a third of all versions."""
+    """Key 0 holds a large share. Keys -1 and -2 change only on whole days and whole seconds."""
     chance = random.Random(2)
     moments = [jan(1) + TICK * chance.randrange(20 * 86_400 * 10**6) for _ in range(150)]
     moments += [jan(day) for day in range(1, 21)]
@@ -29,6 +29,9 @@ def versions():
         end = chance.choice([None, NEVER, short, short, short, chance.choice(moments)])
         key = chance.randrange(1, 150) if number % 3 else 0
         rows.append((key, chance.choice(["a", "b", None]), start, end))
+    for key, unit in [(-1, timedelta(days=1)), (-2, timedelta(seconds=1))]:
+        for start in (datetime(1969, 12, 31) + unit * chance.randrange(300) for _ in range(70)):
+            rows.append((key, chance.choice("ab"), start, start + unit * chance.randrange(1, 40)))
     return rows + rows[:20]
 
 

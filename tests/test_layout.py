@@ -95,6 +95,9 @@ def test_every_reader_and_load_gets_the_collation(spark, table, frame):
     load_batch(table, frame(schema, ("ünal", "X")), Load(ByKey("name")))
     found = spark.newSession().sql(f"SELECT name FROM {table} WHERE city = 'x'")
     assert_rows(found, [("ünal",), ("Unal",)])
+    wider = frame(f"{schema}, street STRING", ("a", "b", "High St"))
+    load_batch(table, wider, Load(on_schema_change="append_new_columns"))
+    assert table.read().where("street = 'HIGH ST'").count() == 1
 
 
 def test_a_replicated_table_is_broadcast_only_while_it_is_small(

@@ -4,6 +4,7 @@ import pytest
 
 from tablewright.errors import ConfigError, ConstraintViolation, SchemaMismatch
 from tablewright.operators.build import build_table, build_view
+from tablewright.operators.maintenance import update_where
 from tablewright.periods import utc_now
 from tablewright.plans import Inputs
 from tablewright.quality import data_tests
@@ -65,6 +66,7 @@ def test_a_contract_orders_columns_stores_comments_and_guards_the_table(database
     with pytest.raises(SchemaMismatch) as refusal:
         build_view(table, "SELECT 'x' AS `from`, 'a' AS sort", contract=contract)
     assert refusal.value.columns == ["from", "kind", "sort"]
+    update_where(table, {"from": "2"})
     empty = build_view(database["empty"], "SELECT 1 AS N WHERE false")
     assert_rows(
         profile_catalog([database["TARGET"], empty]),
