@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -20,6 +21,7 @@ from tablewright.plans import Inputs
 from tablewright.quality.contracts import Contract
 from tablewright.quality.profile import profile_catalog
 from tablewright.session import build_session
+from tablewright.shop.jobs import all_jobs
 from tablewright.shop.marts.build import build_shop, open_finance
 from tablewright.shop.marts.refresh import refresh_shop
 from tablewright.sources.csv_files import CsvFiles
@@ -105,6 +107,13 @@ def _refresh_shop(database: Database, options: Namespace) -> None:
     refresh_shop(database, database.spark.read.parquet(options.path), options.now, order_mart)
 
 
+def _shop_job(database: Database, options: Namespace) -> None:
+    """Run one of the shop's jobs on a folder of source tables, and print its first rows."""
+    job = all_jobs()[options.job]
+    target = {"database": database} if "database" in inspect.signature(job).parameters else {}
+    job(database.spark, options.path, **target).show(options.limit, truncate=False)
+
+
 def _layout(options: Namespace) -> Layout:
     partitioning = Partitioning.by_time(*options.partition_by) if options.partition_by else None
     return Layout(partitioning, shard_key=options.shard_key, sort_key=options.sort_key)
@@ -180,4 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     command("catalog", _catalog)
     command("build-shop", _build_shop, "path")("--now", **now)
     command("refresh-shop", _refresh_shop, "path")("--now", **now)
+
+    shop_job = commands.add_parser("shop-job", help=_shop_job.__doc__)
+    jobs = shop_job.add_subparsers(required=True, dest="job", metavar="JOB")
+    for name, job in sorted(all_jobs().items()):
+        subparser = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        subparser.set_defaults(run=_shop_job)
+        subparser.add_argument("path")
+        subparser.add_argument("--limit", type=int, default=20)
     return parser

@@ -37,23 +37,17 @@ def run_snapshot(
     it is, even where a key has several open versions.
     """
     now = utc_now() if now is None else as_utc(now)
-    writer, layout, notes = Writer(history), _layout(spec), {_LAST_RUN: str(now)}
+    writer = Writer(history)
     if writer.stored:
         writer.require_table()
     if (last_run := writer.note(_LAST_RUN)) and now < as_utc(last_run):
         raise InvalidTarget(f"{history} has had a run at {last_run}, which is after {now}")
     if spec.check_key:
         _require_key(source, spec.key)
-    if writer.stored is None:
+    if writer.stored:
+        _continue(writer, source, spec, now)
+    else:
         _begin(writer, first_versions(source, spec, now), spec, now)
-        return history
-    one_open = bool(writer.note(_ONE_OPEN))
-    if writer.stored.layout.partitioning == layout.partitioning:
-        advanced = advance(history.read([_OPEN]), source, spec, now, one_open)
-        if writer.patch(advanced, [_OPEN], notes):
-            return history
-    rewritten = next_history(history.read(), source, spec, now, one_open)
-    writer.replace(rewritten, layout, writer.stored.notes | notes)
     return history
 
 
@@ -93,7 +87,29 @@ def backfill_history(
 
 def _begin(writer: Writer, versions: DataFrame, spec: Snapshot, last_run: Moment | None) -> None:
     notes = {_ONE_OPEN: "yes"} | ({_LAST_RUN: str(last_run)} if last_run else {})
-    writer.replace(versions, _layout(spec), notes)
+    layout = _layout(spec)
+    writer.replace(_by_shard(versions, layout), layout, notes)
+
+
+def _continue(writer: Writer, source: DataFrame, spec: Snapshot, now: Moment) -> None:
+    """Patches the history; one with another layout, or a type to widen, is rewritten once."""
+    history, stored_layout, layout = writer.relation, writer.stored.layout, _layout(spec)
+    one_open, notes = bool(writer.note(_ONE_OPEN)), {_LAST_RUN: str(now)}
+    if stored_layout.partitioning == layout.partitioning:
+        open_versions = history.read([_OPEN])
+        advanced = advance(open_versions, _by_shard(source, stored_layout), spec, now, one_open)
+        in_shards = advanced if one_open else _by_shard(advanced, stored_layout)
+        if writer.patch(in_shards, [_OPEN], notes):
+            return
+    rewritten = next_history(history.read(), source, spec, now, one_open)
+    writer.replace(_by_shard(rewritten, layout), layout, writer.stored.notes | notes)
+
+
+def _by_shard(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` with one task for each shard, in which the join and the write then leave them."""
+    if not layout.shard_key:
+        return rows
+    return rows.repartition(layout.shards, *map(quoted, layout.shard_key))
 
 
 def _require_key(source: DataFrame, key: Sequence[str]) -> None:
@@ -102,4 +118,4 @@ def _require_key(source: DataFrame, key: Sequence[str]) -> None:
 
 def _layout(spec: Snapshot) -> Layout:
     by_state = Partitioning(f"IF({spec.columns.is_open}, {_OPEN}, {_CLOSED})", gather=False)
-    return Layout(by_state, indexes=spec.indexes)
+    return Layout(by_state, spec.key if spec.shards else (), spec.shards, indexes=spec.indexes)

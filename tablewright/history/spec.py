@@ -77,6 +77,8 @@ class Snapshot:
         columns: See ``HistoryColumns``.
         check_key: Refuse a source in which the key repeats or is null. Where that cannot happen,
             turning this off saves a shuffle of the keys.
+        shards: Stores a new history in this many shards of its key, which must be plain columns.
+            Runs then shuffle only the source. See ``shard_count``.
         indexes: Indexes of the history table.
     """
 
@@ -86,6 +88,7 @@ class Snapshot:
     on_delete: OnDelete | str = OnDelete.IGNORE
     columns: HistoryColumns = HistoryColumns()
     check_key: bool = True
+    shards: int | None = None
     indexes: Sequence[Index] = ()
 
     def __post_init__(self) -> None:

@@ -6,13 +6,15 @@ an append reads nothing, and a partitioned table is rewritten only where it lose
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablewright.columns import Names, as_tuple, quoted
+from tablewright.errors import ConstraintViolation, SchemaMismatch
 from tablewright.operators.build import build_table, build_with
 from tablewright.operators.deletions import ByKey, Deletion
 from tablewright.operators.schema_change import OnSchemaChange
@@ -22,6 +24,8 @@ from tablewright.skew import with_match
 from tablewright.sources.deliveries import deliveries
 from tablewright.warehouse import Layout, Notes, Relation, Transform, Writer
 
+logger = logging.getLogger(__name__)
+
 IncrementalModel = Callable[[DataFrame | None], DataFrame]
 
 _LAST_BATCH = "last_batch"
@@ -92,6 +96,16 @@ def load_with(writer: Writer, incoming: DataFrame, load: Load, notes: Notes | No
         writer.rewrite(change, notes=notes)
 
 
+def load_acceptable(table: Relation, batches: Iterable[DataFrame], load: Load) -> Relation:
+    """Loads batches in turn. One that its columns or a constraint rule out is logged and left."""
+    for number, batch in enumerate(batches, start=1):
+        try:
+            load_batch(table, batch, load)
+        except (SchemaMismatch, ConstraintViolation) as refusal:
+            logger.warning("%s refused batch %d: %s", table, number, refusal)
+    return table
+
+
 def load_deliveries(table: Relation, rows: DataFrame, delivery: str, load: Load) -> Relation:
     """Loads ``rows`` as one batch for each value of column ``delivery``, in ascending order.
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import SchemaMismatch
+from tablewright.operators.build import build_table
 from tablewright.quality.constraints import Check, ForeignKey, count_violations
+from tablewright.quality.contracts import Contract
 from tablewright.quality.conversions import Conversion, store_converted
 from tablewright.quality.data_tests import (
     DataTest,
@@ -18,9 +22,10 @@ from tablewright.quality.data_tests import (
     unique,
 )
 from tablewright.quality.keys import Key, key_violations
+from tablewright.session import report_rows
 from tablewright.shop.marts.models import PAYMENT_METHODS
-from tablewright.shop.sources import attach_source, read_source, source_inputs
-from tablewright.warehouse import Database
+from tablewright.shop.sources import SCHEMAS, attach_source, read_source, source_inputs
+from tablewright.warehouse import Database, Relation
 
 EVENT_KINDS = ("view", "search", "cart", "login", "purchase", "probe")
 
@@ -89,6 +94,28 @@ def unexplained_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return database[test.full_name].read()
 
 
+def offer_order_models(table: Relation, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Offers candidate models, in turn, to a table that has the orders' contract.
+
+    Gives one row for each: whether it was accepted, which columns stood in its way, and what the
+    table held afterwards.
+    """
+    lines = []
+    for name, model in models.items():
+        try:
+            build_table(table, model, contract=Contract(SCHEMAS["raw_orders"]))
+            mismatches = []
+        except SchemaMismatch as refusal:
+            mismatches = refusal.columns
+        held = (",".join(table.read().columns), table.read().count()) if table.exists() else ("", 0)
+        lines.append((name, not mismatches, ",".join(mismatches), *held))
+    schema = (
+        "model_name STRING, accepted BOOLEAN, mismatches STRING, stored_columns STRING, "
+        "stored_rows BIGINT"
+    )
+    return report_rows(table.spark, lines, schema)
+
+
 def order_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the declared, unenforced keys of the raw orders."""
     return key_violations(read_source(spark, data_dir, "raw_orders"), ORDER_KEYS)

@@ -8,68 +8,70 @@ that needs no further check.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
-from tablewright.history import OnDelete, Snapshot, run_snapshot, snapshot_extracts
+from tablewright.history import ALL_COLUMNS, OnDelete, Snapshot, run_snapshot, snapshot_extracts
 from tablewright.quality.keys import key_summary
 from tablewright.session import run_together
 from tablewright.shop.sources import read_source
 from tablewright.sources.deliveries import first_delivery, last_delivery
-from tablewright.warehouse import Database, Transform
+from tablewright.warehouse import Database, Relation
 
 logger = logging.getLogger(__name__)
 
 KEY_CANDIDATES = {"id": ["id"], "email": ["email"], "id_first_name": ["id", "first_name"]}
 
+BY_UPDATE_TIME = Snapshot(key="id", updated_at="updated_at", check_key=False)
+BY_ANY_CHANGE = Snapshot(key="id", track=ALL_COLUMNS, check_key=False)
 
-def keep_account_history(extracts: DataFrame, spec: Snapshot, source: Transform) -> DataFrame:
-    """Makes a run for each extract on the rows that ``source`` selects; returns the history."""
-    history = snapshot_extracts(
-        Database.scratch(extracts.sparkSession, "histories")["account_history"],
-        extracts,
-        "extracted_at",
-        spec,
-        lambda extract: source(extract).dropDuplicates(list(spec.key)),
-    )
-    return history.read()
 
+def keep_history(history: Relation, extracts: DataFrame, spec: Snapshot) -> DataFrame:
+    """Makes a run for each new extract, on whatever columns it has, and returns the history."""
+
+    def source(extract: DataFrame) -> DataFrame:
+        return extract.drop("extracted_at").dropDuplicates(list(spec.key))
+
+    return snapshot_extracts(history, extracts, "extracted_at", spec, source).read()
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def account_history(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Opens a version whenever the application moves an account's update time forward."""
-    history = keep_account_history(
-        read_source(spark, data_dir, "profile_extracts"),
-        Snapshot(key="id", updated_at="updated_at", check_key=False),
-        lambda extract: extract.select("id", "email", "tier", "points", "updated_at"),
-    )
+    database = database or Database.scratch(spark, "histories")
+    extracts = _extracts(spark, data_dir, "id", "email", "tier", "points", "updated_at")
+    history = keep_history(database["account_history"], extracts, BY_UPDATE_TIME)
     return history.select("id", "email", "tier", "points", "scd_id", "valid_from", "valid_to")
 
 
-def account_history_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history_with_returns(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Like ``account_history``, but also records when accounts vanish and come back.
 
     An account without an update time counts as absent.
     """
-    history = keep_account_history(
-        read_source(spark, data_dir, "profile_extracts"),
-        Snapshot(key="id", updated_at="updated_at", on_delete=OnDelete.TOMBSTONE, check_key=False),
-        lambda extract: extract.where("updated_at IS NOT NULL").select(
-            "id", "email", "tier", "updated_at"
-        ),
-    )
+    database = database or Database.scratch(spark, "histories")
+    extracts = _extracts(spark, data_dir, "id", "email", "tier", "updated_at")
+    timed = extracts.where("updated_at IS NOT NULL")
+    spec = replace(BY_UPDATE_TIME, on_delete=OnDelete.TOMBSTONE)
+    history = keep_history(database["account_lives"], timed, spec)
     return history.select("id", "email", "tier", "is_deleted", "valid_from", "valid_to")
 
 
-def email_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_tier_history(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Which address each account held and at which tier; giving one up leaves a tombstone."""
-    history = keep_account_history(
-        read_source(spark, data_dir, "profile_extracts"),
-        Snapshot(key=["id", "email"], track="tier", on_delete=OnDelete.TOMBSTONE, check_key=False),
-        lambda extract: extract.where("email IS NOT NULL").select("id", "email", "tier"),
-    )
+    database = database or Database.scratch(spark, "histories")
+    extracts = _extracts(spark, data_dir, "id", "email", "tier").where("email IS NOT NULL")
+    spec = Snapshot(["id", "email"], track="tier", on_delete=OnDelete.TOMBSTONE, check_key=False)
+    history = keep_history(database["email_history"], extracts, spec)
     return history.select("id", "email", "tier", "is_deleted", "scd_id", "valid_from", "valid_to")
 
 
@@ -112,3 +114,7 @@ def account_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, verdicts).select(
         "extracted_at", "key_name", "source_rows", "null_key_rows", "repeated_keys", "accepted"
     )
+
+
+def _extracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_source(spark, data_dir, "profile_extracts").select(*columns, "extracted_at")

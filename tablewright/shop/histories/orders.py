@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.history import (
@@ -20,7 +22,7 @@ from tablewright.history import (
 )
 from tablewright.operators.build import build_table
 from tablewright.periods import TimeRange
-from tablewright.shop.sources import read_source
+from tablewright.shop.sources import read_source, shards_for_source
 from tablewright.sources.deliveries import deliveries, last_delivery
 from tablewright.warehouse import Database
 
@@ -28,13 +30,16 @@ ORDER_STATUS = Snapshot(key="order_id", track="status", on_delete=OnDelete.CLOSE
 RAW_ORDER_STATUS = Snapshot(key="id", track="status", on_delete=OnDelete.CLOSE)
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Keeps a version for every status that an order has had. Deleting the order closes it."""
+    database = database or Database.scratch(spark, "histories")
     history = snapshot_extracts(
-        Database.scratch(spark, "histories")["order_history"],
+        database["order_history"],
         read_source(spark, data_dir, "order_extracts"),
         "extracted_at",
-        ORDER_STATUS,
+        replace(ORDER_STATUS, shards=shards_for_source(spark, data_dir, "order_extracts")),
         lambda extract: extract.selectExpr(
             "id AS order_id", "user_id AS customer_id", "order_date", "status"
         ),
@@ -42,13 +47,17 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def order_history_with_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_history_with_tombstones(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """A status history in which the time that an order was missing is a version of its own."""
+    database = database or Database.scratch(spark, "histories")
+    shards = shards_for_source(spark, data_dir, "order_extracts")
     history = snapshot_extracts(
-        Database.scratch(spark, "histories")["order_history"],
+        database["order_lives"],
         read_source(spark, data_dir, "order_extracts"),
         "extracted_at",
-        Snapshot(key="id", track="status", on_delete=OnDelete.TOMBSTONE),
+        Snapshot(key="id", track="status", on_delete=OnDelete.TOMBSTONE, shards=shards),
         lambda extract: extract.select("id", "user_id", "status"),
     )
     return history.read().select(

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from tablewright.operators.build import build_table
 from tablewright.operators.joins import join_replicated, join_sharded
 from tablewright.session import run_together
-from tablewright.shop.sources import read_source, source_path
+from tablewright.shop.sources import read_source, shards_for_source
 from tablewright.warehouse import Database, Index, Layout, Relation
-from tablewright.warehouse.files import Files
-from tablewright.warehouse.layout import shard_count
 
 
 def order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shards orders and payments alike by order, and joins the stored tables without a shuffle."""
-    larger_size = Files(spark, data_dir).size(source_path(data_dir, "raw_payments"))
-    sharded_by = partial(Layout, shards=shard_count(spark, larger_size))
+    sharded_by = partial(Layout, shards=shards_for_source(spark, data_dir, "raw_payments"))
     orders, payments = run_together(
         spark,
         [

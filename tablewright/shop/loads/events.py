@@ -41,11 +41,15 @@ def newer_events(events: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def events_above_high_water(
-    spark: SparkSession, data_dir: str, runs: Sequence[Moment | None] = WEEKLY_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[Moment | None] = WEEKLY_RUNS,
+    database: Database | None = None,
 ) -> DataFrame:
     """Appends ``newer_events`` run after run: the cheapest load, but one that misses late rows."""
+    database = database or Database.scratch(spark, "loads")
     events = read_source(spark, data_dir, "shop_events").select("id", "event_time", "loaded_at")
-    table = Database.scratch(spark, "loads")["events"]
+    table = database["timely_events"]
     for run_no, run_at in enumerate(runs, start=1):
         arrived = events.where(TimeRange(end=run_at).contains("loaded_at"))
         run_incremental(table, partial(newer_events, arrived.withColumn("run_no", F.lit(run_no))))
@@ -75,10 +79,13 @@ def dated_events(inputs: Inputs) -> DataFrame:
     )
 
 
-def backfilled_events(spark: SparkSession, data_dir: str, end: Moment = "2020-01-30") -> DataFrame:
+def backfilled_events(
+    spark: SparkSession, data_dir: str, end: Moment = "2020-01-30", database: Database | None = None
+) -> DataFrame:
     """Backfills ``dated_events`` by day in two sittings, of which the second resumes the first."""
+    database = database or Database.scratch(spark, "loads")
     model = SlicedModel(dated_events, "event_time", period="day", slices_per_job=15)
-    table, inputs = Database.scratch(spark, "loads")["events"], source_inputs(spark, data_dir)
+    table, inputs = database["dated_events"], source_inputs(spark, data_dir)
     if not backfill(table, model, inputs, FIRST_DAY, end, max_jobs=1):
         backfill(table, model, inputs, FIRST_DAY, end)
     return table.read()
@@ -95,11 +102,16 @@ def totals_by_day_and_kind(run_at: Moment, inputs: Inputs) -> DataFrame:
 
 
 def daily_event_totals(
-    spark: SparkSession, data_dir: str, runs: Sequence[Moment] = MORNING_RUNS, lookback: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[Moment] = MORNING_RUNS,
+    lookback: int = 1,
+    database: Database | None = None,
 ) -> DataFrame:
     """Updates the daily totals every morning, reloading ``lookback`` earlier days for late rows."""
+    database = database or Database.scratch(spark, "loads")
     events = read_source(spark, data_dir, "shop_events")
-    table = Database.scratch(spark, "loads")["daily_totals"]
+    table = database["daily_totals"]
     for run_at in runs:
         arrived = {"shop_events": events.where(F.col("loaded_at") <= time_literal(run_at))}
         model = SlicedModel(partial(totals_by_day_and_kind, run_at), "event_day", "day", None)

@@ -1,11 +1,13 @@
-"""Loads of the CSV files that partners deliver. Each takes a database and a folder of files."""
+"""Loads of delivered CSV files. Each takes a database and a folder of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tablewright.operators.seeds import load_good_files, load_good_records
+from tablewright.operators.build import build_view
+from tablewright.operators.seeds import load_good_files, load_good_records, load_seed
 from tablewright.session import report_rows
+from tablewright.shop.sources import source_types
 from tablewright.sources.csv_files import CsvFiles
 from tablewright.warehouse import Database
 
@@ -31,6 +33,24 @@ VOUCHER_TYPES = {
 }
 
 
+def load_orders(database: Database, folder: str, full_refresh: bool = False) -> DataFrame:
+    """Replaces ``orders`` by an export, and returns the view ``orders_by_status`` on that table.
+
+    The view is defined with the first load, and outlives all later ones.
+    """
+    orders, view = database["orders"], database["orders_by_status"]
+    load_seed(orders, CsvFiles(folder), source_types("raw_orders"), full_refresh, line_breaks=True)
+    if not view.exists():
+        summary = f"""
+            SELECT status, count(*) AS order_count,
+                   min(order_date) AS first_date, max(order_date) AS last_date
+            FROM {orders}
+            GROUP BY status
+        """
+        build_view(view, summary)
+    return view.read()
+
+
 def load_contacts(database: Database, folder: str) -> DataFrame:
     """Loads and returns ``contacts``. Bad lines go to ``contacts_quarantine``."""
     contacts, quarantine = database["contacts"], database["contacts_quarantine"]

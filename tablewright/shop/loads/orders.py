@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import ConstraintViolation
 from tablewright.operators.audit import AuditTrail
 from tablewright.operators.build import build_table
 from tablewright.operators.deletions import ByKey
 from tablewright.operators.incremental import (
     Load,
+    load_acceptable,
     load_batch,
     load_deliveries,
     load_with_summary,
@@ -25,8 +24,7 @@ from tablewright.skew import without_match
 from tablewright.sources.deliveries import deliveries, first_delivery
 from tablewright.warehouse import Database, Layout, Partitioning
 
-logger = logging.getLogger(__name__)
-
+ORDER_COLUMNS = ("id", "user_id", "order_date", "status", "batch_no")
 BY_ID = Load(ByKey("id"))
 BY_MONTH = Layout(Partitioning.by_time("order_date", "month"))
 ORDER_CONTRACT = Contract(
@@ -34,42 +32,38 @@ ORDER_CONTRACT = Contract(
 )
 
 
-def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All deliveries, in the columns of the orders table."""
-    batches = read_source(spark, data_dir, "order_batches")
-    return batches.select("id", "user_id", "order_date", "status", "batch_no")
-
-
-def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_orders(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Keeps the orders current: each delivery replaces the stored rows of the ids that it holds.
 
     Months in which no stored order is replaced are not rewritten.
     """
-    table, orders = Database.scratch(spark, "loads")["orders"], delivered_orders(spark, data_dir)
+    database = database or Database.scratch(spark, "loads")
+    table, orders = database["orders"], _delivered(spark, data_dir)
     return load_deliveries(table, orders, "batch_no", Load(ByKey("id"), layout=BY_MONTH)).read()
 
 
-def orders_with_settled_rows_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_settled_rows_kept(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Like ``current_orders``, but a returned or old order's row stays beside its replacement.
 
     The date also spares the earlier months from being searched or rewritten.
     """
+    database = database or Database.scratch(spark, "loads")
     unsettled = ByKey("id", predicates=["order_date >= DATE '2019-10-01'", "status != 'returned'"])
-    table, orders = Database.scratch(spark, "loads")["orders"], delivered_orders(spark, data_dir)
+    table, orders = database["order_ledger"], _delivered(spark, data_dir)
     return load_deliveries(table, orders, "batch_no", Load(unsettled, layout=BY_MONTH)).read()
 
 
 def orders_with_required_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``current_orders``, but a delivery in which any row lacks its id is refused whole."""
-    orders = delivered_orders(spark, data_dir)
+    orders = _delivered(spark, data_dir)
     table = Database.scratch(spark, "loads")["orders"]
     build_table(table, orders.limit(0), contract=ORDER_CONTRACT)
-    for batch_no, batch in deliveries(orders, "batch_no"):
-        try:
-            load_batch(table, batch, Load(ByKey("id"), contract=ORDER_CONTRACT))
-        except ConstraintViolation as refusal:
-            logger.warning("delivery %s was refused: %s", batch_no, refusal)
-    return table.read()
+    batches = [batch for _, batch in deliveries(orders, "batch_no")]
+    return load_acceptable(table, batches, Load(ByKey("id"), contract=ORDER_CONTRACT)).read()
 
 
 def unseen_orders(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -78,10 +72,13 @@ def unseen_orders(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     return identified if stored is None else without_match(identified, stored, "id")
 
 
-def first_seen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen_orders(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Keeps every order as it was first delivered, by appending only ids that the table lacks."""
-    table = Database.scratch(spark, "loads")["first_seen_orders"]
-    for _, batch in deliveries(delivered_orders(spark, data_dir), "batch_no", at_least_one=True):
+    database = database or Database.scratch(spark, "loads")
+    table = database["first_seen_orders"]
+    for _, batch in deliveries(_delivered(spark, data_dir), "batch_no", at_least_one=True):
         run_incremental(table, partial(unseen_orders, batch))
     return table.read()
 
@@ -128,8 +125,12 @@ def order_load_audit(
     """Loads the deliveries under audit, and returns the start and end entry of each."""
     database = Database.scratch(spark, "loads")
     audit = AuditTrail(database["load_audit"], "batch_no INT", run_started_at)
-    for batch_no, batch in deliveries(delivered_orders(spark, data_dir), "batch_no"):
+    for batch_no, batch in deliveries(_delivered(spark, data_dir), "batch_no"):
         audit.load_batch(database["orders"], batch, BY_ID, labels=[batch_no])
     return audit.entries().select(
         "batch_no", "phase", "target_rows", "rows_deleted", "rows_inserted", "run_started_at"
     )
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, "order_batches").select(*ORDER_COLUMNS)

@@ -16,6 +16,7 @@ from tablewright.periods import TimeRange
 from tablewright.plans import Inputs
 from tablewright.quality.contracts import Contract
 from tablewright.shop.loads.events import FIRST_DAY, dated_events
+from tablewright.shop.loads.orders import ORDER_COLUMNS
 from tablewright.shop.sources import SCHEMAS
 from tablewright.streaming import append_to, read_arrivals, snapshot_to, summarize_to, upsert_to
 from tablewright.warehouse import Database
@@ -32,10 +33,19 @@ def follow_events(database: Database, folder: str) -> DataStreamWriter:
     return append_to(stream, database["events"], EVENT_CONTRACT, database["events_quarantine"])
 
 
+def event_destinations(database: Database) -> DataFrame:
+    """Every event that ``follow_events`` has stored, with where it went."""
+    columns = ["id", "kind", "event_time", "loaded_at"]
+    accepted, set_aside = database["events"].read(), database["events_quarantine"].read()
+    return accepted.selectExpr(*columns, "'target' AS destination").union(
+        set_aside.selectExpr(*columns, "'quarantine' AS destination")
+    )
+
+
 def follow_orders(database: Database, folder: str) -> DataStreamWriter:
     """Keeps ``orders`` current with order deliveries. Rows without id go to a quarantine."""
     stream = read_arrivals(database.spark, folder, SCHEMAS["order_batches"])
-    orders = stream.select("id", "user_id", "order_date", "status", "batch_no")
+    orders = stream.select(*ORDER_COLUMNS)
     return upsert_to(orders, database["orders"], "id", "batch_no", database["orders_quarantine"])
 
 

@@ -7,27 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.deletions import ByKey
 from tablewright.operators.incremental import Load, load_deliveries
 from tablewright.shop.sources import read_source
-from tablewright.warehouse import Database
+from tablewright.warehouse import Database, Relation
 
 PLACE = ("state", "county", "city")
 
 
-def latest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_visits(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Each delivery replaces the stored rows of the places that it holds."""
-    return _load_visits(spark, data_dir, ByKey(PLACE))
+    database = database or Database.scratch(spark, "loads")
+    return _load_visits(database["latest_visits"], data_dir, ByKey(PLACE))
 
 
-def visits_not_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_not_superseded(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Like ``latest_visits``, but a stale delivery never removes a more recent visit."""
     unless_stale = ByKey(
         PLACE,
         predicates="incoming.newest_visit >= last_visit_date",
         incoming_summary={"newest_visit": "max(last_visit_date)"},
     )
-    return _load_visits(spark, data_dir, unless_stale)
+    database = database or Database.scratch(spark, "loads")
+    return _load_visits(database["visits"], data_dir, unless_stale)
 
 
-def _load_visits(spark: SparkSession, data_dir: str, replacing: ByKey) -> DataFrame:
-    visits = read_source(spark, data_dir, "visit_batches").drop("loaded_at")
-    table = Database.scratch(spark, "loads")["visits"]
+def _load_visits(table: Relation, data_dir: str, replacing: ByKey) -> DataFrame:
+    visits = read_source(table.spark, data_dir, "visit_batches").drop("loaded_at")
     return load_deliveries(table, visits, "batch_no", Load(replacing)).read()

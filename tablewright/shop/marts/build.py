@@ -6,7 +6,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.history import run_snapshot
 from tablewright.operators.build import build_table
@@ -19,7 +18,7 @@ from tablewright.shop.histories.orders import ORDER_STATUS
 from tablewright.shop.marts.models import customers_with_orders, orders_with_payments
 from tablewright.shop.marts.staging import STAGING_MODELS, stage
 from tablewright.shop.marts.suite import declared_tests
-from tablewright.shop.sources import SCHEMAS
+from tablewright.shop.sources import source_types
 from tablewright.skew import without_match
 from tablewright.sources.csv_files import CsvFiles
 from tablewright.warehouse import Database, Relation
@@ -74,8 +73,7 @@ def open_finance(spark: SparkSession, location: str, name: str) -> Database:
 
 def _load_and_stage(database: Database, csv_folder: str, view: str) -> Relation:
     raw_table = STAGING_MODELS[view].raw_table
-    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[raw_table])}
-    files = CsvFiles(f"{csv_folder}/{raw_table}")
+    files, types = CsvFiles(f"{csv_folder}/{raw_table}"), source_types(raw_table)
     load_seed(database[raw_table], files, types, full_refresh=True, line_breaks=True)
     return stage(database, view)
 

@@ -55,16 +55,20 @@ def stage_sources(database: Database, data_dir: str, views: Iterable[str]) -> li
     return staged
 
 
-def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_mart(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Builds the table ``mart_orders`` and returns its rows."""
-    database = Database.scratch(spark, "marts")
+    database = database or Database.scratch(spark, "marts")
     orders, payments = stage_sources(database, data_dir, ["stg_orders", "stg_payments"])
     return build_table(database["mart_orders"], orders_with_payments(orders, payments)).read()
 
 
-def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_mart(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Builds the table ``mart_customers`` and returns its rows."""
-    database = Database.scratch(spark, "marts")
+    database = database or Database.scratch(spark, "marts")
     customers, orders, payments = stage_sources(database, data_dir, STAGING_MODELS)
     mart = customers_with_orders(customers, orders_with_payments(orders, payments))
     return build_table(database["mart_customers"], mart).read()

@@ -58,9 +58,11 @@ def refresh_shop(database: Database, extract: DataFrame, now: Moment, order_mart
     load_with(log, entry, APPEND, {_LAST_LOGGED: str(now)})
 
 
-def refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_log(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Refreshes the warehouse for each order extract in turn, and returns the log of the runs."""
-    database = Database.scratch(spark, "refresh")
+    database = database or Database.scratch(spark, "refresh")
     attach_source(database, data_dir, "raw_customers")
     attach_source(database, data_dir, "raw_payments")
     for now, extract in deliveries(read_source(spark, data_dir, "order_extracts"), "extracted_at"):

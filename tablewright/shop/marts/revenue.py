@@ -38,20 +38,28 @@ def revenue_by_month_and_status(inputs: Inputs) -> DataFrame:
 
 
 def monthly_revenue(
-    spark: SparkSession, data_dir: str, begin: Moment = "2018-07-01", end: Moment = "2020-02-01"
+    spark: SparkSession,
+    data_dir: str,
+    begin: Moment = "2018-07-01",
+    end: Moment = "2020-02-01",
+    database: Database | None = None,
 ) -> DataFrame:
     """Backfills the revenue in monthly slices, a year to a job. Any month can be restated later.
 
     Payments have no event time of their own, so each slice of the orders sees all of them.
     """
+    database = database or Database.scratch(spark, "marts")
     model = SlicedModel(revenue_by_month_and_status, "order_month", "month", slices_per_job=12)
-    table = Database.scratch(spark, "marts")["monthly_revenue"]
+    table = database["monthly_revenue"]
     backfill(table, model, source_inputs(spark, data_dir), begin, end)
     return table.read()
 
 
-def payment_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_fees(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Builds a documented, time-stamped table of what each known method charged and cost."""
+    database = database or Database.scratch(spark, "marts")
     inputs = source_inputs(spark, data_dir)
     charged = (
         inputs["raw_payments"]
@@ -67,5 +75,5 @@ def payment_fees(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"fee_cents": fee, "built_at": current_utc()})
         .drop("fee_bps")
     )
-    table = Database.scratch(spark, "marts")["payment_fees"]
+    table = database["payment_fees"]
     return build_table(table, fees, contract=FEES_CONTRACT).read().drop("built_at")

@@ -45,9 +45,11 @@ def declared_tests(staging: Database, customers: Relation, orders: Relation) ->
     ]
 
 
-def shop_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_test_report(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Builds the five models, runs their tests, and stores and returns the report."""
-    database = Database.scratch(spark, "tested")
+    database = database or Database.scratch(spark, "tested")
     customers, orders, payments = stage_sources(database, data_dir, STAGING_MODELS)
     order_mart = build_table(database["mart_orders"], orders_with_payments(orders, payments))
     customer_mart = build_table(

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from tablewright.plans import Inputs
 from tablewright.sources.external import register_source
 from tablewright.warehouse import Database, Relation
+from tablewright.warehouse.files import Files
+from tablewright.warehouse.layout import shard_count
 
 _ORDER = "id BIGINT, user_id BIGINT, order_date DATE, status STRING"
 _DELIVERY = "batch_no INT, loaded_at TIMESTAMP_NTZ"
@@ -48,6 +51,11 @@ def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def source_types(name: str) -> dict[str, DataType]:
+    """The declared type of each column of a source table."""
+    return {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
@@ -58,6 +66,11 @@ def source_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(lambda name: read_source(spark, data_dir, name), EVENT_TIMES)
 
 
+def shards_for_source(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of shards for a table as large as this source."""
+    return shard_count(spark, Files(spark, data_dir).size(source_path(data_dir, name)))
+
+
 def attach_source(database: Database, data_dir: str, name: str) -> Relation:
     """A source table under its own name in ``database``, for views and tests to refer to."""
     return register_source(database[name], source_path(data_dir, name), SCHEMAS[name])

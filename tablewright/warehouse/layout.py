@@ -42,8 +42,8 @@ class Partitioning:
     Attributes:
         expression: SQL that gives a row's partition number, or with ``period`` its time.
         period: hour, day, month or year.
-        gather: Shuffle each partition's rows together before writing, to avoid small files.
-            Not worth it for a table of two or three partitions.
+        gather: Shuffle the rows of each partition and shard together before writing, to avoid
+            small files. Not worth it if there are few partitions and rows come shard by shard.
     """
 
     expression: str
@@ -168,19 +168,16 @@ class Layout:
         """
         if self.collation:
             rows = rows.to(self.collated(rows.schema))
-        groups = []
+        groups, gather = [], True
         if self.partitioning:
             rows = rows.withColumn(PARTITION_COLUMN, self.partitioning.number())
-            groups.append(PARTITION_COLUMN)
+            groups, gather = [PARTITION_COLUMN], self.partitioning.gather
         if self.shard_key:
             shard = F.pmod(F.hash(*map(quoted, self.shard_key)), self.shards)
-            sharded = rows.withColumn("_shard", shard).hint("rebalance", *groups, "_shard")
-            return sharded.drop("_shard")
-        if order := self._cluster_order():
+            rows, groups = rows.withColumn("_shard", shard), [*groups, "_shard"]
+        elif order := self._cluster_order():
             return sort_evenly(rows, [*map(as_column, groups), *order])
-        if self.partitioning and self.partitioning.gather:
-            return rows.hint("rebalance", *groups)
-        return rows
+        return (rows.hint("rebalance", *groups) if groups and gather else rows).drop("_shard")
 
     def collated(self, schema: StructType) -> StructType:
         """``schema`` with the table's collation on its text columns."""

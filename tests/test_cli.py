@@ -3,7 +3,7 @@ import pytest
 from tablewright.cli import main
 from tablewright.session import unique_name
 from tablewright.warehouse import Database
-from tests.support import assert_rows, jan
+from tests.support import assert_rows, files_of, jan
 
 
 @pytest.fixture
@@ -44,3 +44,10 @@ def test_backfill_and_scheduled_run(run, database, frame, tmp_path):
     assert run("backfill", *slicing, "--end", "2020-01-03") == 0
     assert run("load-recent", *slicing, "--now", "2020-01-03T06:00", "--lookback", "0") == 0
     assert_rows(database["events"], [(jan(2),), (jan(3),)])
+
+
+def test_a_recurring_shop_job_goes_on_in_its_database(run, database, data_dir):
+    assert run("shop-job", "latest_visits", data_dir) == 0
+    files = files_of(database["latest_visits"])
+    assert run("shop-job", "latest_visits", data_dir) == 0
+    assert files_of(database["latest_visits"]) == files

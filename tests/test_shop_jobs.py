@@ -1,32 +1,19 @@
 """Every shop job against the SQL beside it, or against what is promised of an open result."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 import unicodedata
 from collections import Counter
 
 import pytest
 
-import tablewright.shop
 from tablewright.shop.checks.profiles import event_cardinalities, event_delays
+from tablewright.shop.jobs import all_jobs, plain_sql
 from tablewright.shop.layouts.tables import customers_by_similar_name
-from tablewright.shop.plain_sql import plain_sql
 from tablewright.shop.reports.events import mobile_use
 from tablewright.shop.sources import SCHEMAS, source_path
 from tests.support import assert_rows, run_jobs, run_sql
 
-
-def jobs_with_sql():
-    for found in pkgutil.walk_packages(tablewright.shop.__path__, "tablewright.shop."):
-        for _, function in inspect.getmembers(importlib.import_module(found.name)):
-            if inspect.isfunction(function) and function.__module__ == found.name:
-                if plain_sql(function):
-                    yield function
-
-
-JOBS = list(jobs_with_sql())
+JOBS = [job for job in all_jobs().values() if plain_sql(job)]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +32,11 @@ def test_job_matches_its_sql(job, results, data_dir):
     assert_rows(rows, expected_rows)
 
 
+def test_only_jobs_with_an_open_result_lack_sql():
+    open_results = {customers_by_similar_name, event_cardinalities, event_delays, mobile_use}
+    assert set(all_jobs().values()) - set(JOBS) == open_results
+
+
 def test_mobile_use_is_exact_and_names_a_kind_of_the_user(spark, data_dir):
     sql = "SELECT user_id, bool_or(is_mobile), sum(is_mobile::INT), list(kind) FROM shop_events"
     _, expected = run_sql(f"{sql} GROUP BY user_id", data_dir)

@@ -130,6 +130,15 @@ def test_runs_leave_closed_versions_alone_and_can_be_repeated(table, frame):
     )
 
 
+def test_a_sharded_history_keeps_one_file_of_open_versions_for_each_shard(table, frame):
+    spec = Snapshot("id", track="status", on_delete=OnDelete.TOMBSTONE, check_key=False, shards=3)
+    extracts = random_extracts()
+    for now, rows in extracts.items():
+        run_snapshot(table, frame(SOURCE, *rows), spec, now)
+    assert_rows(table, history_by_hand(extracts, spec))
+    assert len(files_of(table, [1])) == 3
+
+
 def test_a_history_gains_columns_and_wider_types(table, frame):
     spec = Snapshot("id", track=ALL_COLUMNS, check_key=False)
     run_snapshot(table, frame("id INT, n INT", (1, 1), (2, 1)), spec, jan(1))
