@@ -30,11 +30,16 @@ BY_UPDATE_TIME = Snapshot(key="id", updated_at="updated_at", check_key=False)
 BY_ANY_CHANGE = Snapshot(key="id", track=ALL_COLUMNS, check_key=False)
 
 
-def keep_history(history: Relation, extracts: DataFrame, spec: Snapshot) -> DataFrame:
-    """Makes a run for each new extract, on whatever columns it has, and returns the history."""
+def keep_history(
+    history: Relation, extracts: DataFrame, spec: Snapshot, present: str = "true"
+) -> DataFrame:
+    """Makes a run for each new extract, on whatever columns it has, and returns the history.
+
+    Rows that don't meet ``present`` count as absent. Their extract is a run even if none does.
+    """
 
     def source(extract: DataFrame) -> DataFrame:
-        return extract.drop("extracted_at").dropDuplicates(list(spec.key))
+        return extract.where(present).drop("extracted_at").dropDuplicates(list(spec.key))
 
     return snapshot_extracts(history, extracts, "extracted_at", spec, source).read()
 
@@ -58,9 +63,8 @@ def account_history_with_returns(
     """
     database = database or Database.scratch(spark, "histories")
     extracts = _extracts(spark, data_dir, "id", "email", "tier", "updated_at")
-    timed = extracts.where("updated_at IS NOT NULL")
     spec = replace(BY_UPDATE_TIME, on_delete=OnDelete.TOMBSTONE)
-    history = keep_history(database["account_lives"], timed, spec)
+    history = keep_history(database["account_lives"], extracts, spec, "updated_at IS NOT NULL")
     return history.select("id", "email", "tier", "is_deleted", "valid_from", "valid_to")
 
 
@@ -69,9 +73,9 @@ def email_tier_history(
 ) -> DataFrame:
     """Which address each account held and at which tier; giving one up leaves a tombstone."""
     database = database or Database.scratch(spark, "histories")
-    extracts = _extracts(spark, data_dir, "id", "email", "tier").where("email IS NOT NULL")
+    extracts = _extracts(spark, data_dir, "id", "email", "tier")
     spec = Snapshot(["id", "email"], track="tier", on_delete=OnDelete.TOMBSTONE, check_key=False)
-    history = keep_history(database["email_history"], extracts, spec)
+    history = keep_history(database["email_history"], extracts, spec, "email IS NOT NULL")
     return history.select("id", "email", "tier", "is_deleted", "scd_id", "valid_from", "valid_to")
 
 

@@ -40,6 +40,7 @@ INSERT INTO profile_extracts (id, first_name, email, tier, updated_at, extracted
     (-2, '', '', NULL, '2021-01-01 00:00:00.12', '2020-01-01 02:00'),
     (-2, '', '', NULL, '2019-01-01', '2020-01-15 02:00'),
     (-2, '', '', NULL, '2019-01-01', '2020-01-15 02:00'),
+    (-3, NULL, NULL, NULL, NULL, '2020-01-25 00:00:00.5'),
     (-2, '', '', NULL, '2019-06-01', '2020-01-29 02:00');
 INSERT INTO profile_history VALUES
     (-2, NULL, NULL, 'x', NULL, '2019-01-01', NULL),
