@@ -39,12 +39,14 @@ class CsvFiles:
         """Well-formed files as text columns. A stray header or line fails the job that reads them.
 
         An empty field is null, and a quoted empty one is empty text. ``line_breaks`` allows them
-        inside quotes, at the price that a file is no longer split among tasks.
+        inside quotes, at the price that a file is no longer split among tasks. Where a file's lines
+        end in CRLF, Spark reads such a break as LF.
         """
         records = spark.read.csv(
             self.path,
             sep=self.delimiter,
             escape='"',
+            charToEscapeQuoteEscaping='"',
             header=True,
             enforceSchema=False,
             mode="FAILFAST",

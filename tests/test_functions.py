@@ -3,6 +3,8 @@
 import calendar
 import hashlib
 import itertools
+import json
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -138,6 +140,22 @@ def test_is_json(frame):
     assert_rows(rows.select("text", functions.is_json("text")), expected.items())
 
 
+def test_is_json_agrees_with_the_json_module(frame):
+    chance = random.Random(5)
+    tokens = [*'[]{},:" \n-.e0\\/', "1", '"a"', "true", "null", "\\u00e9", "\f"]
+    texts = {"".join(chance.choices(tokens, k=chance.randrange(1, 6))) for _ in range(20_000)}
+
+    def parses(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    rows = frame("text STRING", *((text,) for text in texts))
+    assert_rows(rows.select("text", functions.is_json("text")), [(t, parses(t)) for t in texts])
+
+
 def test_hashes_and_booleans_as_text(frame):
     row = frame("n INT, nothing STRING", (5, None)).select(
         functions.hash_value("n"),

@@ -1,5 +1,7 @@
 """Loading CSV files. Their contents, the deliberately broken lines included, are made up."""
 
+import csv
+import random
 from datetime import date, datetime
 
 import pytest
@@ -91,6 +93,32 @@ def test_a_flawed_seed_leaves_the_table_as_it_was(table, deliver):
     assert_rows(table, [(1, "x")])
 
 
+def random_records(alphabet):
+    chance = random.Random(4)
+    records = [
+        ["".join(chance.choices(alphabet, k=chance.randrange(5))) or None for _ in range(3)]
+        for _ in range(2000)
+    ]
+    return [["a", "b", "c"], *records, ['"' * 20_000, "x," * 20_000, None]]
+
+
+def test_fields_are_split_as_the_csv_module_joined_them(spark, tmp_path):
+    records = random_records(['"', ",", "\\", " ", "\t", "#", "x", "é", "🌿", "\u2028", "\0"])
+    with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(records)
+    with CsvFiles(str(tmp_path)).lines(spark) as lines:
+        assert [line.fields for line in lines.orderBy("line_no").collect()] == records
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_as_line_feeds(spark, tmp_path, line_end):
+    records = random_records(['"', ",", "\\", " ", "#", "x", "🌿", "\n", "\r"])
+    with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    expected = [[text and text.replace(line_end, "\n") for text in row] for row in records[1:]]
+    assert_rows(CsvFiles(str(tmp_path)).records(spark, line_breaks=True), expected)
+
+
 def test_lines_are_numbered_across_blocks_and_pieces(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, cuts in {"a.csv": [1, 601], "b.csv": [1, 5, 400, 402]}.items():
