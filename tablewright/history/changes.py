@@ -75,7 +75,7 @@ def successions(history: DataFrame, spec: Snapshot) -> DataFrame:
 def _as_changes(steps: DataFrame, spec: Snapshot) -> DataFrame:
     """Change rows from the version structs ``opened``, ``closed`` and ``successor``."""
     names, closed, successor = spec.columns, F.col("closed"), F.col("successor")
-    carried = {name.strip("`").lower() for name in [*spec.key, *spec.bookkeeping_names]}
+    carried = {name.lower() for name in [*spec.key_columns, *spec.bookkeeping_names]}
     blanks = {
         field.name: F.lit(None).cast(field.dataType)
         for field in steps.schema["closed"].dataType

@@ -118,4 +118,5 @@ def _require_key(source: DataFrame, key: Sequence[str]) -> None:
 
 def _layout(spec: Snapshot) -> Layout:
     by_state = Partitioning(f"IF({spec.columns.is_open}, {_OPEN}, {_CLOSED})", gather=False)
-    return Layout(by_state, spec.key if spec.shards else (), spec.shards, indexes=spec.indexes)
+    shard_key = spec.key_columns if spec.shards else ()
+    return Layout(by_state, shard_key, spec.shards, indexes=spec.indexes)

@@ -109,6 +109,11 @@ class Snapshot:
         flag = [names.is_deleted] if self.keeps_tombstones else []
         return [names.scd_id, names.updated_at, names.valid_from, names.valid_to, *flag]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The parts of the key as column names, which they are unless they are expressions."""
+        return [part.strip("`") for part in self.key]
+
     def key_parts(self) -> list[Column]:
         return [F.expr(part) for part in self.key]
 

@@ -18,8 +18,9 @@ from tablewright.schemas import project, require_same_columns
 class Contract:
     """Declared columns, as in ``CREATE TABLE``: ``id BIGINT NOT NULL COMMENT 'Order', day DATE``.
 
-    Names, types and ``NOT NULL`` are enforced, and comments are stored with the table. Keys,
-    checks and foreign keys are reported rather than enforced; see ``keys`` and ``constraints``.
+    Names, types and ``NOT NULL`` are enforced, though not the length of a ``VARCHAR``. Comments
+    are stored with the table. Keys, checks and foreign keys are reported rather than enforced; see
+    ``keys`` and ``constraints``.
     """
 
     columns: str

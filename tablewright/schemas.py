@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tablewright.columns import as_column, quoted
 from tablewright.errors import SchemaMismatch
-from tablewright.functions.casts import strict_cast
+from tablewright.functions.casts import strict_cast, type_family
 
 
 class SchemaDifference(NamedTuple):
@@ -28,8 +28,8 @@ def fields_by_name(schema: StructType) -> dict[str, StructField]:
 
 
 def same_type(left: DataType, right: DataType) -> bool:
-    """Whether two types hold the same values; nullability and collation don't count."""
-    both_text = isinstance(left, StringType) and isinstance(right, StringType)
+    """Whether two types are the same, nullability, collation and text length aside."""
+    both_text = type_family(left) == type_family(right) == "text"
     return both_text or left.simpleString() == right.simpleString()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +37,7 @@ class Database:
         forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         database = cls(spark, name, saves_definitions=forgetful)
         if spark.catalog.databaseExists(quoted(name)):
-            found = spark.catalog.getDatabase(quoted(name)).locationUri
+            found = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
             if found.rstrip("/") != location:
                 raise ConfigError(f"database {name} lies at {found}, not at {location}")
         elif forgetful and (definitions := _saved_definitions(files, location)):

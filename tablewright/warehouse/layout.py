@@ -143,6 +143,8 @@ class Layout:
 
     def definition(self, rows: DataFrame) -> str:
         """The part of ``CREATE TABLE`` that follows the name, for a table of these rows."""
+        if PARTITION_COLUMN in map(str.lower, rows.columns):
+            raise ConfigError(f"the column name {PARTITION_COLUMN} is reserved")
         require_columns(rows.columns, self.unique_key, "the unique key")
         require_columns(rows.columns, self.shard_key, "the shard key")
         require_columns(rows.columns, self.sort_key, "the sort key")

@@ -6,6 +6,7 @@ import json
 import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,7 +129,12 @@ class Relation:
         return Files(self.spark, location).size(location)
 
     def rename(self, to: Relation) -> None:
-        self.spark.sql(f"ALTER {self.kind()} {self} RENAME TO {to}")
+        """Gives the table or view another name in its database."""
+        stored = self.describe()
+        self.spark.sql(f"ALTER {stored.kind} {self} RENAME TO {to}")
+        if stored.layout.partitioning and quote(stored.location, safe="/:@=") != stored.location:
+            # Spark's own catalog loses track of partitions whose path needs escaping.
+            self.spark.sql(f"REPAIR TABLE {to} SYNC PARTITIONS")
 
     def drop(self) -> None:
         """Takes the table or view out of the catalog, if it is there."""

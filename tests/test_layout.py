@@ -120,4 +120,6 @@ def test_contradictory_layouts_are_refused(spark, table):
     for layout in [Layout(sort_key="x"), Layout(shard_key="x"), Layout(indexes=[Index("x")])]:
         with pytest.raises(ConfigError):
             build_table(table, spark.range(1), layout)
+    with pytest.raises(ConfigError, match="reserved"):
+        build_table(table, spark.range(1).toDF("tw_part"))
     assert not table.exists()

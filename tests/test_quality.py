@@ -59,7 +59,7 @@ def test_tests_report_and_store_their_failures(database, table, frame):
 
 
 def test_a_contract_orders_columns_stores_comments_and_guards_the_table(database, table, frame):
-    contract = Contract("`from` INT NOT NULL COMMENT 'Where it began', kind STRING")
+    contract = Contract("`from` INT NOT NULL COMMENT 'Where it began', kind VARCHAR(9)")
     build_table(table, frame("KIND STRING, `from` INT", (None, 1)), contract=contract)
     with pytest.raises(ConstraintViolation, match="from: 1"):
         build_table(table, frame("`from` INT, kind STRING", (None, "a")), contract=contract)

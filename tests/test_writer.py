@@ -113,6 +113,17 @@ def test_tables_come_back_in_a_catalog_that_never_saw_them(spark, frame, tmp_pat
         Database.open(spark, database.name, str(tmp_path / "elsewhere"))
 
 
+def test_a_location_may_need_escaping(spark, frame, tmp_path):
+    name, location = unique_name("spaced"), str(tmp_path / "a b%20é")
+    Database.open(spark, name, location)
+    table = Database.open(spark, name, location)["parts"]
+    for version in (1, 2):
+        build_table(table, frame("grp INT, version INT", (1, version), (2, version)), BY_GROUP)
+    Writer(table).patch(frame("grp INT, version INT", (2, 3), (3, 3)), [2])
+    assert_rows(table, [(1, 2), (2, 3), (3, 3)])
+    assert_rows(Database.open(spark, unique_name("again"), location)["parts"], table)
+
+
 def test_steps_of_a_view_leave_nothing_behind(database, table):
     steps = {"base": "SELECT 1 AS id", "twice": "SELECT * FROM base UNION ALL SELECT * FROM base"}
     build_view(table, "SELECT * FROM twice -- both copies", steps)
