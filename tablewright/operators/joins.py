@@ -10,57 +10,67 @@ from tablewright.errors import ConfigError
 from tablewright.skew import hot_key_hashes, splittable_key
 from tablewright.warehouse import Relation
 
-# Bytes alone don't bound the memory that a broadcast takes, as Parquet may compress rows a lot.
-MAX_REPLICATED_BYTES = 32 * 1024 * 1024
-MAX_REPLICATED_ROWS = 2_000_000
+MAX_REPLICATED_BYTES = 128 * 1024 * 1024
 
 # A key is too much for the task of its shard if it has more rows than this and than a mean shard.
 MIN_HOT_KEY_ROWS = 500_000
 
 
 def join_sharded(left: Relation, right: Relation) -> DataFrame:
-    """The inner join of two tables on their shard keys; qualify columns by the tables' names.
+    """The inner join of two tables on their shard keys. Columns are ``left.X`` and ``right.X``.
 
-    Each task joins one shard of both, so neither table is shuffled. The exception is a key that
-    would keep its task running long after the others: its rows alone are spread and joined apart.
+    Each task joins one shard of both, so neither table is shuffled or broadcast. The exception is
+    a key that would keep its task running long after the others: its rows alone are spread over
+    tasks and joined apart.
     """
-    layouts = {table: table.describe().layout for table in (left, right)}
-    left_key, right_key = layouts[left].shard_key, layouts[right].shard_key
-    shards = layouts[left].shards
-    key_types = [
-        [data_type for _, data_type in table.read().select(*map(quoted, key)).dtypes]
-        for table, key in [(left, left_key), (right, right_key)]
-    ]
-    if not shards or shards != layouts[right].shards or key_types[0] != key_types[1]:
+    first, second = _Side(left, "left"), _Side(right, "right")
+    if not first.shards or (first.shards, first.key_types) != (second.shards, second.key_types):
         raise ConfigError(f"{left} and {right} are not sharded alike")
-    hot = set()
-    for table, layout in layouts.items():
-        hot |= hot_key_hashes(table.read(), layout.shard_key, 1 / shards, MIN_HOT_KEY_ROWS)
-
-    def part(table: Relation, is_hot: bool) -> DataFrame:
-        key = layouts[table].shard_key
-        rows = table.read().where(F.xxhash64(*map(quoted, key)).isin(sorted(hot)) == is_hot)
-        if is_hot:
-            rows = rows.withColumns({name: splittable_key(name) for name in key})
-        return rows.alias(table.name)
-
     same_key = all_of(
-        f"{quoted(left.name)}.{quoted(left_name)} = {quoted(right.name)}.{quoted(right_name)}"
-        for left_name, right_name in zip(left_key, right_key, strict=True)
+        f"`left`.{quoted(left_name)} = `right`.{quoted(right_name)}"
+        for left_name, right_name in zip(first.key, second.key, strict=True)
     )
-    joined = part(left, is_hot=False).join(part(right, is_hot=False), same_key)
-    return joined.union(part(left, is_hot=True).join(part(right, is_hot=True), same_key))
+    hot = sorted(first.hot_keys() | second.hot_keys())
+    in_shards = first.without(hot).hint("merge").join(second.without(hot), same_key)
+    return in_shards.union(first.only(hot).join(second.only(hot), same_key)) if hot else in_shards
 
 
 def join_replicated(rows: DataFrame, lookup: Relation, on: Names, how: str = "left") -> DataFrame:
     """Joins ``rows`` to a lookup table where they lie, by sending it to every executor.
 
-    A table that isn't declared replicated, or has outgrown the limits, gets an ordinary join.
+    A table that isn't declared replicated, or has outgrown the limit, gets an ordinary join.
     """
     table = lookup.read()
     fits = (
         lookup.describe().layout.replicated
         and lookup.size() <= MAX_REPLICATED_BYTES
-        and table.count() <= MAX_REPLICATED_ROWS
+        and _uncompressed_bytes(table) <= MAX_REPLICATED_BYTES
     )
     return rows.join(F.broadcast(table) if fits else table, list(as_tuple(on)), how)
+
+
+def _uncompressed_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory, which can be a thousand times their size in Parquet."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(rows.columns)
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+class _Side:
+    """One table of a sharded join. Hot keys go by their hashes."""
+
+    def __init__(self, table: Relation, alias: str):
+        layout = table.describe().layout
+        self.rows, self.alias = table.read(), alias
+        self.key, self.shards = layout.shard_key, layout.shards
+        self.key_types = [kind for _, kind in self.rows.select(*map(quoted, self.key)).dtypes]
+        self._hash = F.xxhash64(*map(quoted, self.key))
+
+    def hot_keys(self) -> set[int]:
+        return hot_key_hashes(self.rows, self.key, 1 / self.shards, MIN_HOT_KEY_ROWS)
+
+    def without(self, hot: list[int]) -> DataFrame:
+        return self.rows.where(~self._hash.isin(hot)).alias(self.alias)
+
+    def only(self, hot: list[int]) -> DataFrame:
+        unsharded = {name: splittable_key(name) for name in self.key}
+        return self.rows.where(self._hash.isin(hot)).withColumns(unsharded).alias(self.alias)

@@ -7,7 +7,7 @@ order. The table is partitioned by the slice's period, and other periods are nev
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.columns import Condition, as_column
 from tablewright.functions import period_start
 from tablewright.operators.deletions import BySlice
-from tablewright.operators.incremental import Load, load_batch, load_with
-from tablewright.operators.schema_change import OnSchemaChange
+from tablewright.operators.incremental import APPEND, Load, load_batch, load_with
 from tablewright.periods import Moment, PeriodSet, TimeRange, Times, as_utc, floor_to_period
 from tablewright.plans import Inputs, Model
 from tablewright.session import materialize
@@ -32,14 +31,16 @@ def slice_load(
     times: Times,
     predicates: Condition | Sequence[Condition] = (),
     period: str = "day",
-    on_schema_change: OnSchemaChange | str = OnSchemaChange.IGNORE,
+    options: Load = APPEND,
 ) -> Load:
     """The load that replaces ``times`` in a table partitioned by ``period``.
 
     Every incoming row is inserted, even one outside the slice. No rows at all clear the slice.
+    The schema policy, the contract and the rest of the layout are those of ``options``.
     """
-    layout = Layout(Partitioning.by_time(event_time, period))
-    return Load(BySlice(event_time, times, predicates), on_schema_change, layout=layout)
+    by_period = Partitioning.by_time(event_time, period)
+    layout = replace(options.layout or Layout(), partitioning=by_period)
+    return replace(options, replacing=BySlice(event_time, times, predicates), layout=layout)
 
 
 @dataclass(frozen=True)
@@ -52,18 +53,18 @@ class SlicedModel:
         period: hour, day, month or year.
         slices_per_job: How many slices the model sees at once; ``None`` for all. More than one
             is much cheaper, and gives the same rows unless the model mixes rows across periods.
-        on_schema_change: What to do when the model's columns are not the table's.
+        options: The schema policy, the contract and the layout of its loads.
     """
 
     build: Model
     event_time: str
     period: str = "day"
     slices_per_job: int | None = 1
-    on_schema_change: OnSchemaChange | str = OnSchemaChange.IGNORE
+    options: Load = APPEND
 
     def load(self, times: Times) -> Load:
         """The load that replaces ``times`` in the model's table."""
-        return slice_load(self.event_time, times, (), self.period, self.on_schema_change)
+        return slice_load(self.event_time, times, period=self.period, options=self.options)
 
 
 def backfill(
@@ -117,10 +118,15 @@ def load_recent(
 def reload_periods(
     table: Relation, model: SlicedModel, inputs: Inputs, moments: Iterable[Moment]
 ) -> Relation:
-    """Loads again the periods that hold these moments, however scattered they are."""
+    """Loads again the periods that hold these moments, however scattered they are.
+
+    Without any moment, it only makes sure that the table exists.
+    """
     starts = PeriodSet(model.period, moments).starts
-    jobs = list(batched(starts, model.slices_per_job or len(starts) or 1))
-    for job in jobs if jobs or table.exists() else [()]:
+    if not starts and table.exists():
+        return table
+    jobs = batched(starts, model.slices_per_job or len(starts)) if starts else [[]]
+    for job in jobs:
         times = PeriodSet(model.period, job)
         load_batch(table, model.build(inputs.within(times)), model.load(times))
     return table
@@ -142,6 +148,7 @@ def reconcile(
     ``stored`` and ``source`` as they were before the repair. Each has ``row_count``, ``checksum``
     and the aggregates in ``totals``, or is null if that side had no rows.
     """
+    Writer(table).require_table()
     stored = table.read()
     values = [as_column(name) for name in stored.columns]
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values))

@@ -25,7 +25,7 @@ def order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     return join_sharded(orders, payments).selectExpr(
-        "order_id", "user_id", "status", "raw_payments.id AS payment_id", "amount AS amount_cents"
+        "order_id", "user_id", "status", "right.id AS payment_id", "amount AS amount_cents"
     )
 
 

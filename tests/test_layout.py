@@ -22,8 +22,7 @@ def file_contents(table):
     return [pq.ParquetFile(urlparse(path).path).read().to_pydict() for path in files_of(table)]
 
 
-def test_sharded_tables_join_without_a_shuffle_even_after_loads(spark, database, settings):
-    settings(NO_BROADCAST)
+def test_sharded_tables_join_without_a_shuffle_even_after_loads(spark, database):
     left = build_table(database["left"], spark.range(50), Layout(shard_key="id", shards=3))
     right = build_table(database["right"], spark.range(40), Layout(unique_key="id", shards=3))
     load_batch(right, spark.range(40, 45))
@@ -104,11 +103,12 @@ def test_a_replicated_table_is_broadcast_only_while_it_is_small(
     spark, table, settings, monkeypatch
 ):
     settings(NO_BROADCAST)
-    build_table(table, spark.range(3), Layout(replicated=True))
+    compressible = spark.range(100).selectExpr("id", "repeat('x', 5000) AS text")
+    build_table(table, compressible, Layout(replicated=True))
     facts = spark.range(100).selectExpr("id % 5 AS id")
     plan = final_plan(joins.join_replicated(facts, table, "id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
-    monkeypatch.setattr(joins, "MAX_REPLICATED_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_REPLICATED_BYTES", 10 * table.size())
     assert "Broadcast" not in final_plan(joins.join_replicated(facts, table, "id"))
 
 

@@ -3,8 +3,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.errors import ConfigError
-from tablewright.operators.incremental import load_batch
+from tablewright.errors import ConfigError, ConstraintViolation
+from tablewright.operators.incremental import Load, load_batch
 from tablewright.operators.microbatch import (
     SlicedModel,
     backfill,
@@ -14,6 +14,7 @@ from tablewright.operators.microbatch import (
 )
 from tablewright.periods import PERIODS, TimeRange, as_utc, period_number, period_number_of
 from tablewright.plans import Inputs, preview
+from tablewright.quality.contracts import Contract
 from tests.support import JOB_FAILURE, assert_rows, failing, files_of, final_plan, jan
 
 EVENT = "at TIMESTAMP_NTZ, value INT"
@@ -104,6 +105,15 @@ def test_a_scheduled_run_looks_back_and_makes_up_for_missed_runs(table, frame):
     assert_rows(table, [(jan(2), 3), (jan(3), 4), *((jan(day), 8) for day in range(4, 9))])
 
 
+def test_a_slice_that_breaks_the_contract_stops_the_backfill(table, frame):
+    checked = Load(contract=Contract("at TIMESTAMP_NTZ, value INT NOT NULL"))
+    model = SlicedModel(lambda inputs: inputs["events"], "at", options=checked)
+    inputs = events_as_input(frame(EVENT, (jan(1), 1), (jan(2), None), (jan(3), 3)))
+    with pytest.raises(ConstraintViolation):
+        backfill(table, model, inputs, jan(1), jan(4))
+    assert_rows(table, [(jan(1), 1)])
+
+
 def test_reconciling_finds_changed_missing_and_surplus_rows(table, frame):
     stored = [(jan(1), 1), (jan(2), 2), (jan(3), 3), (jan(4), 4), (jan(4), 4)]
     source = [(jan(1), None), (jan(2), 2), (jan(4), 5), (jan(4), 5), (jan(5), 6)]
