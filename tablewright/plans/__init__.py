@@ -5,6 +5,7 @@ the same model runs in full, on a time window or on no rows at all. An intermedi
 function that a model calls: Spark inlines it, and nothing is stored.
 """
 
-from tablewright.plans.inputs import Inputs, Model, preview
+from tablewright.plans.inputs import Inputs
+from tablewright.plans.models import Model, preview, sql_model
 
-__all__ = ["Inputs", "Model", "preview"]
+__all__ = ["Inputs", "Model", "preview", "sql_model"]

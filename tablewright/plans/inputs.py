@@ -52,11 +52,3 @@ class Inputs:
     def emptied(self) -> Inputs:
         """These inputs without rows, for a dry run. Spark plans no scan for them."""
         return replace(self, find=lambda name: self[name].limit(0))
-
-
-Model = Callable[[Inputs], DataFrame]
-
-
-def preview(model: Model, inputs: Inputs, limit: int = 5) -> DataFrame:
-    """The model's first rows, stored nowhere. For an ordered model this is a top-k, not a sort."""
-    return model(inputs).limit(limit)

@@ -13,7 +13,7 @@ from tablewright.operators.microbatch import (
     slice_load,
 )
 from tablewright.periods import PERIODS, TimeRange, as_utc, period_number, period_number_of
-from tablewright.plans import Inputs, preview
+from tablewright.plans import Inputs, preview, sql_model
 from tablewright.quality.contracts import Contract
 from tests.support import JOB_FAILURE, assert_rows, failing, files_of, final_plan, jan
 
@@ -136,3 +136,10 @@ def test_a_window_reaches_the_scan_and_a_dry_run_needs_none(table, frame, settin
     assert "FileScan" not in final_plan(inputs.emptied()["events"])
     top = preview(lambda inputs: inputs["events"].orderBy("value"), inputs, 1)
     assert "TakeOrderedAndProject" in final_plan(top)
+
+
+def test_a_model_in_sql_is_cut_like_any_other(frame):
+    model = sql_model("SELECT value, '{{}}' FROM {events} UNION SELECT -value, '' FROM {events}")
+    inputs = events_as_input(frame(EVENT, (jan(1), 1), (jan(2), 2)))
+    assert_rows(model(inputs.within(TimeRange(start=jan(2)))), [(2, "{}"), (-2, "")])
+    assert model(inputs.emptied()).isEmpty()
