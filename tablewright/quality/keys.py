@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.columns import Names, as_tuple, quoted, require_columns
@@ -30,11 +30,11 @@ def key_violations(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """
     reports = []
     for key in keys:
-        has_null, repeats = _has_null(key.columns), F.col("row_count") > 1
-        offends = has_null | repeats if key.primary else ~has_null & repeats
+        has_null = _has_null(key.columns)
+        offends = f"IF({has_null}, {key.primary}, row_count > 1)"
         labels = {
             "constraint_name": F.lit(key.name),
-            "problem": F.when(has_null, "null_key").otherwise("duplicate"),
+            "problem": F.expr(f"IF({has_null}, 'null_key', 'duplicate')"),
         }
         reports.append(_rows_per_value(rows, key.columns).where(offends).withColumns(labels))
     columns = dict.fromkeys(quoted(name) for key in keys for name in as_tuple(key.columns))
@@ -53,9 +53,9 @@ def key_summary(rows: DataFrame, columns: Names, within: Names = ()) -> DataFram
         _rows_per_value(rows, within + as_tuple(columns))
         .groupBy(*map(quoted, within))
         .agg(
-            F.zeroifnull(F.sum("row_count")).alias("source_rows"),
-            F.zeroifnull(F.sum(F.when(has_null, F.col("row_count")))).alias("null_key_rows"),
-            F.count_if(~has_null & (F.col("row_count") > 1)).alias("repeated_keys"),
+            F.expr("zeroifnull(sum(row_count)) AS source_rows"),
+            F.expr(f"zeroifnull(sum(row_count) FILTER (WHERE {has_null})) AS null_key_rows"),
+            F.expr(f"count_if(row_count > 1 AND NOT {has_null}) AS repeated_keys"),
         )
         .withColumn("accepted", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
     )
@@ -74,5 +74,5 @@ def _rows_per_value(rows: DataFrame, columns: Names) -> DataFrame:
     return rows.groupBy(*map(quoted, as_tuple(columns))).agg(F.count("*").alias("row_count"))
 
 
-def _has_null(columns: Names) -> Column:
-    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in as_tuple(columns)))
+def _has_null(columns: Names) -> str:
+    return "(" + " OR ".join(f"{quoted(name)} IS NULL" for name in as_tuple(columns)) + ")"

@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import CharType, DataType, StringType, StructField, StructType, VarcharType
 
-from tablewright.columns import as_column, quoted
 from tablewright.errors import SchemaMismatch
 from tablewright.functions.casts import strict_cast, type_family
 
@@ -83,18 +82,15 @@ def merge_schemas(stored: StructType, offered: StructType) -> StructType:
 
 def project(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns of ``schema``: converted, or null where they lack one."""
-    present = fields_by_name(rows.schema)
-    columns = []
-    for field in schema.toNullable():
-        found = present.get(field.name.lower())
-        if found is None:
-            value = F.lit(None).cast(field.dataType)
-        elif found.dataType.simpleString() != field.dataType.simpleString():
-            value = strict_cast(found.name, field.dataType)
-        elif (found.name, found.metadata) != (field.name, field.metadata):
-            value = as_column(found.name)
-        else:
-            columns.append(quoted(field.name))
-            continue
-        columns.append(value.alias(field.name, metadata=field.metadata))
-    return rows.select(*columns)
+    if rows.schema == schema:
+        return rows
+    present, changed, wanted = fields_by_name(rows.schema), {}, StructType()
+    for name, field in fields_by_name(schema.toNullable()).items():
+        has_length = isinstance(field.dataType, (CharType, VarcharType))
+        data_type = StringType() if has_length else field.dataType
+        wanted.add(field.name, data_type, metadata=field.metadata)
+        if name not in present:
+            changed[field.name] = F.lit(None)
+        elif not same_type(present[name].dataType, data_type):
+            changed[field.name] = strict_cast(field.name, data_type)
+    return rows.withColumns(changed).to(wanted)

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tablewright.errors import ConfigError, InvalidTarget
 from tablewright.operators.build import build_table, build_temporary_table, build_view
+from tablewright.operators.incremental import Load, load_batch
 from tablewright.session import scratch_folder, unique_name
 from tablewright.sources.external import register_source
 from tablewright.warehouse import Database, Layout, Partitioning, Writer
@@ -135,6 +136,9 @@ def test_awkward_column_names_and_nested_types_are_stored(spark, table):
     rows = spark.sql("SELECT 1 AS `from`, array(2) AS `a.b c`, named_struct('x y', 3) AS `d``e`")
     stored = build_table(table, rows, Layout(sort_key="from")).read()
     assert (stored.dtypes, stored.collect()) == (rows.dtypes, rows.collect())
+    other = spark.sql("SELECT map('k', 4) AS `f.g`, 2 AS `FROM`")
+    load_batch(table, other, Load(on_schema_change="append_new_columns"))
+    assert sorted(table.read().collect()) == [(1, [2], (3,), None), (2, None, None, {"k": 4})]
 
 
 def test_dropping_a_source_spares_its_files(table, frame, tmp_path):
