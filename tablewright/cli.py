@@ -1,4 +1,4 @@
-"""Builds and maintains warehouse tables. Each command makes one change and can be run again."""
+"""Builds and maintains warehouse tables. A command that was stopped can be run again."""
 
 from __future__ import annotations
 
