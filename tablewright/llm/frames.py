@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.columns import as_column
-from tablewright.session import materialize, unique_name
+from tablewright.session import scratch_folder, unique_name
 from tablewright.skew import join_summary
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows may be blocks of megabytes. Small row groups, checked often, bound what a task buffers.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 KEY_TYPE = "STRUCT<id: BIGINT, content: BIGINT>"
 
@@ -38,10 +45,21 @@ def annotate(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Computes ``rows`` into the shared folder, and frees the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    folder, cleanup = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_numbered(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``store``, with a unique number in column ``row`` that storing makes permanent."""
+    return store(rows.withColumn("row", F.monotonically_increasing_id()), label)
+
+
+def in_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows arranged so that each group passes through one task in one piece."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys)

@@ -70,6 +70,13 @@ def pack_documents(
     )
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece of packed sequences, with its ``sequence_id`` and its own ``ids``."""
+    first, size = (F.col(name).cast("int") * TOKEN_ID.itemsize for name in ("offset", "length"))
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
+    return pieces.withColumn("ids", F.col("ids").substr(first + 1, size))
+
+
 @dataclass
 class _Piece:
     doc_id: int | None

@@ -6,25 +6,38 @@ and texts are reported by their checksums, so that two runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.embedding_duplicates import find_embedding_duplicates
+from tablewright.llm.language_model import fit_language_model
 from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.mixing import plan_mix
-from tablewright.llm.packing import pack_documents
+from tablewright.llm.near_duplicates import find_near_duplicates
+from tablewright.llm.packing import list_pieces, pack_documents
+from tablewright.llm.repeats import find_repeats
+from tablewright.llm.subword_model import SubwordModel
 from tablewright.llm.token_files import read_token_files, write_token_files
-from tablewright.llm.tokenizer import TOKEN_ID, load_encoder
+from tablewright.llm.tokenizer import load_encoder
+from tablewright.llm.top_k import to_integers, top_k_search
+from tablewright.llm.toxicity import fit_toxicity_model, score_toxicity
 from tablewright.operators.ordered import number_rows
 from tablewright.session import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves this remainder; a null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The sources in order of their names, null last, weighing ``SOURCE_WEIGHTS`` in turn."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
@@ -32,6 +45,12 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
     return sources.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """A model of the ``toxic`` labels, learned without fold 2 of 4, which is kept for testing."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4))
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix of 1.5 times the corpus, none more than twice."""
     docs = read_table(spark, data_dir, "documents")
@@ -40,12 +59,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products, in steps of 1/64 per component, for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", to_integers(F.col("embedding"), 64))
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that show it."""
     docs = read_table(spark, data_dir, "documents")
     return scan_licenses(docs.select("doc_id", "text")).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir), name="score")
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", predicted)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files, and reads back each document's place and checksum."""
     folder = scratch_folder(spark, "token_files")
@@ -54,12 +88,38 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_language_model(docs, train=~in_fold(1, 5), order=3).scores()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that cosines of at least 0.95 connect."""
+    groups = find_embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses with all repeats of 400 bytes, and a checksum of the rest."""
+    found = find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    n_spans, checksum = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), checksum.alias("kept_sha256")
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
     docs = read_table(spark, data_dir, "documents")
     sequences = pack_documents(docs, load_encoder(TOKENIZER, 1), capacity=2048)
-    first, size = (F.col(name).cast("int") * TOKEN_ID.itemsize for name in ("offset", "length"))
-    checksum = F.crc32(F.col("ids").substr(first + 1, size)).alias("ids_crc32")
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return list_pieces(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that sharing 85% of their five-word shingles connects."""
+    groups = find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
