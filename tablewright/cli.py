@@ -26,6 +26,7 @@ from tablewright.shop.marts.build import build_shop, open_finance
 from tablewright.shop.marts.refresh import refresh_shop
 from tablewright.sources.csv_files import CsvFiles
 from tablewright.warehouse import Database, Layout, Partitioning
+from tablewright.warehouse.layout import PARTITION_COLUMN
 
 Command = Callable[[Database, Namespace], None]
 
@@ -45,12 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _seed(database: Database, options: Namespace) -> None:
     """Load CSV files into a table, replacing its rows."""
     files, types = CsvFiles(options.path, options.delimiter), dict(options.type)
-    load_seed(database[options.table], files, types, options.full_refresh, options.line_breaks)
+    load_seed(database[options.table], files, types, options.full_refresh)
 
 
 def _table(database: Database, options: Namespace) -> None:
     """Store the result of a SQL query as a table."""
-    rows = database.spark.sql(options.query)
+    rows = database.spark.sql(options.query).drop(PARTITION_COLUMN)
     build_table(database[options.table], rows, _layout(options), options.contract)
 
 
@@ -159,7 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     option = command("seed", _seed, "table", "path")
     option("--delimiter", default=",")
     option("--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"))
-    option("--line-breaks", action="store_true", help="allow line breaks inside quotes")
     option("--full-refresh", action="store_true", help="replace the schema too")
 
     shaping(command("table", _table, "table", "query"))

@@ -17,6 +17,10 @@ class InvalidTarget(Refusal):
     """The relation that holds the target's name cannot take this change."""
 
 
+class UnfinishedChange(Refusal):
+    """A table cannot be read, because a change to it is being published or was cut short."""
+
+
 class SchemaMismatch(Refusal):
     """The offered columns are not the expected ones."""
 
@@ -33,9 +37,12 @@ class SchemaMismatch(Refusal):
 
 
 class ConstraintViolation(Refusal):
-    """Rows break an enforced rule; ``counts`` says how often, by column or by problem."""
+    """Rows break an enforced rule; ``counts`` says how often, by column or by problem.
+
+    ``rows`` is the number of offending rows, where it is known.
+    """
 
-    def __init__(self, rule: str, counts: Mapping[str, int]):
-        self.rule, self.counts = rule, dict(counts)
+    def __init__(self, rule: str, counts: Mapping[str, int], rows: int | None = None):
+        self.rule, self.counts, self.rows = rule, dict(counts), rows
         details = ", ".join(f"{name}: {count}" for name, count in counts.items())
         super().__init__(f"{rule} ({details})")

@@ -1,7 +1,7 @@
 """Column functions for models. All are native Spark expressions; none runs Python per row."""
 
 from tablewright.functions.aggregates import count_true, sum_for_category
-from tablewright.functions.casts import bool_to_text, is_json, safe_cast, strict_cast, type_family
+from tablewright.functions.casts import bool_to_text, safe_cast, strict_cast, type_family
 from tablewright.functions.dates import (
     current_utc,
     date_add,
@@ -9,6 +9,7 @@ from tablewright.functions.dates import (
     period_last_day,
     period_start,
 )
+from tablewright.functions.json_text import is_json
 from tablewright.functions.text import hash_fields, hash_value, split_part
 
 __all__ = [

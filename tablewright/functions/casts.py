@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,11 +67,26 @@ def safe_cast(text: ColumnOrName, data_type: T.DataType | str) -> Column:
 def strict_cast(value: ColumnOrName, data_type: T.DataType | str) -> Column:
     """``value`` as ``data_type``. One that doesn't convert fails the job, in ANSI mode or not."""
     value, data_type = as_column(value), as_type(data_type)
-    converted = value.try_cast(data_type)
-    problem = F.concat(
-        value.cast("string"), F.lit(f" does not convert to {data_type.simpleString()}")
-    )
-    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(problem)))
+    return _or_fail(value.try_cast(data_type), value, data_type)
+
+
+def lossless_cast(value: ColumnOrName, source: T.DataType, target: T.DataType) -> Column:
+    """Like ``strict_cast``, but a value that would be rounded, cut or guessed at fails too.
+
+    Text must be written as a value of the ``target`` type. Other values must survive the way back.
+    """
+    value = as_column(value)
+    converted, family = value.try_cast(target), type_family(target)
+    if type_family(source) == "text":
+        form = _SAFE_FORMS.get(family)
+        if family == "decimal":
+            form = rf"[+-]?[0-9]+(\.[0-9]{{0,{target.scale}}}0*)?"
+        is_whole = has_form(F.trim(value), form) if form and family != "float" else F.lit(True)
+    elif family == "text" or source == T.NullType() or "map<" in source.simpleString():
+        is_whole = F.lit(True)
+    else:
+        is_whole = converted.try_cast(source) == value
+    return _or_fail(F.when(is_whole, converted), value, target)
 
 
 def bool_to_text(flag: ColumnOrName) -> Column:
@@ -81,12 +94,8 @@ def bool_to_text(flag: ColumnOrName) -> Column:
     return as_column(flag).cast("boolean").cast("string")
 
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the whole text is exactly one JSON value, scalars included; null for null.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first element of an array, and fits only if a random marker comes out as the second.
-    """
-    text, marker = as_column(text), uuid.uuid4().hex
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
-    return F.when(text.isNotNull(), F.try_variant_get(framed, "$[1]", "string").eqNullSafe(marker))
+def _or_fail(converted: Column, value: Column, data_type: T.DataType) -> Column:
+    problem = F.concat(
+        value.cast("string"), F.lit(f" does not convert to {data_type.simpleString()}")
+    )
+    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(problem)))

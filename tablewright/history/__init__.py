@@ -3,7 +3,12 @@
 from tablewright.history.as_of import join_as_of
 from tablewright.history.changes import apply_changes, find_changes, recorded_changes
 from tablewright.history.reports import audit_versions, count_by_day, count_transitions
-from tablewright.history.runs import backfill_history, run_snapshot, snapshot_extracts
+from tablewright.history.runs import (
+    apply_change_set,
+    backfill_history,
+    run_snapshot,
+    snapshot_extracts,
+)
 from tablewright.history.spec import ALL_COLUMNS, HistoryColumns, OnDelete, Snapshot
 from tablewright.history.versions import first_versions, next_history, replay_extracts
 
@@ -12,6 +17,7 @@ __all__ = [
     "HistoryColumns",
     "OnDelete",
     "Snapshot",
+    "apply_change_set",
     "apply_changes",
     "audit_versions",
     "backfill_history",

@@ -7,13 +7,21 @@ only adds files to the closed ones, so it costs the same however long the histor
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tablewright.columns import quoted
 from tablewright.errors import InvalidTarget
+from tablewright.history.changes import apply_changes
 from tablewright.history.spec import Snapshot
-from tablewright.history.versions import advance, first_versions, next_history, replay_extracts
+from tablewright.history.versions import (
+    advance,
+    compare,
+    first_versions,
+    next_history,
+    replay_extracts,
+)
 from tablewright.periods import Moment, as_utc, utc_now
 from tablewright.quality.keys import require_unique
 from tablewright.sources.deliveries import deliveries, last_delivery
@@ -32,9 +40,9 @@ def run_snapshot(
     """Records the state of ``source`` at ``now``, creating the history on the first run.
 
     A run takes effect whole or not at all, and repeating it changes nothing. It is refused if the
-    key doesn't identify the source's rows, if ``now`` lies before the latest run, or if the target
-    is a view or lacks a bookkeeping column. A history that another system wrote is continued as
-    it is, even where a key has several open versions.
+    key doesn't identify the source's rows, if ``now`` lies before the latest run, or is its time
+    though the source has changed, or if the target is a view or lacks a bookkeeping column. A
+    history that another system wrote is continued as it is, even with several open versions a key.
     """
     now = utc_now() if now is None else as_utc(now)
     writer = Writer(history)
@@ -44,7 +52,9 @@ def run_snapshot(
         raise InvalidTarget(f"{history} has had a run at {last_run}, which is after {now}")
     if spec.check_key:
         _require_key(source, spec.key)
-    if writer.stored:
+    if last_run and now == as_utc(last_run):
+        _require_no_change(writer, source, spec, now)
+    elif writer.stored:
         _continue(writer, source, spec, now)
     else:
         _begin(writer, first_versions(source, spec, now), spec, now)
@@ -85,6 +95,27 @@ def backfill_history(
     return history
 
 
+def apply_change_set(history: Relation, changes: DataFrame, spec: Snapshot, now: Moment) -> Relation:
+    """Applies the ``changes`` of the run at ``now`` to a stored history; see ``apply_changes``.
+
+    Closed versions are neither read nor rewritten. If the history has had that run or a later one,
+    nothing happens.
+    """
+    writer, notes = Writer(history), {_LAST_RUN: str(as_utc(now))}
+    if (last_run := writer.note(_LAST_RUN)) and as_utc(now) <= as_utc(last_run):
+        return history
+    if not writer.stored:
+        _begin(writer, apply_changes(changes.drop("change_type").limit(0), changes, spec), spec, now)
+        return history
+    by_state = writer.stored.layout.partitioning == _layout(spec).partitioning
+    writer.rewrite(
+        lambda versions: _by_shard(apply_changes(versions, changes, spec), writer.stored.layout),
+        (lambda: [_OPEN]) if by_state else None,
+        notes,
+    )
+    return history
+
+
 def _begin(writer: Writer, versions: DataFrame, spec: Snapshot, last_run: Moment | None) -> None:
     notes = {_ONE_OPEN: "yes"} | ({_LAST_RUN: str(last_run)} if last_run else {})
     layout = _layout(spec)
@@ -93,7 +124,8 @@ def _begin(writer: Writer, versions: DataFrame, spec: Snapshot, last_run: Moment
 
 def _continue(writer: Writer, source: DataFrame, spec: Snapshot, now: Moment) -> None:
     """Patches the history; one with another layout, or a type to widen, is rewritten once."""
-    history, stored_layout, layout = writer.relation, writer.stored.layout, _layout(spec)
+    history, stored_layout = writer.relation, writer.stored.layout
+    layout = _layout(spec, stored_layout)
     one_open, notes = bool(writer.note(_ONE_OPEN)), {_LAST_RUN: str(now)}
     if stored_layout.partitioning == layout.partitioning:
         open_versions = history.read([_OPEN])
@@ -101,8 +133,16 @@ def _continue(writer: Writer, source: DataFrame, spec: Snapshot, now: Moment) ->
         in_shards = advanced if one_open else _by_shard(advanced, stored_layout)
         if writer.patch(in_shards, [_OPEN], notes):
             return
-    rewritten = next_history(history.read(), source, spec, now, one_open)
-    writer.replace(_by_shard(rewritten, layout), layout, writer.stored.notes | notes)
+    rewritten = _by_shard(next_history(history.read(), source, spec, now, one_open), layout)
+    writer.replace(rewritten, layout, writer.stored.notes | notes, writer.stored.contract)
+
+
+def _require_no_change(writer: Writer, source: DataFrame, spec: Snapshot, now: Moment) -> None:
+    """Two versions of a key that began at one moment would share their id."""
+    open_versions = writer.relation.read().where(spec.columns.is_open)
+    steps = compare(open_versions, source, spec, now, bool(writer.note(_ONE_OPEN)))
+    if not steps.where("closed IS NOT NULL OR opened IS NOT NULL").isEmpty():
+        raise InvalidTarget(f"{writer.relation} has had a run at {now} on other rows")
 
 
 def _by_shard(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -116,7 +156,10 @@ def _require_key(source: DataFrame, key: Sequence[str]) -> None:
     require_unique(source.selectExpr(*key).toDF(*key), key)
 
 
-def _layout(spec: Snapshot) -> Layout:
+def _layout(spec: Snapshot, inherited: Layout | None = None) -> Layout:
+    """Partitions by state, with the options of the snapshot or else those that the table has."""
     by_state = Partitioning(f"IF({spec.columns.is_open}, {_OPEN}, {_CLOSED})", gather=False)
-    shard_key = spec.key_columns if spec.shards else ()
-    return Layout(by_state, shard_key, spec.shards, indexes=spec.indexes)
+    options = {name: getattr(spec, name) for name in ("shards", "indexes", "sort_key", "collation")}
+    options["shard_key"] = spec.shards and spec.key_columns
+    chosen = {name: value for name, value in options.items() if value}
+    return replace(inherited or Layout(), partitioning=by_state, **chosen)

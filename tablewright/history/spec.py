@@ -79,7 +79,10 @@ class Snapshot:
             turning this off saves a shuffle of the keys.
         shards: Stores a new history in this many shards of its key, which must be plain columns.
             Runs then shuffle only the source. See ``shard_count``.
-        indexes: Indexes of the history table.
+        indexes: Indexes of a new history. Like the next two options they are stored with it, and
+            later runs need not repeat them.
+        sort_key: The order of the rows in each of its files.
+        collation: The collation of its texts, by which keys and tracked values are then compared.
     """
 
     key: Names
@@ -90,6 +93,8 @@ class Snapshot:
     check_key: bool = True
     shards: int | None = None
     indexes: Sequence[Index] = ()
+    sort_key: Names = ()
+    collation: str | None = None
 
     def __post_init__(self) -> None:
         self.key, self.track = as_tuple(self.key), as_tuple(self.track)

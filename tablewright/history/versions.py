@@ -75,10 +75,15 @@ def compare(
         .when(is_tombstone, F.greatest("updated", old[names.valid_from]))
         .otherwise(F.col("updated"))
     )
-    opened = F.when(is_new | replaced, with_fields(F.col("new"), spec.opening(key, moment)))
+
+    def opening(row: Column, identity: list[Column], deleted: bool = False) -> Column:
+        values = spec.opening(identity, moment, deleted)
+        values[names.scd_id] = values[names.scd_id].cast(stored[names.scd_id.lower()].dataType)
+        return with_fields(row, values)
+
+    opened = F.when(is_new | replaced, opening(F.col("new"), key))
     if spec.keeps_tombstones:
-        tombstone = with_fields(old, spec.opening([old[names.scd_id]], moment, deleted=True))
-        opened = opened.when(vanished, tombstone)
+        opened = opened.when(vanished, opening(old, [old[names.scd_id]], deleted=True))
     return _pairs(open_versions, source, spec, now, one_open).select(
         "old",
         F.when(replaced | vanished, with_fields(old, {names.valid_to: moment})).alias("closed"),

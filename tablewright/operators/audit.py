@@ -37,14 +37,15 @@ class AuditTrail:
     def load_batch(
         self, table: Relation, incoming: DataFrame, load: Load, labels: Sequence = ()
     ) -> None:
-        """Loads a batch between its two entries. ``labels`` fill the label columns."""
-        writer = Writer(table)
-        before = table.read().count() if writer.stored else 0
-        self._record(table, "start", before, None, None, *labels)
-        inserted = incoming.count()
+        """Loads a batch between its two entries. ``labels`` fill the label columns.
+
+        Deleted and inserted rows are observed as they are written, and the table is counted anew
+        afterwards. If the figures don't add up, rows were lost on their way into the table.
+        """
+        writer = Writer(table, count_rows=True)
+        self._record(table, "start", writer.stored_rows, None, None, *labels)
         load_with(writer, incoming, load)
-        after = table.read().count()
-        self._record(table, "end", after, before + inserted - after, inserted, *labels)
+        self._record(table, "end", table.read().count(), *writer.counts, *labels)
 
     def entries(self) -> DataFrame:
         """The entries of all runs."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tablewright.columns import quoted
 from tablewright.errors import ConfigError
 from tablewright.quality.contracts import Contract
-from tablewright.warehouse import Database, Layout, Notes, Relation, Writer
+from tablewright.warehouse import Database, Layout, Relation, Writer
 
 
 def build_table(
@@ -18,26 +18,13 @@ def build_table(
     """Stores ``rows`` as a table, in place of any table or view of that name.
 
     The old relation stays readable until the new rows are written and have passed the contract
-    and any unique index. If they don't, it stays for good.
+    and any unique index. If they don't, it stays for good. The layout and the contract are stored
+    with the table, and later changes keep to them.
     """
-    build_with(Writer(table), rows, layout, contract)
+    Writer(table).replace(rows, layout, contract=contract)
     return table
 
 
-def build_with(
-    writer: Writer,
-    rows: DataFrame,
-    layout: Layout | None = None,
-    contract: Contract | None = None,
-    notes: Notes | None = None,
-) -> None:
-    """``build_table`` for a job that has opened the relation already."""
-    if contract:
-        writer.replace(contract.conform(rows), layout, notes, check=contract.require_filled)
-    else:
-        writer.replace(rows, layout, notes)
-
-
 def build_temporary_table(name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Stores an intermediate result, known by ``name`` to this session only, and returns it."""
     if layout and layout.replicated:

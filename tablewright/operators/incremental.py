@@ -1,7 +1,8 @@
 """Incremental loads: remove the stored rows that a batch supersedes, then insert the whole batch.
 
 A batch is never deduplicated, and its columns are matched by name. The cost follows the change:
-an append reads nothing, and a partitioned table is rewritten only where it loses rows.
+an append reads nothing, and a partitioned table is rewritten only where it loses rows. If the
+table is sharded on the key of a keyed load, only the batch is shuffled.
 """
 
 from __future__ import annotations
@@ -9,20 +10,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tablewright.columns import Names, as_tuple, quoted
 from tablewright.errors import ConstraintViolation, SchemaMismatch
-from tablewright.operators.build import build_table, build_with
+from tablewright.operators.build import build_table
 from tablewright.operators.deletions import ByKey, Deletion
 from tablewright.operators.schema_change import OnSchemaChange
 from tablewright.quality.contracts import Contract
 from tablewright.schemas import project
 from tablewright.skew import with_match
-from tablewright.sources.deliveries import deliveries
+from tablewright.sources.deliveries import delivered_after, deliveries
 from tablewright.warehouse import Layout, Notes, Relation, Transform, Writer
+from tablewright.warehouse.shards import read_shards
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +40,8 @@ class Load:
     Attributes:
         replacing: The stored rows that a batch supersedes, ``ByKey`` or ``BySlice``.
         on_schema_change: What to do when a batch's columns are not the table's.
-        contract: Checked on every batch before anything is written.
+        contract: Checked on every batch. The first batch stores it with the table, and it
+            replaces another that the table has. A stored contract holds without being repeated.
         layout: The layout that the first batch gives the table.
     """
 
@@ -49,12 +52,19 @@ class Load:
 
     def result(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows that a table of the ``stored`` rows holds after loading ``incoming``."""
-        schema = OnSchemaChange(self.on_schema_change).schema_after(stored.schema, incoming.schema)
-        stored, incoming = project(stored, schema), project(incoming, schema)
-        if self.replacing:
-            self.replacing.check(schema.names)
-            stored = self.replacing.kept(stored, incoming)
-        return stored.union(incoming)
+        added = self.conformed(incoming, stored.schema)
+        return self.kept(stored, added).union(added)
+
+    def conformed(self, incoming: DataFrame, stored: StructType) -> DataFrame:
+        """``incoming`` with the columns that a table of the ``stored`` ones has after the load."""
+        policy = OnSchemaChange(self.on_schema_change)
+        return project(incoming, policy.schema_after(stored, incoming.schema))
+
+    def kept(self, stored: DataFrame, conformed: DataFrame) -> DataFrame:
+        """The stored rows that stay. Only following the model's types may round their values."""
+        retyping = self.on_schema_change == OnSchemaChange.SYNC
+        stored = project(stored, conformed.schema, may_round=retyping)
+        return self.replacing.kept(stored, conformed) if self.replacing else stored
 
 
 APPEND = Load()
@@ -84,16 +94,17 @@ def load_with(writer: Writer, incoming: DataFrame, load: Load, notes: Notes | No
     if load.replacing:
         load.replacing.check(incoming.columns)
     if writer.stored is None or writer.stored.kind == "view":
-        build_with(writer, incoming, load.layout, load.contract, notes)
+        writer.replace(incoming, load.layout, notes, load.contract)
         return
+    contract = writer.stored.contract and (load.contract or writer.stored.contract)
     if load.contract:
         incoming = load.contract.conform(incoming)
-        load.contract.require_filled(incoming)
-    change = partial(load.result, incoming=incoming)
-    if load.replacing:
-        writer.rewrite(change, lambda: load.replacing.partitions(writer, incoming), notes)
-    elif not writer.patch(change(writer.relation.read(partitions=[])), [], notes):
-        writer.rewrite(change, notes=notes)
+        if not contract:
+            load.contract.require_filled(incoming)
+    added = load.conformed(incoming, writer.relation.read().schema)
+    if load.replacing or contract != writer.stored.contract or not writer.patch(added, [], notes):
+        touched = load.replacing and (lambda: load.replacing.partitions(writer, added))
+        writer.rewrite(lambda stored: load.kept(stored, added), touched, notes, added, contract)
 
 
 def load_acceptable(table: Relation, batches: Iterable[DataFrame], load: Load) -> Relation:
@@ -109,14 +120,12 @@ def load_acceptable(table: Relation, batches: Iterable[DataFrame], load: Load) -
 def load_deliveries(table: Relation, rows: DataFrame, delivery: str, load: Load) -> Relation:
     """Loads ``rows`` as one batch for each value of column ``delivery``, in ascending order.
 
-    If the batch that the table took last is among them, it goes on after that one.
+    It goes on after the batch that the table took last, whether or not ``rows`` still hold that.
     """
-    batches = {str(label): batch for label, batch in deliveries(rows, delivery, at_least_one=True)}
-    waiting, last_loaded = list(batches), Writer(table).note(_LAST_BATCH)
-    if last_loaded in batches:
-        waiting = waiting[waiting.index(last_loaded) + 1 :]
-    for batch_id in waiting:
-        load_batch(table, batches[batch_id], load, batch_id)
+    if (last_loaded := Writer(table).note(_LAST_BATCH)) is not None:
+        rows = delivered_after(rows, delivery, last_loaded)
+    for label, batch in deliveries(rows, delivery, at_least_one=not table.exists()):
+        load_batch(table, batch, load, None if label is None else str(label))
     return table
 
 
@@ -133,7 +142,7 @@ def run_incremental(
         rows = model(None)
         if load.replacing:
             load.replacing.check(rows.columns)
-        build_with(writer, rows, load.layout, load.contract)
+        writer.replace(rows, load.layout, contract=load.contract)
     else:
         load_with(writer, model(table.read()), load)
     return table
@@ -146,6 +155,7 @@ def load_with_summary(
     summary: Relation,
     group: Names,
     summarize: Transform,
+    summary_layout: Layout | None = None,
 ) -> Relation:
     """Loads a batch, and recomputes ``summary`` for only the groups that gain or lose rows.
 
@@ -158,10 +168,11 @@ def load_with_summary(
     writer, stale = Writer(table), summary.companion("stale")
     if writer.stored is None or Writer(summary).stored is None:
         load_with(writer, incoming, load)
-        return build_table(summary, summarize(table.read().dropna(subset=names)))
+        return build_table(summary, summarize(table.read().dropna(subset=names)), summary_layout)
     touched = incoming.select(names)
     if load.replacing:
-        touched = touched.union(load.replacing.removed(table.read(), incoming).select(names))
+        for part in read_shards(table, writer.stored):
+            touched = touched.union(load.replacing.removed(part, incoming).select(names))
     load_batch(stale, touched.distinct())
     load_with(writer, incoming, load)
     fresh = summarize(with_match(table.read(), stale.read(), group))

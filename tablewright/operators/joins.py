@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from tablewright.columns import Names, all_of, as_tuple, quoted
 from tablewright.errors import ConfigError
-from tablewright.skew import hot_key_hashes, splittable_key
+from tablewright.skew import HOT_KEY_ROWS, hot_key_hashes, splittable_key
 from tablewright.warehouse import Relation
 
 MAX_REPLICATED_BYTES = 128 * 1024 * 1024
 
-# A key is too much for the task of its shard if it has more rows than this and than a mean shard.
-MIN_HOT_KEY_ROWS = 500_000
 
-
-def join_sharded(left: Relation, right: Relation) -> DataFrame:
+def join_sharded(left: Relation, right: Relation, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The inner join of two tables on their shard keys. Columns are ``left.X`` and ``right.X``.
 
-    Each task joins one shard of both, so neither table is shuffled or broadcast. The exception is
-    a key that would keep its task running long after the others: its rows alone are spread over
-    tasks and joined apart.
+    Each task joins one shard of both, so neither table is shuffled. A key with over ``hot_key_rows``
+    rows, and more than a mean shard has, would keep its task running long after the others. Its rows
+    are read where they lie by many tasks, which are sent the other table's rows of that key. Only
+    if those exceed ``MAX_REPLICATED_BYTES`` are that key's rows shuffled. Null keys never count.
     """
     first, second = _Side(left, "left"), _Side(right, "right")
     if not first.shards or (first.shards, first.key_types) != (second.shards, second.key_types):
@@ -30,9 +28,15 @@ def join_sharded(left: Relation, right: Relation) -> DataFrame:
         f"`left`.{quoted(left_name)} = `right`.{quoted(right_name)}"
         for left_name, right_name in zip(first.key, second.key, strict=True)
     )
-    hot = sorted(first.hot_keys() | second.hot_keys())
-    in_shards = first.without(hot).hint("merge").join(second.without(hot), same_key)
-    return in_shards.union(first.only(hot).join(second.only(hot), same_key)) if hot else in_shards
+    hot_left = first.hot_keys(hot_key_rows)
+    hot_right = second.hot_keys(hot_key_rows) - hot_left
+    hot = hot_left | hot_right
+    joined = first.without(hot).hint("merge").join(second.without(hot), same_key)
+    if hot_left:
+        joined = joined.union(first.only(hot_left).join(_sent(second.only(hot_left)), same_key))
+    if hot_right:
+        joined = joined.union(_sent(first.only(hot_right)).join(second.only(hot_right), same_key))
+    return joined
 
 
 def join_replicated(rows: DataFrame, lookup: Relation, on: Names, how: str = "left") -> DataFrame:
@@ -49,6 +53,10 @@ def join_replicated(rows: DataFrame, lookup: Relation, on: Names, how: str = "le
     return rows.join(F.broadcast(table) if fits else table, list(as_tuple(on)), how)
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if _uncompressed_bytes(rows) <= MAX_REPLICATED_BYTES else rows
+
+
 def _uncompressed_bytes(rows: DataFrame) -> int:
     """About what the rows take in memory, which can be a thousand times their size in Parquet."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(rows.columns)
@@ -65,12 +73,12 @@ class _Side:
         self.key_types = [kind for _, kind in self.rows.select(*map(quoted, self.key)).dtypes]
         self._hash = F.xxhash64(*map(quoted, self.key))
 
-    def hot_keys(self) -> set[int]:
-        return hot_key_hashes(self.rows, self.key, 1 / self.shards, MIN_HOT_KEY_ROWS)
+    def hot_keys(self, min_rows: int) -> set[int]:
+        return hot_key_hashes(self.rows, self.key, 1 / self.shards, min_rows, nulls=False)
 
-    def without(self, hot: list[int]) -> DataFrame:
+    def without(self, hot: set[int]) -> DataFrame:
         return self.rows.where(~self._hash.isin(hot)).alias(self.alias)
 
-    def only(self, hot: list[int]) -> DataFrame:
+    def only(self, hot: set[int]) -> DataFrame:
         unsharded = {name: splittable_key(name) for name in self.key}
         return self.rows.where(self._hash.isin(hot)).withColumns(unsharded).alias(self.alias)

@@ -39,10 +39,10 @@ def delete_where(table: Relation, predicates: Condition | Sequence[Condition]) -
 
 
 def truncate(table: Relation) -> Relation:
-    """Removes all rows, and any progress that jobs have noted. The schema and layout stay."""
+    """Removes all rows, and any progress that jobs have noted. The layout and contract stay."""
     writer = Writer(table)
     writer.require_table()
-    writer.replace(table.read().limit(0), writer.stored.layout)
+    writer.replace(table.read().limit(0), writer.stored.layout, contract=writer.stored.contract)
     return table
 
 
@@ -83,7 +83,7 @@ def retype_columns(table: Relation, types: Mapping[str, DataType | str]) -> Rela
             StructField(field.name, wanted.get(name, field.dataType), metadata=field.metadata)
             for name, field in fields_by_name(rows.schema).items()
         ]
-        return project(rows, StructType(fields))
+        return project(rows, StructType(fields), may_round=True)
 
     Writer(table).rewrite(converted)
     return table

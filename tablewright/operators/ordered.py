@@ -3,22 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.columns import Names, as_column, as_tuple, quoted, quoted_list, sql_string
+from tablewright.columns import Names, as_column, as_tuple, quoted, sql_string
 from tablewright.errors import ConfigError
-from tablewright.functions import date_diff, type_family
-from tablewright.periods import time_literal
 from tablewright.session import materialize
-from tablewright.skew import sort_evenly, with_range_number
+from tablewright.skew import HOT_KEY_ROWS, hot_key_hashes, shuffle_width, sort_evenly
 
 # monotonically_increasing_id() counts a task's rows in this many low bits, below the task number.
 _ROW_BITS = 33
 
 
+@dataclass(frozen=True)
+class By:
+    """An order by a SQL expression. Nulls count as smallest unless ``nulls_last`` says otherwise."""
+
+    expression: str
+    descending: bool = False
+    nulls_last: bool | None = None
+
+    def __str__(self) -> str:
+        direction = "DESC" if self.descending else "ASC"
+        return f"{self.expression} {direction} NULLS {'LAST' if self._nulls_last else 'FIRST'}"
+
+    def column(self) -> Column:
+        value = F.expr(self.expression)
+        if self.descending:
+            return value.desc_nulls_last() if self._nulls_last else value.desc_nulls_first()
+        return value.asc_nulls_last() if self._nulls_last else value.asc_nulls_first()
+
+    @property
+    def _nulls_last(self) -> bool:
+        return self.descending if self.nulls_last is None else self.nulls_last
+
+
+# A plain name stands for that column in ascending order.
+Order = str | By | Sequence[str | By]
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """Puts each row's position in a total order, counted from 1, in front of its columns.
 
@@ -40,71 +66,72 @@ def list_values(
     rows: DataFrame,
     group: Names,
     value: str,
-    order: Names,
+    order: Order,
     delimiter: str = ",",
     name: str = "listed",
     totals: Mapping[str, Column] | None = None,
+    hot_group_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """One row per group, with its non-null values joined as text in ascending ``order``.
+    """One row per group, with its non-null values joined as text in the given ``order``.
 
-    A large group is sorted in pieces, each a range of the first order column, and only finished
-    pieces meet in one task. ``totals`` are counts or sums to compute on the way.
+    Ordinary groups take one aggregation. One with over ``hot_group_rows`` rows, and more than a mean
+    task gets, is sorted in ranges of the whole order, and only finished pieces meet in one task.
+    ``totals`` are counts or sums to compute on the way.
     """
-    group, order, totals = list(map(quoted, as_tuple(group))), as_tuple(order), totals or {}
-    pieces = (
-        with_range_number(rows, _rising_number(rows, order[0]), "_range")
-        .groupBy(*group, "_range")
+    names, order, totals = list(map(quoted, as_tuple(group))), _as_order(order), totals or {}
+    listed = [_joined(value, order, delimiter).alias(name)]
+    listed += [total.alias(label) for label, total in totals.items()]
+    hot = names and hot_key_hashes(rows, group, 1 / shuffle_width(rows), hot_group_rows)
+    if names and not hot:
+        return rows.groupBy(names).agg(*listed)
+
+    is_hot = F.xxhash64(*names).isin(hot) if names else F.lit(True)
+    in_ranges = sort_evenly(rows.where(is_hot), [*map(F.col, names), *(by.column() for by in order)])
+    pieces = in_ranges.withColumn("_range", F.spark_partition_id()).groupBy(*names, "_range")
+    large = (
+        pieces.agg(*listed)
+        .groupBy(names)
         .agg(
-            _joined(value, order, delimiter).alias(name),
-            *(total.alias(label) for label, total in totals.items()),
+            _joined(name, [By("_range")], delimiter).alias(name),
+            *(F.sum(quoted(label)).alias(label) for label in totals),
         )
     )
-    return pieces.groupBy(group).agg(
-        _joined(name, ["_range"], delimiter).alias(name),
-        *(F.sum(quoted(label)).alias(label) for label in totals),
-    )
+    return rows.where(~is_hot).groupBy(names).agg(*listed).union(large) if names else large
 
 
 def list_first_values(
     rows: DataFrame,
     group: Names,
     value: str,
-    order: Names,
+    order: Order,
     limit: int,
     delimiter: str = ",",
     name: str = "listed",
 ) -> DataFrame:
-    """Like ``list_values``, but each text ends before its ``limit``-th delimiter.
+    """Like ``list_values``, but each text ends before its ``limit``-th delimiter; 0 is no limit.
 
     Delimiters inside values count too. Since every value adds at least one, only a group's first
     values can show, and each task drops the others before the shuffle.
     """
-    if limit < 1 or not delimiter:
-        raise ConfigError("cutting a list needs a positive limit and a delimiter")
-    group, order = list(map(quoted, as_tuple(group))), as_tuple(order)
-    values_first = Window.partitionBy(group).orderBy(as_column(value).isNull(), *map(quoted, order))
+    if limit == 0:
+        return list_values(rows, group, value, order, delimiter, name)
+    if limit < 0 or not delimiter:
+        raise ConfigError("cutting a list needs a limit of 0 or more, and a delimiter")
+    group, order = list(map(quoted, as_tuple(group))), _as_order(order)
+    values_first = [as_column(value).isNull(), *(by.column() for by in order)]
     return (
-        rows.withColumn("_rank", F.row_number().over(values_first))
+        rows.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(values_first)))
         .where(F.col("_rank") <= limit + 1)
         .groupBy(group)
         .agg(F.substring_index(_joined(value, order, delimiter), delimiter, limit).alias(name))
     )
 
 
-def _joined(value: str, order: Sequence[str], delimiter: str) -> Column:
-    text = f"CAST({quoted(value)} AS STRING)"
-    return F.expr(
-        f"listagg({text}, {sql_string(delimiter)}) WITHIN GROUP (ORDER BY {quoted_list(order)})"
-    )
+def _as_order(order: Order) -> list[By]:
+    steps = [order] if isinstance(order, (str, By)) else order
+    return [By(quoted(step)) if isinstance(step, str) else step for step in steps]
 
 
-def _rising_number(rows: DataFrame, name: str) -> Column:
-    """A number that never falls as the column rises, and is null where the column is."""
-    column = as_column(name)
-    data_type = rows.select(column).schema[0].dataType
-    family = type_family(data_type)
-    if family in ("date", "datetime"):
-        return date_diff("microsecond", time_literal("1970-01-01"), column)
-    if data_type.simpleString() == "string":
-        return F.conv(F.rpad(F.hex(column), 12, "0"), 16, 10)
-    return F.when(column.isNotNull(), 0) if family in ("text", "other") else column
+def _joined(value: str, order: Sequence[By], delimiter: str) -> Column:
+    text, order_by = f"CAST({quoted(value)} AS STRING)", ", ".join(map(str, order))
+    return F.expr(f"listagg({text}, {sql_string(delimiter)}) WITHIN GROUP (ORDER BY {order_by})")

@@ -18,7 +18,7 @@ from tablewright.errors import SchemaMismatch
 from tablewright.functions.casts import as_type
 from tablewright.operators.build import build_table
 from tablewright.schemas import compare_schemas, project
-from tablewright.session import materialize, run_together
+from tablewright.session import materialize, report_rows, run_together
 from tablewright.sources.csv_files import CsvFiles
 from tablewright.sources.csv_types import InferredColumn, infer_types, parse_field
 from tablewright.warehouse import Relation, Writer
@@ -33,14 +33,14 @@ def load_seed(
     files: CsvFiles,
     column_types: ColumnTypes | None = None,
     full_refresh: bool = False,
-    line_breaks: bool = False,
 ) -> Relation:
     """Loads files that are expected to be flawless. Views on the table keep working.
 
     An existing table keeps its schema and layout. A new one, or one given a ``full_refresh``,
     takes the header's names, the ``column_types``, and inferred types for the other columns.
+    A value that its column's type would round, cut or complete fails the load.
     """
-    texts, writer = files.records(table.spark, line_breaks), Writer(table)
+    texts, writer = files.records(table.spark), Writer(table)
     if writer.stored and writer.stored.kind == "table" and not full_refresh:
         added, missing, _ = compare_schemas(table.read().schema, texts.schema)
         if added or missing:
@@ -70,6 +70,7 @@ def load_good_records(
         quarantine: Receives the other lines as ``file_name``, ``line_no``, ``line``, ``problem``.
         null_bad_values: Keep a line in which a value doesn't fit its declared type, with null.
     """
+    files.require_readable(table.spark)
     with files.lines(table.spark) as lines:
         names = _header_names(lines, columns) if isinstance(columns, int) else list(columns)
         texts, declared = _field_texts(names), _declared_types(names, column_types)
@@ -95,8 +96,9 @@ def load_good_records(
 def load_good_files(table: Relation, files: CsvFiles, columns: Sequence[str]) -> DataFrame:
     """Loads, as text, the files whose header is exactly ``columns`` and whose records all fit it.
 
-    Returns one row per file: ``file_name``, ``status`` (``loaded``, ``bad_header`` or
-    ``bad_record``), ``rows_loaded`` and ``first_bad_line``.
+    Returns one row per file: ``file_name``, ``status`` (``loaded``, ``bad_header``,
+    ``bad_record``, or ``bad_name`` if Spark takes the file for hidden), ``rows_loaded`` and
+    ``first_bad_line``. An empty file has a bad header.
     """
     with files.lines(table.spark) as lines:
         verdicts = materialize(_judge_files(lines, columns, files.delimiter), "csv_verdicts")
@@ -104,7 +106,11 @@ def load_good_files(table: Relation, files: CsvFiles, columns: Sequence[str]) ->
         accepted = lines.where(_IS_RECORD).join(refused, "file_name", "left_anti")
         texts = [text.alias(name) for name, text in _field_texts(columns).items()]
         build_table(table, accepted.select(texts))
-    return verdicts
+    unread = [
+        (name, "bad_name", 0, None) if size else (name, "bad_header", 0, 1)
+        for name, size in files.unread_files(table.spark).items()
+    ]
+    return verdicts.union(report_rows(table.spark, unread, verdicts.schema.toNullable().toDDL()))
 
 
 def _judge_files(lines: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:

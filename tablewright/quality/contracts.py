@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.columns import as_column, quoted
+from tablewright.columns import Names, as_column, as_tuple, quoted, require_columns
 from tablewright.errors import ConstraintViolation
 from tablewright.schemas import project, require_same_columns
 
@@ -18,12 +19,26 @@ from tablewright.schemas import project, require_same_columns
 class Contract:
     """Declared columns, as in ``CREATE TABLE``: ``id BIGINT NOT NULL COMMENT 'Order', day DATE``.
 
-    Names, types and ``NOT NULL`` are enforced, though not the length of a ``VARCHAR``. Comments
-    are stored with the table. Keys, checks and foreign keys are reported rather than enforced; see
-    ``keys`` and ``constraints``.
+    A table keeps the contract that it was built with. Names, types and ``NOT NULL`` are enforced on
+    every later change, though not the length of a ``VARCHAR``. Comments are stored with the table.
+    Keys, checks and foreign keys are reported rather than enforced; see ``keys`` and
+    ``constraints``.
     """
 
     columns: str
+    primary_key: Names = ()
+    unique_key: Names = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "primary_key", as_tuple(self.primary_key))
+        object.__setattr__(self, "unique_key", as_tuple(self.unique_key))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Contract:
+        return cls(**json.loads(text))
 
     @cached_property
     def schema(self) -> StructType:
@@ -31,6 +46,7 @@ class Contract:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the declared column order. Other names or types are refused unread."""
+        require_columns(self.schema.names, self.primary_key + self.unique_key, "a declared key")
         require_same_columns(self.schema, rows.schema)
         return project(rows, self.schema)
 
@@ -38,11 +54,11 @@ class Contract:
         """Refuses rows with a null in a ``NOT NULL`` column, and says how many have one."""
         if not self._required():
             return
-        nulls = [F.count_if(as_column(name).isNull()).alias(name) for name in self._required()]
-        counts = self.violating(rows).agg(*nulls).first().asDict()
-        if any(counts.values()):
-            broken = {name: count for name, count in counts.items() if count}
-            raise ConstraintViolation("rows have nulls in NOT NULL columns", broken)
+        nulls = [F.count_if(as_column(name).isNull()) for name in self._required()]
+        total, *counts = self.violating(rows).agg(F.count("*"), *nulls).first()
+        if total:
+            broken = {name: count for name, count in zip(self._required(), counts) if count}
+            raise ConstraintViolation("rows have nulls in NOT NULL columns", broken, total)
 
     def satisfying(self, rows: DataFrame) -> DataFrame:
         """The rows in which every ``NOT NULL`` column is filled."""

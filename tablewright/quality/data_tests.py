@@ -12,10 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tablewright.columns import quoted, require_choice, sql_string
-from tablewright.errors import ConfigError
+from tablewright.columns import quoted, quoted_list, require_choice, sql_string
+from tablewright.errors import ConfigError, Refusal
 from tablewright.session import report_rows, run_together
 from tablewright.warehouse import Database, Relation, Writer
+from tablewright.warehouse.layout import PARTITION_COLUMN
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +64,9 @@ class DataTest:
         return "".join(c if c.isascii() and c.isalnum() else "_" for c in words.lower())
 
     def offending_rows(self) -> DataFrame:
-        return self.model.spark.sql(self.query) if isinstance(self.query, str) else self.query
+        """The query's rows, without the partition number that ``SELECT *`` shows."""
+        rows = self.model.spark.sql(self.query) if isinstance(self.query, str) else self.query
+        return rows.drop(PARTITION_COLUMN)
 
     def status(self, failures: int | None) -> str:
         """The verdict for that many failures; ``None`` means that the test could not run."""
@@ -150,7 +153,7 @@ def _run(tests: Sequence[DataTest], database: Database | None) -> dict[DataTest,
     """The failures of one test, or of row tests that share a scan; ``None`` if it cannot run."""
     try:
         return dict(zip(tests, _count_failures(tests, database).first(), strict=True))
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, Refusal):
         if len(tests) > 1:
             return {test: _run([test], database)[test] for test in tests}
         logger.exception("test %s could not run", tests[0].full_name)
@@ -167,7 +170,8 @@ def _count_failures(tests: Sequence[DataTest], database: Database | None) -> Dat
 
 def _store(test: DataTest, relation: Relation) -> DataFrame:
     if test.store_as == "view":
-        Writer(relation).replace_with_view(test.query)
+        columns = quoted_list(test.offending_rows().columns)
+        Writer(relation).replace_with_view(f"SELECT {columns} FROM (\n{test.query}\n)")
     else:
         Writer(relation).replace(test.offending_rows())
     return relation.read()

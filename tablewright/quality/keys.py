@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +23,7 @@ class Key:
 
 
 def key_violations(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
-    """One row per key and offending value.
+    """One row per key and offending value. A table's own keys are ``table.describe().keys``.
 
     The columns are ``constraint_name``, those of all the keys, ``problem`` (``null_key`` or
     ``duplicate``) and ``row_count``.
@@ -48,17 +48,26 @@ def key_summary(rows: DataFrame, columns: Names, within: Names = ()) -> DataFram
     Gives ``source_rows``; ``null_key_rows``, which have a null in the key; ``repeated_keys``, the
     null-free values that several rows hold; and ``accepted``, true if there are none of either.
     """
-    within, has_null = as_tuple(within), _has_null(columns)
-    return (
-        _rows_per_value(rows, within + as_tuple(columns))
-        .groupBy(*map(quoted, within))
-        .agg(
-            F.expr("zeroifnull(sum(row_count)) AS source_rows"),
-            F.expr(f"zeroifnull(sum(row_count) FILTER (WHERE {has_null})) AS null_key_rows"),
-            F.expr(f"count_if(row_count > 1 AND NOT {has_null}) AS repeated_keys"),
+    counts = _rows_per_value(rows, as_tuple(within) + as_tuple(columns))
+    return _verdicts(counts, as_tuple(within), _has_null(columns))
+
+
+def key_summaries(rows: DataFrame, keys: Mapping[str, Names], within: Names = ()) -> DataFrame:
+    """The ``key_summary`` of several keys, by ``key_name``, from one scan and one aggregation."""
+    columns = dict.fromkeys(name for key in keys.values() for name in as_tuple(key))
+    tried = [
+        F.struct(
+            F.lit(key_name).alias("key_name"),
+            F.expr(_has_null(key)).alias("_has_null"),
+            F.struct(
+                *(F.when(F.lit(n in as_tuple(key)), F.col(quoted(n))).alias(n) for n in columns)
+            ).alias("_value"),
         )
-        .withColumn("accepted", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
-    )
+        for key_name, key in keys.items()
+    ]
+    values = rows.select(*map(quoted, as_tuple(within)), F.inline(F.array(*tried)))
+    counts = _rows_per_value(values, values.columns)
+    return _verdicts(counts, (*as_tuple(within), "key_name"), "_has_null")
 
 
 def require_unique(rows: DataFrame, columns: Names, allow_nulls: bool = False) -> None:
@@ -69,6 +78,18 @@ def require_unique(rows: DataFrame, columns: Names, allow_nulls: bool = False) -
         raise ConstraintViolation(f"{', '.join(as_tuple(columns))} is not a key", counts)
 
 
+def _verdicts(counts: DataFrame, within: Sequence[str], has_null: str) -> DataFrame:
+    return (
+        counts.groupBy(*map(quoted, within))
+        .agg(
+            F.expr("zeroifnull(sum(row_count)) AS source_rows"),
+            F.expr(f"zeroifnull(sum(row_count) FILTER (WHERE {has_null})) AS null_key_rows"),
+            F.expr(f"count_if(row_count > 1 AND NOT {has_null}) AS repeated_keys"),
+        )
+        .withColumn("accepted", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
+    )
+
+
 def _rows_per_value(rows: DataFrame, columns: Names) -> DataFrame:
     require_columns(rows.columns, as_tuple(columns), "the key")
     return rows.groupBy(*map(quoted, as_tuple(columns))).agg(F.count("*").alias("row_count"))

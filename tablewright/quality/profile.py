@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.columns import quoted, sql_string
 from tablewright.errors import ConfigError
-from tablewright.warehouse import Relation
+from tablewright.warehouse import Database, Relation
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -19,14 +19,36 @@ _SKETCH_BITS = 14
 def profile_catalog(relations: Sequence[Relation]) -> DataFrame:
     """One row per column of each relation.
 
-    Gives ``relation_name``, ``kind``, ``column_name``, ``column_index`` (from 1), ``column_type``,
-    ``column_comment``, ``row_count`` and ``null_count``. Names are in lower case.
+    Gives ``database_name``, ``relation_name``, ``kind``, ``column_name``, ``column_index`` (from 1),
+    ``column_type``, ``column_comment``, ``row_count`` and ``null_count``. Names are in lower case.
     """
     if not relations:
         raise ConfigError("there are no relations to describe")
     return reduce(DataFrame.union, map(_profile, relations))
 
 
+def compare_databases(databases: Mapping[str, Database]) -> DataFrame:
+    """The ``profile_catalog`` of all relations in the databases, which go by the given labels.
+
+    ``drift`` compares columns of one name in relations of one name. It is ``only_here`` if no other
+    database has the column, ``retyped`` if the types differ, and otherwise ``same``.
+    """
+    profiles = [
+        profile_catalog(relations).withColumn("database_name", F.lit(label))
+        for label, database in databases.items()
+        if (relations := database.relations())
+    ]
+    if not profiles:
+        raise ConfigError("there are no relations to describe")
+    namesakes = Window.partitionBy("relation_name", "column_name")
+    drift = (
+        F.when(F.count("*").over(namesakes) == 1, "only_here")
+        .when(F.size(F.collect_set("column_type").over(namesakes)) > 1, "retyped")
+        .otherwise("same")
+    )
+    return reduce(DataFrame.union, profiles).withColumn("drift", drift)
+
+
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """One row per ``column_name``: its exact ``value_count`` and a ``distinct_estimate``.
 
@@ -46,6 +68,7 @@ def _profile(relation: Relation) -> DataFrame:
     rows, kind, entries = relation.read(), relation.kind(), []
     for index, field in enumerate(rows.schema, start=1):
         entries.append(
+            f"{sql_string(relation.database.lower())} AS database_name, "
             f"{sql_string(relation.name.lower())} AS relation_name, '{kind}' AS kind, "
             f"{sql_string(field.name.lower())} AS column_name, {index} AS column_index, "
             f"{sql_string(field.dataType.simpleString())} AS column_type, "

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DataType, StringType, StructField, StructType, VarcharType
 
 from tablewright.errors import SchemaMismatch
-from tablewright.functions.casts import strict_cast, type_family
+from tablewright.functions.casts import lossless_cast, strict_cast, type_family
 
 
 class SchemaDifference(NamedTuple):
@@ -80,8 +80,11 @@ def merge_schemas(stored: StructType, offered: StructType) -> StructType:
     return StructType(list(merged.values()))
 
 
-def project(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the columns of ``schema``: converted, or null where they lack one."""
+def project(rows: DataFrame, schema: StructType, may_round: bool = False) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``: converted, or null where they lack one.
+
+    A value that the conversion would change fails the job, unless it ``may_round``.
+    """
     if rows.schema == schema:
         return rows
     present, changed, wanted = fields_by_name(rows.schema), {}, StructType()
@@ -92,5 +95,6 @@ def project(rows: DataFrame, schema: StructType) -> DataFrame:
         if name not in present:
             changed[field.name] = F.lit(None)
         elif not same_type(present[name].dataType, data_type):
-            changed[field.name] = strict_cast(field.name, data_type)
+            exact = lossless_cast(field.name, present[name].dataType, data_type)
+            changed[field.name] = strict_cast(field.name, data_type) if may_round else exact
     return rows.withColumns(changed).to(wanted)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,8 +53,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/tablewright/{unique_name(label)}"
 
 
@@ -79,3 +79,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="tablewright-")

@@ -41,7 +41,7 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = {name: source_path(data_dir, name) for name in CATALOGUED}
     run_together(spark, [partial(register_source, database[n], path) for n, path in paths.items()])
     stage(database, "stg_orders")
-    return profile_catalog(database.relations()).drop("column_comment")
+    return profile_catalog(database.relations()).drop("database_name", "column_comment")
 
 
 def event_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import SchemaMismatch
+from tablewright.errors import ConstraintViolation, SchemaMismatch
 from tablewright.operators.build import build_table
+from tablewright.operators.deletions import ByKey
+from tablewright.operators.incremental import Load, load_batch
+from tablewright.operators.maintenance import update_where
 from tablewright.quality.constraints import Check, ForeignKey, count_violations
 from tablewright.quality.contracts import Contract
 from tablewright.quality.conversions import Conversion, store_converted
@@ -25,12 +29,20 @@ from tablewright.quality.keys import Key, key_violations
 from tablewright.session import report_rows
 from tablewright.shop.marts.models import PAYMENT_METHODS
 from tablewright.shop.sources import SCHEMAS, attach_source, read_source, source_inputs
-from tablewright.warehouse import Database, Relation
+from tablewright.sources.deliveries import first_delivery
+from tablewright.warehouse import Database, Layout, Relation
+
+logger = logging.getLogger(__name__)
 
 EVENT_KINDS = ("view", "search", "cart", "login", "purchase", "probe")
 
 ORDER_KEYS = (Key("primary_key", ["id", "user_id"], primary=True), Key("unique_key", "id"))
 
+STRICT_ORDERS = Contract(
+    "id BIGINT NOT NULL, user_id BIGINT, order_date DATE, status STRING NOT NULL",
+    primary_key=["id", "user_id"],
+)
+
 DELIVERY_CONSTRAINTS = (
     Check("id_positive", "id > 0"),
     Check("items_positive", "item_count > 0"),
@@ -116,6 +128,48 @@ def offer_order_models(table: Relation, models: Mapping[str, DataFrame]) -> Data
     return report_rows(table.spark, lines, schema)
 
 
+def audit_changes(table: Relation, changes: Sequence[Callable[[Relation], object]]) -> DataFrame:
+    """Tries changes on a table in turn, and audits the keys that it declares after each.
+
+    Gives one row for each: whether the table's contract accepted it, the rows that stood in its
+    way, and afterwards the table's rows and those that break its primary and its unique key.
+    """
+    lines = []
+    for number, change in enumerate(changes, start=1):
+        try:
+            change(table)
+            accepted, violating = True, 0
+        except ConstraintViolation as refusal:
+            logger.warning("%s refused change %d: %s", table, number, refusal)
+            accepted, violating = False, refusal.rows
+        by_key = key_violations(table.read(), table.describe().keys).groupBy("constraint_name")
+        broken = dict(by_key.sum("row_count").collect())
+        audit = (table.read().count(), broken.get("primary_key", 0), broken.get("unique_key", 0))
+        lines.append((number, accepted, violating, *audit))
+    schema = (
+        "step_no INT, accepted BOOLEAN, violating_rows BIGINT, stored_rows BIGINT, "
+        "primary_violations BIGINT, unique_violations BIGINT"
+    )
+    return report_rows(table.spark, lines, schema)
+
+
+def guarded_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the orders under a contract, then loads and updates them without naming it again."""
+    batches = read_source(spark, data_dir, "order_batches")
+    label, first = first_delivery(batches, "batch_no")
+    later = batches.where(F.col("batch_no") != F.lit(label))
+    contract, layout = STRICT_ORDERS, Layout(primary_key="id", unique_key="id")
+    first, later = (rows.select(contract.schema.names) for rows in (first, later))
+    changes = [
+        lambda table: build_table(table, contract.satisfying(first), layout, contract),
+        lambda table: load_batch(table, later),
+        lambda table: load_batch(table, contract.satisfying(later), Load(ByKey("id"))),
+        lambda table: update_where(table, {"status": "NULL"}, "status = 'returned'"),
+        lambda table: update_where(table, {"user_id": "NULL"}, "status = 'returned'"),
+    ]
+    return audit_changes(Database.scratch(spark, "guarded")["orders"], changes)
+
+
 def order_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the declared, unenforced keys of the raw orders."""
     return key_violations(read_source(spark, data_dir, "raw_orders"), ORDER_KEYS)

@@ -9,16 +9,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.errors import ConstraintViolation
 from tablewright.history import ALL_COLUMNS, OnDelete, Snapshot, run_snapshot, snapshot_extracts
-from tablewright.quality.keys import key_summary
+from tablewright.quality.keys import key_summaries
 from tablewright.session import run_together
-from tablewright.shop.sources import read_source
+from tablewright.shop.sources import read_source, shards_for_source
 from tablewright.sources.deliveries import first_delivery, last_delivery
 from tablewright.warehouse import Database, Relation
 
@@ -50,7 +49,8 @@ def account_history(
     """Opens a version whenever the application moves an account's update time forward."""
     database = database or Database.scratch(spark, "histories")
     extracts = _extracts(spark, data_dir, "id", "email", "tier", "points", "updated_at")
-    history = keep_history(database["account_history"], extracts, BY_UPDATE_TIME)
+    spec = _sharded(spark, data_dir, BY_UPDATE_TIME)
+    history = keep_history(database["account_history"], extracts, spec)
     return history.select("id", "email", "tier", "points", "scd_id", "valid_from", "valid_to")
 
 
@@ -63,7 +63,7 @@ def account_history_with_returns(
     """
     database = database or Database.scratch(spark, "histories")
     extracts = _extracts(spark, data_dir, "id", "email", "tier", "updated_at")
-    spec = replace(BY_UPDATE_TIME, on_delete=OnDelete.TOMBSTONE)
+    spec = _sharded(spark, data_dir, replace(BY_UPDATE_TIME, on_delete=OnDelete.TOMBSTONE))
     history = keep_history(database["account_lives"], extracts, spec, "updated_at IS NOT NULL")
     return history.select("id", "email", "tier", "is_deleted", "valid_from", "valid_to")
 
@@ -75,6 +75,7 @@ def email_tier_history(
     database = database or Database.scratch(spark, "histories")
     extracts = _extracts(spark, data_dir, "id", "email", "tier")
     spec = Snapshot(["id", "email"], track="tier", on_delete=OnDelete.TOMBSTONE, check_key=False)
+    spec = _sharded(spark, data_dir, spec)
     history = keep_history(database["email_history"], extracts, spec, "email IS NOT NULL")
     return history.select("id", "email", "tier", "is_deleted", "scd_id", "valid_from", "valid_to")
 
@@ -111,14 +112,14 @@ def account_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
             logger.info("the run on key %s was refused: %s", name, refusal)
 
     run_together(spark, [partial(try_run, name) for name in KEY_CANDIDATES])
-    verdicts = [
-        key_summary(accounts, key, within="extracted_at").withColumn("key_name", F.lit(name))
-        for name, key in KEY_CANDIDATES.items()
-    ]
-    return reduce(DataFrame.union, verdicts).select(
+    return key_summaries(accounts, KEY_CANDIDATES, within="extracted_at").select(
         "extracted_at", "key_name", "source_rows", "null_key_rows", "repeated_keys", "accepted"
     )
 
 
 def _extracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_source(spark, data_dir, "profile_extracts").select(*columns, "extracted_at")
+
+
+def _sharded(spark: SparkSession, data_dir: str, spec: Snapshot) -> Snapshot:
+    return replace(spec, shards=shards_for_source(spark, data_dir, "profile_extracts"))

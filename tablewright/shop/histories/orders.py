@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.history import (
     ALL_COLUMNS,
     OnDelete,
     Snapshot,
-    apply_changes,
+    apply_change_set,
     backfill_history,
     count_transitions,
     find_changes,
@@ -23,8 +24,8 @@ from tablewright.history import (
 from tablewright.operators.build import build_table
 from tablewright.periods import TimeRange
 from tablewright.shop.sources import read_source, shards_for_source
-from tablewright.sources.deliveries import deliveries, last_delivery
-from tablewright.warehouse import Database
+from tablewright.sources.deliveries import deliveries, first_delivery, last_delivery
+from tablewright.warehouse import Database, Index
 
 ORDER_STATUS = Snapshot(key="order_id", track="status", on_delete=OnDelete.CLOSE)
 RAW_ORDER_STATUS = Snapshot(key="id", track="status", on_delete=OnDelete.CLOSE)
@@ -33,13 +34,17 @@ RAW_ORDER_STATUS = Snapshot(key="id", track="status", on_delete=OnDelete.CLOSE)
 def order_status_history(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Keeps a version for every status that an order has had. Deleting the order closes it."""
+    """Keeps a version for every status that an order has had. Deleting the order closes it.
+
+    An extract is a copy of a table with a primary key, so the key needs no check of its own.
+    """
     database = database or Database.scratch(spark, "histories")
+    shards = shards_for_source(spark, data_dir, "order_extracts")
     history = snapshot_extracts(
         database["order_history"],
         read_source(spark, data_dir, "order_extracts"),
         "extracted_at",
-        replace(ORDER_STATUS, shards=shards_for_source(spark, data_dir, "order_extracts")),
+        replace(ORDER_STATUS, shards=shards, check_key=False),
         lambda extract: extract.selectExpr(
             "id AS order_id", "user_id AS customer_id", "order_date", "status"
         ),
@@ -82,13 +87,34 @@ def order_history_from_change_sets(spark: SparkSession, data_dir: str) -> DataFr
     The stored change set can be inspected, or sent to a copy of the history, before it counts.
     """
     database, extracts = Database.scratch(spark, "histories"), _status_extracts(spark, data_dir)
-    no_versions = first_versions(extracts.drop("extracted_at").limit(0), RAW_ORDER_STATUS, None)
-    history = build_table(database["order_history"], no_versions)
+    spec = replace(RAW_ORDER_STATUS, shards=shards_for_source(spark, data_dir, "order_extracts"))
+    versions = first_versions(extracts.drop("extracted_at").limit(0), spec, None)
     for now, extract in deliveries(extracts, "extracted_at"):
-        found = find_changes(history.read(), extract.drop("extracted_at"), RAW_ORDER_STATUS, now)
-        changes = build_table(database["latest_changes"], found)
-        build_table(history, apply_changes(history.read(), changes.read(), RAW_ORDER_STATUS))
-    return history.read()
+        found = find_changes(versions, extract.drop("extracted_at"), spec, now)
+        changes = build_table(database["latest_changes"], found).read()
+        versions = apply_change_set(database["order_history"], changes, spec, now).read()
+    return versions
+
+
+def caseless_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A status history, sorted by order date, in which a change of case alone opens no version.
+
+    Only the first run names the sort key, the index and the collation. The table remembers them.
+    """
+    extracts = read_source(spark, data_dir, "order_extracts")
+    history = Database.scratch(spark, "histories")["order_history"]
+    with_options = replace(
+        RAW_ORDER_STATUS,
+        sort_key="order_date",
+        indexes=[Index("status", kind="hash")],
+        collation="UTF8_LCASE",
+        shards=shards_for_source(spark, data_dir, "order_extracts"),
+    )
+    first = first_delivery(extracts, "extracted_at").rows
+    for rows, spec in [(first, with_options), (extracts, RAW_ORDER_STATUS)]:
+        snapshot_extracts(history, rows, "extracted_at", spec, lambda e: e.drop("extracted_at"))
+    status = F.col("status").cast("string").alias("status")
+    return history.read().select("id", "user_id", "order_date", status, "valid_from", "valid_to")
 
 
 def backfilled_order_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.build import build_view
 from tablewright.operators.seeds import load_good_files, load_good_records, load_seed
@@ -20,6 +21,7 @@ CONTACT_TYPES = {
 }
 
 # Inference would make a number of the code, a boolean of the flag and a date of the lot.
+# It is left the columns that have no type here.
 VOUCHER_TYPES = {
     "voucher_id": "bigint",
     "code": "string",
@@ -27,8 +29,8 @@ VOUCHER_TYPES = {
     "flag_text": "string",
     "issued_at": "timestamp_ntz",
     "lot": "string",
-    "due_word": "string",
-    "weekday": "string",
+    "due_word": None,
+    "weekday": None,
     "face_value": "decimal(12,2)",
 }
 
@@ -39,7 +41,7 @@ def load_orders(database: Database, folder: str, full_refresh: bool = False) ->
     The view is defined with the first load, and outlives all later ones.
     """
     orders, view = database["orders"], database["orders_by_status"]
-    load_seed(orders, CsvFiles(folder), source_types("raw_orders"), full_refresh, line_breaks=True)
+    load_seed(orders, CsvFiles(folder), source_types("raw_orders"), full_refresh)
     if not view.exists():
         summary = f"""
             SELECT status, count(*) AS order_count,
@@ -61,8 +63,10 @@ def load_contacts(database: Database, folder: str) -> DataFrame:
 def load_vouchers(database: Database, folder: str) -> DataFrame:
     """Loads and returns ``vouchers`` in their declared types. A value that doesn't fit is null."""
     vouchers, files = database["vouchers"], CsvFiles(folder)
-    load_good_records(vouchers, files, list(VOUCHER_TYPES), VOUCHER_TYPES, null_bad_values=True)
-    return vouchers.read()
+    declared = {name: data_type for name, data_type in VOUCHER_TYPES.items() if data_type}
+    load_good_records(vouchers, files, list(VOUCHER_TYPES), declared, null_bad_values=True)
+    as_text = {name: F.col(name).cast("string") for name in VOUCHER_TYPES.keys() - declared.keys()}
+    return vouchers.read().withColumns(as_text)
 
 
 def load_vouchers_as_inferred(database: Database, folder: str) -> DataFrame:

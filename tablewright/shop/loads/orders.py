@@ -19,7 +19,7 @@ from tablewright.operators.incremental import (
     run_incremental,
 )
 from tablewright.quality.contracts import Contract
-from tablewright.shop.sources import read_source
+from tablewright.shop.sources import read_source, sharded_like_source
 from tablewright.skew import without_match
 from tablewright.sources.deliveries import deliveries, first_delivery
 from tablewright.warehouse import Database, Layout, Partitioning
@@ -37,11 +37,11 @@ def current_orders(
 ) -> DataFrame:
     """Keeps the orders current: each delivery replaces the stored rows of the ids that it holds.
 
-    Months in which no stored order is replaced are not rewritten.
+    A delivery touches every month, so the table is sharded on the id instead of partitioned.
     """
     database = database or Database.scratch(spark, "loads")
     table, orders = database["orders"], _delivered(spark, data_dir)
-    return load_deliveries(table, orders, "batch_no", Load(ByKey("id"), layout=BY_MONTH)).read()
+    return load_deliveries(table, orders, "batch_no", _by_sharded_id(spark, data_dir)).read()
 
 
 def orders_with_settled_rows_kept(
@@ -61,9 +61,9 @@ def orders_with_required_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``current_orders``, but a delivery in which any row lacks its id is refused whole."""
     orders = _delivered(spark, data_dir)
     table = Database.scratch(spark, "loads")["orders"]
-    build_table(table, orders.limit(0), contract=ORDER_CONTRACT)
+    build_table(table, orders.limit(0), _by_sharded_id(spark, data_dir).layout, ORDER_CONTRACT)
     batches = [batch for _, batch in deliveries(orders, "batch_no")]
-    return load_acceptable(table, batches, Load(ByKey("id"), contract=ORDER_CONTRACT)).read()
+    return load_acceptable(table, batches, BY_ID).read()
 
 
 def unseen_orders(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -114,8 +114,10 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.scratch(spark, "loads")
     orders, summary = database["orders"], database["customer_summary"]
     batches = read_source(spark, data_dir, "order_batches")
+    by_id = _by_sharded_id(spark, data_dir)
+    by_user = sharded_like_source(spark, data_dir, "order_batches", "user_id")
     for _, batch in deliveries(batches, "batch_no", at_least_one=True):
-        load_with_summary(orders, batch, BY_ID, summary, "user_id", summarize_by_customer)
+        load_with_summary(orders, batch, by_id, summary, "user_id", summarize_by_customer, by_user)
     return summary.read()
 
 
@@ -125,8 +127,9 @@ def order_load_audit(
     """Loads the deliveries under audit, and returns the start and end entry of each."""
     database = Database.scratch(spark, "loads")
     audit = AuditTrail(database["load_audit"], "batch_no INT", run_started_at)
+    by_id = _by_sharded_id(spark, data_dir)
     for batch_no, batch in deliveries(_delivered(spark, data_dir), "batch_no"):
-        audit.load_batch(database["orders"], batch, BY_ID, labels=[batch_no])
+        audit.load_batch(database["orders"], batch, by_id, labels=[batch_no])
     return audit.entries().select(
         "batch_no", "phase", "target_rows", "rows_deleted", "rows_inserted", "run_started_at"
     )
@@ -134,3 +137,7 @@ def order_load_audit(
 
 def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "order_batches").select(*ORDER_COLUMNS)
+
+
+def _by_sharded_id(spark: SparkSession, data_dir: str) -> Load:
+    return Load(ByKey("id"), layout=sharded_like_source(spark, data_dir, "order_batches", "id"))

@@ -17,9 +17,9 @@ from tablewright.plans import Inputs
 from tablewright.quality.contracts import Contract
 from tablewright.shop.loads.events import FIRST_DAY, dated_events
 from tablewright.shop.loads.orders import ORDER_COLUMNS
-from tablewright.shop.sources import SCHEMAS
+from tablewright.shop.sources import SCHEMAS, shards_for_folder
 from tablewright.streaming import append_to, read_arrivals, snapshot_to, summarize_to, upsert_to
-from tablewright.warehouse import Database
+from tablewright.warehouse import Database, Layout
 
 EVENT_CONTRACT = Contract(
     "id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ NOT NULL, kind STRING NOT NULL, "
@@ -46,7 +46,9 @@ def follow_orders(database: Database, folder: str) -> DataStreamWriter:
     """Keeps ``orders`` current with order deliveries. Rows without id go to a quarantine."""
     stream = read_arrivals(database.spark, folder, SCHEMAS["order_batches"])
     orders = stream.select(*ORDER_COLUMNS)
-    return upsert_to(orders, database["orders"], "id", "batch_no", database["orders_quarantine"])
+    table, quarantine = database["orders"], database["orders_quarantine"]
+    layout = Layout(shard_key="id", shards=shards_for_folder(database.spark, folder))
+    return upsert_to(orders, table, "id", "batch_no", quarantine, layout)
 
 
 def activity_by_day_and_kind(inputs: Inputs) -> DataFrame:
@@ -76,12 +78,13 @@ def follow_daily_activity(database: Database, folder: str) -> DataStreamWriter:
 
 def follow_account_tiers(database: Database, folder: str) -> DataStreamWriter:
     """Keeps ``tier_history`` from full account extracts. An account that vanishes is closed."""
+    shards = shards_for_folder(database.spark, folder)
     return snapshot_to(
         read_arrivals(database.spark, folder, SCHEMAS["profile_extracts"]).select(
             "id", "tier", "extracted_at"
         ),
         database["tier_history"],
         "extracted_at",
-        Snapshot(key="id", track="tier", on_delete=OnDelete.CLOSE, check_key=False),
+        Snapshot(key="id", track="tier", on_delete=OnDelete.CLOSE, check_key=False, shards=shards),
         lambda extract: extract.select("id", "tier").dropDuplicates(["id"]),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.deletions import ByKey
 from tablewright.operators.incremental import Load, load_deliveries
-from tablewright.shop.sources import read_source
+from tablewright.shop.sources import read_source, sharded_like_source
 from tablewright.warehouse import Database, Relation
 
 PLACE = ("state", "county", "city")
@@ -35,4 +35,5 @@ def visits_not_superseded(
 
 def _load_visits(table: Relation, data_dir: str, replacing: ByKey) -> DataFrame:
     visits = read_source(table.spark, data_dir, "visit_batches").drop("loaded_at")
-    return load_deliveries(table, visits, "batch_no", Load(replacing)).read()
+    layout = sharded_like_source(table.spark, data_dir, "visit_batches", PLACE)
+    return load_deliveries(table, visits, "batch_no", Load(replacing, layout=layout)).read()

@@ -74,7 +74,7 @@ def open_finance(spark: SparkSession, location: str, name: str) -> Database:
 def _load_and_stage(database: Database, csv_folder: str, view: str) -> Relation:
     raw_table = STAGING_MODELS[view].raw_table
     files, types = CsvFiles(f"{csv_folder}/{raw_table}"), source_types(raw_table)
-    load_seed(database[raw_table], files, types, full_refresh=True, line_breaks=True)
+    load_seed(database[raw_table], files, types, full_refresh=True)
     return stage(database, view)
 
 

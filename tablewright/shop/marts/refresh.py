@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tablewright.shop.marts.staging import STAGING_MODELS, stage
 from tablewright.shop.sources import attach_source, read_source
 from tablewright.sources.deliveries import deliveries
 from tablewright.warehouse import Database, Relation, Writer
+from tablewright.warehouse.layout import shard_count
 
 _LOG = (
     "run_at TIMESTAMP_NTZ, order_count BIGINT, paid_amount DECIMAL(38,2), versions_opened BIGINT, "
@@ -45,7 +48,8 @@ def refresh_shop(database: Database, extract: DataFrame, now: Moment, order_mart
         return order_mart.read().agg(F.count("*"), F.sum("amount")).first()
 
     def update_history() -> Row:
-        history = run_snapshot(database["order_history"], orders.read(), ORDER_STATUS, now).read()
+        spec = replace(ORDER_STATUS, shards=shard_count(spark, database["raw_orders"].size()))
+        history = run_snapshot(database["order_history"], orders.read(), spec, now).read()
         opened, closed = (F.col(name) == time_literal(now) for name in ("valid_from", "valid_to"))
         return history.where(opened | closed).agg(F.count_if(opened), F.count_if(closed)).first()
 

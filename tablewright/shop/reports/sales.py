@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import hash_value
-from tablewright.operators.ordered import list_values
+from tablewright.operators.ordered import By, list_first_values, list_values
 from tablewright.operators.series import date_spine
 from tablewright.quality.diff import occurrences
+from tablewright.session import materialize
 from tablewright.shop.loads.visits import PLACE
 from tablewright.shop.sources import read_source
+from tablewright.skew import join_summary
 from tablewright.sources.deliveries import first_delivery
 
 
@@ -30,6 +32,28 @@ def orders_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(daily, "date_day", "left").fillna(0, ["order_count", "buyer_count"])
 
 
+def customer_order_lists(
+    spark: SparkSession, data_dir: str, trail_limit: int = 0, largest_limit: int = 3
+) -> DataFrame:
+    """Each customer's order ids as text: newest first, and those that moved the most money.
+
+    A refund moves money too, so orders rank by the size of their net amount. A limit of 0 is none.
+    """
+    payments = read_source(spark, data_dir, "raw_payments")
+    nets = payments.groupBy(F.col("order_id").alias("id")).agg(
+        F.sum(F.col("amount").cast("decimal(28,0)")).alias("net")
+    )
+    orders = read_source(spark, data_dir, "raw_orders").where("user_id IS NOT NULL").drop("status")
+    orders = materialize(join_summary(orders, nets, "id"), "orders_with_net")
+
+    newest = [By("order_date", descending=True), By("id", descending=True)]
+    largest = [By("abs(zeroifnull(net))", descending=True), "id"]
+    trail = list_first_values(orders, "user_id", "id", newest, trail_limit, "; ", "order_trail")
+    top = list_first_values(orders, "user_id", "id", largest, largest_limit, "; ", "largest_orders")
+    counts = orders.groupBy("user_id").agg(F.count("id").alias("order_count"))
+    return counts.join(trail, "user_id").join(top, "user_id")
+
+
 def payment_method_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The methods by which each order was paid, in the order of its payments, as one text."""
     return list_values(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from tablewright.columns import Names
 from tablewright.plans import Inputs
 from tablewright.sources.external import register_source
-from tablewright.warehouse import Database, Relation
+from tablewright.warehouse import Database, Layout, Relation
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import shard_count
 
@@ -68,7 +69,18 @@ def source_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 def shards_for_source(spark: SparkSession, data_dir: str, name: str) -> int:
     """The number of shards for a table as large as this source."""
-    return shard_count(spark, Files(spark, data_dir).size(source_path(data_dir, name)))
+    return shards_for_folder(spark, source_path(data_dir, name))
+
+
+def shards_for_folder(spark: SparkSession, path: str) -> int:
+    """The number of shards for a table as large as what lies at ``path`` so far."""
+    files = Files(spark, path)
+    return shard_count(spark, files.size(path) if files.exists(path) else 0)
+
+
+def sharded_like_source(spark: SparkSession, data_dir: str, name: str, key: Names) -> Layout:
+    """Shards on ``key`` for a table as large as this source, which keyed loads need not shuffle."""
+    return Layout(shard_key=key, shards=shards_for_source(spark, data_dir, name))
 
 
 def attach_source(database: Database, data_dir: str, name: str) -> Relation:

@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 
 from tablewright.columns import Names, as_column, as_tuple, quoted
 
+# By default, a key with no more rows than this is left to one task.
+HOT_KEY_ROWS = 500_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def hot_key_hashes(rows: DataFrame, key: Names, share: float, min_rows: int) -> set[int]:
+def hot_key_hashes(
+    rows: DataFrame, key: Names, share: float, min_rows: int, nulls: bool = True
+) -> set[int]:
     """The ``xxhash64`` of the keys that hold over ``share`` of the rows, and over ``min_rows``.
 
-    They are estimated from a sample, and there are at most ``1 / share`` of them.
+    They are estimated from a sample, and there are at most ``1 / share`` of them. Without ``nulls``,
+    keys that have a null are left out.
     """
     total = rows.count()
     threshold = max(total * share, min_rows)
     if total <= threshold:
         return set()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sample = rows.select(F.xxhash64(*map(quoted, as_tuple(key))).alias("hash")).sample(fraction, 0)
+    keys = rows.select(*map(quoted, as_tuple(key))).sample(fraction, 0)
+    sample = (keys if nulls else keys.dropna()).select(F.xxhash64("*").alias("hash"))
     hot = sample.groupBy("hash").count().where(F.col("count") > threshold * fraction)
     return {row.hash for row in hot.collect()}
 

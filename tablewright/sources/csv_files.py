@@ -6,6 +6,7 @@ quotes doubled. Nothing is trimmed, and a backslash is an ordinary character.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,9 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.session import materialize
 from tablewright.warehouse import Database
+from tablewright.warehouse.files import Files
 
 _USUAL_DELIMITERS = ",;|\t"
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+# What Hadoop's writers leave beside the data.
+_MARKER_FILE = re.compile(r"_SUCCESS|\..*\.crc")
 
 
 @dataclass(frozen=True)
@@ -35,13 +41,14 @@ class CsvFiles:
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
             raise ConfigError(f"{self.delimiter!r} cannot be a delimiter")
 
-    def records(self, spark: SparkSession, line_breaks: bool = False) -> DataFrame:
+    def records(self, spark: SparkSession) -> DataFrame:
         """Well-formed files as text columns. A stray header or line fails the job that reads them.
 
-        An empty field is null, and a quoted empty one is empty text. ``line_breaks`` allows them
-        inside quotes, at the price that a file is no longer split among tasks. Where a file's lines
-        end in CRLF, Spark reads such a break as LF.
+        An empty field is null, and a quoted empty one is empty text. Files are read in blocks by
+        many tasks. Line breaks inside quotes are kept as written; if a first scan finds any, the
+        lines are joined into records with two shuffles.
         """
+        self.require_readable(spark)
         records = spark.read.csv(
             self.path,
             sep=self.delimiter,
@@ -50,14 +57,30 @@ class CsvFiles:
             header=True,
             enforceSchema=False,
             mode="FAILFAST",
-            multiLine=line_breaks,
             # With Spark's default of "", quoted empty text would become null too.
             nullValue=uuid.uuid4().hex,
         )
         if len(records.columns) == 1 and set(records.columns[0]) & set(_USUAL_DELIMITERS):
             raise ConfigError(f"{self.delimiter!r} doesn't split the header {records.columns[0]}")
+        ends_in_quotes = rf"\A(?:{self._field}{self._delimiter})*+{_OPEN_QUOTE}\z"
+        broken = F.col("value").contains('"') & F.col("value").rlike(ends_in_quotes)
+        if spark.read.text(self.path).where(broken).count():
+            return self._joined_records(spark, records.columns)
         return records
 
+    def unread_files(self, spark: SparkSession) -> dict[str, int]:
+        """The sizes of the files that Spark passes over: empty ones, and hidden ones like ``_a``."""
+        return {
+            name: size
+            for name, size in Files(spark, self.path).file_sizes(self.path).items()
+            if (not size or name.startswith(("_", "."))) and not _MARKER_FILE.fullmatch(name)
+        }
+
+    def require_readable(self, spark: SparkSession) -> None:
+        """Refuses a folder that has lines in a file which Spark would pass over."""
+        if hidden := [name for name, size in self.unread_files(spark).items() if size]:
+            raise ConfigError(f"Spark cannot read files named like {hidden}; rename them")
+
     @contextmanager
     def lines(self, spark: SparkSession) -> Iterator[DataFrame]:
         """Every line, however malformed: ``file_name``, ``line_no``, ``line`` and ``fields``.
@@ -83,13 +106,59 @@ class CsvFiles:
 
     def _parsed(self, spark: SparkSession) -> DataFrame:
         """The lines with their ``block``, in which ``place`` counts up by one from line to line."""
-        lines = self._text(spark).selectExpr(
+        lines = self._placed(spark).withColumn("line", _without_final_cr(F.col("line")))
+        return lines.withColumn("fields", self._split(F.col("line")))
+
+    def _placed(self, spark: SparkSession) -> DataFrame:
+        return self._text(spark).selectExpr(
             "file_name",
             "struct(_metadata.file_path, _metadata.file_block_start) AS block",
             "monotonically_increasing_id() AS place",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            "value AS line",
+        )
+
+    def _joined_records(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        """The records of files in which quotes span lines, and may span blocks.
+
+        In a file, the lines with an odd number of quotes open and close such records in turn.
+        """
+        odd = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"')))) % 2
+        lines = materialize(self._placed(spark).withColumn("odd", odd), "csv_lines")
+        in_file = Window.partitionBy("block.file_path").orderBy("block")
+        blocks = lines.groupBy("block").agg(F.sum("odd").alias("odd"), F.min("place").alias("first"))
+        blocks = blocks.select(
+            "block",
+            (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"),
+            F.first("first").over(in_file).alias("header_place"),
+        )
+        so_far = F.col("earlier") + F.sum("odd").over(Window.partitionBy("block").orderBy("place"))
+        spanning = (so_far % 2 == 1) | (F.col("odd") == 1)
+        record = F.when(spanning, -F.ceil(so_far / 2)).otherwise(F.col("place"))
+        joined = F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY block, place)")
+        records = (
+            lines.join(blocks, "block")
+            .withColumn("record", record)
+            .groupBy("block.file_path", "record")
+            .agg(
+                _without_final_cr(joined).alias("text"),
+                F.bool_or(F.col("place") == F.col("header_place")).alias("is_header"),
+            )
+        )
+        return self._checked_columns(records.where("text != ''"), names)
+
+    def _checked_columns(self, records: DataFrame, names: list[str]) -> DataFrame:
+        text, is_header = F.col("text"), F.col("is_header")
+        strict = rf'(?:{_OPEN_QUOTE}"|[^"{self._delimiter}]*+)'
+        form = rf"\A{strict}(?:{self._delimiter}{strict}){{{len(names) - 1}}}+\z"
+        fields = F.transform(self._as_written(text), lambda f: F.when(f != "", _unquoted(f)))
+        same_names = F.transform(fields, lambda f: F.lower(f)) == F.lit([n.lower() for n in names])
+        problem = F.concat(F.lit("malformed CSV record or header: "), text.substr(1, 200))
+        is_record = F.when(text.rlike(form) & (~is_header | same_names), ~is_header)
+        return (
+            records.where(is_record.otherwise(F.raise_error(problem)))
+            .select(fields.alias("fields"))
+            .select([F.get("fields", place).alias(name) for place, name in enumerate(names)])
         )
-        return lines.withColumn("fields", self._split(F.col("line")))
 
     def _text(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.option("lineSep", "\n")
@@ -98,15 +167,28 @@ class CsvFiles:
             return reader.schema("value STRING, file_name STRING").text(self.path)
         return text.withColumn("file_name", F.col("_metadata.file_name"))
 
-    def _split(self, line: Column) -> Column:
-        delimiter = rf"\x{{{ord(self.delimiter):x}}}"
-        field = rf'("(?:[^"]++|"")*+"|[^{delimiter}]*+){delimiter}'
-        written = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(field))
+    @property
+    def _delimiter(self) -> str:
+        return rf"\x{{{ord(self.delimiter):x}}}"
 
-        def unquoted(text: Column) -> Column:
-            inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-            return F.when(text.like('"%"'), inner).otherwise(text)
+    @property
+    def _field(self) -> str:
+        return rf'(?:{_OPEN_QUOTE}"|(?!")[^{self._delimiter}]*+)'
 
-        texts = F.when(line.contains('"'), F.transform(written, unquoted))
-        texts = texts.otherwise(F.split(line, delimiter))
+    def _as_written(self, line: Column) -> Column:
+        field = rf'({_OPEN_QUOTE}"|[^{self._delimiter}]*+){self._delimiter}'
+        return F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(field))
+
+    def _split(self, line: Column) -> Column:
+        texts = F.when(line.contains('"'), F.transform(self._as_written(line), _unquoted))
+        texts = texts.otherwise(F.split(line, self._delimiter))
         return F.transform(texts, lambda text: F.when(text != "", text))
+
+
+def _unquoted(text: Column) -> Column:
+    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.like('"%"'), inner).otherwise(text)
+
+
+def _without_final_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -26,7 +26,7 @@ _KINDS = {
 }
 _STORED_AS = {
     "integer": T.LongType(),
-    "number": T.DoubleType(),
+    "number": T.StringType(),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "datetime": T.TimestampNTZType(),
@@ -36,7 +36,10 @@ _STORED_AS = {
 
 @dataclass(frozen=True)
 class InferredColumn:
-    """``kind`` is integer, number, boolean, date, datetime or text; ``data_type`` stores it."""
+    """``kind`` is integer, number, boolean, date, datetime or text; ``data_type`` stores it.
+
+    Numbers are stored as decimals, or as written if they need more digits than a decimal has.
+    """
 
     name: str
     kind: str

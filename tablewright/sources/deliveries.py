@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tablewright.columns import as_column
+from tablewright.columns import as_column, is_not_true
 from tablewright.errors import ConfigError
 from tablewright.periods import time_literal
 from tablewright.schemas import fields_by_name
 
-# Each delivery is at least one Spark job, so a column with more values than this is a mistake.
-MAX_DELIVERIES = 100_000
-
 
 class Delivery(NamedTuple):
     """The rows that arrived together, and the number or time that they share."""
@@ -26,23 +24,26 @@ class Delivery(NamedTuple):
 
 def delivery_labels(rows: DataFrame, column: str) -> list:
     """The distinct values of ``column``, in ascending order."""
-    found = rows.select(as_column(column)).distinct().limit(MAX_DELIVERIES + 1).collect()
-    labels = [row[0] for row in found]
-    if len(labels) > MAX_DELIVERIES:
-        raise ConfigError(f"{column} has over {MAX_DELIVERIES} values, too many for deliveries")
+    labels = [row[0] for row in rows.select(as_column(column)).distinct().collect()]
     if None in labels:
         raise ConfigError(f"some rows have no {column}, and so belong to no delivery")
     return sorted(labels)
 
 
-def deliveries(rows: DataFrame, column: str, at_least_one: bool = False) -> list[Delivery]:
+def deliveries(rows: DataFrame, column: str, at_least_one: bool = False) -> Iterator[Delivery]:
     """The deliveries in ascending order, each a filter that Spark pushes into the scan.
 
     With ``at_least_one``, an empty table counts as one empty delivery labelled ``None``, so that
     a job still creates its target.
     """
     labels = delivery_labels(rows, column) or ([None] if at_least_one else [])
-    return [_delivery(rows, column, label) for label in labels]
+    return (_delivery(rows, column, label) for label in labels)
+
+
+def delivered_after(rows: DataFrame, column: str, label: str) -> DataFrame:
+    """``rows`` without the deliveries up to a label, given as text; all if it is no such label."""
+    last = F.lit(label).try_cast(fields_by_name(rows.schema)[column.lower()].dataType)
+    return rows.where(is_not_true(as_column(column) <= last))
 
 
 def first_delivery(rows: DataFrame, column: str) -> Delivery:

@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql.types import StructType
 
-from tablewright.columns import sql_string
+from tablewright.columns import quoted_list, sql_string
 from tablewright.errors import InvalidTarget
 from tablewright.warehouse import Relation
 from tablewright.warehouse.files import Files
+from tablewright.warehouse.relation import notes_clause
+
+_PARTITIONED_BY = "source_partitioned_by"
 
 
 def register_source(source: Relation, path: str, schema: str | None = None) -> Relation:
     """Gives existing Parquet files a name, so that views and tests can refer to them.
 
     Nothing is copied, and dropping the name leaves the files alone. Without ``schema``, given as
-    in ``CREATE TABLE``, the columns are read from the files.
+    in ``CREATE TABLE``, the columns are read from the files. Folders named ``column=value`` are
+    partitions, and their columns come last. Registering again finds the files and partitions that
+    have been added or removed since.
     """
-    location = Files(source.spark, path).absolute(path)
-    if known := source.describe():
-        if known.location != location:
-            raise InvalidTarget(f"{source} exists already, and does not lie at {location}")
-        source.spark.catalog.refreshTable(str(source))
-        return source
-    columns = f"({StructType.fromDDL(schema).toDDL()})" if schema else ""
-    storage = f"USING parquet LOCATION {sql_string(location)}"
-    source.spark.sql(f"CREATE TABLE {source} {columns} {storage}")
+    spark, files = source.spark, Files(source.spark, path)
+    location = files.absolute(path)
+    columns = _partition_columns(files, location)
+    partitioned_by = f"({quoted_list(columns)})"
+    known = source.describe()
+    if known and known.location != location:
+        raise InvalidTarget(f"{source} exists already, and does not lie at {location}")
+    if known and known.notes.get(_PARTITIONED_BY, partitioned_by) != partitioned_by:
+        # The folder has got its first partition, or lost its last.
+        schema = schema or source.read().schema.toDDL()
+        source.drop()
+    if not source.exists():
+        reader = spark.read.schema(StructType.fromDDL(schema)) if schema else spark.read
+        clauses = [
+            f"({reader.parquet(location).schema.toDDL()}) USING parquet",
+            f"PARTITIONED BY {partitioned_by}" if columns else "",
+            f"LOCATION {sql_string(location)} {notes_clause({_PARTITIONED_BY: partitioned_by})}",
+        ]
+        spark.sql(f"CREATE TABLE {source} {' '.join(clauses)}")
+    if columns:
+        spark.sql(f"REPAIR TABLE {source} SYNC PARTITIONS")
+    spark.catalog.refreshTable(str(source))
     return source
+
+
+def _partition_columns(files: Files, folder: str) -> list[str]:
+    """The columns in the folder names on the way down to the first partition."""
+    for name in files.data_names(folder):
+        if "=" in name and files.is_folder(f"{folder}/{name}"):
+            return [unquote(name.partition("=")[0]), *_partition_columns(files, f"{folder}/{name}")]
+    return []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +21,20 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The bytes in each file directly in ``folder``, by name."""
+        return {e.getPath().getName(): e.getLen() for e in self._entries(folder) if e.isFile()}
+
+    def data_names(self, folder: str) -> list[str]:
+        """Those ``names`` that Spark doesn't pass over as hidden."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -34,14 +44,6 @@ class Files:
         if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
-    def merge(self, source: str, destination: str) -> None:
-        """Moves a file or folder, or what is left of it, joining a folder that is there already."""
-        if not self.exists(destination):
-            self.move(source, destination)
-        else:
-            for name in self.names(source):
-                self.move(f"{source}/{name}", f"{destination}/{name}")
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -58,3 +60,6 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+
+    def _entries(self, folder: str) -> Sequence:
+        return self._system.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -105,6 +105,7 @@ class Layout:
         indexes: See ``Index``.
         collation: A Spark collation, such as ``UTF8_LCASE``, for every text column.
         replicated: A small lookup table that joins may copy to every executor.
+        primary_key: A declared, unenforced key that should also have no nulls.
     """
 
     partitioning: Partitioning | None = None
@@ -115,8 +116,10 @@ class Layout:
     indexes: Sequence[Index] = ()
     collation: str | None = None
     replicated: bool = False
+    primary_key: Names = ()
 
     def __post_init__(self) -> None:
+        self.primary_key = as_tuple(self.primary_key)
         self.shard_key, self.unique_key = as_tuple(self.shard_key), as_tuple(self.unique_key)
         self.sort_key, self.indexes = as_tuple(self.sort_key), tuple(self.indexes)
         if self.replicated and self.shard_key:
@@ -145,7 +148,7 @@ class Layout:
         """The part of ``CREATE TABLE`` that follows the name, for a table of these rows."""
         if PARTITION_COLUMN in map(str.lower, rows.columns):
             raise ConfigError(f"the column name {PARTITION_COLUMN} is reserved")
-        require_columns(rows.columns, self.unique_key, "the unique key")
+        require_columns(rows.columns, self.primary_key + self.unique_key, "a declared key")
         require_columns(rows.columns, self.shard_key, "the shard key")
         require_columns(rows.columns, self.sort_key, "the sort key")
         require_columns(rows.columns, self._indexed("ordered") + self._indexed("hash"), "an index")
@@ -163,16 +166,18 @@ class Layout:
             clauses.append(f"INTO {self.shards} BUCKETS")
         return " ".join(clauses)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` spread over tasks as the files should hold them.
+    def arrange(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+        """``rows`` and ``kept`` spread over tasks as the files should hold them.
 
         A partition, shard or sort value that holds much of the table is written by many tasks.
+        ``kept`` come from files of this layout, so if it has shards they need not move.
         """
-        if self.collation:
-            rows = rows.to(self.collated(rows.schema))
-        groups, gather = [], True
+        if kept is not None:
+            if self.shard_key:
+                return self._numbered(kept).union(self.arrange(rows))
+            rows = kept.union(rows)
+        rows, groups, gather = self._numbered(rows), [], True
         if self.partitioning:
-            rows = rows.withColumn(PARTITION_COLUMN, self.partitioning.number())
             groups, gather = [PARTITION_COLUMN], self.partitioning.gather
         if self.shard_key:
             shard = F.pmod(F.hash(*map(quoted, self.shard_key)), self.shards)
@@ -195,6 +200,13 @@ class Layout:
             ]
         )
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        if self.collation:
+            rows = rows.to(self.collated(rows.schema))
+        if self.partitioning:
+            rows = rows.withColumn(PARTITION_COLUMN, self.partitioning.number())
+        return rows
+
     def _cluster_order(self) -> list[Column]:
         order = [as_column(name) for name in self.sort_key]
         if hashed := [index.columns for index in self.indexes if index.kind == "hash"]:

@@ -9,16 +9,22 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright.columns import quoted, sql_string
+from tablewright.errors import UnfinishedChange
 from tablewright.periods import Times
+from tablewright.quality.contracts import Contract
+from tablewright.quality.keys import Key
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import NULL_PARTITION, PARTITION_COLUMN, Layout
 
 Notes = Mapping[str, str]
 
-LAYOUT_NOTE = "layout"
+LAYOUT_NOTE, CONTRACT_NOTE = "layout", "contract"
 DEFINITION_PREFIX = "_definition-"
+# The role of a staging table while its files are exchanged with those of its table.
+PUBLISHING = "publishing"
 
 _NOTE_PREFIX = "tablewright."
 
@@ -47,9 +53,19 @@ class Description:
     kind: str
     location: str | None
     layout: Layout
+    contract: Contract | None
     notes: dict[str, str]
     is_foreign: bool
 
+    @property
+    def keys(self) -> list[Key]:
+        """The declared primary and unique key. One in the contract overrides the layout's."""
+        declared = {
+            name: getattr(self.contract, name, ()) or getattr(self.layout, name)
+            for name in ("primary_key", "unique_key")
+        }
+        return [Key(name, key, name == "primary_key") for name, key in declared.items() if key]
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -88,11 +104,12 @@ class Relation:
             for name, value in entry.get("table_properties", {}).items()
             if name.startswith(_NOTE_PREFIX)
         }
-        layout = notes.pop(LAYOUT_NOTE, None)
+        layout, contract = notes.pop(LAYOUT_NOTE, None), notes.pop(CONTRACT_NOTE, None)
         return Description(
             kind="view" if entry["type"] == "VIEW" else "table",
             location=entry.get("location"),
             layout=Layout.from_json(layout) if layout else Layout(),
+            contract=Contract.from_json(contract) if contract else None,
             notes=notes,
             is_foreign=layout is None,
         )
@@ -103,6 +120,8 @@ class Relation:
 
     def read_numbered(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Like ``read``, but a partitioned table shows each row's partition number."""
+        if self.companion(PUBLISHING).exists():
+            raise UnfinishedChange(f"{self} is half changed; if its job has died, run it again")
         rows = self.spark.table(str(self))
         if partitions is None:
             return rows
@@ -136,6 +155,20 @@ class Relation:
             # Spark's own catalog loses track of partitions whose path needs escaping.
             self.spark.sql(f"REPAIR TABLE {to} SYNC PARTITIONS")
 
+    def alter(self, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} {clause}")
+
+    def extend(self, columns: StructType, notes: Mapping[str, str | None]) -> None:
+        """Sets notes, or removes those that are ``None``, and adds columns at the end."""
+        if filled := {name: text for name, text in notes.items() if text is not None}:
+            self.alter(f"SET {notes_clause(filled)}")
+        if removed := [sql_string(_NOTE_PREFIX + name) for name in notes.keys() - filled.keys()]:
+            self.alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(removed)})")
+        if len(columns):
+            self.alter(f"ADD COLUMNS ({columns.toDDL()})")
+        if len(columns) or notes:
+            self.save_definition()
+
     def drop(self) -> None:
         """Takes the table or view out of the catalog, if it is there."""
         if self.exists():

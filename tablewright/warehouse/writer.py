@@ -1,54 +1,77 @@
 """Write aside, check, publish: how every change reaches a table.
 
-Parquet tables have no transactions, so rows are first written to a staging table. Whatever fails
-up to then, readers keep the old rows. Publishing only renames things, and if it is cut short,
-the next ``Writer`` on the table undoes or completes it.
+Parquet tables have no transactions, so rows are first written to a staging table. Publishing then
+sets the old files aside, moves the new ones in, and drops the old ones last. If any step fails, the
+old rows are put back before the error is raised. If the process dies instead, ``Relation.read``
+refuses the table until the next ``Writer`` on it has put them back.
 
-One job at a time may write a table. A reader that runs during the renames can fail or miss the
+One job at a time may write a table. Plain SQL that runs during the renames can fail or miss the
 parts that are being exchanged.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.columns import quoted, sql_string
 from tablewright.errors import InvalidTarget
+from tablewright.quality.contracts import Contract
 from tablewright.quality.keys import require_unique
 from tablewright.schemas import compare_schemas
 from tablewright.session import unique_name
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import PARTITION_COLUMN, Layout, shard_count
-from tablewright.warehouse.relation import LAYOUT_NOTE, Notes, Relation, notes_clause
+from tablewright.warehouse.patch import Patch
+from tablewright.warehouse.relation import (
+    CONTRACT_NOTE,
+    LAYOUT_NOTE,
+    PUBLISHING,
+    Notes,
+    Relation,
+    notes_clause,
+)
+from tablewright.warehouse.shards import read_shards
 
 logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A staged patch counts once this file lies in its folder. The file takes the second name when
-# the replaced partitions are gone, so that a repeated attempt spares those already moved in.
-_ACCEPTED, _MOVING = "_accepted.json", "_moving.json"
+
+class RowCounts(NamedTuple):
+    """How many rows a change removed from its table, and how many it added."""
+
+    deleted: int
+    inserted: int
 
 
 class Writer:
-    """One change to a relation. Creating it settles whatever an interrupted change left.
+    """One change to a relation. Creating it takes back whatever an interrupted change left.
 
     Attributes:
         stored: The relation as it was found, or ``None`` if it doesn't exist.
+        counts: With ``count_rows``, the ``RowCounts`` of the change, as observed while writing.
     """
 
-    def __init__(self, relation: Relation):
-        self.relation = relation
+    def __init__(self, relation: Relation, count_rows: bool = False):
+        self.relation, self.counts = relation, None
         self._spark = relation.spark
+        self._written = Observation() if count_rows else None
         self._recover()
         self.stored = relation.describe()
+        self._sizes = self._partition_sizes() if count_rows and self.stored else {}
+
+    @property
+    def stored_rows(self) -> int:
+        """With ``count_rows``, the rows that the relation had when it was found."""
+        return sum(self._sizes.values())
 
     def note(self, name: str) -> str | None:
         """A note that an earlier change published."""
@@ -65,18 +88,19 @@ class Writer:
         rows: DataFrame,
         layout: Layout | None = None,
         notes: Notes | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        contract: Contract | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Publishes ``rows`` as a new table in place of whatever has the name.
 
-        ``rows`` may read the old table. ``check`` sees the written rows and refuses by raising.
+        ``rows`` may read the old table. The ``contract`` is stored, and binds later changes too.
+        ``kept`` are rows of the old table that the new one also holds.
         """
         layout = layout or Layout()
-        staged = self._stage(rows, layout, notes or {})
+        staged = self._stage(rows, kept, layout, contract, notes or {})
         for columns in layout.unique_indexes():
             require_unique(staged.read(), columns, allow_nulls=True)
-        if check:
-            check(staged.read())
+        self._count(replaced_rows=self.stored_rows)
         self._take_over_name(lambda: staged.rename(self.relation))
 
     def replace_with_view(self, query: str) -> None:
@@ -92,66 +116,109 @@ class Writer:
         change: Transform,
         touched: Callable[[], Sequence[int]] | None = None,
         notes: Notes | None = None,
+        added: DataFrame | None = None,
+        contract: Contract | None = None,
     ) -> None:
-        """Replaces the table's rows by ``change`` of them, keeping its layout and notes.
+        """Replaces the table's rows by ``change`` of them, keeping its layout, contract and notes.
 
         On a partitioned table, ``touched`` names the partitions in which stored rows change.
         Only these pass through ``change``, and it may add rows to any partition. Dropping or
-        retyping a column rewrites the whole table; adding columns at the end doesn't.
+        retyping a column, or a new ``contract``, rewrites the whole table; adding columns doesn't.
+
+        With ``added`` rows, ``change`` only picks, row by row, the stored ones that stay beside
+        them. In a sharded table these are written by the tasks that read them, without a shuffle.
         """
         self.require_table()
-        if touched and self.stored.layout.partitioning:
-            partitions = touched()
-            if self.patch(change(self.relation.read(partitions)), partitions, notes):
+        layout, contract = self.stored.layout, contract or self.stored.contract
+
+        def new_and_kept(partitions: Sequence[int] | None) -> tuple[DataFrame, DataFrame | None]:
+            if added is None:
+                return change(self.relation.read(partitions)), None
+            parts = read_shards(self.relation, self.stored, partitions)
+            return added, reduce(DataFrame.union, map(change, parts))
+
+        if touched and layout.partitioning and contract == self.stored.contract:
+            rows, kept = new_and_kept(partitions := touched())
+            if self.patch(rows, partitions, notes, kept):
                 return
-        all_notes = {**self.stored.notes, **(notes or {})}
-        self.replace(change(self.relation.read()), self.stored.layout, all_notes)
+        rows, kept = new_and_kept(None)
+        self.replace(rows, layout, {**self.stored.notes, **(notes or {})}, contract, kept)
 
-    def patch(self, rows: DataFrame, replaced: Sequence[int], notes: Notes | None = None) -> bool:
-        """Drops the ``replaced`` partitions and adds ``rows``, leaving all other files alone.
+    def patch(
+        self,
+        rows: DataFrame,
+        replaced: Sequence[int],
+        notes: Notes | None = None,
+        kept: DataFrame | None = None,
+    ) -> bool:
+        """Drops the ``replaced`` partitions but for ``kept``, and adds ``rows``. Other files stay.
 
         That needs a table that this library laid out, and rows with its columns and types, perhaps
         followed by new columns. Otherwise nothing is done, and the result is false.
         """
-        schema = self.relation.read().schema
+        schema, layout, notes = self.relation.read().schema, self.stored.layout, notes or {}
         extends_schema = (
             rows.columns[: len(schema)] == schema.names
             and not compare_schemas(schema, rows.schema).retyped
         )
         if self.stored.is_foreign or not extends_schema:
             return False
-        staged = self._stage(rows, self.stored.layout, {})
-        for columns in self.stored.layout.unique_indexes():
+        staged = self._stage(rows, kept, layout, self.stored.contract, {})
+        for columns in layout.unique_indexes():
             require_unique(self._rows_after(staged, replaced), columns, allow_nulls=True)
-        folder = staged.describe().location
-        files = Files(self._spark, folder)
-        new_columns = self.stored.layout.collated(StructType(rows.schema.fields[len(schema) :]))
-        patch = {
-            "replaced": list(replaced),
-            "entries": [name for name in files.names(folder) if not name.startswith(("_", "."))],
-            "columns": new_columns.toNullable().jsonValue(),
-            "notes": dict(notes or {}),
-        }
-        files.write_text(f"{folder}/{_ACCEPTED}", json.dumps(patch))
-        self._settle_staged(staged, folder, self.stored.location)
+        self._count(replaced_rows=sum(self._sizes.get(number, 0) for number in replaced))
+        new_columns = layout.collated(StructType(rows.schema.fields[len(schema) :])).toNullable()
+        self._exchange_files(staged, replaced, new_columns, notes)
         logger.info("patched %s, replacing %d partitions", self.relation, len(replaced))
         return True
 
     def partitions_with(self, select: Transform, among: Sequence[int] | None = None) -> list[int]:
         """The partitions that hold a row which the filter ``select`` keeps."""
-        found = select(self.relation.read_numbered(among)).select(PARTITION_COLUMN).distinct()
+        parts = read_shards(self.relation, self.stored, among, numbered=True)
+        found = reduce(DataFrame.union, map(select, parts)).select(PARTITION_COLUMN).distinct()
         return sorted(row[0] for row in found.collect())
 
-    def _stage(self, rows: DataFrame, layout: Layout, notes: Notes) -> Relation:
+    def _stage(
+        self,
+        rows: DataFrame,
+        kept: DataFrame | None,
+        layout: Layout,
+        contract: Contract | None,
+        notes: Notes,
+    ) -> Relation:
         if layout.shard_key and not layout.shards:
             layout = dataclasses.replace(layout, shards=shard_count(self._spark))
+        notes = {**notes, LAYOUT_NOTE: layout.to_json()}
+        if contract:
+            rows, kept = contract.conform(rows), kept and contract.conform(kept)
+            notes[CONTRACT_NOTE] = contract.to_json()
         staged = self.relation.companion(unique_name("staged"))
-        properties = notes_clause({**notes, LAYOUT_NOTE: layout.to_json()})
-        self._spark.sql(f"CREATE TABLE {staged} {layout.definition(rows)} {properties}")
+        self._spark.sql(f"CREATE TABLE {staged} {layout.definition(rows)} {notes_clause(notes)}")
         staged.save_definition()
-        layout.arrange(rows).write.insertInto(str(staged))
+        self._arranged(rows, kept, layout).write.insertInto(str(staged))
+        if contract:
+            contract.require_filled(staged.read())
         return staged
 
+    def _arranged(self, rows: DataFrame, kept: DataFrame | None, layout: Layout) -> DataFrame:
+        if not self._written:
+            return layout.arrange(rows, kept)
+        is_new = unique_name("is_new")
+        marked = layout.arrange(
+            rows.withColumn(is_new, F.lit(True)), kept and kept.withColumn(is_new, F.lit(False))
+        )
+        counts = F.count_if(is_new).alias("new"), F.count_if(~F.col(is_new)).alias("kept")
+        return marked.observe(self._written, *counts).drop(is_new)
+
+    def _partition_sizes(self) -> dict[int | None, int]:
+        partition = F.col(PARTITION_COLUMN) if self.stored.layout.partitioning else F.lit(None)
+        return dict(self.relation.read_numbered().groupBy(partition).count().collect())
+
+    def _count(self, replaced_rows: int) -> None:
+        if self._written:
+            written = self._written.get
+            self.counts = RowCounts(replaced_rows - written["kept"], written["new"])
+
     def _rows_after(self, staged: Relation, replaced: Sequence[int]) -> DataFrame:
         kept = self.relation.read_numbered()
         if replaced:
@@ -171,53 +238,50 @@ class Writer:
 
     def _settle_retired(self, retired: Relation) -> None:
         if self.relation.exists():
-            retired.drop()
+            self._discard(retired)
         else:
             retired.rename(self.relation)
 
-    def _settle_staged(self, staged: Relation, folder: str, table_folder: str | None) -> None:
-        """Publishes a staged patch if it was accepted. Every step can safely be repeated."""
+    def _exchange_files(
+        self, staged: Relation, replaced: Sequence[int], columns: StructType, notes: Notes
+    ) -> None:
+        """The patch counts once the staging table has given up the name that warns readers."""
+        publishing, folder = self.relation.companion(PUBLISHING), self.stored.location
         files = Files(self._spark, folder)
-        accepted, moving = f"{folder}/{_ACCEPTED}", f"{folder}/{_MOVING}"
-        if table_folder and files.exists(accepted):
-            if replaced := json.loads(files.read_text(accepted))["replaced"]:
-                clauses = [f"PARTITION ({PARTITION_COLUMN}={number})" for number in replaced]
-                self._alter(f"DROP IF EXISTS {', '.join(clauses)}")
-            files.move(accepted, moving)
-        if table_folder and files.exists(moving):
-            patch = json.loads(files.read_text(moving))
-            self._extend_definition(StructType.fromJson(patch["columns"]), patch["notes"])
-            for name in patch["entries"]:
-                files.merge(f"{folder}/{name}", f"{table_folder}/{name}")
-            self._announce(patch["entries"])
-        staged.drop()
-
-    def _extend_definition(self, columns: StructType, notes: Notes) -> None:
-        if len(columns) and columns.names[0] not in self.relation.read().columns:
-            self._alter(f"ADD COLUMNS ({columns.toDDL()})")
-        if notes:
-            self._alter(f"SET {notes_clause(notes)}")
-        if len(columns) or notes:
-            self.relation.save_definition()
-
-    def _announce(self, entries: Sequence[str]) -> None:
-        """Tells the catalog about new partition folders and files."""
-        if partitions := [name for name in entries if name.startswith(f"{PARTITION_COLUMN}=")]:
-            self._alter("ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in partitions))
-        self._spark.catalog.refreshTable(str(self.relation))
+        patch = Patch.record(files, staged.describe().location, self.stored, replaced, notes)
+        try:
+            staged.rename(publishing)
+            patch.apply(self.relation, folder, publishing.describe().location, columns, notes)
+            publishing.rename(staged)
+        except Exception:
+            self._recover()
+            raise
+        self._discard(staged)
+
+    def _take_back(self, publishing: Relation) -> None:
+        folder, staged = publishing.describe().location, unique_name("staged")
+        if table := self.relation.describe():
+            patch = Patch.recorded(Files(self._spark, folder), folder)
+            patch.undo(self.relation, table.location, folder)
+        publishing.rename(self.relation.companion(staged))
+        self._discard(self.relation.companion(staged))
+
+    def _discard(self, helper: Relation) -> None:
+        """Drops a helper table. The change is decided by now, so a failure must not fail it."""
+        try:
+            helper.drop()
+        except Exception:
+            logger.exception("%s is left for the next change to drop", helper)
 
     def _recover(self) -> None:
         database, prefix = quoted(self.relation.database), self.relation.companion("").name
         listed = self._spark.sql(f"SHOW TABLES IN {database} LIKE {sql_string(prefix + '*')}")
+        remedies = {
+            PUBLISHING: self._take_back,
+            "retired": self._settle_retired,
+            "staged": self._discard,
+        }
         for role in sorted(row.tableName.removeprefix(prefix) for row in listed.collect()):
-            leftover = self.relation.companion(role)
-            if role.startswith("retired_"):
-                logger.warning("settling an interrupted replacement of %s", self.relation)
-                self._settle_retired(leftover)
-            elif role.startswith("staged_"):
+            if remedy := remedies.get(role.partition("_")[0]):
                 logger.warning("settling an unfinished change to %s", self.relation)
-                folder, table = leftover.describe().location, self.relation.describe()
-                self._settle_staged(leftover, folder, table.location if table else None)
-
-    def _alter(self, clause: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.relation} {clause}")
+                remedy(self.relation.companion(role))

@@ -58,8 +58,16 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def test_data():
+    """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, test_data):
     """The smallest shop data set, with hot keys, copies and edge values added."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_awkward_copy(test_data / "sf0.001", folder)
     return str(folder)

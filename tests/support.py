@@ -8,6 +8,7 @@ from datetime import datetime
 import duckdb
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.shop.sources import SCHEMAS, source_path
@@ -63,6 +64,18 @@ def final_plan(rows):
     return re.split(r"== Initial Plan ==", plan)[0]
 
 
+def written_plans(monkeypatch):
+    """A list that receives the physical plan of every DataFrame that is inserted into a table."""
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def record(writer, table):
+        plans.append(final_plan(writer._df))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", record)
+    return plans
+
+
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for a query on the shop's tables."""
     with duckdb.connect() as connection:

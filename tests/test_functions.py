@@ -135,6 +135,9 @@ def test_is_json(frame):
     valid = ['{"a": [1, null]}', " null\n", "-0", "1e999", '"x"', "[]"]
     invalid = ["", " ", "{'a': 1}", "[1,]", '{"a":', "01", "NaN", '"\t"']
     invalid += ["{} x", "1 2", "1, 2", "1] ["]
+    deep = '[{"a":' * 1500 + "0" + "}]" * 1500
+    valid += [deep, "1" * 1001, json.dumps({"n" * 50_001: 1})]
+    invalid += [deep[:-1], deep + "]", deep[:-2] + "]}", "0" + "1" * 1001]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False) | {None: None}
     rows = frame("text STRING", *((text,) for text in expected))
     assert_rows(rows.select("text", functions.is_json("text")), expected.items())
@@ -154,6 +157,9 @@ def test_is_json_agrees_with_the_json_module(frame):
 
     rows = frame("text STRING", *((text,) for text in texts))
     assert_rows(rows.select("text", functions.is_json("text")), [(t, parses(t)) for t in texts])
+    beyond_limits = f"[{'1' * 1001}, "
+    longer = functions.is_json(F.concat(F.lit(beyond_limits), "text", F.lit("]")))
+    assert_rows(rows.select("text", longer), [(t, parses(f"{beyond_limits}{t}]")) for t in texts])
 
 
 def test_hashes_and_booleans_as_text(frame):

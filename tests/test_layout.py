@@ -32,15 +32,23 @@ def test_sharded_tables_join_without_a_shuffle_even_after_loads(spark, database)
     assert_rows(joined, [(number, number) for number in range(45)])
 
 
-def test_only_a_hot_key_leaves_its_shard(spark, database, settings, monkeypatch):
+@pytest.mark.parametrize(
+    ("hot_key", "broadcast_limit", "shuffles", "broadcasts"),
+    [("1", 1000, 0, 1), ("1", 1, 2, 0), ("NULL", 1000, 0, 0)],
+)
+def test_a_hot_key_is_joined_where_it_lies_if_its_partners_can_be_sent(
+    spark, database, settings, monkeypatch, hot_key, broadcast_limit, shuffles, broadcasts
+):
     settings(NO_BROADCAST)
-    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 10)
-    facts = spark.range(900).selectExpr("IF(id % 3 = 0, 1, nullif(id, 2)) AS ref")
+    monkeypatch.setattr(joins, "MAX_REPLICATED_BYTES", broadcast_limit)
+    facts = spark.range(900).selectExpr(f"IF(id % 3 = 0, {hot_key}, nullif(id, 2)) AS ref")
     left = build_table(database["facts"], facts, Layout(shard_key="ref", shards=8))
     right = build_table(database["keys"], spark.range(20), Layout(shard_key="id", shards=8))
-    joined = joins.join_sharded(left, right)
-    assert final_plan(joined).count("Exchange") == 2
-    assert_rows(joined, facts.join(spark.range(20), F.expr("ref = id")))
+    for sides in [(left, right), (right, left)]:
+        joined = joins.join_sharded(*sides, hot_key_rows=10)
+        plan = final_plan(joined)
+        assert (plan.count(" Exchange"), plan.count("BroadcastExchange")) == (shuffles, broadcasts)
+        assert_rows(joined, facts.join(spark.range(20), F.expr("ref = id")))
     with pytest.raises(ConfigError):
         joins.join_sharded(left, build_table(right, spark.range(20)))
 

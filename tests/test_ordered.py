@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import series
-from tablewright.operators.ordered import list_first_values, list_values, number_rows
+from tablewright.operators.ordered import By, list_first_values, list_values, number_rows
 from tests.support import assert_rows, final_plan, jan
 
 
@@ -29,7 +29,9 @@ def test_rows_are_numbered_across_tasks_even_if_most_of_them_tie(spark, settings
         ("TIMESTAMP_NTZ", [datetime.min, jan(1), jan(2)]),
     ],
 )
-def test_values_are_listed_in_order(frame, data_type, positions):
+@pytest.mark.parametrize("hot_rows", [35, 1000])
+def test_values_are_listed_in_order(frame, settings, data_type, positions, hot_rows):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(3)
     rows = [
         (chance.choice([1, 1, 2, None]), chance.choice([None, *positions]), value)
@@ -41,8 +43,32 @@ def test_values_are_listed_in_order(frame, data_type, positions):
         values = sorted((nulls_first(at), v) for _, at, v in members if v is not None)
         expected.append((key, "::".join(v for _, v in values) if values else None, len(members)))
     table = frame(f"key INT, at {data_type}, value STRING", *rows)
-    listed = list_values(table, "key", "value", ["at", "value"], "::", totals={"n": F.count("*")})
-    assert_rows(listed, expected)
+    options = {"totals": {"n": F.count("*")}, "hot_group_rows": hot_rows}
+    assert_rows(list_values(table, "key", "value", ["at", "value"], "::", **options), expected)
+
+
+def test_only_a_hot_group_is_cut_into_ranges_even_of_texts_that_begin_alike(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).selectExpr("IF(id < 600, 0, id) AS key", "'/shop/item/' || id AS path")
+    pieces = {"pieces": F.max(F.lit(1))}
+    listed = list_values(rows, "key", "path", "path", totals=pieces, hot_group_rows=100)
+    assert_rows(listed.groupBy("pieces").count(), [(8, 1), (1, 300)])
+    assert final_plan(list_values(rows, "key", "path", "path")).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("order", "expected"),
+    [
+        (By("at", descending=True), "c,b,a,n"),
+        (By("at", descending=True, nulls_last=False), "n,c,b,a"),
+        ([By("abs(at)", nulls_last=True), By("value", descending=True)], "b,c,a,n"),
+    ],
+)
+def test_lists_follow_any_order_and_limit_0_is_none(frame, order, expected):
+    rows = frame("key INT, at INT, value STRING", (1, -2, "a"), (1, 1, "b"), (1, 2, "c"), (1, None, "n"))
+    assert_rows(list_first_values(rows, "key", "value", order, limit=0), [(1, expected)])
+    assert_rows(list_first_values(rows, "key", "value", order, limit=2), [(1, expected[:3])])
+    assert_rows(list_values(rows, [], "value", order), [(expected,)])
 
 
 def test_a_cut_list_counts_delimiters_and_drops_later_values_before_the_shuffle(frame):

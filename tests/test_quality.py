@@ -71,9 +71,9 @@ def test_a_contract_orders_columns_stores_comments_and_guards_the_table(database
     assert_rows(
         profile_catalog([database["TARGET"], empty]),
         [
-            ("target", "table", "from", 1, "int", "Where it began", 1, 0),
-            ("target", "table", "kind", 2, "string", None, 1, 1),
-            ("empty", "view", "n", 1, "int", None, 0, 0),
+            (database.name, "target", "table", "from", 1, "int", "Where it began", 1, 0),
+            (database.name, "target", "table", "kind", 2, "string", None, 1, 1),
+            (database.name, "empty", "view", "n", 1, "int", None, 0, 0),
         ],
     )
 

@@ -32,7 +32,7 @@ def test_a_type_must_fit_every_value(frame):
         ("007", "-1", None): ("integer", "bigint"),
         ("1", "-22.50", "0.125"): ("number", "decimal(5,3)"),
         ("1", "1234567890123456789", None): ("number", "decimal(19,0)"),
-        ("1" * 39, "1", "1"): ("number", "double"),
+        ("1" * 39, "1", "1"): ("number", "string"),
         ("TRUE", "false", None): ("boolean", "boolean"),
         ("2020-02-29", None, None): ("date", "date"),
         ("2020-02-29", "2020-01-01 23:59:59.123456", None): ("datetime", "timestamp_ntz"),
@@ -49,22 +49,30 @@ def test_a_type_must_fit_every_value(frame):
     assert [c.value_count for c in inferred] == [3 - values.count(None) for values in columns]
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_seed_changes_no_value(table, deliver, line_breaks):
+def test_numbers_too_long_for_a_decimal_keep_all_digits(table, deliver):
+    numbers = ["1" * 39, "9007199254740993", "0.10"]
+    load_seed(table, deliver(a="\n".join(["n", *numbers])))
+    assert_rows(table, [(number,) for number in numbers])
+
+
+@pytest.mark.parametrize("note", ["one line", "a\r\nb\n\n6|c|\r"])
+def test_a_seed_changes_no_value(table, deliver, note):
     files = deliver(
         "|",
+        mixed=f'id|code|day\n6|"{note}"|2020-01-02\r\n',
         marked='\ufeffid|code|day\r\n1|007|2020-01-01\r\n2|""|\r\n',
         plain='id|code|day\n3||\n4|" a|""b"" \\"|\n5| \\N |\n',
         empty="id|code|day\n",
     )
     assert_rows(
-        load_seed(table, files, {"CODE": "string"}, line_breaks=line_breaks),
+        load_seed(table, files, {"CODE": "string"}),
         [
             (1, "007", date(2020, 1, 1)),
             (2, "", None),
             (3, None, None),
             (4, ' a|"b" \\', None),
             (5, " \\N ", None),
+            (6, note, date(2020, 1, 2)),
         ],
     )
 
@@ -87,12 +95,24 @@ def test_a_flawed_seed_leaves_the_table_as_it_was(table, deliver):
         {"a": "id,code\n2,y,spare\n"},
         {"a": "id,code\ntwo,y\n"},
         {"a": "id,code\n2,3\n", "b": "code,id\n2,3\n"},
+        {"a": 'id,code\n2,"\n"\n', "b": "code,id\n2,3\n"},
+        {"a": 'id,code\n2,"never closed\n3,y\n'},
+        {"a": 'id,code\n2,"\n",spare\n'},
     ]:
         with pytest.raises(JOB_FAILURE):
             load_seed(table, deliver(**contents))
     assert_rows(table, [(1, "x")])
 
 
+@pytest.mark.parametrize("line", ["1.26,2020-01-01", "1.2,2021", "1.2,2020-01-01 10:00:00"])
+def test_a_reload_that_would_change_a_value_is_refused(table, deliver, line):
+    load_seed(table, deliver(a="price,day\n1.5,2020-01-01\n"))
+    load_seed(table, deliver(a="price,day\n2.50,2020-01-02\n"))
+    with pytest.raises(JOB_FAILURE, match="does not convert"):
+        load_seed(table, deliver(a=f"price,day\n{line}\n"))
+    assert_rows(table, [(2.5, date(2020, 1, 2))])
+
+
 def random_records(alphabet):
     chance = random.Random(4)
     records = [
@@ -111,12 +131,20 @@ def test_fields_are_split_as_the_csv_module_joined_them(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_quoted_line_breaks_are_read_as_line_feeds(spark, tmp_path, line_end):
+def test_quoted_line_breaks_survive_in_a_file_read_in_blocks(spark, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
     records = random_records(['"', ",", "\\", " ", "#", "x", "🌿", "\n", "\r"])
+    records += [["x\r\n" * 5000, "y", "z"]]
     with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows(records)
-    expected = [[text and text.replace(line_end, "\n") for text in row] for row in records[1:]]
-    assert_rows(CsvFiles(str(tmp_path)).records(spark, line_breaks=True), expected)
+    assert_rows(CsvFiles(str(tmp_path)).records(spark), records[1:])
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, deliver, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    records = deliver(a="id,size\n" + '1,"a ""b"""\n2,5" disk\n' * 500).records(spark)
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 2
+    assert_rows(records, [("1", 'a "b"'), ("2", '5" disk')] * 500)
 
 
 def test_lines_are_numbered_across_blocks_and_pieces(spark, tmp_path, settings):
@@ -158,6 +186,8 @@ def test_a_bad_file_adds_no_rows_and_stops_no_other(table, deliver):
         short="a|b\n4|5\n\n6\n7\n",
         other="a;b\n8|9\n",
         late="\na|b\n",
+        empty="",
+        _hidden="a|b\n10|11\n",
     )
     assert_rows(
         load_good_files(table, files, ["a", "b"]),
@@ -167,6 +197,10 @@ def test_a_bad_file_adds_no_rows_and_stops_no_other(table, deliver):
             ("short.csv", "bad_record", 0, 4),
             ("other.csv", "bad_header", 0, 1),
             ("late.csv", "bad_header", 0, 1),
+            ("empty.csv", "bad_header", 0, 1),
+            ("_hidden.csv", "bad_name", 0, None),
         ],
     )
     assert_rows(table, [("1|1", "2"), ("3", None)])
+    with pytest.raises(ConfigError, match="_hidden.csv"):
+        load_seed(table, files)

@@ -5,9 +5,12 @@ import itertools
 import pytest
 from pyspark.errors import AnalysisException
 
-from tablewright.errors import ConfigError, InvalidTarget
+from tablewright.errors import ConfigError, InvalidTarget, UnfinishedChange
 from tablewright.operators.build import build_table, build_temporary_table, build_view
+from tablewright.operators.deletions import ByKey
 from tablewright.operators.incremental import Load, load_batch
+from tablewright.quality.data_tests import not_null, run_tests
+from tablewright.quality.profile import profile_catalog
 from tablewright.session import scratch_folder, unique_name
 from tablewright.sources.external import register_source
 from tablewright.warehouse import Database, Layout, Partitioning, Writer
@@ -17,14 +20,20 @@ from tests.support import JOB_FAILURE, Stopped, assert_rows, bag, failing, names
 BY_GROUP = Layout(Partitioning("grp"))
 
 
-def stops(change, step, spark, monkeypatch):
-    """Runs ``change``, with every step of publishing from ``step`` on failing. Did it get there?"""
+def stops(change, step, spark, monkeypatch, once=False):
+    """Runs ``change``, and says whether it failed.
+
+    The process dies at step number ``step`` of publishing; or, with ``once``, only that step fails.
+    """
     steps = itertools.count()
 
     def guarded(action, counts=lambda *arguments: True):
         def run(*arguments):
-            if counts(*arguments) and next(steps) >= step:
-                raise Stopped
+            if counts(*arguments) and (number := next(steps)) >= step:
+                if not once:
+                    raise Stopped
+                if number == step:
+                    raise OSError("made to fail")
             return action(*arguments)
 
         return run
@@ -34,7 +43,7 @@ def stops(change, step, spark, monkeypatch):
         patched.setattr(Files, "move", guarded(Files.move))
         try:
             change()
-        except Stopped:
+        except (Stopped, OSError):
             return True
     return False
 
@@ -96,6 +105,38 @@ def test_a_stop_while_patching_leaves_all_of_the_patch_or_none(
     assert outcomes == {True, False}
 
 
+@pytest.mark.parametrize(
+    ("load", "after"),
+    [
+        (Load(), [(1, 1), (2, 2), (2, 3), (3, 4), (2, 1), (3, 2), (4, 5)]),
+        (Load(ByKey("id")), [(2, 3), (3, 4), (2, 1), (3, 2), (4, 5)]),
+    ],
+)
+@pytest.mark.parametrize("layout", [BY_GROUP, None])
+def test_a_failed_step_leaves_the_old_rows_and_a_retry_lands_once(
+    spark, table, frame, monkeypatch, layout, load, after
+):
+    before, batch = [(1, 1), (2, 2), (2, 3), (3, 4)], [(2, 1), (3, 2), (4, 5)]
+    build_table(table, frame("grp INT, id INT", *before), layout)
+    batch = frame("grp INT, id INT", *batch)
+    for step in itertools.count():
+        if not stops(lambda: load_batch(table, batch, load), step, spark, monkeypatch, once=True):
+            break
+        assert_rows(spark.sql(f"SELECT grp, id FROM {table}"), before)
+    assert step >= 2
+    assert_rows(table, after)
+
+
+def test_a_table_that_a_dead_job_left_half_changed_is_not_read(spark, table, frame, monkeypatch):
+    build_table(table, frame("grp INT, id INT", (1, 1), (2, 2)), BY_GROUP)
+    batch = frame("grp INT, id INT", (2, 1), (1, 2))
+    assert stops(lambda: load_batch(table, batch, Load(ByKey("id"))), 4, spark, monkeypatch)
+    with pytest.raises(UnfinishedChange):
+        table.read()
+    Writer(table)
+    assert_rows(table, [(1, 1), (2, 2)])
+
+
 def test_tables_come_back_in_a_catalog_that_never_saw_them(spark, frame, tmp_path):
     (tmp_path / "not_ours").mkdir()
     first = Database.open(spark, unique_name("first"), str(tmp_path))["pages"]
@@ -152,6 +193,30 @@ def test_dropping_a_source_spares_its_files(table, frame, tmp_path):
     assert list(path.glob("*.parquet"))
 
 
+@pytest.mark.parametrize("schema", [None, "grp INT, id INT"])
+def test_a_partitioned_source_follows_its_folder(database, table, frame, tmp_path, schema):
+    def add(*rows):
+        frame("id INT, grp INT", *rows).write.parquet(str(tmp_path), "append", partitionBy="grp")
+
+    add((1, 1), (None, 2))
+    register_source(table, str(tmp_path), schema)
+    view = build_view(database["staged"], f"SELECT * FROM {table}")
+    assert_rows(view, [(1, 1), (None, 2)])
+    add((None, 1), (3, None))
+    register_source(table, str(tmp_path), schema)
+    assert_rows(view, [(1, 1), (None, 2), (None, 1), (3, None)])
+    assert profile_catalog([table]).first().row_count == 4
+    assert run_tests([not_null(view, "id")]).first().failures == 2
+    frame("id INT, grp INT", (4, 2)).write.parquet(str(tmp_path), "overwrite", partitionBy="grp")
+    assert_rows(register_source(table, str(tmp_path), schema), [(4, 2)])
+
+
+def test_a_source_may_get_its_first_partition_later(table, frame, tmp_path):
+    assert_rows(register_source(table, str(tmp_path), "id INT, grp INT"), [])
+    frame("id INT, grp INT", (1, 2)).write.parquet(str(tmp_path), "append", partitionBy="grp")
+    assert_rows(register_source(table, str(tmp_path)), [(1, 2)])
+
+
 def test_a_temporary_table_is_stored_once_and_cannot_be_replicated(spark):
     name = unique_name("temporary")
     stored = build_temporary_table(name, spark.sql("SELECT current_timestamp() AS at"))
@@ -165,6 +230,8 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark, monkeypatch):
     assert scratch_folder(spark, "x").startswith("hdfs://cluster/shared/tablewright/x_")
     monkeypatch.setattr(spark.conf, "get", lambda name, default: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert "/tablewright-" in scratch_folder(spark, "x")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ConfigError):
         scratch_folder(spark, "x")
