@@ -125,12 +125,12 @@ def _stretches_with_shared_cores(texts: DataFrame, length: int, core_length: int
     places = store(texts.mapInArrow(listing, _STRETCH), "places")
     shared = places.groupBy("core").agg(F.sum("copies").alias("uses")).where(F.col("uses") > 1)
     wanted = (
-        join_summary(places, shared, "core", "left_semi")
+        join_summary(places, shared, "core", "inner")
         .groupBy("owner")
-        .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
+        .agg(F.collect_set(F.struct(*_PLACE, "uses")).alias("places"))
     )
     stretches = join_summary(texts, wanted, "owner", "inner").mapInArrow(
-        partial(_copy_stretches, length=length), f"{_STRETCH}, bytes BINARY"
+        partial(_copy_stretches, length=length), f"{_STRETCH}, uses BIGINT, bytes BINARY"
     )
     run_on = (F.col("copies") - 1) * F.col("windows")
     return _store_with_digest(stretches.withColumn("run_on", run_on))
@@ -142,23 +142,37 @@ def _store_with_digest(stretches: DataFrame) -> DataFrame:
     return store(stretches.withColumn("digest", digest), "stretches")
 
 
-def _repeated_windows(stretches: DataFrame, length: int, slack: int, max_variants: int) -> DataFrame:
+def _repeated_windows(stretches: DataFrame, length: int, slack: int, limit: int) -> DataFrame:
     """The ``first`` and ``last`` start of runs of repeated windows, within each ``owner``.
 
-    ``slack`` is by how much a window is longer than its core. A stretch that stands for a periodic
-    run reaches ``run_on`` bytes further than its own windows.
+    The stretches of a core with few ``uses`` go straight to its task, in a single shuffle.
     """
-    variants = stretches.groupBy("digest", "core", "lead", "windows", "bytes")
-    variants = store(variants.agg(F.sum("copies").alias("copies")), "variants")
-    crowded = variants.groupBy("core").count().where(F.col("count") > max_variants)
-    if slack and crowded.count():
-        shorter = slack // _PARTS_PER_SPLIT
-        parts = _split(join_summary(variants, crowded, "core", "left_semi"), length, shorter)
-        found = _search(join_summary(variants, crowded, "core", "left_anti"), length).union(
-            _repeated_windows(_store_with_digest(parts), length, shorter, max_variants)
-        )
-    else:
-        found = _search(variants, length)
+    is_rare = F.col("uses") <= limit
+    found = _search(_variants(stretches.where(is_rare).repartition("core")), length)
+    found = found.union(_search_frequent(stretches.where(~is_rare), length, slack, limit))
+    return _in_owners(stretches, found)
+
+
+def _search_frequent(stretches: DataFrame, length: int, slack: int, limit: int) -> DataFrame:
+    """Like ``_search``, for cores with any number of uses, ``slack`` bytes shorter than windows."""
+    variants = store(_variants(stretches), "variants")
+    crowded = variants.groupBy("core").count().where(F.col("count") > limit)
+    if not slack or not crowded.count():
+        return _search(variants, length)
+    slack //= _PARTS_PER_SPLIT
+    parts = _split(join_summary(variants, crowded, "core", "left_semi"), length, slack)
+    parts = _store_with_digest(parts)
+    found = _search(join_summary(variants, crowded, "core", "left_anti"), length)
+    return found.union(_in_owners(parts, _search_frequent(parts, length, slack, limit)))
+
+
+def _variants(stretches: DataFrame) -> DataFrame:
+    equal = stretches.groupBy("core", "digest", "lead", "windows", "bytes")
+    return equal.agg(F.sum("copies").alias("copies"))
+
+
+def _in_owners(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """A stretch that stands for a periodic run reaches ``run_on`` bytes beyond its own windows."""
     return stretches.join(found, "digest").select(
         "owner",
         (F.col("start") + F.col("first")).alias("first"),
