@@ -24,6 +24,7 @@ UNKNOWN = "UNKNOWN"
 
 # A sentence ends at its mark, unless that abbreviates "version", or at a line without words.
 _SENTENCE_END = r"(?<!\bv|\bver)[.!?]\s|\n[ \t\r#*/;%-]*+\n"
+_SPDX_TAG = r"spdx-license-identifier:.*"
 _PUNCTUATION = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
 
 
@@ -88,11 +89,15 @@ def _sentence_identifiers(
         return F.coalesce(F.regexp_substr(F.array_join(known, " "), F.lit(".+")), unknown)
 
     texts = F.filter(F.array(F.lower(text)), may_matter)
-    pieces = F.flatten(F.transform(texts, lambda whole: F.split(whole, _SENTENCE_END)))
+    pieces = F.flatten(F.transform(texts, _split_sentences))
     identifiers = F.transform(F.transform(F.filter(pieces, may_matter), _normalised), identify)
     return F.regexp_extract_all(F.array_join(identifiers, " "), F.lit(r"(\w+)"))
 
 
+def _split_sentences(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, _SPDX_TAG, "$0. "), _SENTENCE_END)
+
+
 def _normalised(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(sentence, _PUNCTUATION, " "))
     return F.replace(words, F.lit("licence"), F.lit("license"))

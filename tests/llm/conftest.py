@@ -8,8 +8,8 @@ from tablewright.llm.queries import TOKENIZER
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(test_data):
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
