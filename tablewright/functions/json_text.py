@@ -34,7 +34,8 @@ _GRAMMAR = {
 def is_json(text: ColumnOrName) -> Column:
     """Whether the whole text is exactly one JSON value, scalars included; null for null.
 
-    Spark's parser decides, except that a long text which it rejects is checked again without limits.
+    Spark's parser decides, except that a long text which it rejects is checked again without
+    limits.
     """
     text = as_column(text)
     rechecked = (F.length(text) > _WITHIN_LIMITS) & _follows_grammar(text)
@@ -61,4 +62,5 @@ def _follows_grammar(text: Column) -> Column:
         instead = F.try_element_at(grammar, F.concat(expected.substr(1, 1), kind))
         return F.concat(instead, F.substr(expected, F.lit(2)))
 
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN)), F.lit("V"), advance).eqNullSafe("")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN))
+    return F.aggregate(tokens, F.lit("V"), advance).eqNullSafe("")

@@ -95,7 +95,9 @@ def backfill_history(
     return history
 
 
-def apply_change_set(history: Relation, changes: DataFrame, spec: Snapshot, now: Moment) -> Relation:
+def apply_change_set(
+    history: Relation, changes: DataFrame, spec: Snapshot, now: Moment
+) -> Relation:
     """Applies the ``changes`` of the run at ``now`` to a stored history; see ``apply_changes``.
 
     Closed versions are neither read nor rewritten. If the history has had that run or a later one,
@@ -105,7 +107,8 @@ def apply_change_set(history: Relation, changes: DataFrame, spec: Snapshot, now:
     if (last_run := writer.note(_LAST_RUN)) and as_utc(now) <= as_utc(last_run):
         return history
     if not writer.stored:
-        _begin(writer, apply_changes(changes.drop("change_type").limit(0), changes, spec), spec, now)
+        no_versions = changes.drop("change_type").limit(0)
+        _begin(writer, apply_changes(no_versions, changes, spec), spec, now)
         return history
     by_state = writer.stored.layout.partitioning == _layout(spec).partitioning
     writer.rewrite(

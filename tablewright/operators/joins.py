@@ -16,10 +16,11 @@ MAX_REPLICATED_BYTES = 128 * 1024 * 1024
 def join_sharded(left: Relation, right: Relation, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The inner join of two tables on their shard keys. Columns are ``left.X`` and ``right.X``.
 
-    Each task joins one shard of both, so neither table is shuffled. A key with over ``hot_key_rows``
-    rows, and more than a mean shard has, would keep its task running long after the others. Its rows
-    are read where they lie by many tasks, which are sent the other table's rows of that key. Only
-    if those exceed ``MAX_REPLICATED_BYTES`` are that key's rows shuffled. Null keys never count.
+    Each task joins one shard of both, so neither table is shuffled. A key with over
+    ``hot_key_rows`` rows, and more than a mean shard has, would keep its task running long after
+    the others. Its rows are read where they lie by many tasks, which are sent the other table's
+    rows of that key. Only if those exceed ``MAX_REPLICATED_BYTES`` are that key's rows shuffled.
+    Null keys never count.
     """
     first, second = _Side(left, "left"), _Side(right, "right")
     if not first.shards or (first.shards, first.key_types) != (second.shards, second.key_types):

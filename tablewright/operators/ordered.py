@@ -20,7 +20,7 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class By:
-    """An order by a SQL expression. Nulls count as smallest unless ``nulls_last`` says otherwise."""
+    """An order by a SQL expression. Without ``nulls_last``, nulls count as the smallest."""
 
     expression: str
     descending: bool = False
@@ -74,9 +74,9 @@ def list_values(
 ) -> DataFrame:
     """One row per group, with its non-null values joined as text in the given ``order``.
 
-    Ordinary groups take one aggregation. One with over ``hot_group_rows`` rows, and more than a mean
-    task gets, is sorted in ranges of the whole order, and only finished pieces meet in one task.
-    ``totals`` are counts or sums to compute on the way.
+    Ordinary groups take one aggregation. One with over ``hot_group_rows`` rows, and more than a
+    mean task gets, is sorted in ranges of the whole order, and only finished pieces meet in one
+    task. ``totals`` are counts or sums to compute on the way.
     """
     names, order, totals = list(map(quoted, as_tuple(group))), _as_order(order), totals or {}
     listed = [_joined(value, order, delimiter).alias(name)]
@@ -86,7 +86,8 @@ def list_values(
         return rows.groupBy(names).agg(*listed)
 
     is_hot = F.xxhash64(*names).isin(hot) if names else F.lit(True)
-    in_ranges = sort_evenly(rows.where(is_hot), [*map(F.col, names), *(by.column() for by in order)])
+    whole_order = [*map(F.col, names), *(by.column() for by in order)]
+    in_ranges = sort_evenly(rows.where(is_hot), whole_order)
     pieces = in_ranges.withColumn("_range", F.spark_partition_id()).groupBy(*names, "_range")
     large = (
         pieces.agg(*listed)
@@ -119,8 +120,9 @@ def list_first_values(
         raise ConfigError("cutting a list needs a limit of 0 or more, and a delimiter")
     group, order = list(map(quoted, as_tuple(group))), _as_order(order)
     values_first = [as_column(value).isNull(), *(by.column() for by in order)]
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(values_first))
     return (
-        rows.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(values_first)))
+        rows.withColumn("_rank", rank)
         .where(F.col("_rank") <= limit + 1)
         .groupBy(group)
         .agg(F.substring_index(_joined(value, order, delimiter), delimiter, limit).alias(name))

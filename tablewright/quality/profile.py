@@ -19,8 +19,9 @@ _SKETCH_BITS = 14
 def profile_catalog(relations: Sequence[Relation]) -> DataFrame:
     """One row per column of each relation.
 
-    Gives ``database_name``, ``relation_name``, ``kind``, ``column_name``, ``column_index`` (from 1),
-    ``column_type``, ``column_comment``, ``row_count`` and ``null_count``. Names are in lower case.
+    Gives ``database_name``, ``relation_name``, ``kind``, ``column_name``, ``column_index`` (from
+    1), ``column_type``, ``column_comment``, ``row_count`` and ``null_count``. Names are in lower
+    case.
     """
     if not relations:
         raise ConfigError("there are no relations to describe")

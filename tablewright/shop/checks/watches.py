@@ -25,9 +25,9 @@ def report_on_event_folder(
 ) -> DataFrame:
     """Stages, tests and summarizes all that a folder of events now holds; returns all reports.
 
-    The folder is partitioned by ``EVENT_PARTITIONS``, and its owner may add and remove files between
-    runs. Each run adds its rows to ``event_tests`` and ``event_reports``, once however often it is
-    repeated. The view ``stg_events`` is defined by the first.
+    The folder is partitioned by ``EVENT_PARTITIONS``, and its owner may add and remove files
+    between runs. Each run adds its rows to ``event_tests`` and ``event_reports``, once however
+    often it is repeated. The view ``stg_events`` is defined by the first.
     """
     source = register_source(database["events"], folder, f"{SCHEMAS['shop_events']}, load_day DATE")
     staged = database["stg_events"]

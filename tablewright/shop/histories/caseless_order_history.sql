@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT extracted_at, row_number() OVER in_turn AS run_no, lead(extracted_at) OVER in_turn AS next_at
+    SELECT extracted_at, row_number() OVER in_turn AS run_no,
+           lead(extracted_at) OVER in_turn AS next_at
     FROM (SELECT DISTINCT extracted_at FROM order_extracts)
     WINDOW in_turn AS (ORDER BY extracted_at)
 ), sightings AS (

@@ -22,8 +22,8 @@ def hot_key_hashes(
 ) -> set[int]:
     """The ``xxhash64`` of the keys that hold over ``share`` of the rows, and over ``min_rows``.
 
-    They are estimated from a sample, and there are at most ``1 / share`` of them. Without ``nulls``,
-    keys that have a null are left out.
+    They are estimated from a sample, and there are at most ``1 / share`` of them. Without
+    ``nulls``, keys that have a null are left out.
     """
     total = rows.count()
     threshold = max(total * share, min_rows)

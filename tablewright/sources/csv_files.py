@@ -69,7 +69,7 @@ class CsvFiles:
         return records
 
     def unread_files(self, spark: SparkSession) -> dict[str, int]:
-        """The sizes of the files that Spark passes over: empty ones, and hidden ones like ``_a``."""
+        """The sizes of the files that Spark passes over: those empty, or named like ``_a``."""
         return {
             name: size
             for name, size in Files(spark, self.path).file_sizes(self.path).items()
@@ -125,7 +125,8 @@ class CsvFiles:
         odd = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"')))) % 2
         lines = materialize(self._placed(spark).withColumn("odd", odd), "csv_lines")
         in_file = Window.partitionBy("block.file_path").orderBy("block")
-        blocks = lines.groupBy("block").agg(F.sum("odd").alias("odd"), F.min("place").alias("first"))
+        totals = F.sum("odd").alias("odd"), F.min("place").alias("first")
+        blocks = lines.groupBy("block").agg(*totals)
         blocks = blocks.select(
             "block",
             (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"),

@@ -65,7 +65,8 @@ def test_only_a_hot_group_is_cut_into_ranges_even_of_texts_that_begin_alike(spar
     ],
 )
 def test_lists_follow_any_order_and_limit_0_is_none(frame, order, expected):
-    rows = frame("key INT, at INT, value STRING", (1, -2, "a"), (1, 1, "b"), (1, 2, "c"), (1, None, "n"))
+    members = [(1, -2, "a"), (1, 1, "b"), (1, 2, "c"), (1, None, "n")]
+    rows = frame("key INT, at INT, value STRING", *members)
     assert_rows(list_first_values(rows, "key", "value", order, limit=0), [(1, expected)])
     assert_rows(list_first_values(rows, "key", "value", order, limit=2), [(1, expected[:3])])
     assert_rows(list_values(rows, [], "value", order), [(expected,)])

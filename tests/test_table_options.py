@@ -165,7 +165,7 @@ def test_a_second_run_at_one_moment_must_change_nothing(table, frame):
     assert_rows(table.read().select("id", "value", "valid_to"), [(1, 1, None)])
 
 
-def test_a_change_set_applies_once_and_leaves_closed_versions_in_their_files(database, table, frame):
+def test_a_change_set_applies_once_and_keeps_the_closed_files(database, table, frame):
     spec = Snapshot("id", "value")
     for day in (1, 2):
         run_snapshot(table, frame(ROW, (1, day)), spec, jan(day))
