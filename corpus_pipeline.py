@@ -35,12 +35,12 @@ REPEAT_BYTES = 250
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops what a model of the folder's labels finds toxic. Null and empty texts count as clean."""
+    """Drops what a model of the folder's labels finds toxic. Null and empty texts are clean."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, with the smallest id, of each group of copies. Wordless texts are no copies."""
+    """Keeps one row, with the smallest id, of each group of copies, and all wordless texts."""
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 

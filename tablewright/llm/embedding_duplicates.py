@@ -1,9 +1,10 @@
 """Grouping embeddings by cosine similarity, exactly, from products of 8-bit codes.
 
-A unit vector is ``scale * code`` plus a remainder whose length, its *error*, is known. The cosine of
-two vectors differs from the product of their scaled codes by at most ``e + f + e * f`` for errors
-``e`` and ``f``. Every pair of tiles meets as codes, a quarter of the bytes. Full vectors travel
-only for the few rows that this bound leaves a partner, and only those pairs are computed again.
+A unit vector is ``scale * code`` plus a remainder whose length, its *error*, is known. The cosine
+of two vectors differs from the product of their scaled codes by at most ``e + f + e * f`` for
+errors ``e`` and ``f``. Every pair of tiles meets as codes, a quarter of the bytes. Full vectors
+travel only for the few rows that this bound leaves a partner, and only those pairs are computed
+again.
 
 No pair is missed, so the products grow with the square of the number of distinct vectors. Tasks
 return counts and a spanning forest, never the pairs.
@@ -131,8 +132,8 @@ def _suspects(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     with_earlier = F.transform(F.sequence(first, tile), lambda other: other * count + tile)
     left = tiles.select(F.explode(with_later).alias("pair"), F.col("members").alias("left"))
     right = tiles.select(F.explode(with_earlier).alias("pair"), F.col("members").alias("right"))
-    # These rows are few and costly, so the number of tasks must not follow their bytes.
-    pairs = left.repartition(shuffle_width(nodes), "pair").join(right, "pair")
+    # These rows are few and costly, so Spark must neither broadcast nor coalesce them.
+    pairs = left.repartition(shuffle_width(nodes), "pair").join(right.hint("merge"), "pair")
     return pairs.mapInArrow(
         partial(_screen, threshold=threshold, tiles=count),
         "pair BIGINT, node BIGINT, is_right BOOLEAN",
@@ -168,7 +169,7 @@ def _confirm(batches: Batches, threshold: float) -> Batches:
         suspects = suspects.sort_by("is_right")
         vectors = _rescaled(*as_matrices(suspects["vector"]))
         lengths, coded = np.linalg.norm(vectors, axis=1), quantise(vectors)
-        shift = -suspects["is_right"].true_count % len(suspects)
+        shift = suspects["is_right"].false_count if suspects["is_right"].true_count else 0
         sides = (coded.slice(0, shift), coded.slice(shift)) if shift else (coded, None)
 
         copies, labels = suspects["copies"].to_numpy(), suspects["node"].to_numpy().copy()

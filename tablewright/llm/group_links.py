@@ -73,7 +73,7 @@ def _tiles_with_outsiders() -> Column:
     is_main = F.col("component") == F.col("main")
     own = F.when(is_main, outside + _block_among(inside)).otherwise(_block_among(outside))
     partners = F.sequence(F.lit(0), F.when(is_main, outside).otherwise(outside + inside) - 1)
-    return F.transform(partners, lambda other: F.greatest(own, other) * outside + F.least(own, other))
+    return F.transform(partners, lambda met: F.greatest(own, met) * outside + F.least(own, met))
 
 
 def _link_tiles(

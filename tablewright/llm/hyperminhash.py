@@ -1,8 +1,8 @@
 """HyperMinHash sketches of sets of 64-bit hashes (Yu and Weber, 2017).
 
-The top bits of a hash choose a bucket, and each bucket keeps its smallest hash like a floating-point
-number: a count of leading zeros and the next ten bits. A register is 16 bits instead of 64, at the
-price of accidental matches, whose expected number is known and is subtracted.
+The top bits of a hash choose a bucket, and each bucket keeps its smallest hash like a
+floating-point number: a count of leading zeros and the next ten bits. A register is 16 bits instead
+of 64, at the price of accidental matches, whose expected number is known and is subtracted.
 """
 
 from __future__ import annotations

@@ -237,7 +237,8 @@ class _FullSets:
         self.holder, self.threshold = np.full(len(uses), -1, np.int32), threshold
 
     def __call__(self, member: int, others: np.ndarray) -> np.ndarray:
-        others = self._reaching(member, others, np.minimum(self.shared[member], self.shared[others]))
+        at_most = np.minimum(self.shared[member], self.shared[others])
+        others = self._reaching(member, others, at_most)
         self.holder[self.numbers[self.starts[member] : self.starts[member + 1]]] = member
         theirs = self.numbers[ranges(self.starts[others], self.shared[others])]
         common = row_sums(self.holder[theirs] == member, offsets_of(self.shared[others]), np.int64)

@@ -44,7 +44,8 @@ def pack_documents(
 
     The columns are a unique ``sequence_id``, ``n_tokens`` without padding, the padded ``ids`` as
     little-endian unsigned 32-bit integers, and ``pieces``. A piece says that ``length`` ids, from
-    ``start`` among the ``doc_tokens`` ids of document ``doc_id``, lie at ``offset`` in the sequence.
+    ``start`` among the ``doc_tokens`` ids of document ``doc_id``, lie at ``offset`` in the
+    sequence.
 
     Every id lands in exactly one piece. A document is cut if it is too long, or if it would leave
     over ``max_padding`` of its place empty; then it fills a place of the next class and the rest is

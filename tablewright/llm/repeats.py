@@ -211,7 +211,8 @@ def _search(variants: DataFrame, length: int) -> DataFrame:
     def search(batches: Batches) -> Batches:
         return (_search_together(batch, length) for batch in _whole_cores(batches))
 
-    return in_groups(variants, "core").mapInArrow(search, "digest BINARY, first BIGINT, last BIGINT")
+    by_core = in_groups(variants, "core")
+    return by_core.mapInArrow(search, "digest BINARY, first BIGINT, last BIGINT")
 
 
 def _list_stretches(batches: Batches, length: int, core_length: int) -> Batches:

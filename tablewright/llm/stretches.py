@@ -20,9 +20,9 @@ def find_stretches(
 ) -> Iterator[dict[str, np.ndarray]]:
     """The stretches of the texts that lie in ``data`` between the ``offsets``, in columns.
 
-    A stretch has ``windows`` windows, of which the first begins at ``start`` in text number ``text``
-    and ``lead`` bytes before the core; ``core`` is its hash. In periodic text one row stands for
-    several ``copies`` that follow each other directly.
+    A stretch has ``windows`` windows, of which the first begins at ``start`` in text number
+    ``text`` and ``lead`` bytes before the core; ``core`` is its hash. In periodic text one row
+    stands for several ``copies`` that follow each other directly.
     """
     sizes = np.diff(offsets)
     windows = np.maximum(sizes - length + 1, 0)

@@ -184,7 +184,7 @@ def _shares(
 
 
 def _g_statistic(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The likelihood-ratio test of whether, per class, ``having`` of ``texts`` is the same share."""
+    """The likelihood-ratio test of whether ``having`` is one share of each class's ``texts``."""
     statistic = np.zeros(having.shape[1])
     for observed in (having, texts - having):
         for cell, share in zip(observed, texts / max(texts.sum(), 1)):

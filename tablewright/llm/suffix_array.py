@@ -27,12 +27,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 def count_windows(cells: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
     """For each byte that starts a window of ``length`` bytes, the total weight of equal windows.
 
-    ``cells`` is the text in rows no wider than ``length``. ``weights`` is positive at the bytes that
-    start a window and 0 elsewhere. Windows are compared with those that start in the same column,
-    so that a whole row can be one symbol of the suffix array.
+    ``cells`` is the text in rows no wider than ``length``. ``weights`` is positive at the bytes
+    that start a window and 0 elsewhere. Windows are compared with those that start in the same
+    column, so that a whole row can be one symbol of the suffix array.
 
-    A window that starts ``head`` bytes before a row equals another if their rows lie in one interval
-    of the suffix array with ``length - head`` bytes in common, and the rows before end alike.
+    A window that starts ``head`` bytes before a row equals another if their rows lie in one
+    interval of the suffix array with ``length - head`` bytes in common, and the rows before end
+    alike.
     """
     width = cells.shape[1]
     counts = np.zeros(len(weights), np.int64)

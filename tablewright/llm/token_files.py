@@ -43,7 +43,8 @@ def write_token_files(
 
     Executors write the shards through PyArrow, so the folder must be on a shared mount, HDFS or an
     object store. One that already has a manifest is refused. A null or empty text is just the end
-    id. Null ids come last, and rows with the same id are all written, ordered by a hash of the text.
+    id. Null ids come last, and rows with the same id are all written, ordered by a hash of the
+    text.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)

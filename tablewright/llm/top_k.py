@@ -82,7 +82,8 @@ def top_k_search(
     cutoffs = _best(heads, k, F.desc("score")).where(F.col("rank") == k)
     cutoffs = cutoffs.select(F.col("query").alias("row"), F.col("score").alias("cutoff"))
 
-    collected = sent_to_all_tiles(store(queries.join(cutoffs, "row", "left"), "cutoffs")).mapInArrow(
+    with_cutoffs = store(queries.join(cutoffs, "row", "left"), "cutoffs")
+    collected = sent_to_all_tiles(with_cutoffs).mapInArrow(
         partial(_collect_entries, lists=lists, k=k),
         "query BIGINT, query_id BIGINT, candidate BIGINT, vec_id BIGINT, score BIGINT",
     )

@@ -34,8 +34,9 @@ def fit_toxicity_model(
     ``sample_bytes`` in all, half for either class. They are weighted to restore the true share of
     toxic ones.
 
-    Labels with a null id or value are ignored, and an id with both labels is toxic. Equal rows count
-    once. With one class only, every text gets that class; with no labels, every text is clean.
+    Labels with a null id or value are ignored, and an id with both labels is toxic. Equal rows
+    count once. With one class only, every text gets that class; with no labels, every text is
+    clean.
     """
     value = as_column(label).cast("int")
     by_id = labels.where(value.isin(0, 1)).groupBy(id_of(id).alias("id"))

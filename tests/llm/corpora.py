@@ -17,7 +17,8 @@ _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed, n_words):
     """Made-up words, of which few repeat."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioulmnrstüé", k=rng.randint(2, 8))) for _ in range(n_words))
+    words = (rng.choices("aeioulmnrstüé", k=rng.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_documents():
@@ -33,7 +34,7 @@ def odd_documents():
         (904, prose("one id", 20)),
         (904, prose("two texts", 20)),
         (-(2**63), "One"),
-        (2**63 - 1, "ÄÖ nul\0 \x1c no break  😀 漢字 it's  <|endoftext|>\n\n end "),
+        (2**63 - 1, "ÄÖ nul\0 \x1c no\u00a0break\u2003 😀 漢字 it's  <|endoftext|>\n\n end "),
         (905, prose("long", 60_000)),
     ]
 
@@ -54,7 +55,7 @@ def words_of(text):
 
 
 def smallest_reachable(ids, links):
-    """For each position in ``ids``, the smallest id that the ``links`` between positions lead to."""
+    """For each position in ``ids``, the smallest id that ``links`` between positions lead to."""
     groups = [{place} for place in range(len(ids))]
     for a, b in links:
         if groups[a] is not groups[b]:

@@ -29,7 +29,9 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, frame, tmp_pa
     for name, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1], str(tmp_path)), name))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    clean, unique, trimmed, mixed = (Counter(r[:2] for r in each.collect()) for each in results[1:-1])
+    clean, unique, trimmed, mixed = (
+        Counter(row[:2] for row in result.collect()) for result in results[1:-1]
+    )
 
     assert Counter(texts) - clean == Counter(texts[:300:5])
     assert clean - unique == Counter([*planted[:2], (903, prose("twice", 90))])

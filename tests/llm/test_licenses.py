@@ -28,6 +28,7 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GPL = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation; {}."""
+OR_LATER = "either version 2.1 of the License, or (at your option) any later version"
 
 NOTICES = {
     BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_NAMES: (["BSD-3-Clause"], False),
@@ -42,11 +43,8 @@ NOTICES = {
     "# SPDX-License-Identifier: MIT\nimport os": (["MIT"], False),
     "SPDX-License-Identifier: GPL-3.0-or-later": (["GPL-3.0-or-later"], False),
     GPL.format("", "version 2 of the License"): (["GPL-2.0-only"], False),
-    GPL.format("Lesser ", "either version 2.1 of the License, or (at your option) any later version"): (
-        ["LGPL-2.1-or-later"],
-        False,
-    ),
-    "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], False),
+    GPL.format("Lesser ", OR_LATER): (["LGPL-2.1-or-later"], False),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], False),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], False),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], False),
     "Available under a Creative Commons Attribution-ShareAlike License": (["CC-BY-SA"], False),

@@ -34,7 +34,8 @@ def rows():
 
 @pytest.mark.parametrize("share, max_repeats", [(0.4, 1), (1.5, 2), (9, 2.5)])
 def test_sources_come_within_half_a_document_of_their_targets(spark, rows, share, max_repeats):
-    plan = plan_mix(documents(spark, rows, SCHEMA), WEIGHTS, share, max_repeats, fan_in=10).collect()
+    docs = documents(spark, rows, SCHEMA)
+    plan = plan_mix(docs, WEIGHTS, share, max_repeats, fan_in=10).collect()
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))

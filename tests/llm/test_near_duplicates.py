@@ -65,7 +65,9 @@ def test_pairs_near_the_threshold_share_a_band_and_are_estimated_well(own, commo
     left, right = sketch_pairs(1000, own, common)
     width, size = hyperminhash.band_width(0.85, 1e-6), np.array([own + common])
     shared = hyperminhash.band_keys(left, width) == hyperminhash.band_keys(right, width)
-    estimates = [hyperminhash.estimate_jaccard(a, size[0], b[None], size) for a, b in zip(left, right)]
+    estimates = [
+        hyperminhash.estimate_jaccard(a, size[0], b[None], size) for a, b in zip(left, right)
+    ]
     assert shared.any(axis=1).all()
     assert np.mean(estimates) == pytest.approx(common / (common + 2 * own), abs=0.005)
 
@@ -104,7 +106,8 @@ def test_a_crowd_of_copies_on_both_sides_of_the_threshold(spark, block_docs):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b = prose("a", 50), prose("b", 50)
-    rows = [(3, a), (2, a + " x"), (2, a + " x"), (None, a), (None, b), (None, b), (5, ""), (6, None)]
+    rows = [(3, a), (2, a + " x"), (2, a + " x"), (None, a), (None, b), (None, b)]
+    rows += [(5, ""), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows))
     assert_rows(kept.select("doc_id", "text"), [(2, a + " x"), (None, b), (5, ""), (6, None)])
     assert_extras_survive(kept)

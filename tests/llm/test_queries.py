@@ -39,7 +39,7 @@ def test_query_matches_its_sql(spark, corpus_dir, query):
 def test_checksums_are_those_of_the_tokenizer_s_ids(spark, corpus_dir, texts, encode):
     ids = {doc_id: encode(text) for doc_id, text in texts.items()}
     starts = np.cumsum([0, *(len(each) + 1 for each in ids.values())])
-    expected = [(i, start, len(ids[i]) + 1, checksum([*ids[i], 0])) for i, start in zip(ids, starts)]
+    expected = [(i, at, len(ids[i]) + 1, checksum([*ids[i], 0])) for i, at in zip(ids, starts)]
     assert_rows(queries.token_file_index(spark, corpus_dir), expected)
 
     pieces = queries.packed_pieces(spark, corpus_dir).collect()

@@ -31,7 +31,7 @@ def some_documents():
 def test_ids_are_those_of_the_whole_texts(normalizer, monkeypatch):
     monkeypatch.setattr(tokenizer, "sized_batches", lambda batches, column: batches)
     monkeypatch.setattr(tokenizer, "_MAX_KNOWN_PIECES", 5000)
-    parts = [*"   \n\n\t\r.,'as1é漢\0\x1c\x85\xa0 　—", "ll", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r.,'as1é漢\0\x1c\x85\xa0\u2003\u3000—", "ll", "the", "<|endoftext|>"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(8000)]
     definition = json.loads(load_encoder(TOKENIZER, 0).definition) | {"normalizer": normalizer}
@@ -82,8 +82,8 @@ def test_every_id_is_packed_once_and_little_is_padding(spark, encode):
 
 
 def test_a_class_fills_sequences_with_its_number_of_whole_documents(spark):
-    lengths = "array(60, 40, 30, 7)[CAST(id % 4 AS INT)]"
-    docs = spark.range(0, 336, 1, 2).selectExpr("id AS doc_id", f"repeat(' a', {lengths} - 1) AS text")
+    text = "repeat(' a', array(60, 40, 30, 7)[CAST(id % 4 AS INT)] - 1) AS text"
+    docs = spark.range(0, 336, 1, 2).selectExpr("id AS doc_id", text)
     packed = pack_documents(docs, load_encoder(TOKENIZER, 1), 100, max_padding=1)
     contents = Counter(tuple(piece.length for piece in row.pieces) for row in packed.collect())
     assert contents == {(60,): 84, (40,) * 2: 42, (30,) * 3: 28, (7,) * 14: 6}
