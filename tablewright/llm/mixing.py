@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tablewright.columns import as_column
 from tablewright.errors import ConfigError
 from tablewright.llm.frames import KEY_TYPE, annotate, row_key, store, text_of
-from tablewright.llm.words import count_words
-from tablewright.session import report_rows, unique_name
+from tablewright.session import unique_name
 from tablewright.skew import join_summary
 
+# A word is a run of characters between ASCII white space.
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def plan_mix(
     docs: DataFrame,
@@ -53,7 +55,7 @@ def plan_mix(
     sizes = docs.select(
         key.alias("key"),
         _source_key(source).alias("source"),
-        count_words(text_of(text)).alias("size"),
+        F.regexp_count(text_of(text), F.lit(_WORD)).cast("long").alias("size"),
     )
     units = store(sizes.groupBy(sizes.columns).agg(F.sum("size").alias("words")), "mix_sizes")
     sources = _with_targets(_weighed_sources(units, weights), share, max_repeats)
@@ -90,7 +92,8 @@ def _source_key(source: str) -> Column:
 
 def _weighed_sources(units: DataFrame, weights: Mapping | DataFrame) -> DataFrame:
     if isinstance(weights, Mapping):
-        weights = report_rows(units.sparkSession, weights.items(), "source STRING, weight DOUBLE")
+        pairs = F.arrays_zip(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
+        weights = units.sparkSession.tvf.inline(pairs).toDF("source", "weight")
     by_source = weights.groupBy(_source_key("source").alias("source"))
     sources = (
         units.groupBy("source")

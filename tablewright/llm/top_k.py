@@ -75,7 +75,7 @@ def top_k_search(
         blocks, _ = pack_tiles(asking, "row", tile_rows)
         every_tile = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1).cast("long")))
         sent = blocks.select(F.col("members").alias("queries"), every_tile.alias("tile"))
-        return sent.join(tiles, "tile")
+        return sent.join(tiles.hint("merge"), "tile")
 
     gather = partial(_gather_heads, lists=lists, depth=min(k, 2 * k // n_tiles + 1))
     heads = sent_to_all_tiles(queries).mapInArrow(gather, "query BIGINT, score BIGINT")

@@ -31,8 +31,8 @@ def fit_toxicity_model(
     """Learns from the texts of the documents for which ``labels`` has a ``label`` of 0 or 1.
 
     Training is on whole texts, sampled by hash: at most ``sample_docs`` of them with at most
-    ``sample_bytes`` in all, half for either class. They are weighted to restore the true share of
-    toxic ones.
+    ``sample_bytes`` in all, half for either class and at most a twentieth for one text. They are
+    weighted to restore the true share of toxic ones.
 
     Labels with a null id or value are ignored, and an id with both labels is toxic. Equal rows
     count once. With one class only, every text gets that class; with no labels, every text is
@@ -43,7 +43,7 @@ def fit_toxicity_model(
     texts = docs.select(row_key(id, text_of(text)).alias("key"), text_of(text).alias("text"))
     sizes = texts.select("key", "key.id", F.octet_length("text").alias("size")).distinct()
     labelled = join_summary(sizes, by_id.agg(F.max(value).alias("label")), "id", "inner")
-    labelled = store(labelled.where(F.col("size") <= sample_bytes // 2), "labelled")
+    labelled = store(labelled.where(F.col("size") <= sample_bytes // 20), "labelled")
 
     chosen = []
     for kind, count in labelled.groupBy("label").count().collect():

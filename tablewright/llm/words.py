@@ -8,17 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import offsets_of
 
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def count_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
-
 
 @dataclass(frozen=True)
 class Words:
