@@ -7,6 +7,8 @@ An update carries the new values, a delete only the key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +40,35 @@ def apply_changes(history: DataFrame, changes: DataFrame, spec: Snapshot) -> Dat
     """
     names = spec.columns
     schema = merge_schemas(history.schema, changes.drop("change_type").schema)
-    history, is_insert = project(history, schema), F.col("change_type") == "insert"
-    closings = (
-        changes.where(~is_insert)
-        .groupBy(quoted(names.scd_id))
-        .agg(F.min(quoted(names.valid_to)).alias("_closed_at"))
-    )
-    candidates = history.where(names.is_open).union(project(changes.where(is_insert), schema))
-    updated = join_summary(candidates, closings, names.scd_id).withColumn(
-        names.valid_to, F.coalesce("_closed_at", as_column(names.valid_to))
-    )
-    return history.where(f"NOT {names.is_open}").union(project(updated, schema))
+    history = project(history, schema)
+    candidates = history.where(names.is_open).union(project(inserted_versions(changes), schema))
+    return history.where(f"NOT {names.is_open}").union(close_versions(candidates, changes, spec))
+
+
+def inserted_versions(changes: DataFrame) -> DataFrame:
+    """The versions that the changes open."""
+    return changes.where("change_type = 'insert'").drop("change_type")
+
+
+def close_versions(
+    versions: DataFrame, changes: DataFrame, spec: Snapshot, shard_key: Sequence[str] = ()
+) -> DataFrame:
+    """Open ``versions``, of which those that the changes close have their end set.
+
+    They meet their changes by version id, or where they lie if given the ``shard_key`` of a history
+    with one open version a key. A run then closes at most one, which bounds a key's changes.
+    """
+    names = spec.columns
+    version_id, closed_at = as_column(names.scd_id), F.col("_closed_at")
+    closings = changes.where("change_type != 'insert'").groupBy(*map(quoted, shard_key), version_id)
+    closings = closings.agg(F.min(quoted(names.valid_to)).alias("_closed_at"))
+    if shard_key:
+        by_id = F.map_from_entries(F.collect_list(F.struct(version_id, closed_at)))
+        closings = closings.groupBy(*map(quoted, shard_key)).agg(by_id.alias("_closed_at"))
+        closed_at = F.try_element_at(closed_at, version_id)
+    met = join_summary(versions, closings, shard_key or names.scd_id)
+    end = F.coalesce(closed_at, as_column(names.valid_to))
+    return project(met.withColumn(names.valid_to, end), versions.schema)
 
 
 def successions(history: DataFrame, spec: Snapshot) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.columns import quoted
 from tablewright.errors import InvalidTarget
-from tablewright.history.changes import apply_changes
+from tablewright.history.changes import close_versions, inserted_versions
 from tablewright.history.spec import Snapshot
 from tablewright.history.versions import (
     advance,
@@ -24,6 +25,7 @@ from tablewright.history.versions import (
 )
 from tablewright.periods import Moment, as_utc, utc_now
 from tablewright.quality.keys import require_unique
+from tablewright.schemas import merge_schemas, project
 from tablewright.sources.deliveries import deliveries, last_delivery
 from tablewright.warehouse import Layout, Partitioning, Relation, Transform, Writer
 
@@ -106,16 +108,21 @@ def apply_change_set(
     writer, notes = Writer(history), {_LAST_RUN: str(as_utc(now))}
     if (last_run := writer.note(_LAST_RUN)) and as_utc(now) <= as_utc(last_run):
         return history
+    opened = close_versions(inserted_versions(changes), changes, spec)
     if not writer.stored:
-        no_versions = changes.drop("change_type").limit(0)
-        _begin(writer, apply_changes(no_versions, changes, spec), spec, now)
+        _begin(writer, opened, spec, now)
         return history
-    by_state = writer.stored.layout.partitioning == _layout(spec).partitioning
-    writer.rewrite(
-        lambda versions: _by_shard(apply_changes(versions, changes, spec), writer.stored.layout),
-        (lambda: [_OPEN]) if by_state else None,
-        notes,
-    )
+    layout, schema = writer.stored.layout, merge_schemas(history.read().schema, opened.schema)
+    shard_key = layout.shard_key if writer.note(_ONE_OPEN) else ()
+
+    def after_changes(stored: DataFrame) -> DataFrame:
+        stored, is_open = project(stored, schema), F.expr(spec.columns.is_open)
+        advanced = close_versions(stored.where(is_open), changes, spec, shard_key)
+        advanced = advanced if shard_key else _by_shard(advanced, layout)
+        return advanced.union(stored.where(~is_open))
+
+    touched = (lambda: [_OPEN]) if layout.partitioning == _layout(spec).partitioning else None
+    writer.rewrite(after_changes, touched, notes, added=project(opened, schema))
     return history
 
 
