@@ -1,6 +1,7 @@
 """The queries on the sample corpus: against their SQL, or against plain Python."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import pytest
 
 from tablewright.llm import queries
 from tablewright.shop.jobs import plain_sql
+from tests.llm.corpora import words_of
+from tests.llm.test_repeats import brute_force
 from tests.support import assert_rows
 
 
@@ -49,6 +52,26 @@ def test_checksums_are_those_of_the_tokenizer_s_ids(spark, corpus_dir, texts, en
     assert starts[-1] > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
+def test_repeats_are_reported_by_their_sizes_and_the_checksum_of_the_rest(spark, test_data):
+    folder = str(test_data / "sf0.001")
+    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    expected = [
+        (*sizes, len(spans), sha256(kept).hexdigest())
+        for *sizes, spans, kept in brute_force(rows, 400)
+    ]
+    assert_rows(queries.repeated_passages(spark, folder), expected)
+
+
+def test_the_language_model_holds_out_one_fold_and_predicts_it(spark, corpus_dir, texts):
+    scores = queries.language_scores(spark, corpus_dir).collect()
+    expected = [
+        (doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 1, len(words_of(text)) + 1)
+        for doc_id, text in texts.items()
+    ]
+    assert_rows([row[:3] for row in scores], expected)
+    assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
+
+
 def test_sources_weigh_3_1_2_by_code_point_with_null_last(frame):
     docs = frame("source STRING", *((name,) for name in ["b", None, "é", "a", "Z", "a"]))
     assert_rows(queries.rotating_weights(docs), [("Z", 3), ("a", 1), ("b", 2), ("é", 3), (None, 1)])
