@@ -14,9 +14,12 @@ from tablewright.errors import ConfigError, InvalidTarget
 from tablewright.history.spec import OnDelete, Snapshot
 from tablewright.periods import Moment, time_literal
 from tablewright.schemas import fields_by_name, merge_schemas, project
+from tablewright.session import report_rows
 from tablewright.skew import join_summary, without_match
 from tablewright.sources.deliveries import delivery_labels
 
+_SUCCESSIONS = "_run TIMESTAMP_NTZ, _next_run TIMESTAMP_NTZ"
+
 
 def first_versions(source: DataFrame, spec: Snapshot, now: Moment | None) -> DataFrame:
     """A new history, in which every source row is an open version."""
@@ -101,22 +104,21 @@ def replay_extracts(extracts: DataFrame, spec: Snapshot, extracted_at: str) -> D
     if spec.updated_at or spec.on_delete is not OnDelete.CLOSE:
         raise ConfigError("only a snapshot by run time that closes deleted keys can be replayed")
     columns = extracts.drop(extracted_at).columns
-    run, runs = as_column(extracted_at), delivery_labels(extracts, extracted_at)
-    successions = pairwise([*runs, None])
-    next_run = F.create_map([time_literal(each) for pair in successions for each in pair])
-    next_run = next_run.cast("map<timestamp_ntz, timestamp_ntz>")
+    run = as_column(extracted_at).cast("timestamp_ntz")
+    runs = delivery_labels(extracts.select(run.alias("run")), "run")
+    successions = report_rows(extracts.sparkSession, pairwise([*runs, None]), _SUCCESSIONS)
+    extracts = extracts.join(successions, run == F.col("_run"))
     values = F.expr(f"struct({quoted_list(spec.tracked_among(columns))})")
 
     # A key has at most one row in each extract, which bounds these windows.
     in_order = Window.partitionBy(spec.key_parts()).orderBy(run)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_before, seen_last = F.lag(run).over(in_order), F.max(run).over(whole_key)
-    continues = next_run[seen_before].eqNullSafe(run) & (F.lag(values).over(in_order) == values)
-    openings = extracts.withColumns(
-        {"_opens": ~continues, "_seen_before": seen_before, "_seen_last": seen_last}
-    ).where("_opens")
-    last_sighting = F.coalesce(F.lead("_seen_before").over(in_order), "_seen_last")
-    end = F.coalesce(next_run[last_sighting], time_literal(spec.columns.open_end))
+    due, last_due = F.lag("_next_run").over(in_order), F.last("_next_run").over(whole_key)
+    continues = due.eqNullSafe(F.col("_run")) & (F.lag(values).over(in_order) == values)
+    openings = extracts.withColumns({"_opens": ~continues, "_due": due, "_last_due": last_due})
+    openings = openings.where("_opens")
+    open_end = time_literal(spec.columns.open_end)
+    end = F.coalesce(F.lead("_due").over(in_order), "_last_due", open_end)
     bookkeeping = spec.opening(spec.key_parts(), run) | {spec.columns.valid_to: end}
     return openings.withColumns(bookkeeping).select(*map(quoted, [*columns, *bookkeeping]))
 

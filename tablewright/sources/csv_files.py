@@ -100,16 +100,20 @@ class CsvFiles:
                 .select("block", (lines_before + 1 - F.col("first_place")).alias("shift"))
                 .write.saveAsTable(str(scratch["blocks"]))
             )
-            yield lines.join(scratch["blocks"].read(), "block").selectExpr(
-                "file_name", "place + shift AS line_no", "line", "fields"
-            )
+            line_no = (F.col("place") + F.col("shift")).alias("line_no")
+            line = F.coalesce("line", F.array_join("fields", self.delimiter, "")).alias("line")
+            numbered = lines.join(scratch["blocks"].read(), "block")
+            yield numbered.select("file_name", line_no, line, "fields")
 
     def _parsed(self, spark: SparkSession) -> DataFrame:
-        """The lines with their ``block``, in which ``place`` counts up by one from line to line."""
-        lines = self._placed(spark).withColumn("line", _without_final_cr(F.col("line")))
-        return lines.withColumn("fields", self._split(F.col("line")))
+        """The lines with their ``fields``. Only one with quotes is also kept as written."""
+        line = F.col("line")
+        lines = self._placed(spark).withColumn("line", _without_final_cr(line))
+        as_written = F.when(line.contains('"'), line)
+        return lines.withColumns({"fields": self._split(line), "line": as_written})
 
     def _placed(self, spark: SparkSession) -> DataFrame:
+        """The lines with their ``block``, in which ``place`` counts up by one from line to line."""
         return self._text(spark).selectExpr(
             "file_name",
             "struct(_metadata.file_path, _metadata.file_block_start) AS block",
