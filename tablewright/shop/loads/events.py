@@ -23,7 +23,7 @@ from tablewright.operators.microbatch import (
 )
 from tablewright.periods import Moment, TimeRange, time_literal
 from tablewright.plans import Inputs
-from tablewright.shop.sources import EVENT_TIMES, read_source, source_inputs
+from tablewright.shop.sources import EVENT_TIMES, read_source, sharded_like_source, source_inputs
 from tablewright.warehouse import Database
 
 FIRST_DAY = "2020-01-01"
@@ -66,9 +66,10 @@ def events_as_last_delivered(
     events = read_source(spark, data_dir, "shop_events")
     events = events.select("id", "user_id", "kind", "event_time", "loaded_at")
     table = Database.scratch(spark, "loads")["events"]
+    layout = sharded_like_source(spark, data_dir, "shop_events", "id", BY_DAY.layout.partitioning)
     for previous_run, run_at in pairwise([None, *runs]):
         arrived = events.where(TimeRange(previous_run, run_at).contains("loaded_at"))
-        load_batch(table, arrived, Load(ByKey("id"), layout=BY_DAY.layout))
+        load_batch(table, arrived, Load(ByKey("id"), layout=layout))
     return table.read()
 
 

@@ -22,11 +22,11 @@ from tablewright.quality.contracts import Contract
 from tablewright.shop.sources import read_source, sharded_like_source
 from tablewright.skew import without_match
 from tablewright.sources.deliveries import deliveries, first_delivery
-from tablewright.warehouse import Database, Layout, Partitioning
+from tablewright.warehouse import Database, Partitioning
 
 ORDER_COLUMNS = ("id", "user_id", "order_date", "status", "batch_no")
 BY_ID = Load(ByKey("id"))
-BY_MONTH = Layout(Partitioning.by_time("order_date", "month"))
+BY_MONTH = Partitioning.by_time("order_date", "month")
 ORDER_CONTRACT = Contract(
     "id BIGINT NOT NULL, user_id BIGINT, order_date DATE, status STRING, batch_no INT"
 )
@@ -54,7 +54,8 @@ def orders_with_settled_rows_kept(
     database = database or Database.scratch(spark, "loads")
     unsettled = ByKey("id", predicates=["order_date >= DATE '2019-10-01'", "status != 'returned'"])
     table, orders = database["order_ledger"], _delivered(spark, data_dir)
-    return load_deliveries(table, orders, "batch_no", Load(unsettled, layout=BY_MONTH)).read()
+    layout = sharded_like_source(spark, data_dir, "order_batches", "id", BY_MONTH)
+    return load_deliveries(table, orders, "batch_no", Load(unsettled, layout=layout)).read()
 
 
 def orders_with_required_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tablewright.shop.sources import source_types
 from tablewright.skew import without_match
 from tablewright.sources.csv_files import CsvFiles
 from tablewright.warehouse import Database, Relation
+from tablewright.warehouse.layout import shard_count
 
 _MONEY_COLUMNS = ("amount", "customer_lifetime_value")
 
@@ -55,11 +57,12 @@ def build_shop(
     raw_tables = [main[model.raw_table] for model in STAGING_MODELS.values()]
     models = [*raw_tables, *views, order_mart, customer_mart]
     tests = declared_tests(main, customer_mart, order_mart)
+    statuses = replace(ORDER_STATUS, shards=shard_count(spark, main["raw_orders"].size()))
     run_together(
         spark,
         [
             lambda: build_table(main["test_results"], run_tests(tests).coalesce(1)),
-            lambda: run_snapshot(main["order_history"], _identifiable(orders), ORDER_STATUS, now),
+            lambda: run_snapshot(main["order_history"], _identifiable(orders), statuses, now),
             lambda: build_table(main["catalog"], profile_catalog(models)),
         ],
     )

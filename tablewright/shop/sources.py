@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 from tablewright.columns import Names
 from tablewright.plans import Inputs
 from tablewright.sources.external import register_source
-from tablewright.warehouse import Database, Layout, Relation
+from tablewright.warehouse import Database, Layout, Partitioning, Relation
 from tablewright.warehouse.files import Files
 from tablewright.warehouse.layout import shard_count
 
@@ -78,9 +78,15 @@ def shards_for_folder(spark: SparkSession, path: str) -> int:
     return shard_count(spark, files.size(path) if files.exists(path) else 0)
 
 
-def sharded_like_source(spark: SparkSession, data_dir: str, name: str, key: Names) -> Layout:
+def sharded_like_source(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    key: Names,
+    partitioning: Partitioning | None = None,
+) -> Layout:
     """Shards on ``key`` for a table as large as this source, which keyed loads need not shuffle."""
-    return Layout(shard_key=key, shards=shards_for_source(spark, data_dir, name))
+    return Layout(partitioning, key, shards_for_source(spark, data_dir, name))
 
 
 def attach_source(database: Database, data_dir: str, name: str) -> Relation:
