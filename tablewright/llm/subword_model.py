@@ -26,7 +26,7 @@ class SubwordSettings:
     """The shape of the model and how it is trained.
 
     A few words decide a label, and the rest of a text is noise to it. So a subword gets a row only
-    if its occurrence tells the classes apart with a G statistic of ``min_evidence``, at most
+    if it is in two texts and sets the classes apart with a G statistic of ``min_evidence``. At most
     ``max_subwords`` do, and ``sparsity`` pulls the rows towards zero. All others count as zeros.
     """
 
@@ -156,7 +156,7 @@ def _telling_subwords(
     having = np.zeros((2, 2**settings.hash_bits), np.int32)
     for bag, label in zip(bags, labels):
         having[label][bag] += 1
-    seen = np.flatnonzero(having.any(axis=0))
+    seen = np.flatnonzero(having[0] + having[1] > 1)
     having, texts = having[:, seen], np.bincount(labels, minlength=2)[:, None]
     evidence = _g_statistic(having, texts)
     strongest = np.argsort(-evidence, kind="stable")[: settings.max_subwords]

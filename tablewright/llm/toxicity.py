@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -10,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.columns import as_column
-from tablewright.llm.arrays import sized_batches
+from tablewright.llm.arrays import Batches, sized_batches
 from tablewright.llm.frames import KEY_TYPE, id_of, row_key, store, text_of
 from tablewright.llm.subword_model import SubwordModel, SubwordSettings, train_subword_model
 from tablewright.session import report_rows, unique_name
 from tablewright.skew import join_summary
 
+_PARAMETERS = (
+    "subwords ARRAY<BIGINT>, embeddings ARRAY<DOUBLE>, output ARRAY<DOUBLE>, bias ARRAY<DOUBLE>"
+)
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -30,7 +35,7 @@ def fit_toxicity_model(
 ) -> SubwordModel:
     """Learns from the texts of the documents for which ``labels`` has a ``label`` of 0 or 1.
 
-    Training is on whole texts, sampled by hash: at most ``sample_docs`` of them with at most
+    One task trains on whole texts, sampled by hash: at most ``sample_docs`` of them with at most
     ``sample_bytes`` in all, half for either class and at most a twentieth for one text. They are
     weighted to restore the true share of toxic ones.
 
@@ -49,11 +54,18 @@ def fit_toxicity_model(
     for kind, count in labelled.groupBy("label").count().collect():
         keys = _sample(labelled.where(F.col("label") == kind), sample_docs // 2, sample_bytes // 2)
         chosen += [(key, kind, count / len(keys)) for key in keys]
+    if not chosen:
+        return train_subword_model(pa.array([], pa.string()), np.int32([]), np.empty(0), settings)
     chosen = report_rows(docs.sparkSession, chosen, f"key {KEY_TYPE}, label INT, weight DOUBLE")
-    sample = texts.join(F.broadcast(chosen), "key").distinct().toArrow().flatten()
-    sample = sample.sort_by([("key.id", "ascending"), ("key.content", "ascending")])
-    kinds, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    return train_subword_model(sample["text"].combine_chunks(), kinds, weights, settings)
+    sample = texts.join(F.broadcast(chosen), "key").distinct().repartition(1)
+    [learned] = sample.mapInArrow(partial(_train, settings=settings), _PARAMETERS).collect()
+    return SubwordModel(
+        settings,
+        np.array(learned.subwords, np.int64),
+        np.reshape(learned.embeddings, (-1, settings.dimensions)),
+        np.reshape(learned.output, (settings.dimensions, -1)),
+        np.array(learned.bias),
+    )
 
 
 def score_toxicity(
@@ -86,3 +98,12 @@ def _sample(labelled: DataFrame, max_docs: int, max_bytes: int) -> list[tuple]:
     first = labelled.orderBy(F.xxhash64("key")).limit(max_docs).collect()
     totals = accumulate(row.size for row in first)
     return [tuple(row.key) for row, total in zip(first, totals) if total <= max_bytes]
+
+
+def _train(batches: Batches, settings: SubwordSettings) -> Batches:
+    sample = pa.Table.from_batches(batches).flatten()
+    sample = sample.sort_by([("key.id", "ascending"), ("key.content", "ascending")])
+    kinds, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    model = train_subword_model(sample["text"].combine_chunks(), kinds, weights, settings)
+    names = ("subwords", "embeddings", "output", "bias")
+    yield pa.record_batch({name: [getattr(model, name).ravel()] for name in names})
