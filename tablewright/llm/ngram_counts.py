@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +33,10 @@ from tablewright.llm.words import Words
 # A document's n-grams are counted in one of two parts of the training data, or only looked up.
 RETAINED, DELETED, UNCOUNTED = 0, 1, 2
 
-_END_HASH = 0
+_END_HASH, _START_HASH = 0, 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOCAL_COUNTS = np.dtype([("parts", "<u4", 2)])
+_COUNTS = "counts BINARY, large_counts BINARY"
+_LARGE_COUNT = 255
 _BYTES_PER_TOKEN = 6
 
 
@@ -70,15 +70,12 @@ class Block:
         if order == 1:
             distinct, numbers = np.unique(self.vocabulary, return_inverse=True)
             return distinct, numbers[self.tokens]
-        return np.unique(next(islice(self._hashes(), order - 1, None)), return_inverse=True)
-
-    def _hashes(self) -> Iterator[np.ndarray]:
         hashes = words = self.vocabulary[self.tokens]
-        while True:
-            yield hashes
+        for _ in range(order - 1):
             contexts = np.roll(hashes, 1)
-            contexts[self.offsets[:-1]] = 1
+            contexts[self.offsets[:-1]] = _START_HASH
             hashes = scramble(contexts * _MULTIPLIER + words)
+        return np.unique(hashes, return_inverse=True)
 
 
 @dataclass(frozen=True)
@@ -129,17 +126,28 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> CountedCorpus
 def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     questions = blocks.mapInArrow(
         partial(_ask, order=order, shards=shards),
-        "block BIGINT, shard BIGINT, hashes BINARY, counts BINARY",
+        f"block BIGINT, shard BIGINT, hashes BINARY, {_COUNTS}",
     )
     answers = in_groups(questions, "shard").mapInArrow(
-        partial(_answer, order=order), "block BIGINT, shard BIGINT, totals BINARY, types BIGINT"
+        _answer, f"block BIGINT, shard BIGINT, {_COUNTS}, types BIGINT"
     )
     return store(answers.withColumn("order", F.lit(order)), "ngram_totals")
 
 
-def _totals_type(order: int) -> np.dtype:
-    """Words are counted exactly, and longer n-grams to seven digits."""
-    return np.dtype([("parts", "<f8" if order == 1 else "<f4", 2)])
+def _pack_counts(counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
+    """Pairs of counts in rows between the ``edges``: a byte each, and the few large ones apart."""
+    counts = counts.ravel()
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "counts": pack_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), 2 * edges),
+        "large_counts": pack_bytes(counts[large].astype("<i8"), np.searchsorted(large, 2 * edges)),
+    }
+
+
+def _unpack_counts(rows: pa.RecordBatch) -> np.ndarray:
+    counts = unpack_bytes(rows["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack_bytes(rows["large_counts"])[0].view("<i8")
+    return counts.reshape(-1, 2)
 
 
 def _make_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -163,9 +171,8 @@ def _ask(batches: Batches, order: int, shards: int) -> Batches:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         block = Block.from_row(row)
         hashes, numbers = block.ngrams(order)
-        roles, counts = block.token_roles(), np.empty(len(hashes), _LOCAL_COUNTS)
-        for role in (RETAINED, DELETED):
-            counts["parts"][:, role] = np.bincount(numbers[roles == role], minlength=len(hashes))
+        by_role = np.bincount(3 * numbers + block.token_roles(), minlength=3 * len(hashes))
+        counts = by_role.reshape(-1, 3)[:, :UNCOUNTED]
         owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         edges = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
         yield pa.record_batch(
@@ -173,28 +180,25 @@ def _ask(batches: Batches, order: int, shards: int) -> Batches:
                 "block": pa.repeat(row["block"][0], len(edges) - 1),
                 "shard": owners[edges[:-1]],
                 "hashes": pack_bytes(hashes, edges),
-                "counts": pack_bytes(counts, edges),
+                **_pack_counts(counts, edges),
             }
         )
 
 
-def _answer(batches: Batches, order: int) -> Batches:
+def _answer(batches: Batches) -> Batches:
     """Each block's totals in the order it asked; a shard's first row also counts its ``types``."""
     for shard in consecutive_groups(batches, "shard"):
         hashes, edges = unpack_bytes(shard["hashes"])
-        counts = unpack_bytes(shard["counts"])[0].view(_LOCAL_COUNTS)["parts"]
-        distinct, numbers = np.unique(hashes.view(np.uint64), return_inverse=True)
-        totals = np.empty(len(distinct), _totals_type(order))
-        for role in (RETAINED, DELETED):
-            totals["parts"][:, role] = np.bincount(numbers, counts[:, role])
+        numbers = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
+        retained, deleted = (np.bincount(numbers, part) for part in _unpack_counts(shard).T)
         types = np.zeros(len(shard), np.int64)
-        types[0] = np.count_nonzero(totals["parts"][:, RETAINED] + totals["parts"][:, DELETED])
-        answers = {"totals": pack_bytes(totals.take(numbers), edges // 8), "types": types}
+        types[0] = np.count_nonzero(retained + deleted)
+        totals = np.column_stack([retained, deleted]).take(numbers, axis=0)
+        answers = {**_pack_counts(totals, edges // 8), "types": types}
         yield pa.record_batch({"block": shard["block"], "shard": shard["shard"], **answers})
 
 
 def _counts_by_token(block: Block, answers: pa.Table) -> Iterator[np.ndarray]:
     in_order = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
     for order, shards in enumerate(consecutive_groups(in_order.to_batches(), "order"), 1):
-        totals = unpack_bytes(shards["totals"])[0].view(_totals_type(order))
-        yield totals.take(block.ngrams(order)[1])["parts"]
+        yield _unpack_counts(shards).take(block.ngrams(order)[1], axis=0)
