@@ -5,7 +5,7 @@ single spaces in place of all punctuation but the dot of a version number. Their
 public texts of the licences, and the names are SPDX identifiers where there is one.
 """
 
-# Every sentence that can matter holds one of these.
+# Every normalised sentence that can matter holds one of these.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -22,13 +22,13 @@ KEYWORDS = (
     "gpl",
     "cc0",
     "cc by",
-    "cc-by",
 )
 
+# Looking behind is slow, so patterns first look ahead for what they would match.
+_GRANT = r"(?:licensed|released|distributed|available|published|provided|covered|modify it) under "
 _UNDER = (
-    r"(?:(?<!not |not be |never |no longer |n t )"
-    r"\b(?:licensed|released|distributed|available|published|provided|covered|modify it) under "
-    r"|\bsubject to |\bgoverned by |\bspdx license identifier |^license )"
+    rf"(?<![a-z])(?:(?={_GRANT})(?<!not |not be |never |no longer |n t ){_GRANT}"
+    r"|subject to |governed by |spdx license identifier |^license )"
     r"(?:either )?(?:the terms of )?(?:[a-z0-9. ]{1,60}? (?:or|and) (?:under )?)??(?:the |an? )?"
 )
 _VERSION = r" ?(?:license )?(?:as published by the free software foundation )?(?:either )?"
@@ -73,9 +73,9 @@ SENTENCES = {
     "AGPL_3": _AGPL + _VERSION + r"3\b",
     "OR_LATER": r"(?<=[0-9] |license )or (?:at your option )?(?:any )?later\b",
     "CC_BY": _UNDER + _COMMONS + r"\b",
-    "CC_NC": rf"(?<={_COMMONS}){_NC}\b",
-    "CC_SA": rf"(?<={_COMMONS}|{_NC}){_SA}\b",
-    "CC_ND": rf"(?<={_COMMONS}|{_NC}){_ND}\b",
+    "CC_NC": rf"(?={_NC}\b)(?<={_COMMONS})",
+    "CC_SA": rf"(?={_SA}\b)(?<={_COMMONS}|{_NC})",
+    "CC_ND": rf"(?={_ND}\b)(?<={_COMMONS}|{_NC})",
     "CC_3": _COMMONS_TERMS + _VERSION + r"3\.0",
     "CC_4": _COMMONS_TERMS + _VERSION + r"4\.0",
     "CC_ZERO": _UNDER + r"(?:creative commons )?(?:cc0|zero)\b",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from tablewright.session import unique_name
 UNKNOWN = "UNKNOWN"
 
 # A sentence ends at its mark, unless that abbreviates "version", or at a line without words.
-_SENTENCE_END = r"(?<!\bv|\bver)[.!?]\s|\n[ \t\r#*/;%-]*+\n"
+_SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.)\s|\n[ \t\r#*/;%-]*+\n"
 _SPDX_TAG = r"spdx-license-identifier:.*"
 _PUNCTUATION = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
 
@@ -73,11 +73,8 @@ def scan_licenses(
 def _sentence_identifiers(
     text: Column, sentences: Mapping[str, str], keywords: Sequence[str]
 ) -> Column:
-    # The longest word of a keyword is found even where a line break divides the keyword.
-    hints = sorted({max(reversed(keyword.split()), key=len) for keyword in keywords})
-
-    def may_matter(lowered: Column) -> Column:
-        return reduce(operator.or_, (lowered.contains(hint) for hint in hints))
+    # The longest word of a keyword is found before normalising, whatever divides the keyword.
+    may_matter = _holds_any({max(keyword.split(), key=len) for keyword in keywords})
 
     def identify(sentence: Column) -> Column:
         places = [
@@ -90,10 +87,15 @@ def _sentence_identifiers(
 
     texts = F.filter(F.array(F.lower(text)), may_matter)
     pieces = F.flatten(F.transform(texts, _split_sentences))
-    identifiers = F.transform(F.transform(F.filter(pieces, may_matter), _normalised), identify)
+    normalised = F.transform(F.filter(pieces, may_matter), _normalised)
+    identifiers = F.transform(F.filter(normalised, _holds_any(keywords)), identify)
     return F.regexp_extract_all(F.array_join(identifiers, " "), F.lit(r"(\w+)"))
 
 
+def _holds_any(words: Iterable[str]) -> Callable[[Column], Column]:
+    return lambda text: reduce(operator.or_, map(text.contains, sorted(words)))
+
+
 def _split_sentences(text: Column) -> Column:
     return F.split(F.regexp_replace(text, _SPDX_TAG, "$0. "), _SENTENCE_END)
 
