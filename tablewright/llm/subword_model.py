@@ -26,16 +26,19 @@ class SubwordSettings:
     """The shape of the model and how it is trained.
 
     A few words decide a label, and the rest of a text is noise to it. So a subword gets a row only
-    if it is in two texts and sets the classes apart with a G statistic of ``min_evidence``. At most
-    ``max_subwords`` do, and ``sparsity`` pulls the rows towards zero. All others count as zeros.
+    if it is in two texts and ``min_ratio`` times as frequent in class 1, with a G statistic of
+    ``min_evidence``. At most ``max_subwords`` do, and all others count as zeros. So do ``padding``
+    further rows in every average, which keep one stray subword from deciding a short text.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6)
     hash_bits: int = 22
     dimensions: int = 8
-    min_evidence: float = 15.0
+    min_ratio: float = 3.0
+    min_evidence: float = 10.0
     max_subwords: int = 20_000
-    sparsity: float = 3e-4
+    padding: int = 1000
+    weight_decay: float = 3e-4
     steps: int = 120
     learning_rate: float = 0.1
     seed: int = 0
@@ -56,7 +59,7 @@ class SubwordModel:
         # The softmax is linear, so rows can pass through it before they are averaged.
         margins = np.zeros(2**self.settings.hash_bits, np.float32)
         margins[self.subwords] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        margin = _Bags.of(texts, self.settings).averages(margins)
+        margin = _Bags.of(texts, self.settings).averages(margins, self.settings.padding)
         return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - margin))
 
 
@@ -67,10 +70,9 @@ def train_subword_model(
     bags = _Bags.of(texts, settings)
     subwords, strength = _telling_subwords(bags, labels, settings)
     rows, columns, shares = _shares(bags, subwords, settings)
-    # Rows are learned in units of their subword's usual share, and the faster the more one-sided
-    # its occurrence is (Wang and Manning, 2012).
-    uses = np.bincount(columns, minlength=len(subwords))
-    unit = np.exp(np.bincount(columns, np.log(shares), len(subwords)) / uses) / strength
+    # Rows are learned in units of the usual share, and the faster the more one-sided their
+    # subword's occurrence is (Wang and Manning, 2012).
+    unit = np.exp(np.log(shares).sum() / max(len(shares), 1)) / strength**2
     values, weights = shares / unit[columns], weights / max(weights.sum(), 1e-12)
 
     random = np.random.default_rng(settings.seed)
@@ -84,10 +86,9 @@ def train_subword_model(
         softmax = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
         errors = (softmax - np.eye(2)[labels]) * weights[:, None]
         by_subword = _sums(columns, values * errors.T[:, rows], len(subwords))
-        directions = embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True).clip(1e-3)
         gradients = [
-            by_subword @ output.T + settings.sparsity * directions,
-            embeddings.T @ by_subword + settings.sparsity * output,
+            by_subword @ output.T + settings.weight_decay * embeddings,
+            embeddings.T @ by_subword + settings.weight_decay * output,
             errors.sum(axis=0),
         ]
         optimiser.step(gradients, settings.learning_rate * (1 - step / settings.steps))
@@ -125,7 +126,7 @@ def subwords_of(vocabulary: pa.Array, settings: SubwordSettings) -> tuple[np.nda
 
 @dataclass(frozen=True)
 class _Bags:
-    """The subwords of a batch of texts. Iterating gives those of each text, with repeats."""
+    """The subwords of a batch of texts."""
 
     words: Words
     subwords: np.ndarray
@@ -136,35 +137,47 @@ class _Bags:
         words = Words.of(texts)
         return cls(words, *subwords_of(words.vocabulary, settings))
 
-    def __iter__(self) -> Iterator[np.ndarray]:
+    def by_text(self, *, distinct_words: bool = False) -> Iterator[np.ndarray]:
+        """The subwords of each text, with repeats, or those of each of its words once."""
         sizes = np.diff(self.offsets)
         for start, stop in pairwise(self.words.offsets):
             text = self.words.numbers[start:stop]
+            text = np.unique(text) if distinct_words else text
             yield self.subwords[ranges(self.offsets[text], sizes[text])]
 
-    def averages(self, by_subword: np.ndarray) -> np.ndarray:
+    def averages(self, by_subword: np.ndarray, padding: int) -> np.ndarray:
         numbers, texts = self.words.numbers, self.words.offsets
         by_word = row_sums(by_subword[self.subwords], self.offsets, np.float64)
         counts = row_sums(np.diff(self.offsets)[numbers], texts)
-        return row_sums(by_word[numbers], texts) / np.maximum(counts, 1)
+        return row_sums(by_word[numbers], texts) / np.maximum(counts + padding, 1)
 
 
 def _telling_subwords(
     bags: _Bags, labels: np.ndarray, settings: SubwordSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that get a row, and how one-sided each is, from near 0 to 1."""
-    having = np.zeros((2, 2**settings.hash_bits), np.int32)
-    for bag, label in zip(bags, labels):
-        having[label][bag] += 1
-    seen = np.flatnonzero(having[0] + having[1] > 1)
-    having, texts = having[:, seen], np.bincount(labels, minlength=2)[:, None]
-    evidence = _g_statistic(having, texts)
+    """The subwords that get a row, and how one-sided each is, from near 0 to 1.
+
+    They are counted over each text's distinct words: a stem under many endings is evidence, but
+    one word said over and over is not.
+    """
+    counts = np.zeros((2, 2**settings.hash_bits), np.int32)
+    texts = np.zeros(2**settings.hash_bits, np.int32)
+    for bag, label in zip(bags.by_text(distinct_words=True), labels):
+        np.add.at(counts[label], bag, np.int32(1))
+        texts[bag] += 1
+    seen, totals = np.flatnonzero(texts > 1), counts.sum(axis=1, keepdims=True)
+    if not totals.all():
+        return seen[:0], np.empty(0)
+    rates = counts[:, seen] / totals + 2 / totals.sum()
+    ratios = rates[1] / rates[0]
+    leaning = ratios > max(settings.min_ratio, 1)
+    seen, ratios = seen[leaning], ratios[leaning]
+    evidence = _g_statistic(counts[:, seen], totals)
     strongest = np.argsort(-evidence, kind="stable")[: settings.max_subwords]
     # A small sample cannot reach the usual evidence, and makes do with the best that it has.
     enough = min(settings.min_evidence, evidence.max(initial=1) / 2)
     telling = strongest[evidence[strongest] > enough]
-    rates = (having[:, telling] + 1) / (texts + 2)
-    one_sided = np.abs(np.log(rates[1] / rates[0])).clip(0.01)
+    one_sided = np.log(ratios[telling])
     return seen[telling], one_sided / one_sided.max(initial=0.01)
 
 
@@ -175,19 +188,19 @@ def _shares(
     column_of = np.full(2**settings.hash_bits, -1, np.int32)
     column_of[subwords] = np.arange(len(subwords))
     columns, shares = [np.empty(0, np.int64)], [np.empty(0)]
-    for bag in map(column_of.take, bags):
+    for bag in map(column_of.take, bags.by_text()):
         found, counts = np.unique(bag[bag >= 0], return_counts=True)
         columns.append(found)
-        shares.append(counts / len(bag))
+        shares.append(counts / max(len(bag) + settings.padding, 1))
     rows = owners_of(np.cumsum(list(map(len, columns))))
     return rows, np.concatenate(columns), np.concatenate(shares)
 
 
-def _g_statistic(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The likelihood-ratio test of whether ``having`` is one share of each class's ``texts``."""
-    statistic = np.zeros(having.shape[1])
-    for observed in (having, texts - having):
-        for cell, share in zip(observed, texts / max(texts.sum(), 1)):
+def _g_statistic(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The likelihood-ratio test of whether ``counts`` are one share of each class's ``totals``."""
+    statistic = np.zeros(counts.shape[1])
+    for observed in (counts, totals - counts):
+        for cell, share in zip(observed, totals / totals.sum()):
             statistic += 2 * cell * np.log(cell.clip(1) / (share * observed.sum(axis=0)).clip(1e-9))
     return statistic
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tablewright.columns import as_column
 from tablewright.llm.arrays import Batches, sized_batches
 from tablewright.llm.frames import KEY_TYPE, id_of, row_key, store, text_of
+from tablewright.llm.hyperminhash import band_keys, sketch
+from tablewright.llm.near_duplicates import shingle_sets
 from tablewright.llm.subword_model import SubwordModel, SubwordSettings, train_subword_model
 from tablewright.session import report_rows, unique_name
 from tablewright.skew import join_summary
@@ -37,7 +39,8 @@ def fit_toxicity_model(
 
     One task trains on whole texts, sampled by hash: at most ``sample_docs`` of them with at most
     ``sample_bytes`` in all, half for either class and at most a twentieth for one text. They are
-    weighted to restore the true share of toxic ones.
+    weighted to restore the true share of toxic ones. Near copies with the same label count once,
+    or the harmless words of a much copied text would pass for toxic.
 
     Labels with a null id or value are ignored, and an id with both labels is toxic. Equal rows
     count once. With one class only, every text gets that class; with no labels, every text is
@@ -103,7 +106,17 @@ def _sample(labelled: DataFrame, max_docs: int, max_bytes: int) -> list[tuple]:
 def _train(batches: Batches, settings: SubwordSettings) -> Batches:
     sample = pa.Table.from_batches(batches).flatten()
     sample = sample.sort_by([("key.id", "ascending"), ("key.content", "ascending")])
+    sample = sample.filter(_is_first_copy(sample))
     kinds, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     model = train_subword_model(sample["text"].combine_chunks(), kinds, weights, settings)
     names = ("subwords", "embeddings", "output", "bias")
     yield pa.record_batch({name: [getattr(model, name).ravel()] for name in names})
+
+
+def _is_first_copy(sample: pa.Table) -> np.ndarray:
+    """Whether each text shares no band of its sketch with an earlier one of the same label."""
+    batches = sized_batches(sample.to_batches(), "text")
+    registers = np.concatenate([sketch(*shingle_sets(batch["text"], 5)) for batch in batches])
+    bands = band_keys(registers, width=4) ^ sample["label"].to_numpy()[:, None]
+    firsts = np.unique(bands, return_index=True)[1] // bands.shape[1]
+    return np.bincount(firsts, minlength=len(bands)) == bands.shape[1]

@@ -83,9 +83,10 @@ def test_exactly_the_documents_with_a_licence_line_have_a_licence(spark, corpus_
     assert_rows(found.select("doc_id"), marked)
 
 
-def test_held_out_toxic_documents_are_found(spark, test_data):
-    folder = str(test_data / "sf0.1")
+@pytest.mark.parametrize("corpus, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.95)])
+def test_held_out_toxic_documents_are_found(spark, test_data, corpus, least_f1):
+    folder = str(test_data / corpus)
     scores = queries.toxicity_scores(spark, folder).where("held_out")
     judged = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
     hits, claims = judged.selectExpr("sum(toxic * predicted)", "sum(toxic + predicted)").first()
-    assert 2 * hits / claims > 0.95
+    assert 2 * hits / claims > least_f1

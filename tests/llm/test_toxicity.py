@@ -53,6 +53,20 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert clean < 0.3 < toxic
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    harmless = prose("copied", 150)
+    copies = [(i, f"{harmless} {' '.join(INSULTS * 2)} {i}") for i in range(1000, 1400)]
+    docs = documents(spark, [(i, sample_text(i)) for i in range(300)] + copies)
+    known = [(i, int(i % 5 == 0)) for i in range(300)] + [(i, 1) for i, _ in copies]
+    model = fit_toxicity_model(docs, labels(spark, known))
+    clean, toxic = scores(spark, model, [harmless, copies[0][1]])
+    assert clean < 0.3 < toxic
+
+
+def test_one_stray_subword_does_not_decide_a_short_text(spark, model):
+    assert max(scores(spark, model, ["wick", "a dump", "quag"])) < 0.3
+
+
 def test_odd_rows_are_kept_and_toxic_ones_dropped(spark, model):
     docs = documents(spark, [(5, sample_text(5)), *odd_documents()])
     kept = drop_toxic(docs, model)
