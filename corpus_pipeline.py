@@ -30,9 +30,6 @@ from tablewright.llm.tokenizer import load_encoder
 from tablewright.llm.toxicity import drop_toxic
 from tablewright.session import build_session
 
-# Fifty words of prose, with their spaces, are rarely shorter than this.
-REPEAT_BYTES = 250
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops what a model of the folder's labels finds toxic. Null and empty texts are clean."""
@@ -45,8 +42,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts repeated passages out of the texts and renews ``n_chars``. Null texts stay null."""
-    return remove_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Cuts out repeats of 400 bytes or 50 words and renews ``n_chars``. Null texts stay null."""
+    trimmed = remove_repeats(docs, min_bytes=400, min_words=50)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

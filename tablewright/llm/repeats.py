@@ -14,7 +14,7 @@ stretches are divided into shorter ones with longer cores, until they are either
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -49,6 +49,8 @@ _SYMBOL_BYTES = 32
 _ARRAY_BYTES = 512 << 10
 _STRETCHES_PER_BATCH = 4096
 _PARTS_PER_SPLIT = 18
+# A run of words is rarely shorter than this many bytes a word, spaces included.
+_LEAST_WORD_BYTES = 4
 
 
 def find_repeats(
@@ -70,7 +72,7 @@ def find_repeats(
     Null, empty and short texts have no spans. Repeated rows repeat each other's text.
     """
     name = unique_name("cut")
-    cut = _with_cut(docs, name, min_bytes, max_variants, id, text, whole_characters=False)
+    cut = _with_cut(docs, name, min_bytes, max_variants, id, text, _cut_out)
     added = {field: F.col(name)[field] for field in ("n_removed", "spans", "kept")}
     n_bytes = F.octet_length(text_of(text)).cast("long")
     return cut.withColumns({"n_bytes": n_bytes, **added}).drop(name)
@@ -80,16 +82,24 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     *,
+    min_words: int | None = None,
     max_variants: int = 2000,
     id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """``docs`` without what ``find_repeats`` finds in their texts; a null text stays null.
 
+    With ``min_words``, passages of short words go too. Repeats are then sought from four bytes for
+    each of these words, and a run of them goes if it has ``min_bytes`` or ``min_words``.
+
     A character goes whole if any of its bytes does, so that the texts remain valid UTF-8.
     """
-    name = unique_name("cut")
-    cut = _with_cut(docs, name, min_bytes, max_variants, id, text, whole_characters=True)
+    name, length = unique_name("cut"), min_bytes
+    cut_out = partial(_cut_out, whole_characters=True)
+    if min_words is not None:
+        length = min(min_bytes, min_words * _LEAST_WORD_BYTES)
+        cut_out = partial(cut_out, only=partial(_is_long, min_bytes=min_bytes, min_words=min_words))
+    cut = _with_cut(docs, name, length, max_variants, id, text, cut_out)
     kept = F.when(as_column(text).isNotNull(), F.col(name)["kept"].cast("string"))
     return cut.withColumn(text, kept).drop(name)
 
@@ -101,7 +111,7 @@ def _with_cut(
     max_variants: int,
     id: str,
     text: str,
-    whole_characters: bool,
+    cut_out: Callable[[pa.Array, pa.Array], pa.Array],
 ) -> DataFrame:
     if length < 2 or max_variants < 1:
         raise ConfigError("finding repeats needs min_bytes >= 2 and max_variants >= 1")
@@ -115,7 +125,7 @@ def _with_cut(
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut_out(texts, spans, whole_characters)
+        return cut_out(texts, spans)
 
     return annotate(docs, key, store(spans, "spans")).withColumn(name, cut(content, name))
 
@@ -267,8 +277,17 @@ def _search_together(variants: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({"digest": variants["digest"].take(row), **places})
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
-    """Merges each text's spans where they overlap or touch, and takes them out of it."""
+def _is_long(run: np.ndarray, min_bytes: int, min_words: int) -> bool:
+    return len(run) >= min_bytes or len(run.tobytes().split()) >= min_words
+
+
+def _cut_out(
+    texts: pa.Array,
+    spans: pa.Array,
+    whole_characters: bool = False,
+    only: Callable[[np.ndarray], bool] | None = None,
+) -> pa.Array:
+    """Merges each text's spans where they overlap or touch, and takes all or ``only`` some out."""
     data, offsets = unpack_bytes(texts)
     rows = owners_of(offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
     starts, stops = (offsets[rows] + end.to_numpy() for end in spans.flatten().flatten())
@@ -281,6 +300,9 @@ def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Arr
     opens = np.ones(len(rows), bool)
     opens[1:] = (starts[1:] > stops[:-1]) | (rows[1:] != rows[:-1])
     rows, starts, stops = rows[opens], starts[opens], stops[np.roll(opens, -1)]
+    if only:
+        chosen = np.fromiter((only(data[a:b]) for a, b in zip(starts, stops)), bool, len(rows))
+        rows, starts, stops = rows[chosen], starts[chosen], stops[chosen]
 
     by_row = np.searchsorted(rows, np.arange(len(offsets)))
     removed = row_sums(stops - starts, by_row)

@@ -106,5 +106,16 @@ def test_removal_keeps_characters_whole_and_nulls_null(spark):
     assert_rows(cleaned.select("doc_id", "text"), [(1, "xx"), (2, "yy"), (3, None), (4, "other")])
 
 
+def test_a_repeat_goes_if_it_has_enough_bytes_or_enough_words(spark):
+    short_words = " ".join(f"a{number:02d}" for number in range(51))
+    few_words = " ".join(f"line{number:02d}" for number in range(49))
+    one_word = "".join(f"x{number:03d}" for number in range(100))
+    passages = list(enumerate([short_words, few_words, one_word]))
+    rows = [(i, f"{mark}{passage}{mark}") for i, passage in passages for mark in "#+"]
+    cleaned = remove_repeats(documents(spark, [*rows, (3, None), (4, "")]), 400, min_words=50)
+    expected = [(0, "##"), (0, "++"), *rows[2:4], (2, "##"), (2, "++"), (3, None), (4, "")]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_no_documents(spark):
     check(spark, [], 400)
