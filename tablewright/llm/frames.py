@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.columns import as_column
@@ -46,12 +49,9 @@ def annotate(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Computes ``rows`` into the shared folder, and frees the shuffle files that led to them."""
     spark = rows.sparkSession
-    folder, cleanup = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    folder = scratch_folder(spark, label)
+    with _freeing_shuffles(spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -63,3 +63,16 @@ def store_numbered(rows: DataFrame, label: str) -> DataFrame:
 def in_groups(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows arranged so that each group passes through one task in one piece."""
     return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a call that found the setting off touches it, so that threads cannot leave it on."""
+    if spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
