@@ -5,8 +5,14 @@ single spaces in place of all punctuation but the dot of a version number. Their
 public texts of the licences, and the names are SPDX identifiers where there is one.
 """
 
-# Every normalised sentence that can matter holds one of these.
+_GRANT_VERBS = "licensed|released|distributed|available|published|provided|covered|modify it"
+
+# Whatever matches one of SENTENCES or UNKNOWN_TERMS must hold one of these, so that they save time
+# and change no result.
 KEYWORDS = (
+    *(f"{verb} under" for verb in _GRANT_VERBS.split("|")),
+    "subject to",
+    "governed by",
     "licen",
     "copyright",
     "rights reserved",
@@ -22,10 +28,14 @@ KEYWORDS = (
     "gpl",
     "cc0",
     "cc by",
+    " nc ",
+    "commercial",
+    "plainly marked",
+    "compile sell",
 )
 
 # Looking behind is slow, so patterns first look ahead for what they would match.
-_GRANT = r"(?:licensed|released|distributed|available|published|provided|covered|modify it) under "
+_GRANT = rf"(?:{_GRANT_VERBS}) under "
 _UNDER = (
     rf"(?<![a-z])(?:(?={_GRANT})(?<!not |not be |never |no longer |n t ){_GRANT}"
     r"|subject to |governed by |spdx license identifier |^license )"
@@ -39,6 +49,9 @@ _AGPL = _UNDER + r"(?:gnu )?(?:affero general public license(?: agpl)?|agpl)"
 _COMMONS = r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv[a-z]*)"
 _COMMONS_TERMS = rf"{_COMMONS}(?:{_NC})?(?:{_SA}|{_ND})?"
+# "Python 3 or later" and "subject to zero tax" are plain prose: such words need talk of licensing.
+_LICENSING = r"(?:licen|gpl|copyright|creative commons|public domain)"
+_IN_NOTICE = rf"(?:(?<={_LICENSING}.{{0,200}})|(?=.{{0,200}}{_LICENSING}))"
 
 # Sentence identifier -> pattern.
 SENTENCES = {
@@ -71,14 +84,15 @@ SENTENCES = {
     "LGPL_2_1": _LGPL + _VERSION + r"2\.1\b",
     "LGPL_3": _LGPL + _VERSION + r"3\b",
     "AGPL_3": _AGPL + _VERSION + r"3\b",
-    "OR_LATER": r"(?<=[0-9] |license )or (?:at your option )?(?:any )?later\b",
+    "OR_LATER": r"(?<=[0-9] |license )or (?:at your option )?(?:any )?later\b"
+    + rf"(?: version|{_IN_NOTICE})",
     "CC_BY": _UNDER + _COMMONS + r"\b",
     "CC_NC": rf"(?={_NC}\b)(?<={_COMMONS})",
     "CC_SA": rf"(?={_SA}\b)(?<={_COMMONS}|{_NC})",
     "CC_ND": rf"(?={_ND}\b)(?<={_COMMONS}|{_NC})",
     "CC_3": _COMMONS_TERMS + _VERSION + r"3\.0",
     "CC_4": _COMMONS_TERMS + _VERSION + r"4\.0",
-    "CC_ZERO": _UNDER + r"(?:creative commons )?(?:cc0|zero)\b",
+    "CC_ZERO": _UNDER + rf"(?:creative commons )?(?:cc0\b|zero\b{_IN_NOTICE})",
     "UNLICENSE_NAMED": _UNDER + r"unlicense\b",
     "UNLICENSE_GRANT": r"anyone is free to copy modify publish use compile sell or distribute",
     "PUBLIC_DOMAIN": r"(?<!not )\b(?:released into|dedicated to|placed in|is in) the public domain",

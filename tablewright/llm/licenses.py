@@ -32,7 +32,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[tuple[str, str]] = RULES,
-    keywords: Sequence[str] = KEYWORDS,
+    keywords: Sequence[str] | None = None,
     *,
     text: str = "text",
 ) -> DataFrame:
@@ -44,13 +44,18 @@ def scan_licenses(
     - ``license_unknown``: whether licence sentences are left that no rule explains.
 
     A rule uses up the sentences that it matches, so earlier rules win. Sentences may be wrapped and
-    stand in comments, and other prose between them is skipped. Only sentences with one of the
-    ``keywords`` are looked up; ``license_rules`` describes the form of all three arguments. Null
-    and empty texts have no licences, and each row is judged alone.
+    stand in comments, and other prose between them is skipped. Null and empty texts have no
+    licences, and each row is judged alone.
+
+    ``keywords`` save time: a sentence without any is not looked up, so whatever matches a pattern
+    must hold one. The default ``sentences`` bring their own. Without keywords, every sentence is
+    looked up. ``license_rules`` describes the form of all three arguments.
     """
     unknown = {name for _, run in rules for name in run.split()} - {*sentences, UNKNOWN}
     if unknown or not all(re.fullmatch(r"\w+", name) for name in sentences):
         raise ConfigError(f"rules need known, one-word sentence identifiers; unknown: {unknown}")
+    if keywords is None:
+        keywords = KEYWORDS if sentences == SENTENCES else ()
     found, rest = unique_name("found"), unique_name("rest")
     names = F.lit([name for name, _ in rules])
     fired = F.sort_array(F.regexp_extract_all(rest, F.lit("#([0-9]+)")).cast("array<int>"))
@@ -85,7 +90,8 @@ def _sentence_identifiers(
         unknown = F.when(sentence.rlike(UNKNOWN_TERMS), UNKNOWN)
         return F.coalesce(F.regexp_substr(F.array_join(known, " "), F.lit(".+")), unknown)
 
-    texts = F.filter(F.array(F.lower(text)), may_matter)
+    lowered = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    texts = F.filter(F.array(lowered), may_matter)
     pieces = F.flatten(F.transform(texts, _split_sentences))
     normalised = F.transform(F.filter(pieces, may_matter), _normalised)
     identifiers = F.transform(F.filter(normalised, _holds_any(keywords)), identify)
@@ -93,7 +99,8 @@ def _sentence_identifiers(
 
 
 def _holds_any(words: Iterable[str]) -> Callable[[Column], Column]:
-    return lambda text: reduce(operator.or_, map(text.contains, sorted(words)))
+    """A test for texts with one of the ``words``; if there are none, every text passes."""
+    return lambda text: reduce(operator.or_, map(text.contains, sorted(words) or [""]))
 
 
 def _split_sentences(text: Column) -> Column:
@@ -101,8 +108,7 @@ def _split_sentences(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.trim(F.regexp_replace(sentence, _PUNCTUATION, " "))
-    return F.replace(words, F.lit("licence"), F.lit("license"))
+    return F.trim(F.regexp_replace(sentence, _PUNCTUATION, " "))
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:

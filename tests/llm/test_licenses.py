@@ -3,6 +3,7 @@
 import pytest
 
 from tablewright.errors import ConfigError
+from tablewright.llm.license_rules import SENTENCES
 from tablewright.llm.licenses import scan_licenses
 from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose
 from tests.support import assert_rows, final_plan
@@ -54,10 +55,64 @@ NOTICES = {
         False,
     ),
     "Licensed under the Example Corporation Licence.": ([], True),
+    "Released under MIT.": (["MIT"], False),
+    "Available under Apache 2.0.": (["Apache-2.0"], False),
+    "Distributed under the terms of BSD-3-Clause.": (["BSD-3-Clause"], False),
+    "Released under Creative Commons Zero.": (["CC0-1.0"], False),
+    "Released under GPL 2. It needs Python 3 or later.": (["GPL-2.0-only"], False),
+    "Books are subject to zero tax. Come at 5 or later.": ([], False),
     "The licensed pilot studied software at MIT and flew an Apache 2 times.": ([], False),
     prose(1, 50_000) + "\nAll rights reserved.": (["LicenseRef-All-Rights-Reserved"], False),
 }
 
+GRANTS = "Licensed, Released, Distributed, Available, Published, Provided, Covered, Modify it"
+LEAD_INS = [f"{verb} under" for verb in GRANTS.split(", ")]
+LEAD_INS += ["Subject to", "Governed by", "SPDX-License-Identifier:", "Licence:"]
+NAMES = {
+    "MIT_NAMED": "MIT",
+    "ISC_NAMED": "ISC",
+    "BSD_2_NAMED": "BSD-2-Clause",
+    "BSD_3_NAMED": "BSD-3-Clause",
+    "APACHE_2": "Apache-2",
+    "MPL_2": "MPL-2",
+    "EPL_2": "EPL-2",
+    "BOOST_1": "BSL-1.0",
+    "GPL": "GPL",
+    "GPL_2": "GPLv2",
+    "GPL_3": "GPLv3",
+    "LGPL_2_1": "LGPL-2.1",
+    "LGPL_3": "LGPLv3",
+    "AGPL_3": "AGPLv3",
+    "CC_BY": "CC-BY",
+    "CC_ZERO": "CC0",
+    "UNLICENSE_NAMED": "Unlicense",
+}
+SHORTEST = [
+    *((name, f"{lead_in} {text}") for name, text in NAMES.items() for lead_in in LEAD_INS),
+    *((name, text) for name, text in SENTENCES.items() if text.replace(" ", "").isalpha()),
+    ("ALL_RIGHTS", "All rights reserved"),
+    ("MIT_NOTICE", "Copyright notice and this permission notice shall be included in all"),
+    ("ISC_GRANT", "Permission to use, copy, modify and distribute this software for any"),
+    ("APACHE_2_TITLE", "Apache License, Version 2.0, January 2004"),
+    ("OR_LATER", "GPL 2 or later"),
+    ("OR_LATER", "2 or any later version"),
+    ("CC_NC", "CC BY-NC"),
+    *(
+        (name, f"BY {first} {second}")
+        for first in ("NC", "NonCommercial", "Non-Commercial")
+        for name, seconds in [("CC_SA", ("SA", "ShareAlike")), ("CC_ND", ("ND", "NoDerivs"))]
+        for second in seconds
+    ),
+    ("CC_3", "CC BY 3.0"),
+    ("CC_4", "Creative Commons Attribution 4.0"),
+    ("PUBLIC_DOMAIN", "Is in the public domain"),
+    ("UNKNOWN", "Licensed under"),
+    ("UNKNOWN", "Under a licence"),
+    ("UNKNOWN", "SPDX-License-Identifier"),
+    ("UNKNOWN", "Permission is granted"),
+    ("UNKNOWN", "Redistribution must"),
+]
+
 
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
     scanned = scan_licenses(documents(spark, list(enumerate(NOTICES)))).collect()
@@ -65,6 +120,26 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert all(row.license == (row.licenses or [None])[0] for row in scanned)
 
 
+def test_keywords_hide_no_sentence_from_its_pattern(spark):
+    assert {name for name, _ in SHORTEST} == {*SENTENCES, "UNKNOWN"}
+    texts = [text.replace(" ", gap) for _, text in SHORTEST for gap in (" ", "\n * ")]
+    docs = documents(spark, list(enumerate(texts)))
+
+    def sentences_in(**options):
+        return {row.text: row.license_sentences for row in scan_licenses(docs, **options).collect()}
+
+    found = sentences_in()
+    assert [text for name, text in SHORTEST if name not in found[text]] == []
+    assert found == sentences_in(keywords=())
+
+
+@pytest.mark.parametrize("options", [{}, {"keywords": ["lend", "house license"]}])
+def test_own_sentences_are_not_lost_to_keywords(spark, options):
+    docs = documents(spark, [(1, "You may lend it."), (2, "House Licence.")])
+    scanned = scan_licenses(docs, {"OWN": "may lend|house license"}, [("House", "OWN")], **options)
+    assert_rows(scanned.select("doc_id", "license"), [(1, "House"), (2, "House")])
+
+
 def test_odd_rows_and_no_rows_have_no_licence(spark):
     scanned = scan_licenses(documents(spark, odd_documents()))
     expected = [(doc_id, None, False, 0) for doc_id, _ in odd_documents()]
