@@ -1,10 +1,11 @@
 """Exact top-k inner products by three-phase uniform threshold (Cao and Wang, 2004).
 
 Candidates lie in tiles, and their dimensions in slices. For a query, each slice of each tile is a
-list of partial scores, and a candidate's score is the sum of its entries in these lists.
+list of partial scores, and a candidate's score is the sum of its entries in these lists. Lists are
+dealt to tasks by tile and slice, and each is made from the dimensions of its own slice alone.
 
-1. The heads of all lists are gathered. The k-th best of their scores is a safe cutoff.
-2. The cutoff goes to every tile. A candidate that reaches it has an entry of at least the cutoff's
+1. The heads of all lists are gathered and resolved. The k-th best of their scores is a safe cutoff.
+2. The cutoff goes to every list. A candidate that reaches it has an entry of at least the cutoff's
    share for one slice, so the lists report their entries down to a uniform threshold below that.
    Candidates that stay under the cutoff even with the threshold for their missing entries are out.
 3. Where a remaining candidate has entries missing, its vector is looked up to resolve the score.
@@ -12,6 +13,7 @@ list of partial scores, and a candidate's score is the sum of its entries in the
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,16 +24,24 @@ from pyspark.sql import functions as F
 
 from tablewright.columns import as_column
 from tablewright.errors import ConfigError
-from tablewright.llm.arrays import Batches
-from tablewright.llm.frames import id_of, store, store_numbered
+from tablewright.llm.arrays import Batches, consecutive_groups, pack_lists
+from tablewright.llm.frames import id_of, in_groups, store, store_numbered
 from tablewright.llm.vectors import as_matrices, pack_tiles, unpack_tiles
 
 # Below this squared length no score, threshold or bound leaves 64 bits.
 MAX_SQUARED_LENGTH = 2**61
 
 _ENTRIES_PER_STRIP = 1 << 20
-# A tile with over this many times k candidates left for a query resolves them itself.
-_CROWD = 4
+# A list names this many heads for each score that its tile contributes to the cutoff.
+_HEADS = 4
+
+# A strip is a tile against a block's queries from ``start`` on. ``places`` marks pairs in it.
+_STRIP = "block BIGINT, tile BIGINT, start BIGINT, places BINARY"
+_REPORT = (
+    f"{_STRIP}, excess BINARY, dtype STRING,"
+    " queries ARRAY<STRUCT<row BIGINT, id BIGINT, cutoff BIGINT>>, ids ARRAY<BIGINT>"
+)
+_SCORES = "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def to_integers(vector: Column, scale: float) -> Column:
@@ -69,25 +79,32 @@ def top_k_search(
         raise ConfigError("k, slices and tile_rows must be positive")
     queries, candidates = _usable(queries, id, vector), _usable(candidates, id, vector)
     tiles, n_tiles = pack_tiles(candidates, "row", tile_rows)
-    lists = partial(_score_lists, slices=slices, skip_own_id=skip_own_id)
+    lists = partial(_score_lists, skip_own_id=skip_own_id)
+
+    def in_blocks(asking: DataFrame) -> DataFrame:
+        return pack_tiles(asking, "row", tile_rows)[0].toDF("block", "queries")
 
-    def sent_to_all_tiles(asking: DataFrame) -> DataFrame:
-        blocks, _ = pack_tiles(asking, "row", tile_rows)
+    def sent_to_all_lists(blocks: DataFrame) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1).cast("long")))
-        sent = blocks.select(F.col("members").alias("queries"), every_tile.alias("tile"))
-        return sent.join(tiles.hint("merge"), "tile")
+        sent = _sliced(blocks, "queries", slices).withColumn("tile", every_tile)
+        return sent.join(_sliced(tiles, "members", slices).hint("merge"), ["tile", "slice"])
 
-    gather = partial(_gather_heads, lists=lists, depth=min(k, 2 * k // n_tiles + 1))
-    heads = sent_to_all_tiles(queries).mapInArrow(gather, "query BIGINT, score BIGINT")
+    blocks, depth = in_blocks(queries), min(k, 2 * k // n_tiles + 1)
+    gather = partial(_gather_heads, lists=lists, depth=depth)
+    heads = _resolve(sent_to_all_lists(blocks).mapInArrow(gather, _STRIP), blocks, tiles, depth)
     cutoffs = _best(heads, k, F.desc("score")).where(F.col("rank") == k)
     cutoffs = cutoffs.select(F.col("query").alias("row"), F.col("score").alias("cutoff"))
 
-    with_cutoffs = store(queries.join(cutoffs, "row", "left"), "cutoffs")
-    collected = sent_to_all_tiles(with_cutoffs).mapInArrow(
-        partial(_collect_entries, lists=lists, k=k),
-        "query BIGINT, query_id BIGINT, candidate BIGINT, vec_id BIGINT, score BIGINT",
+    blocks = in_blocks(store(queries.join(cutoffs, "row", "left"), "cutoffs"))
+    report = partial(_report_entries, lists=lists, slices=slices)
+    reports = sent_to_all_lists(blocks).mapInArrow(report, _REPORT)
+    merged = in_groups(reports, "block", "tile", "start").mapInArrow(
+        partial(_merge_reports, slices=slices, k=k), f"{_STRIP}, known ARRAY<STRUCT<{_SCORES}>>"
     )
-    scores = _resolve(store(collected, "entries"), queries, candidates)
+    merged = store(merged, "entries")
+
+    resolved = _resolve(merged.where(F.isnotnull("places")), blocks, tiles, k)
+    scores = merged.select(F.inline("known")).union(resolved)
     best = _best(scores, k, F.desc("score"), F.asc("vec_id"))
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -105,67 +122,144 @@ def _best(scores: DataFrame, k: int, *order: Column) -> DataFrame:
     return scores.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _resolve(entries: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    products = F.zip_with("asked", "offered", lambda a, b: F.coalesce(a * b, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x)
-    resolved = (
-        entries.where(F.isnull("score"))
-        .join(candidates.selectExpr("row AS candidate", "vector AS offered"), "candidate")
-        .join(queries.selectExpr("row AS query", "vector AS asked"), "query")
-        .withColumn("score", score)
+def _sliced(packed: DataFrame, column: str, slices: int) -> DataFrame:
+    """Each row once for every ``slice``, its vectors cut down to that slice's dimensions."""
+
+    def cut(member: Column) -> Column:
+        own = F.filter(member["vector"], lambda _, place: place % slices == F.col("slice"))
+        return member.withField("vector", own)
+
+    numbered = packed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return numbered.withColumn(column, F.transform(column, cut))
+
+
+def _resolve(strips: DataFrame, blocks: DataFrame, tiles: DataFrame, count: int) -> DataFrame:
+    """For each query and tile, the best ``count`` exact scores among the pairs ``strips`` mark."""
+    wanted = F.collect_list(F.struct("start", "places")).alias("wanted")
+    return (
+        strips.groupBy("block", "tile")
+        .agg(wanted)
+        .join(blocks.hint("merge"), "block")
+        .join(tiles.hint("merge"), "tile")
+        .mapInArrow(partial(_look_up, count=count), _SCORES)
     )
-    return entries.where(F.isnotnull("score")).union(resolved.select(entries.columns))
 
 
-def _score_lists(batches: Batches, slices: int, skip_own_id: bool) -> Iterator[tuple]:
-    """Some queries, a tile, their partial scores by slice, and which candidates each may have."""
-    for queries, tile in unpack_tiles(batches, "queries", "members"):
+def _score_lists(batches: Batches, skip_own_id: bool) -> Iterator[tuple]:
+    """A strip's key, slice, queries and tile, its partial scores, and which pairs are allowed."""
+    columns = "block", "tile", "slice", "queries", "members"
+    for block, number, part, queries, tile in unpack_tiles(batches, *columns):
+        # Sorted, so that a place means the same pair in every task.
+        queries, tile = queries.sort_by("row"), tile.sort_by("row")
         asked, offered = as_matrices(queries["vector"], tile["vector"])
         largest = int(np.abs(asked).max()) * int(np.abs(offered).max()) * asked.shape[1]
         exact = np.float64 if largest < 2**53 else np.int64
-        asked, offered = (np.array_split(m.astype(exact), slices, 1) for m in (asked, offered))
-        step = _ENTRIES_PER_STRIP // (slices * len(tile)) + 1
+        asked, offered = asked.astype(exact), offered.astype(exact)
+        step = _ENTRIES_PER_STRIP // len(tile) + 1
         for start in range(0, len(queries), step):
+            key = {"block": [block], "tile": [number], "start": [start]}
             strip = queries.slice(start, step)
-            parts = [a[start : start + step] @ b.T for a, b in zip(asked, offered)]
+            entries = (asked[start : start + step] @ offered.T).astype(np.int64)
             allowed = strip["id"].to_numpy()[:, None] != tile["id"].to_numpy()
-            yield strip, tile, np.array(parts, np.int64), allowed | (not skip_own_id)
+            yield key, part, strip, tile, entries, allowed | (not skip_own_id)
 
 
 def _gather_heads(batches: Batches, lists: partial, depth: int) -> Batches:
-    """For each query and tile, the best ``depth`` scores among the heads of its lists."""
-    for queries, tile, parts, allowed in lists(batches):
-        last = max(len(tile) - _CROWD * depth, 0)
-        leading = (parts >= np.partition(parts, last)[:, :, [last]]).any(axis=0)
-        query, candidate = np.nonzero(leading & allowed)
-        scores = parts[:, query, candidate].sum(axis=0)
-        best = _first_of_each(query, np.lexsort([-scores, query]), depth)
-        yield pa.record_batch({"query": queries["row"].take(query[best]), "score": scores[best]})
-
-
-def _collect_entries(batches: Batches, lists: partial, k: int) -> Batches:
-    """The candidates that may reach the cutoff; their score is null if entries are missing."""
-    for queries, tile, parts, allowed in lists(batches):
-        cutoff = queries["cutoff"].fill_null(-MAX_SQUARED_LENGTH).to_numpy()[:, None]
-        # Half a slice's share costs more entries, which stay here, and gives far tighter bounds.
-        threshold = (cutoff - np.abs(cutoff) // 2) // len(parts)
-        at_most = np.maximum(parts, threshold - 1).sum(axis=0)
-        query, candidate = np.nonzero((at_most >= cutoff) & allowed)
-        entries = parts[:, query, candidate]
-        scores, ids = entries.sum(axis=0), tile["id"].to_numpy()[candidate]
-
-        crowded = np.bincount(query)[query] > _CROWD * k
-        known = crowded | (entries >= threshold[query, 0]).all(axis=0)
-        wanted = ~crowded
-        wanted[_first_of_each(query, np.lexsort([ids, -scores, query]), k)] = True
+    """Marks the candidates that lead each list."""
+    for key, _, _, tile, entries, allowed in lists(batches):
+        last = max(len(tile) - _HEADS * depth, 0)
+        leading = np.zeros(entries.shape, bool)
+        np.put_along_axis(leading, np.argpartition(entries, last)[:, last:], True, axis=1)
+        yield pa.record_batch(key | {"places": [_pack_places(leading & allowed)]})
+
+
+def _bounds(queries: pa.RecordBatch, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cutoff of each query and the threshold of its lists, as columns of a matrix."""
+    cutoff = queries["cutoff"].fill_null(-MAX_SQUARED_LENGTH).to_numpy()[:, None]
+    # Half a slice's share costs more entries, and gives far tighter bounds.
+    return cutoff, (cutoff - np.abs(cutoff) // 2) // slices
+
+
+def _report_entries(batches: Batches, lists: partial, slices: int) -> Batches:
+    """The entries that reach the threshold, as their excess over it. Slice 0 adds the ids."""
+    for key, part, queries, tile, entries, allowed in lists(batches):
+        entries -= _bounds(queries, slices)[1]
+        reported = (entries >= 0) & allowed
+        excess = entries[reported]
+        excess = excess.astype(np.min_scalar_type(excess.max(initial=0)))
+        asking = queries.select(["row", "id", "cutoff"]).to_struct_array()
+        columns = {
+            "places": [_pack_places(reported)],
+            "excess": [excess.tobytes()],
+            "dtype": [excess.dtype.str],
+            "queries": pack_lists(asking, [0, 0 if part else len(queries)]),
+            "ids": pack_lists(tile["id"], [0, 0 if part else len(tile)]),
+        }
+        yield pa.record_batch(key | columns)
+
+
+def _merge_reports(batches: Batches, slices: int, k: int) -> Batches:
+    """A strip's best fully reported scores, and the places of others that may reach the cutoff."""
+    for reports in consecutive_groups(batches, "block", "tile", "start"):
+        queries = pa.RecordBatch.from_struct_array(reports["queries"].flatten())
+        ids = reports["ids"].flatten().to_numpy()
+        cutoff, threshold = _bounds(queries, slices)
+        at_most = np.repeat(slices * (threshold - 1), len(ids))
+        missing = np.full(len(at_most), slices, np.int32)
+        for report in reports.select(["places", "excess", "dtype"]).to_pylist():
+            places = _unpack_places(report["places"])
+            at_most[places] += np.frombuffer(report["excess"], report["dtype"]).astype(np.int64) + 1
+            missing[places] -= 1
+        at_most, complete = at_most.reshape(-1, len(ids)), missing.reshape(-1, len(ids)) == 0
+        remaining = at_most >= cutoff
+
+        query, candidate = np.nonzero(remaining & complete)
+        known = _best_pairs(queries, query, ids[candidate], at_most[query, candidate], k)
+        unknown = remaining & ~complete
         columns = {
-            "query": queries["row"].take(query),
-            "query_id": queries["id"].take(query),
-            "candidate": tile["row"].take(candidate),
-            "vec_id": ids,
-            "score": pa.array(scores, mask=~known),
+            "places": pa.array([_pack_places(unknown) if unknown.any() else None], pa.binary()),
+            "known": pack_lists(known.to_struct_array(), [0, len(known)]),
         }
-        yield pa.record_batch(columns).filter(wanted)
+        yield pa.record_batch(reports.select(["block", "tile", "start"])[:1].to_pydict() | columns)
+
+
+def _look_up(batches: Batches, count: int) -> Batches:
+    """Multiplies the vectors of the wanted pairs, and of no others."""
+    for queries, tile, wanted in unpack_tiles(batches, "queries", "members", "wanted"):
+        queries, tile = queries.sort_by("row"), tile.sort_by("row")
+        asked, offered = as_matrices(queries["vector"], tile["vector"])
+        for marks in consecutive_groups([wanted.sort_by("start")], "start"):
+            places = np.concatenate([_unpack_places(each) for each in marks["places"].to_pylist()])
+            query, candidate = np.divmod(np.unique(places), len(tile))
+            query += marks["start"][0].as_py()
+            pieces = len(query) * asked.shape[1] // _ENTRIES_PER_STRIP + 1
+            pairs = zip(np.array_split(query, pieces), np.array_split(candidate, pieces))
+            scores = np.concatenate([np.vecdot(asked[q], offered[c]) for q, c in pairs])
+            yield _best_pairs(queries, query, tile["id"].to_numpy()[candidate], scores, count)
+
+
+def _pack_places(marked: np.ndarray) -> bytes:
+    return zlib.compress(np.packbits(marked), 1)
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    """The marked places of a matrix, counted row by row."""
+    bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))
+    return np.flatnonzero(bits.view(bool))
+
+
+def _best_pairs(
+    queries: pa.RecordBatch, query: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """The best ``count`` of each query's pairs, which come sorted by query."""
+    best = _first_of_each(query, np.lexsort([ids, -scores, query]), count)
+    columns = {
+        "query": queries["row"].take(query[best]),
+        "query_id": queries["id"].take(query[best]),
+        "vec_id": ids[best],
+        "score": scores[best],
+    }
+    return pa.record_batch(columns)
 
 
 def _first_of_each(query: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigError
+from tablewright.llm import top_k
 from tablewright.llm.embedding_duplicates import (
     find_embedding_duplicates,
     possible_partners,
@@ -93,6 +94,21 @@ def test_search_stays_exact_beyond_double_precision(spark):
     check_search(spark, rows, 3)
 
 
+def test_lists_see_one_slice_and_a_winner_may_be_missing_from_one(spark, monkeypatch):
+    score_lists = top_k._score_lists
+
+    def of_one_slice(batches, **options):
+        for batch in batches:
+            for row in batch.to_pylist():
+                if any(len(each["vector"]) > 1 for each in row["queries"] + row["members"]):
+                    raise ValueError("a list was given the dimensions of another")
+            yield from score_lists([batch], **options)
+
+    monkeypatch.setattr(top_k, "_score_lists", of_one_slice)
+    rows = [(0, [1.0, 1.0]), (1, [9.0, -2.0]), (2, [3.0, 3.0]), (3, [-7.0, 9.0]), (4, [1.0, 1.0])]
+    check_search(spark, rows, 2)
+
+
 def test_search_refuses_fractions(spark):
     table = documents(spark, [], SCHEMA)
     with pytest.raises(ConfigError):
