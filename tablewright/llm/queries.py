@@ -101,11 +101,19 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with all repeats of 400 bytes, and a checksum of the rest."""
-    found = find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
-    n_spans, checksum = F.size("spans").cast("long"), F.sha2("kept", 256)
+    """What each document loses with all repeats of 400 bytes, and a checksum of the rest.
+
+    The last two columns tell the same for all repeats of over 50 words, which may have fewer bytes.
+    """
+    found = find_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, by_words=51)
     return found.select(
-        "doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), checksum.alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("by_words.n_removed").alias("n_removed_by_words"),
+        F.sha2("by_words.kept", 256).alias("kept_by_words_sha256"),
     )
 
 

@@ -10,6 +10,8 @@ No task could hold a suffix array of the corpus, so its windows are dealt out by
 
 A core in too many different stretches, as in a line of boilerplate, is not left to one task. Its
 stretches are divided into shorter ones with longer cores, until they are either few or all equal.
+
+Repeated sequences of words are found by the same steps, with each word spelled as its hash.
 """
 
 from __future__ import annotations
@@ -39,13 +41,18 @@ from tablewright.llm.arrays import (
 from tablewright.llm.frames import KEY_TYPE, annotate, in_groups, row_key, store, text_of
 from tablewright.llm.stretches import find_stretches
 from tablewright.llm.suffix_array import count_windows
+from tablewright.llm.words import Words, word_bounds
 from tablewright.session import unique_name
 from tablewright.skew import join_summary
 
+Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+CutOut = Callable[[pa.Array, pa.Array], pa.Array]
+
 _PLACE = ("core", "start", "windows", "lead", "copies")
 _STRETCH = ", ".join([f"owner {KEY_TYPE}", *(f"{name} BIGINT" for name in _PLACE)])
 _CUT = "n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept BINARY"
 _SYMBOL_BYTES = 32
+_HASH_BYTES = 8
 _ARRAY_BYTES = 512 << 10
 _STRETCHES_PER_BATCH = 4096
 _PARTS_PER_SPLIT = 18
@@ -57,6 +64,7 @@ def find_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     *,
+    by_words: int | None = None,
     max_variants: int = 2000,
     id: str = "doc_id",
     text: str = "text",
@@ -69,10 +77,23 @@ def find_repeats(
     ``stop``, and the other bytes as ``kept``. Cores with over ``max_variants`` different stretches
     are split, which changes no result.
 
+    With ``by_words``, a struct of that name has ``n_removed``, ``spans`` and ``kept`` once more,
+    for the sequences of that many words which also start somewhere else, however few their bytes.
+    Words are compared by 64-bit hashes, whatever the case of A to Z and the space between them.
+
     Null, empty and short texts have no spans. Repeated rows repeat each other's text.
     """
+    if by_words is not None and by_words < 1:
+        raise ConfigError("finding repeated words needs by_words >= 1")
     name = unique_name("cut")
-    cut = _with_cut(docs, name, min_bytes, max_variants, id, text, _cut_out)
+    spans = _find_spans(docs, name, min_bytes, max_variants, id, text)
+    cuts = {name: _cut_out}
+    if by_words:
+        words = _find_spans(
+            docs, "by_words", by_words, max_variants, id, text, _word_hashes, _HASH_BYTES
+        )
+        spans, cuts["by_words"] = spans.join(words, "key", "full"), _cut_out_words
+    cut = _with_cuts(docs, spans, id, text, cuts)
     added = {field: F.col(name)[field] for field in ("n_removed", "spans", "kept")}
     n_bytes = F.octet_length(text_of(text)).cast("long")
     return cut.withColumns({"n_bytes": n_bytes, **added}).drop(name)
@@ -99,39 +120,58 @@ def remove_repeats(
     if min_words is not None:
         length = min(min_bytes, min_words * _LEAST_WORD_BYTES)
         cut_out = partial(cut_out, only=partial(_is_long, min_bytes=min_bytes, min_words=min_words))
-    cut = _with_cut(docs, name, length, max_variants, id, text, cut_out)
+    spans = _find_spans(docs, name, length, max_variants, id, text)
+    cut = _with_cuts(docs, spans, id, text, {name: cut_out})
     kept = F.when(as_column(text).isNotNull(), F.col(name)["kept"].cast("string"))
     return cut.withColumn(text, kept).drop(name)
 
 
-def _with_cut(
+def _find_spans(
     docs: DataFrame,
     name: str,
-    length: int,
+    units: int,
     max_variants: int,
     id: str,
     text: str,
-    cut_out: Callable[[pa.Array, pa.Array], pa.Array],
+    spell: Spelling = unpack_bytes,
+    unit_bytes: int = 1,
 ) -> DataFrame:
+    """The spans of each ``key``, counted in units that ``spell`` gives ``unit_bytes`` each."""
+    length = units * unit_bytes
     if length < 2 or max_variants < 1:
         raise ConfigError("finding repeats needs min_bytes >= 2 and max_variants >= 1")
     key, content = row_key(id, text_of(text)), text_of(text).cast("binary")
     texts = docs.select(key.alias("owner"), content.alias("bytes"))
     core_length = max(length // 4, 1)
-    stretches = _stretches_with_shared_cores(texts, length, core_length)
+    stretches = _stretches_with_shared_cores(texts, length, core_length, spell)
     windows = _repeated_windows(stretches, length, length - core_length, max_variants)
-    span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    spans = windows.groupBy(F.col("owner").alias("key")).agg(F.collect_set(span).alias(name))
+    # Windows that start inside a unit don't count.
+    first, last = F.ceil(F.col("first") / unit_bytes), F.floor(F.col("last") / unit_bytes)
+    span = F.struct(first.alias("start"), (last + units).alias("stop"))
+    by_key = windows.where(first <= last).groupBy(F.col("owner").alias("key"))
+    return store(by_key.agg(F.collect_set(span).alias(name)), "spans")
+
+
+def _with_cuts(
+    docs: DataFrame, spans: DataFrame, id: str, text: str, cuts: dict[str, CutOut]
+) -> DataFrame:
+    """Adds, for each column of ``spans``, what its function in ``cuts`` makes of the text."""
+
+    def applied(name: str, cut_out: CutOut) -> Column:
+        @F.arrow_udf(_CUT)
+        def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+            return cut_out(texts, spans)
 
-    @F.arrow_udf(_CUT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return cut_out(texts, spans)
+        return cut(text_of(text).cast("binary"), name)
 
-    return annotate(docs, key, store(spans, "spans")).withColumn(name, cut(content, name))
+    marked = annotate(docs, row_key(id, text_of(text)), spans)
+    return marked.withColumns({name: applied(name, cut_out) for name, cut_out in cuts.items()})
 
 
-def _stretches_with_shared_cores(texts: DataFrame, length: int, core_length: int) -> DataFrame:
-    listing = partial(_list_stretches, length=length, core_length=core_length)
+def _stretches_with_shared_cores(
+    texts: DataFrame, length: int, core_length: int, spell: Spelling
+) -> DataFrame:
+    listing = partial(_list_stretches, length=length, core_length=core_length, spell=spell)
     places = store(texts.mapInArrow(listing, _STRETCH), "places")
     shared = places.groupBy("core").agg(F.sum("copies").alias("uses")).where(F.col("uses") > 1)
     wanted = (
@@ -139,8 +179,9 @@ def _stretches_with_shared_cores(texts: DataFrame, length: int, core_length: int
         .groupBy("owner")
         .agg(F.collect_set(F.struct(*_PLACE, "uses")).alias("places"))
     )
+    copying = partial(_copy_stretches, length=length, spell=spell)
     stretches = join_summary(texts, wanted, "owner", "inner").mapInArrow(
-        partial(_copy_stretches, length=length), f"{_STRETCH}, uses BIGINT, bytes BINARY"
+        copying, f"{_STRETCH}, uses BIGINT, bytes BINARY"
     )
     run_on = (F.col("copies") - 1) * F.col("windows")
     return _store_with_digest(stretches.withColumn("run_on", run_on))
@@ -225,17 +266,23 @@ def _search(variants: DataFrame, length: int) -> DataFrame:
     return by_core.mapInArrow(search, "digest BINARY, first BIGINT, last BIGINT")
 
 
-def _list_stretches(batches: Batches, length: int, core_length: int) -> Batches:
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``unpack_bytes``, with the hashes of its words in place of each text."""
+    words = Words.of(texts.cast(pa.string(), safe=False))
+    return words.hashes()[words.numbers].view(np.uint8), words.offsets * _HASH_BYTES
+
+
+def _list_stretches(batches: Batches, length: int, core_length: int, spell: Spelling) -> Batches:
     for batch in sized_batches(batches, "bytes"):
-        chunks = find_stretches(*unpack_bytes(batch["bytes"]), length, core_length)
+        chunks = find_stretches(*spell(batch["bytes"]), length, core_length)
         if found := list(map(pa.record_batch, chunks)):
             places = pa.concat_batches(found)
             yield places.select(_PLACE).add_column(0, "owner", batch["owner"].take(places["text"]))
 
 
-def _copy_stretches(batches: Batches, length: int) -> Batches:
-    for batch in batches:
-        data, offsets = unpack_bytes(batch["bytes"])
+def _copy_stretches(batches: Batches, length: int, spell: Spelling) -> Batches:
+    for batch in sized_batches(batches, "bytes"):
+        data, offsets = spell(batch["bytes"])
         places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
         rows = batch["places"].value_parent_indices().to_numpy()
         starts = offsets[rows] + places["start"].to_numpy()
@@ -281,6 +328,19 @@ def _is_long(run: np.ndarray, min_bytes: int, min_words: int) -> bool:
     return len(run) >= min_bytes or len(run.tobytes().split()) >= min_words
 
 
+def _cut_out_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Like ``_cut_out``, for spans that count words. Those it returns count bytes."""
+    data, offsets = unpack_bytes(texts)
+    by_row = offsets_of(spans.value_lengths().fill_null(0).to_numpy())
+    starts, stops = (end.to_numpy().copy() for end in spans.flatten().flatten())
+    for row in np.flatnonzero(np.diff(by_row)):
+        own = slice(by_row[row], by_row[row + 1])
+        bounds = word_bounds(data[offsets[row] : offsets[row + 1]])
+        starts[own], stops[own] = bounds[starts[own], 0], bounds[stops[own] - 1, 1]
+    in_bytes = pa.record_batch({"start": starts, "stop": stops})
+    return _cut_out(texts, pack_lists(in_bytes.to_struct_array(), by_row))
+
+
 def _cut_out(
     texts: pa.Array,
     spans: pa.Array,

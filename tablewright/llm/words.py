@@ -36,3 +36,9 @@ class Words:
         """A 64-bit hash of each word of the vocabulary."""
         spellings = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def word_bounds(text: np.ndarray) -> np.ndarray:
+    """For each word in the bytes of one text, where it starts and where it stops."""
+    is_space = (text == 0x20) | ((text >= 0x09) & (text <= 0x0D))
+    return np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2)

@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 from pathlib import Path
+from string import ascii_lowercase
 
 import duckdb
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from tablewright.llm import queries
 from tablewright.shop.jobs import plain_sql
 from tests.llm.corpora import words_of
-from tests.llm.test_repeats import brute_force
+from tests.llm.test_repeats import brute_force, brute_force_by_words
 from tests.support import assert_rows
 
 
@@ -55,13 +56,26 @@ def test_checksums_are_those_of_the_tokenizer_s_ids(spark, corpus_dir, texts, en
 def test_repeats_are_reported_by_their_sizes_and_the_checksum_of_the_rest(spark, test_data):
     folder = str(test_data / "sf0.001")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    cuts = zip(brute_force(rows, 400), brute_force_by_words(rows, 51))
     expected = [
-        (*sizes, len(spans), sha256(kept).hexdigest())
-        for *sizes, spans, kept in brute_force(rows, 400)
+        (*sizes, len(spans), sha256(kept).hexdigest(), by_words, sha256(rest).hexdigest())
+        for (*sizes, spans, kept), (by_words, _, rest) in cuts
     ]
     assert_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_repeats_of_over_50_words_are_reported_however_few_their_bytes(spark, frame, tmp_path):
+    over_50, just_50 = " ".join((ascii_lowercase * 2)[:51]), " ".join(map(str, range(50)))
+    rows = [(1, f"< {over_50} >"), (2, over_50), (3, f"( {just_50} )"), (4, just_50), (5, None)]
+    frame("doc_id BIGINT, text STRING", *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    rests = [(1, 101, "<  >"), (2, 101, ""), (3, 0, rows[2][1]), (4, 0, just_50), (5, 0, "")]
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_removed_by_words", "kept_by_words_sha256"),
+        [(i, 0, removed, sha256(rest.encode()).hexdigest()) for i, removed, rest in rests],
+    )
+
+
 def test_the_language_model_holds_out_one_fold_and_predicts_it(spark, corpus_dir, texts):
     scores = queries.language_scores(spark, corpus_dir).collect()
     expected = [

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import groupby, product
 
@@ -8,7 +9,7 @@ import pytest
 from tablewright.llm.repeats import find_repeats, remove_repeats
 from tablewright.llm.stretches import find_stretches
 from tablewright.llm.suffix_array import count_windows, suffix_array
-from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose
+from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose, words_of
 from tests.support import assert_rows
 
 
@@ -26,6 +27,21 @@ def brute_force(rows, length):
         yield doc_id, len(text), sum(gone), spans, kept
 
 
+def brute_force_by_words(rows, length):
+    lists = [tuple(words_of(text)) for _, text in rows]
+    counts = Counter(w[i : i + length] for w in lists for i in range(len(w) - length + 1))
+    for (_, text), words in zip(rows, lists):
+        text = (text or "").encode()
+        bounds = [word.span() for word in re.finditer(rb"[^\x20\x09-\x0D]+", text)]
+        gone = bytearray(len(text))
+        for i in range(len(words) - length + 1):
+            if counts[words[i : i + length]] > 1:
+                start, stop = bounds[i][0], bounds[i + length - 1][1]
+                gone[start:stop] = b"\1" * (stop - start)
+        spans = tuple(run.span() for run in re.finditer(b"\1+", gone))
+        yield sum(gone), spans, bytes(byte for byte, out in zip(text, gone) if not out)
+
+
 def check(spark, rows, length, **options):
     found = find_repeats(documents(spark, rows), length, **options)
     actual = [
@@ -117,5 +133,24 @@ def test_a_repeat_goes_if_it_has_enough_bytes_or_enough_words(spark):
     assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("length, max_variants", [(1, 2000), (7, 4), (51, 2000)])
+def test_repeated_words_are_found_beside_repeated_bytes(spark, length, max_variants):
+    rng = random.Random(length)
+    parts = [rng.choices(["a", "A", "b", "é", "漢字"], k=rng.randint(1, 40)) for _ in range(12)]
+    lists = [sum(rng.choices(parts, k=rng.randint(0, 6)), []) for _ in range(60)]
+    spaced = ["".join(word + rng.choice([" ", "\r\n", "\t\v\f"]) for word in w) for w in lists]
+    periodic = [(100, " x" * length), (101, " y" * (length + 1)), (102, "p q r " * 9000)]
+    rows = [*enumerate(spaced), *periodic, *odd_documents()]
+    found = find_repeats(documents(spark, rows), 400, by_words=length, max_variants=max_variants)
+
+    def cut(row):
+        return row.n_removed, tuple(map(tuple, row.spans)), bytes(row.kept)
+
+    actual = [(row.doc_id, row.n_bytes, *cut(row), *cut(row.by_words)) for row in found.collect()]
+    expected = zip(brute_force(rows, 400), brute_force_by_words(rows, length))
+    assert_rows(actual, [by_bytes + by_words for by_bytes, by_words in expected])
+    assert_extras_survive(found)
+
+
 def test_no_documents(spark):
     check(spark, [], 400)
