language_scores: keep token blocks and their counts in buckets

Symptom: Scoring a corpus shuffled over seven times the bytes of its Parquet input.
Evidence: On 0.51 GB, 1663 of 3869 shuffled MB were the stored blocks and their n-gram totals, each sent twice: once to learn the weights and once to score.
Fix: Both are stored in buckets by block, so totals are shuffled once and blocks never. The buckets grow with the input files and the session's shuffle partitions; nothing is broadcast.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 625 -> 745 s, shuffle 4.27 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.94 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 135 -> 67 MB; at 6 GB of input CPU 4610 -> 4773 s, shuffle 45.64 -> 24.87 GB, spill 0.00 -> 0.00 GB, read 43.51 -> 41.07 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 206 -> 172 MB; with hot keys, at 0.6 GB of input CPU 357 -> 423 s, shuffle 1.18 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.columns import as_column
+from tablewright.columns import as_column, quoted
 from tablewright.session import scratch_folder, unique_name
-from tablewright.skew import join_summary
+from tablewright.skew import join_summary, shuffle_width
+from tablewright.warehouse import Database
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be blocks of megabytes. Small row groups, checked often, bound what a task buffers.
@@ -46,8 +48,46 @@ def annotate(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return join_summary(keyed, results.withColumnRenamed("key", name), name).drop(name)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Computes ``rows`` into the shared folder, and frees the shuffle files that led to them."""
+@dataclass(frozen=True)
+class Buckets:
+    """A scratch database whose tables have ``count`` buckets, and so meet without a shuffle."""
+
+    database: Database
+    count: int
+
+    @classmethod
+    def sized_for(cls, rows: DataFrame) -> Buckets:
+        """A bucket for each file that ``rows`` reads, or for each task of a shuffle if more."""
+        spark = rows.sparkSession
+        wanted = max(len(rows.inputFiles()), shuffle_width(rows))
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(Database.scratch(spark, "buckets"), min(wanted, most))
+
+    def add(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Appends ``rows`` to a table in buckets by ``key``, and returns the whole table.
+
+        Nothing is shuffled: each task sorts its own rows, and writes a file for each bucket.
+        """
+        spark, table = rows.sparkSession, str(self.database[name])
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in _PARQUET_OPTIONS.items())
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}) USING parquet"
+            f" OPTIONS ({options}) CLUSTERED BY ({quoted(key)}) INTO {self.count} BUCKETS"
+        )
+        with _freeing_shuffles(spark):
+            rows.write.insertInto(table)
+        return spark.table(table)
+
+
+def store(
+    rows: DataFrame, label: str, buckets: Buckets | None = None, key: str = "row"
+) -> DataFrame:
+    """Computes ``rows`` into the shared folder, and frees the shuffle files that led to them.
+
+    With ``buckets``, the rows are added by their ``key`` to the table ``label`` there.
+    """
+    if buckets:
+        return buckets.add(rows, label, key)
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     with _freeing_shuffles(spark):
@@ -55,9 +95,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def store_numbered(rows: DataFrame, label: str) -> DataFrame:
+def store_numbered(rows: DataFrame, label: str, buckets: Buckets | None = None) -> DataFrame:
     """Like ``store``, with a unique number in column ``row`` that storing makes permanent."""
-    return store(rows.withColumn("row", F.monotonically_increasing_id()), label)
+    return store(rows.withColumn("row", F.monotonically_increasing_id()), label, buckets)
 
 
 def in_groups(rows: DataFrame, *keys: str) -> DataFrame:

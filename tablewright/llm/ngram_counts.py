@@ -4,13 +4,15 @@ The corpus is kept in blocks of some megabytes. For each order, a block sends ev
 once, as a 64-bit hash with its counts, to the shard that owns the hash. The shard adds them up and
 answers with the totals. So a word or phrase that makes up a third of the corpus costs no more than
 any other that occurs in every block, and no task holds more than one block or one shard.
+
+Blocks and answers are stored in buckets by block, so an answer is shuffled once and a block never.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from tablewright.llm.arrays import (
     sized_batches,
     unpack_bytes,
 )
-from tablewright.llm.frames import in_groups, store, store_numbered
+from tablewright.llm.frames import Buckets, in_groups, store, store_numbered
 from tablewright.llm.words import Words
 
 # A document's n-grams are counted in one of two parts of the training data, or only looked up.
@@ -111,19 +113,21 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> CountedCorpus
         "docs ARRAY<STRUCT<id: BIGINT, role: INT, length: BIGINT>>, "
         "vocabulary BINARY, tokens BINARY",
     )
-    blocks = store_numbered(blocks, "token_blocks").withColumnRenamed("row", "block")
+    buckets = Buckets.sized_for(docs)
+    blocks = store_numbered(blocks, "token_blocks", buckets).withColumnRenamed("row", "block")
     by_role = blocks.select(F.inline("docs")).groupBy("role").agg(F.count("*"), F.sum("length"))
     sizes = {role: (n_docs, n_tokens) for role, n_docs, n_tokens in by_role.collect()}
     shards = sum(n_tokens for _, n_tokens in sizes.values()) * _BYTES_PER_TOKEN // block_bytes + 1
 
-    answers = [_exchange(blocks, n, shards) for n in range(1, order + 1)]
-    vocabulary_size = answers[0].agg(F.sum("types")).first()[0] or 0
+    for n in range(1, order + 1):
+        answers = _exchange(blocks, n, shards, buckets)
+    vocabulary_size = answers.where(F.col("order") == 1).agg(F.sum("types")).first()[0] or 0
     n_docs, n_tokens = zip(*(sizes.get(role, (0, 0)) for role in (RETAINED, DELETED)))
-    everything = reduce(DataFrame.union, answers).drop("types")
-    return CountedCorpus(blocks, everything, n_docs, n_tokens, vocabulary_size)
+    return CountedCorpus(blocks, answers.drop("types"), n_docs, n_tokens, vocabulary_size)
 
 
-def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _exchange(blocks: DataFrame, order: int, shards: int, buckets: Buckets) -> DataFrame:
+    """Stores the answers for this order, and returns them with those of the orders before."""
     questions = blocks.mapInArrow(
         partial(_ask, order=order, shards=shards),
         f"block BIGINT, shard BIGINT, hashes BINARY, {_COUNTS}",
@@ -131,7 +135,8 @@ def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     answers = in_groups(questions, "shard").mapInArrow(
         _answer, f"block BIGINT, shard BIGINT, {_COUNTS}, types BIGINT"
     )
-    return store(answers.withColumn("order", F.lit(order)), "ngram_totals")
+    answers = answers.repartition(buckets.count, "block").withColumn("order", F.lit(order))
+    return store(answers, "ngram_totals", buckets, key="block")
 
 
 def _pack_counts(counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:

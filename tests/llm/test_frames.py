@@ -1,6 +1,7 @@
 import pytest
 
-from tablewright.llm.frames import _SHUFFLE_CLEANUP, _freeing_shuffles
+from tablewright.llm.frames import _SHUFFLE_CLEANUP, Buckets, _freeing_shuffles, store
+from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("before", ["false", "true"])
@@ -12,3 +13,19 @@ def test_overlapping_stores_leave_the_session_as_it_was(spark, settings, before)
         assert spark.conf.get(_SHUFFLE_CLEANUP) == "true"
         first.__exit__(None, None, None)
     assert spark.conf.get(_SHUFFLE_CLEANUP) == before
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (None, "b"), (2, None), (3, "")]])
+def test_buckets_keep_null_keys_and_repeated_rows(frame, rows):
+    texts = frame("id BIGINT, text STRING", *rows)
+    buckets = Buckets.sized_for(texts)
+    assert_rows(store(texts, "texts", buckets, key="id"), rows)
+    assert_rows(store(texts, "texts", buckets, key="id"), 2 * rows)
+
+
+def test_buckets_grow_with_the_input(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    for files, buckets in [(1, 3), (5, 5)]:
+        folder = str(tmp_path / str(files))
+        spark.range(10, numPartitions=files).write.parquet(folder)
+        assert Buckets.sized_for(spark.read.parquet(folder)).count == buckets

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.language_model import fit_language_model
 from tests.llm.corpora import documents, odd_documents, words_of
+from tests.support import final_plan
 
 END, START = ("end",), ("start",)
 
@@ -99,6 +100,10 @@ def test_held_out_documents_are_likelier_than_by_word_frequencies(model):
     assert score > 0.9 * base
 
 
+def test_blocks_meet_their_counts_without_a_shuffle_or_broadcast(model):
+    assert "Exchange" not in final_plan(model.scores())
+
+
 def test_no_training_documents_and_no_documents(spark):
     untrained = fit_language_model(documents(spark, [(1, "a b")]), F.lit(False), order=2)
     assert list(map(tuple, untrained.scores().collect())) == [(1, True, 3, 0, 0, 0.0, 0.0)]
