language_scores: answer most n-grams with one total instead of two

Symptom: Every block got two totals for each of its n-grams, though scoring needs only their sum.
Evidence: Only the deleted documents, a tenth of the training data, need the retained total apart. Learning the weights still looked up every token, and took as long as scoring (16 and 14 task seconds on 0.10 GB).
Fix: Shards answer with the pooled total, and add the retained one only for the n-grams of a block's deleted documents. The weights are learned from those documents alone.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 625 -> 745 s, shuffle 4.27 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.94 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 135 -> 67 MB; at 6 GB of input CPU 4610 -> 4773 s, shuffle 45.64 -> 24.87 GB, spill 0.00 -> 0.00 GB, read 43.51 -> 41.07 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 206 -> 172 MB; with hot keys, at 0.6 GB of input CPU 357 -> 423 s, shuffle 1.18 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -97,6 +97,7 @@ def fit_language_model(
     events = corpus.map_blocks(
         partial(_deleted_events, n_docs=corpus.docs[RETAINED], n_tokens=corpus.tokens[RETAINED]),
         ", ".join([*fields, "count_all BIGINT"]),
+        deleted=True,
     )
     events = store(events, "deleted_events")
     weights, likelihood = np.full((order, _BUCKETS), 0.5), -np.inf
@@ -160,11 +161,10 @@ def _deleted_events(
     block: Block, counts: Iterator[np.ndarray], n_docs: int, n_tokens: int
 ) -> pa.Table:
     """How often each combination of buckets and estimates occurs in the deleted documents."""
-    is_deleted, columns = block.token_roles() == DELETED, {}
-    retained = (parts[:, RETAINED] for parts in counts)
-    for n, (_, bucket, estimate) in enumerate(_estimates(block, retained, n_docs, n_tokens)):
-        columns[f"bucket_{n}"] = bucket[is_deleted]
-        columns[f"estimate_{n}"] = estimate[is_deleted].astype(np.float32)
+    columns = {}
+    for n, (_, bucket, estimate) in enumerate(_estimates(block, counts, n_docs, n_tokens)):
+        columns[f"bucket_{n}"] = bucket
+        columns[f"estimate_{n}"] = estimate.astype(np.float32)
     events = pa.table(columns).group_by(list(columns), use_threads=False)
     return events.aggregate([([], "count_all")])
 
@@ -180,8 +180,7 @@ def _score_block(
     columns = {"doc_id": block.doc_ids, "held_out": block.roles == UNCOUNTED}
     columns["n_tokens"] = np.diff(block.offsets)
     probability = np.full(len(block.tokens), 1 / choices)
-    pooled = (parts[:, RETAINED] + parts[:, DELETED] for parts in counts)
-    for n, (count, bucket, estimate) in enumerate(_estimates(block, pooled, n_docs, n_tokens)):
+    for n, (count, bucket, estimate) in enumerate(_estimates(block, counts, n_docs, n_tokens)):
         probability += weights[n][bucket] * (estimate - probability)
         if n == 0:
             base = np.log10((count + 0.5) / (n_tokens + 0.5 * choices))

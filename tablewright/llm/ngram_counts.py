@@ -37,7 +37,14 @@ RETAINED, DELETED, UNCOUNTED = 0, 1, 2
 
 _END_HASH, _START_HASH = 0, 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "counts BINARY, large_counts BINARY"
+_QUESTION = (
+    "block BIGINT, shard BIGINT, hashes BINARY,"
+    " pooled BINARY, large_pooled BINARY, deleted BINARY, large_deleted BINARY"
+)
+_ANSWER = (
+    "block BIGINT, shard BIGINT,"
+    " pooled BINARY, large_pooled BINARY, retained BINARY, large_retained BINARY, types BIGINT"
+)
 _LARGE_COUNT = 255
 _BYTES_PER_TOKEN = 6
 
@@ -64,6 +71,14 @@ class Block:
     def token_roles(self) -> np.ndarray:
         return np.repeat(self.roles, np.diff(self.offsets))
 
+    def deleted_part(self) -> Block:
+        """A block of just the deleted documents and their words."""
+        docs = self.roles == DELETED
+        offsets = offsets_of(np.diff(self.offsets)[docs])
+        words, tokens = np.unique(self.tokens[self.token_roles() == DELETED], return_inverse=True)
+        doc_ids, vocabulary = self.doc_ids.filter(docs), self.vocabulary[words]
+        return Block(doc_ids, self.roles[docs], offsets, vocabulary, tokens)
+
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams, and the number of that ending at each token.
 
@@ -91,18 +106,27 @@ class CountedCorpus:
     vocabulary_size: int
 
     def map_blocks(
-        self, function: Callable[[Block, Iterator[np.ndarray]], pa.Table], schema: str
+        self,
+        function: Callable[[Block, Iterator[np.ndarray]], pa.Table],
+        schema: str,
+        *,
+        deleted: bool = False,
     ) -> DataFrame:
         """Calls ``function`` with each block and, order by order, the counts for its tokens.
 
-        These are how often the n-gram that ends at each token occurs in either part.
+        These are how often the n-gram that ends at each token occurs in the training data. With
+        ``deleted``, a block holds only its deleted documents, and only retained ones are counted.
         """
+        part = "retained" if deleted else "pooled"
 
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.from_row(row)
-            return function(block, _counts_by_token(block, answers))
+            if deleted:
+                block = block.deleted_part()
+            return function(block, _counts_by_token(block, answers, part))
 
-        by_block = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
+        answers = self.answers.select("block", "order", "shard", part, f"large_{part}")
+        by_block = self.blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return by_block.applyInArrow(with_counts, schema)
 
 
@@ -128,31 +152,25 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> CountedCorpus
 
 def _exchange(blocks: DataFrame, order: int, shards: int, buckets: Buckets) -> DataFrame:
     """Stores the answers for this order, and returns them with those of the orders before."""
-    questions = blocks.mapInArrow(
-        partial(_ask, order=order, shards=shards),
-        f"block BIGINT, shard BIGINT, hashes BINARY, {_COUNTS}",
-    )
-    answers = in_groups(questions, "shard").mapInArrow(
-        _answer, f"block BIGINT, shard BIGINT, {_COUNTS}, types BIGINT"
-    )
+    questions = blocks.mapInArrow(partial(_ask, order=order, shards=shards), _QUESTION)
+    answers = in_groups(questions, "shard").mapInArrow(_answer, _ANSWER)
     answers = answers.repartition(buckets.count, "block").withColumn("order", F.lit(order))
     return store(answers, "ngram_totals", buckets, key="block")
 
 
-def _pack_counts(counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
-    """Pairs of counts in rows between the ``edges``: a byte each, and the few large ones apart."""
-    counts = counts.ravel()
+def _pack_counts(part: str, counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
+    """Counts in rows between the ``edges``: a byte each, and the few large ones apart."""
     large = np.flatnonzero(counts >= _LARGE_COUNT)
     return {
-        "counts": pack_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), 2 * edges),
-        "large_counts": pack_bytes(counts[large].astype("<i8"), np.searchsorted(large, 2 * edges)),
+        part: pack_bytes(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), edges),
+        f"large_{part}": pack_bytes(counts[large].astype("<i8"), np.searchsorted(large, edges)),
     }
 
 
-def _unpack_counts(rows: pa.RecordBatch) -> np.ndarray:
-    counts = unpack_bytes(rows["counts"])[0].astype(np.int64)
-    counts[counts == _LARGE_COUNT] = unpack_bytes(rows["large_counts"])[0].view("<i8")
-    return counts.reshape(-1, 2)
+def _unpack_counts(part: str, rows: pa.RecordBatch) -> np.ndarray:
+    counts = unpack_bytes(rows[part])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack_bytes(rows[f"large_{part}"])[0].view("<i8")
+    return counts
 
 
 def _make_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -177,7 +195,7 @@ def _ask(batches: Batches, order: int, shards: int) -> Batches:
         block = Block.from_row(row)
         hashes, numbers = block.ngrams(order)
         by_role = np.bincount(3 * numbers + block.token_roles(), minlength=3 * len(hashes))
-        counts = by_role.reshape(-1, 3)[:, :UNCOUNTED]
+        retained, deleted, _ = by_role.reshape(-1, 3).T
         owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         edges = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
         yield pa.record_batch(
@@ -185,25 +203,35 @@ def _ask(batches: Batches, order: int, shards: int) -> Batches:
                 "block": pa.repeat(row["block"][0], len(edges) - 1),
                 "shard": owners[edges[:-1]],
                 "hashes": pack_bytes(hashes, edges),
-                **_pack_counts(counts, edges),
+                **_pack_counts("pooled", retained + deleted, edges),
+                **_pack_counts("deleted", deleted, edges),
             }
         )
 
 
 def _answer(batches: Batches) -> Batches:
-    """Each block's totals in the order it asked; a shard's first row also counts its ``types``."""
+    """Each block's totals in the order it asked; a shard's first row also counts its ``types``.
+
+    A block gets the ``retained`` totals only for the n-grams of its own deleted documents.
+    """
     for shard in consecutive_groups(batches, "shard"):
         hashes, edges = unpack_bytes(shard["hashes"])
         numbers = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
-        retained, deleted = (np.bincount(numbers, part) for part in _unpack_counts(shard).T)
+        deleted = _unpack_counts("deleted", shard)
+        pooled = np.bincount(numbers, _unpack_counts("pooled", shard))
+        retained = pooled - np.bincount(numbers, deleted)
+        wanted, edges = np.flatnonzero(deleted), edges // 8
         types = np.zeros(len(shard), np.int64)
-        types[0] = np.count_nonzero(retained + deleted)
-        totals = np.column_stack([retained, deleted]).take(numbers, axis=0)
-        answers = {**_pack_counts(totals, edges // 8), "types": types}
+        types[0] = np.count_nonzero(pooled)
+        answers = {
+            **_pack_counts("pooled", pooled[numbers], edges),
+            **_pack_counts("retained", retained[numbers[wanted]], np.searchsorted(wanted, edges)),
+            "types": types,
+        }
         yield pa.record_batch({"block": shard["block"], "shard": shard["shard"], **answers})
 
 
-def _counts_by_token(block: Block, answers: pa.Table) -> Iterator[np.ndarray]:
+def _counts_by_token(block: Block, answers: pa.Table, part: str) -> Iterator[np.ndarray]:
     in_order = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
     for order, shards in enumerate(consecutive_groups(in_order.to_batches(), "order"), 1):
-        yield _unpack_counts(shards).take(block.ngrams(order)[1], axis=0)
+        yield _unpack_counts(part, shards)[block.ngrams(order)[1]]

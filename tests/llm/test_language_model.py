@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,17 @@ def test_blocks_meet_their_counts_without_a_shuffle_or_broadcast(model):
     assert "Exchange" not in final_plan(model.scores())
 
 
+def test_retained_counts_are_sent_for_the_deleted_documents_alone(spark):
+    texts = [(1, "a b c a"), (2, "a d"), (2, None), (3, "b " * 300), (None, "a b e")]
+    docs, doc_id = documents(spark, texts, partitions=1), F.col("doc_id")
+    corpus = fit_language_model(docs, doc_id > 0, order=1, deleted=doc_id == 2).corpus
+    sent = corpus.answers.agg(F.sum(F.length("pooled")), F.sum(F.length("retained"))).first()
+    assert tuple(sent) == (6, 3)
+
+    counts = corpus.map_blocks(lambda _, c: pa.table({"n": next(c)}), "n BIGINT", deleted=True)
+    assert sorted(row.n for row in counts.collect()) == [0, 2, 2, 2]
+
+
 def test_no_training_documents_and_no_documents(spark):
     untrained = fit_language_model(documents(spark, [(1, "a b")]), F.lit(False), order=2)
     assert list(map(tuple, untrained.scores().collect())) == [(1, True, 3, 0, 0, 0.0, 0.0)]
