language_scores: don't send n-grams that no other block can hold

Symptom: Nearly all remaining shuffle was blocks sending every distinct n-gram to the shards.
Evidence: Trigrams alone were 207 of 471 MB on 0.10 GB, though a trigram cannot occur in another block unless both its bigrams do.
Fix: Shards answer 0 for what only one block holds. The next order skips n-grams that contain such a part, and the block uses its own count for them, which is the exact total.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 625 -> 745 s, shuffle 4.27 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.94 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 135 -> 67 MB; at 6 GB of input CPU 4610 -> 4773 s, shuffle 45.64 -> 24.87 GB, spill 0.00 -> 0.00 GB, read 43.51 -> 41.07 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 206 -> 172 MB; with hot keys, at 0.6 GB of input CPU 357 -> 423 s, shuffle 1.18 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,10 +1,14 @@
 """Corpus-wide n-gram counts, delivered to every place where the n-grams occur.
 
-The corpus is kept in blocks of some megabytes. For each order, a block sends every distinct n-gram
+The corpus is kept in blocks of some megabytes. For each order, a block sends an n-gram at most
 once, as a 64-bit hash with its counts, to the shard that owns the hash. The shard adds them up and
 answers with the totals. So a word or phrase that makes up a third of the corpus costs no more than
 any other that occurs in every block, and no task holds more than one block or one shard.
 
+An n-gram is shared if it occurs in training and several blocks hold it. For any other, a block's
+own count is the total, and the shard answers 0. An n-gram can be shared only if the two that are
+one word shorter are, so the answers for one order spare many questions for the next.
+
 Blocks and answers are stored in buckets by block, so an answer is shuffled once and a block never.
 """
 
@@ -16,7 +20,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import (
@@ -101,6 +106,7 @@ class CountedCorpus:
 
     blocks: DataFrame
     answers: DataFrame
+    order: int
     docs: tuple[int, int]
     tokens: tuple[int, int]
     vocabulary_size: int
@@ -117,16 +123,16 @@ class CountedCorpus:
         These are how often the n-gram that ends at each token occurs in the training data. With
         ``deleted``, a block holds only its deleted documents, and only retained ones are counted.
         """
-        part = "retained" if deleted else "pooled"
+        order = self.order
 
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block.from_row(row)
             if deleted:
                 block = block.deleted_part()
-            return function(block, _counts_by_token(block, answers, part))
+                return function(block, _retained_by_token(block, answers, order))
+            return function(block, _counts_by_token(block, answers, order))
 
-        answers = self.answers.select("block", "order", "shard", part, f"large_{part}")
-        by_block = self.blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        by_block = _by_block(self.blocks, self.answers, "retained" if deleted else "pooled")
         return by_block.applyInArrow(with_counts, schema)
 
 
@@ -143,16 +149,24 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> CountedCorpus
     sizes = {role: (n_docs, n_tokens) for role, n_docs, n_tokens in by_role.collect()}
     shards = sum(n_tokens for _, n_tokens in sizes.values()) * _BYTES_PER_TOKEN // block_bytes + 1
 
-    for n in range(1, order + 1):
-        answers = _exchange(blocks, n, shards, buckets)
+    questions = blocks.mapInArrow(partial(_ask_for_words, shards=shards), _QUESTION)
+    answers = _exchange(questions, 1, buckets)
+    for n in range(2, order + 1):
+        ask = partial(_ask, order=n, shards=shards)
+        questions = _by_block(blocks, answers, "pooled").applyInArrow(ask, _QUESTION)
+        answers = _exchange(questions, n, buckets)
     vocabulary_size = answers.where(F.col("order") == 1).agg(F.sum("types")).first()[0] or 0
     n_docs, n_tokens = zip(*(sizes.get(role, (0, 0)) for role in (RETAINED, DELETED)))
-    return CountedCorpus(blocks, answers.drop("types"), n_docs, n_tokens, vocabulary_size)
+    return CountedCorpus(blocks, answers.drop("types"), order, n_docs, n_tokens, vocabulary_size)
+
 
+def _by_block(blocks: DataFrame, answers: DataFrame, part: str) -> PandasCogroupedOps:
+    answers = answers.select("block", "order", "shard", part, f"large_{part}")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block"))
 
-def _exchange(blocks: DataFrame, order: int, shards: int, buckets: Buckets) -> DataFrame:
+
+def _exchange(questions: DataFrame, order: int, buckets: Buckets) -> DataFrame:
     """Stores the answers for this order, and returns them with those of the orders before."""
-    questions = blocks.mapInArrow(partial(_ask, order=order, shards=shards), _QUESTION)
     answers = in_groups(questions, "shard").mapInArrow(_answer, _ANSWER)
     answers = answers.repartition(buckets.count, "block").withColumn("order", F.lit(order))
     return store(answers, "ngram_totals", buckets, key="block")
@@ -190,23 +204,47 @@ def _make_blocks(batches: Batches, block_bytes: int) -> Batches:
         )
 
 
-def _ask(batches: Batches, order: int, shards: int) -> Batches:
+def _ask_for_words(batches: Batches, shards: int) -> Batches:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        block = Block.from_row(row)
-        hashes, numbers = block.ngrams(order)
-        by_role = np.bincount(3 * numbers + block.token_roles(), minlength=3 * len(hashes))
-        retained, deleted, _ = by_role.reshape(-1, 3).T
-        owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-        edges = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(edges) - 1),
-                "shard": owners[edges[:-1]],
-                "hashes": pack_bytes(hashes, edges),
-                **_pack_counts("pooled", retained + deleted, edges),
-                **_pack_counts("deleted", deleted, edges),
-            }
-        )
+        yield from _ask(row, None, order=1, shards=shards).to_batches()
+
+
+def _ask(
+    row: pa.RecordBatch | pa.Table, answers: pa.Table | None, *, order: int, shards: int
+) -> pa.Table:
+    """A block's questions for one order, given the ``answers`` for the orders below."""
+    block = Block.from_row(row)
+    shorter = None
+    for _, shared in _shared_by_token(block, answers, order - 1):
+        shorter = shared
+    hashes, numbers = block.ngrams(order)
+    asked = _worth_asking(block, numbers, shorter)
+    by_role = np.bincount(3 * numbers + block.token_roles(), minlength=3 * len(hashes))
+    hashes, (retained, deleted, _) = hashes[asked], by_role.reshape(-1, 3).take(asked, axis=0).T
+    owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
+    return pa.table(
+        {
+            "block": pa.repeat(row["block"][0], len(edges) - 1),
+            "shard": owners[edges[:-1]],
+            "hashes": pack_bytes(hashes, edges),
+            **_pack_counts("pooled", retained + deleted, edges),
+            **_pack_counts("deleted", deleted, edges),
+        }
+    )
+
+
+def _worth_asking(block: Block, numbers: np.ndarray, shorter: np.ndarray | None) -> np.ndarray:
+    """The numbers of the n-grams that may be shared, and of all in deleted documents.
+
+    ``shorter`` has each token's answer for the order below, if there is one.
+    """
+    if shorter is not None:
+        shared = shorter > 0
+        context = np.roll(shared, 1)
+        context[block.offsets[:-1]] = True
+        numbers = numbers[(shared & context) | (block.token_roles() == DELETED)]
+    return np.flatnonzero(np.bincount(numbers))
 
 
 def _answer(batches: Batches) -> Batches:
@@ -219,19 +257,46 @@ def _answer(batches: Batches) -> Batches:
         numbers = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
         deleted = _unpack_counts("deleted", shard)
         pooled = np.bincount(numbers, _unpack_counts("pooled", shard))
+        shared = np.where(np.bincount(numbers) > 1, pooled, 0)
         retained = pooled - np.bincount(numbers, deleted)
         wanted, edges = np.flatnonzero(deleted), edges // 8
         types = np.zeros(len(shard), np.int64)
         types[0] = np.count_nonzero(pooled)
         answers = {
-            **_pack_counts("pooled", pooled[numbers], edges),
+            **_pack_counts("pooled", shared[numbers], edges),
             **_pack_counts("retained", retained[numbers[wanted]], np.searchsorted(wanted, edges)),
             "types": types,
         }
         yield pa.record_batch({"block": shard["block"], "shard": shard["shard"], **answers})
 
 
-def _counts_by_token(block: Block, answers: pa.Table, part: str) -> Iterator[np.ndarray]:
-    in_order = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-    for order, shards in enumerate(consecutive_groups(in_order.to_batches(), "order"), 1):
-        yield _unpack_counts(part, shards)[block.ngrams(order)[1]]
+def _answered(answers: pa.Table, order: int, part: str) -> np.ndarray:
+    """A block's totals for one order, lined up with the n-grams that it asked for."""
+    shards = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
+    rows = next(consecutive_groups(shards.to_batches(), "order"), None)
+    return np.zeros(0, np.int64) if rows is None else _unpack_counts(part, rows)
+
+
+def _shared_by_token(
+    block: Block, answers: pa.Table, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Order by order: the number of each token's n-gram, and its total if it is shared, or 0."""
+    shared = None
+    for n in range(1, order + 1):
+        hashes, numbers = block.ngrams(n)
+        totals = np.zeros(len(hashes), np.int64)
+        totals[_worth_asking(block, numbers, shared)] = _answered(answers, n, "pooled")
+        shared = totals[numbers]
+        yield numbers, shared
+
+
+def _counts_by_token(block: Block, answers: pa.Table, order: int) -> Iterator[np.ndarray]:
+    counted = block.token_roles() != UNCOUNTED
+    for numbers, shared in _shared_by_token(block, answers, order):
+        own = np.bincount(numbers[counted], minlength=len(numbers))
+        yield np.maximum(shared, own[numbers])
+
+
+def _retained_by_token(deleted: Block, answers: pa.Table, order: int) -> Iterator[np.ndarray]:
+    for n in range(1, order + 1):
+        yield _answered(answers, n, "retained")[deleted.ngrams(n)[1]]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.language_model import fit_language_model
-from tests.llm.corpora import documents, odd_documents, words_of
+from tests.llm.corpora import documents, odd_documents, prose, words_of
 from tests.support import final_plan
 
 END, START = ("end",), ("start",)
@@ -116,6 +116,37 @@ def test_retained_counts_are_sent_for_the_deleted_documents_alone(spark):
     assert sorted(row.n for row in counts.collect()) == [0, 2, 2, 2]
 
 
+def test_ngrams_that_no_other_block_can_hold_are_not_sent(spark):
+    # Made-up texts, a block each, that have all words in common but no pair of them.
+    texts = [(1, "a b c a b c"), (2, "c b a")]
+    docs = documents(spark, texts)
+    model = fit_language_model(docs, F.lit(True), deleted=F.lit(False), block_bytes=100)
+    sent = model.corpus.answers.groupBy("order").agg(F.sum(F.length("pooled")))
+    assert dict(sent.collect()) == {1: 8, 2: 9}
+
+    plain = PlainModel([text for _, text in texts])
+    expected = {doc_id: plain.score(text, model.weights) for doc_id, text in texts}
+    assert dict(model.scores().select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
+def test_the_cut_into_blocks_changes_no_weight_and_no_score(spark):
+    copies = [(doc_id, prose("copy", 12)) for doc_id in (100, 101, 102, 102)]
+    held_out = [(doc_id, prose("held out", 12)) for doc_id in (105, 110)]
+    rows = [*enumerate(chain_texts(40)), *copies, *held_out, *odd_documents()[:-1]]
+    train, deleted = F.col("doc_id") % 5 != 0, F.col("doc_id") % 5 == 1
+    docs = documents(spark, rows, partitions=1)
+    whole, apart = (
+        fit_language_model(docs, train, deleted=deleted, max_iterations=1, block_bytes=size)
+        for size in (1 << 20, 200)
+    )
+    assert apart.weights == pytest.approx(whole.weights)
+
+    plain = PlainModel([text for doc_id, text in rows if in_training(doc_id)])
+    expected = sorted(plain.score(text, whole.weights) for _, text in rows)
+    for model in (whole, apart):
+        assert sorted(row.score for row in model.scores().collect()) == pytest.approx(expected)
+
+
 def test_no_training_documents_and_no_documents(spark):
     untrained = fit_language_model(documents(spark, [(1, "a b")]), F.lit(False), order=2)
     assert list(map(tuple, untrained.scores().collect())) == [(1, True, 3, 0, 0, 0.0, 0.0)]
