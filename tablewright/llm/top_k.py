top_k_search: make the passes over all pairs cheaper

Symptom: Python took over half of the search's CPU, and that share grows with queries times candidates.
Evidence: 571 of 1030 CPU s per GB were Python, mostly in the three stages that go over each strip of pairs many times in 64 bits: to convert it, mask own ids, partition whole rows and deflate bitmaps.
Fix: Strips stay in the narrowest type that is exact. Own ids are struck out one by one, heads are sought among group maxima, and the bitmaps use zstd and are merged as masks. Phases, thresholds and results are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 210 -> 191 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3100 -> 1767 s, shuffle 20.49 -> 19.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 71 -> 69 s, peak JVM execution memory of a task 239 -> 243 MB; with hot keys, at 0.6 GB of input CPU 194 -> 194 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,9 +13,8 @@ dealt to tasks by tile and slice, and each is made from the dimensions of its ow
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,10 @@ MAX_SQUARED_LENGTH = 2**61
 _ENTRIES_PER_STRIP = 1 << 20
 # A list names this many heads for each score that its tile contributes to the cutoff.
 _HEADS = 4
+# Heads are sought among groups of this many entries, by the highest of each.
+_GROUP = 16
+# The entry of a pair that is left out. It is below every threshold, and exact as a float.
+_EXCLUDED = -2 * MAX_SQUARED_LENGTH
 
 # A strip is a tile against a block's queries from ``start`` on. ``places`` marks pairs in it.
 _STRIP = "block BIGINT, tile BIGINT, start BIGINT, places BINARY"
@@ -145,32 +148,57 @@ def _resolve(strips: DataFrame, blocks: DataFrame, tiles: DataFrame, count: int)
     )
 
 
+def _exact_matrices(queries: pa.RecordBatch, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Their vectors in the fastest type that holds every sum of products exactly."""
+    asked, offered = as_matrices(queries["vector"], tile["vector"])
+    largest = int(np.abs(asked).max()) * int(np.abs(offered).max()) * asked.shape[1]
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return asked.astype(exact), offered.astype(exact)
+
+
 def _score_lists(batches: Batches, skip_own_id: bool) -> Iterator[tuple]:
-    """A strip's key, slice, queries and tile, its partial scores, and which pairs are allowed."""
+    """A strip's key, slice, queries and tile, and its partial scores."""
     columns = "block", "tile", "slice", "queries", "members"
     for block, number, part, queries, tile in unpack_tiles(batches, *columns):
         # Sorted, so that a place means the same pair in every task.
         queries, tile = queries.sort_by("row"), tile.sort_by("row")
-        asked, offered = as_matrices(queries["vector"], tile["vector"])
-        largest = int(np.abs(asked).max()) * int(np.abs(offered).max()) * asked.shape[1]
-        exact = np.float64 if largest < 2**53 else np.int64
-        asked, offered = asked.astype(exact), offered.astype(exact)
+        asked, offered = _exact_matrices(queries, tile)
+        ids = tile["id"].to_numpy()
+        also_asking = np.flatnonzero(np.isin(ids, queries["id"].to_numpy()) & skip_own_id)
         step = _ENTRIES_PER_STRIP // len(tile) + 1
         for start in range(0, len(queries), step):
             key = {"block": [block], "tile": [number], "start": [start]}
             strip = queries.slice(start, step)
-            entries = (asked[start : start + step] @ offered.T).astype(np.int64)
-            allowed = strip["id"].to_numpy()[:, None] != tile["id"].to_numpy()
-            yield key, part, strip, tile, entries, allowed | (not skip_own_id)
+            entries = asked[start : start + step] @ offered.T
+            query, own = _marked_pairs(strip["id"].to_numpy()[:, None] == ids[also_asking])
+            entries[query, also_asking[own]] = _EXCLUDED
+            yield key, part, strip, tile, entries
 
 
 def _gather_heads(batches: Batches, lists: partial, depth: int) -> Batches:
     """Marks the candidates that lead each list."""
-    for key, _, _, tile, entries, allowed in lists(batches):
-        last = max(len(tile) - _HEADS * depth, 0)
-        leading = np.zeros(entries.shape, bool)
-        np.put_along_axis(leading, np.argpartition(entries, last)[:, last:], True, axis=1)
-        yield pa.record_batch(key | {"places": [_pack_places(leading & allowed)]})
+    for key, _, _, _, entries in lists(batches):
+        heads = _highest(entries, _HEADS * depth)
+        leading = np.zeros(entries.size, bool)
+        leading[heads] = entries.take(heads) > _EXCLUDED
+        yield pa.record_batch(key | {"places": [_pack_places(leading)]})
+
+
+def _highest(entries: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` highest entries.
+
+    They lie in the ``count`` groups with the highest maxima, or in the columns that fill no group.
+    """
+    rows, width = entries.shape
+    groups, columns = width // _GROUP, np.broadcast_to(np.arange(width), entries.shape)
+    if groups > count:
+        grouped = groups * _GROUP
+        maxima = entries[:, :grouped].reshape(rows, _GROUP, groups).max(axis=1)
+        best = np.argpartition(maxima, -count)[:, -count:]
+        columns = np.hstack([*(best + n for n in range(0, grouped, groups)), columns[:, grouped:]])
+    places = columns + width * np.arange(rows)[:, None]
+    last = max(places.shape[1] - count, 0)
+    return np.take_along_axis(places, np.argpartition(entries.take(places), last)[:, last:], axis=1)
 
 
 def _bounds(queries: pa.RecordBatch, slices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,10 +210,12 @@ def _bounds(queries: pa.RecordBatch, slices: int) -> tuple[np.ndarray, np.ndarra
 
 def _report_entries(batches: Batches, lists: partial, slices: int) -> Batches:
     """The entries that reach the threshold, as their excess over it. Slice 0 adds the ids."""
-    for key, part, queries, tile, entries, allowed in lists(batches):
-        entries -= _bounds(queries, slices)[1]
-        reported = (entries >= 0) & allowed
-        excess = entries[reported]
+    for key, part, queries, tile, entries in lists(batches):
+        threshold = _bounds(queries, slices)[1]
+        # A threshold that the entries' type must round is beyond all entries either way.
+        reported = entries >= threshold.astype(entries.dtype)
+        places = np.flatnonzero(reported)
+        excess = entries.take(places).astype(np.int64) - threshold.take(places // len(tile))
         excess = excess.astype(np.min_scalar_type(excess.max(initial=0)))
         asking = queries.select(["row", "id", "cutoff"]).to_struct_array()
         columns = {
@@ -205,15 +235,16 @@ def _merge_reports(batches: Batches, slices: int, k: int) -> Batches:
         ids = reports["ids"].flatten().to_numpy()
         cutoff, threshold = _bounds(queries, slices)
         at_most = np.repeat(slices * (threshold - 1), len(ids))
-        missing = np.full(len(at_most), slices, np.int32)
+        complete = np.ones(len(at_most), bool)
         for report in reports.select(["places", "excess", "dtype"]).to_pylist():
-            places = _unpack_places(report["places"])
-            at_most[places] += np.frombuffer(report["excess"], report["dtype"]).astype(np.int64) + 1
-            missing[places] -= 1
-        at_most, complete = at_most.reshape(-1, len(ids)), missing.reshape(-1, len(ids)) == 0
+            reported = _unpack_places(report["places"])[: len(at_most)]
+            excess = np.frombuffer(report["excess"], report["dtype"]).astype(np.int64)
+            np.add.at(at_most, np.flatnonzero(reported), excess + 1)
+            complete &= reported
+        at_most, complete = at_most.reshape(-1, len(ids)), complete.reshape(-1, len(ids))
         remaining = at_most >= cutoff
 
-        query, candidate = np.nonzero(remaining & complete)
+        query, candidate = _marked_pairs(remaining & complete)
         known = _best_pairs(queries, query, ids[candidate], at_most[query, candidate], k)
         unknown = remaining & ~complete
         columns = {
@@ -227,25 +258,31 @@ def _look_up(batches: Batches, count: int) -> Batches:
     """Multiplies the vectors of the wanted pairs, and of no others."""
     for queries, tile, wanted in unpack_tiles(batches, "queries", "members", "wanted"):
         queries, tile = queries.sort_by("row"), tile.sort_by("row")
-        asked, offered = as_matrices(queries["vector"], tile["vector"])
+        asked, offered = _exact_matrices(queries, tile)
         for marks in consecutive_groups([wanted.sort_by("start")], "start"):
-            places = np.concatenate([_unpack_places(each) for each in marks["places"].to_pylist()])
-            query, candidate = np.divmod(np.unique(places), len(tile))
+            marked = reduce(np.logical_or, map(_unpack_places, marks["places"].to_pylist()))
+            query, candidate = np.divmod(np.flatnonzero(marked), len(tile))
             query += marks["start"][0].as_py()
             pieces = len(query) * asked.shape[1] // _ENTRIES_PER_STRIP + 1
             pairs = zip(np.array_split(query, pieces), np.array_split(candidate, pieces))
             scores = np.concatenate([np.vecdot(asked[q], offered[c]) for q, c in pairs])
+            scores = scores.astype(np.int64)
             yield _best_pairs(queries, query, tile["id"].to_numpy()[candidate], scores, count)
 
 
+def _marked_pairs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero``, which is several times slower on a matrix than on its flat view."""
+    return np.unravel_index(np.flatnonzero(marked), marked.shape)
+
+
 def _pack_places(marked: np.ndarray) -> bytes:
-    return zlib.compress(np.packbits(marked), 1)
+    return pa.compress(np.packbits(marked), "zstd", asbytes=True)
 
 
 def _unpack_places(packed: bytes) -> np.ndarray:
-    """The marked places of a matrix, counted row by row."""
-    bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))
-    return np.flatnonzero(bits.view(bool))
+    """Whether each place of a matrix is marked, row by row and padded to whole bytes."""
+    bits = pa.input_stream(pa.py_buffer(packed), compression="zstd").read()
+    return np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
 
 
 def _best_pairs(

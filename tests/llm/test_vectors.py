@@ -2,6 +2,7 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,30 @@ def test_search_stays_exact_beyond_double_precision(spark):
     check_search(spark, rows, 3)
 
 
+@pytest.mark.parametrize("large", [2895, 4095, 4097])
+def test_search_stays_exact_around_single_precision(spark, large):
+    rows = [(i, [(large - i % 3) / 64, (i % 7 - 3) / 64]) for i in range(30)]
+    check_search(spark, rows + ODD_VECTORS, 12, tile_rows=10)
+
+
+@pytest.mark.parametrize("x, dtype", [(4095, "float32"), (4097, "float64"), (2**27 + 1, "int64")])
+def test_lists_are_scored_in_the_narrowest_exact_type(x, dtype):
+    vectors = [[{"row": 0, "id": 7, "vector": [x]}]]
+    key = {"block": [0], "tile": [0], "slice": [0]}
+    batch = pa.record_batch(key | {"queries": vectors, "members": vectors})
+    entries = next(top_k._score_lists([batch], skip_own_id=False))[4]
+    assert (entries.dtype, entries.item()) == (dtype, x * x)
+
+
+@pytest.mark.parametrize("width", [1, 5, 95, 96, 1003])
+@pytest.mark.parametrize("distinct", [1, 4, 10**6])
+def test_heads_are_the_highest_entries_also_among_ties(width, distinct):
+    entries = np.random.default_rng(0).integers(-distinct, 0, (50, width))
+    heads = top_k._highest(entries, 5)
+    assert np.unique(heads).size == heads.size
+    assert np.array_equal(np.sort(entries.take(heads)), np.sort(entries)[:, -5:])
+
+
 def test_lists_see_one_slice_and_a_winner_may_be_missing_from_one(spark, monkeypatch):
     score_lists = top_k._score_lists
 
