top_k_search: compute derived input vectors only once

Symptom: Storing the input vectors took more JVM CPU than any other stage of the search.
Evidence: Spark pushed the length filter below the caller's projection, so the plan scaled every component twice: for the filter and for the stored row.
Fix: The squared length is stored beside the vector, and rows are filtered on it when they are read.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 210 -> 191 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3100 -> 1767 s, shuffle 20.49 -> 19.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.68 GB, longest task 71 -> 69 s, peak JVM execution memory of a task 239 -> 243 MB; with hot keys, at 0.6 GB of input CPU 194 -> 194 s, shuffle 0.24 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -117,7 +117,9 @@ def _usable(rows: DataFrame, id: str, vector: str) -> DataFrame:
         raise ConfigError(f"{vector} must be an array of integers; see to_integers")
     rows = rows.select(id_of(id).alias("id"), as_column(vector).cast("array<long>").alias("vector"))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return store_numbered(rows.where(F.isnotnull("id") & (squared < MAX_SQUARED_LENGTH)), "vectors")
+    # Filtered after storing: a filter before it would compute a derived vector a second time.
+    stored = store_numbered(rows.where(F.isnotnull("id")).withColumn("squared", squared), "vectors")
+    return stored.where(F.col("squared") < MAX_SQUARED_LENGTH).drop("squared")
 
 
 def _best(scores: DataFrame, k: int, *order: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from tablewright.llm.embedding_duplicates import (
 )
 from tablewright.llm.top_k import to_integers, top_k_search
 from tests.llm.corpora import assert_extras_survive, documents, smallest_reachable
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 ODD_VECTORS = [
@@ -134,6 +134,30 @@ def test_lists_see_one_slice_and_a_winner_may_be_missing_from_one(spark, monkeyp
     check_search(spark, rows, 2)
 
 
+def test_derived_vectors_are_computed_once(spark, monkeypatch):
+    plans, store_numbered = [], top_k.store_numbered
+
+    def record(rows, label):
+        plans.append(final_plan(rows))
+        return store_numbered(rows, label)
+
+    monkeypatch.setattr(top_k, "store_numbered", record)
+    vector = to_integers(F.array(F.nullif("id", F.lit(0))), 64)
+    table = spark.range(3).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    assert_rows(top_k_search(table, table, 2), [(1, 1, 2, 8192), (2, 1, 1, 8192)])
+    assert [plan.count("FLOOR(") for plan in plans] == [1, 1]
+
+
+def test_vectors_take_part_up_to_the_length_limit(spark):
+    limit = math.isqrt(top_k.MAX_SQUARED_LENGTH)
+    usable = [[limit, 1, 0], [2], [2], [], [-limit]]
+    others = [[limit + 1], [2**30, -(2**30)], [2**61], [-(2**63)], [3, None], [None], None]
+    schema = "vec_id BIGINT, embedding ARRAY<BIGINT>"
+    candidates = documents(spark, [*enumerate(usable + others), (None, [5])], schema)
+    found = top_k_search(documents(spark, [(99, [1])], schema), candidates, 20)
+    assert_rows(found.select("vec_id", "score"), list(enumerate([limit, 2, 2, 0, -limit])))
+
+
 def test_search_refuses_fractions(spark):
     table = documents(spark, [], SCHEMA)
     with pytest.raises(ConfigError):
